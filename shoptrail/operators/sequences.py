@@ -80,8 +80,7 @@ def _with_aggregate_before(
     return (
         valued.withColumn(name, before(Window.partitionBy(key, CHUNK).orderBy(*order)))
         .join(carried, [key, CHUNK])
-        .withColumn(name, combine(F.col(name), F.col("_carried")))
-        .drop("_carried")
+        .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
     )
 
 

@@ -59,5 +59,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """The DataFrame equals the result of a complete statement over the tables in ``data_dir``."""
-    assert_same_table(frame.toArrow(), connect(data_dir).sql(statement).to_arrow_table())
+    """The DataFrame equals the non-empty result of a statement over the tables in ``data_dir``."""
+    expected = connect(data_dir).sql(statement).to_arrow_table()
+    assert expected.num_rows > 0, "the tables give this statement nothing to return"
+    assert_same_table(frame.toArrow(), expected)
