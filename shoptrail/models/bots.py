@@ -12,7 +12,7 @@ from shoptrail.models.training import with_probability
 from shoptrail.operators.actions import SEARCH, in_sessions, is_kind, kind_counts, read_actions
 from shoptrail.operators.clicks import read_clicks
 from shoptrail.operators.steps import action_second
-from shoptrail.plans.ads import abuse_signals
+from shoptrail.plans.abuse import abuse_signals
 from shoptrail.session import materialize
 from shoptrail.sources.files import read_table
 from shoptrail.sources.schemas import BLOCKED_USERS

@@ -47,7 +47,7 @@ def click_rings(
     links = links.union(overlapping_pairs(shared, min_slots).drop("overlap"))
     rings = connected_components(links.toDF("source", "target")).toDF("user_id", "ring_id")
     sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    return lookup_join(rings, sizes, "ring_id").select("user_id", "ring_id", "ring_size")
+    return lookup_join(rings, sizes, "ring_id")
 
 
 def _sure_links(shared: DataFrame, min_slots: int) -> DataFrame:

@@ -13,7 +13,7 @@ from shoptrail.operators.actions import CLICK, ORDER, SEARCH, in_sessions, is_ki
 from shoptrail.operators.dimensions import with_segment
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import heaviest
-from shoptrail.operators.sequences import CHUNK, explode_range, with_max_before, with_sum_before
+from shoptrail.operators.sequences import explode_range, with_min_after, with_sum_before
 from shoptrail.operators.steps import (
     PAGE_ORDER,
     action_second,
@@ -81,27 +81,22 @@ def order_propensity(
 
 def labelled_searches(actions: DataFrame) -> DataFrame:
     """``(keyword, second, label, searches)``, the label being the category clicked next."""
-    events = (
-        in_sessions(actions.where(is_kind(CLICK) | F.col("search_keyword").isNotNull()))
-        .select("*", action_second(), normalize_keyword("search_keyword").alias("keyword"))
-        .withColumn("is_click", F.explode(F.lit([False, True])))
-        .where(F.when(F.col("is_click"), is_kind(CLICK)).otherwise(F.col("keyword").isNotNull()))
-        .groupBy(
-            "session_id",
-            "second",
-            "is_click",
-            F.when(~F.col("is_click"), F.col("keyword")).alias("keyword"),
-        )
+    is_search, keyword = F.col("is_search"), F.col("keyword")
+    # A row can be a search and a click at once. Within a second, clicks sort before searches.
+    events = materialize(
+        in_sessions(actions)
+        .withColumn("keyword", normalize_keyword("search_keyword"))
+        .select("*", action_second())
+        .withColumn("is_search", F.explode(F.lit([False, True])))
+        .where(F.when(is_search, keyword.isNotNull()).otherwise(is_kind(CLICK)))
+        .groupBy("session_id", "second", is_search, F.when(is_search, keyword).alias("keyword"))
         .agg(F.count("*").alias("searches"), F.min("click_category_id").alias("category"))
     )
-    # Sessions are walked backwards; inverting the bits makes the earliest and smallest greatest.
-    backwards = chunked(events).withColumn(CHUNK, -F.col(CHUNK))
-    inverted = (F.bitwise_not(name).alias(name) for name in ("second", "category"))
-    click = F.when(F.col("is_click"), F.struct(*inverted))
+    click = F.when(~is_search, F.struct("second", "category"))
     return (
-        with_max_before(backwards, "session_id", [F.desc("second"), "is_click"], "next", click)
-        .where(~F.col("is_click") & F.col("next").isNotNull())
-        .select("keyword", "second", F.bitwise_not("next.category").alias("label"), "searches")
+        with_min_after(chunked(events), "session_id", ["second", "is_search"], "next", click)
+        .where(is_search & F.col("next").isNotNull())
+        .select("keyword", "second", F.col("next.category").alias("label"), "searches")
     )
 
 

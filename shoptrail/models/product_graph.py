@@ -30,7 +30,7 @@ def browse_communities(actions: DataFrame, iterations: int = COMMUNITY_ITERATION
     moves = materialize(product_move_counts(actions))
     labels = propagate_labels(moves, iterations).toDF("product_id", "community_id")
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup_join(labels, sizes, "community_id").select(*labels.columns, "community_size")
+    return lookup_join(labels, sizes, "community_id")
 
 
 def _unit_length(vector: str) -> Column:

@@ -80,7 +80,10 @@ def _day_of(time: datetime) -> Column:
 
 def timed(actions: DataFrame) -> DataFrame:
     """The actions that have a usable time."""
-    return actions.where(F.col("action_ts").isNotNull())
+    # Spark would push the filter down and parse each time twice. It cannot pass an explode.
+    parsed = actions.withColumn("action_ts", F.explode(F.array("action_ts")))
+    usable = parsed.where(F.col("action_ts").isNotNull())
+    return usable.withColumn("action_day", F.col("action_ts").cast("date"))
 
 
 def has_session() -> Column:

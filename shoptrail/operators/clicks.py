@@ -26,13 +26,14 @@ def is_click() -> Column:
     return F.coalesce(F.col("log_line").rlike(_CLICK_LINE), F.lit(False))
 
 
-def click_time_ms() -> Column:
-    """The first field of a line as a number. Only meaningful where ``is_click`` holds."""
-    return F.substring_index("log_line", " ", 1).try_cast("bigint")
+def _field(place: int) -> Column:
+    """One field of a click's line, cut out alone so that unused fields cost nothing."""
+    return F.substring_index(F.substring_index("log_line", " ", place + 1), " ", -1)
 
 
-def _fields() -> Column:
-    return F.split("log_line", " ", len(WIRE_FIELDS) + 1)
+def click_time_ms() -> Column:
+    """The first field of a line as a number. Only meaningful where ``is_click`` holds."""
+    return _field(0).try_cast("bigint")
 
 
 def parse_clicks(messages: DataFrame, zone: str = "UTC", strict: bool = False) -> DataFrame:
@@ -50,16 +51,17 @@ def parse_clicks(messages: DataFrame, zone: str = "UTC", strict: bool = False) -
         F.unix_millis("arrived_at").alias("arrived_ms"),
         click_time_ms().alias("click_ms"),
         day_of_ms(click_time_ms(), zone).alias("click_date"),
-        *(F.get(_fields(), place).alias(name) for place, name in enumerate(WIRE_FIELDS) if place),
+        *(_field(place).alias(name) for place, name in enumerate(WIRE_FIELDS) if place),
     )
 
 
 def reject_reason() -> Column:
     """Why a line that is not a click was turned down."""
+    fields = F.slice(F.split("log_line", " ", len(WIRE_FIELDS) + 1), 1, len(WIRE_FIELDS))
     return (
         F.when(F.coalesce("log_line", F.lit("")) == "", "no_line")
-        .when(F.size(_fields()) < len(WIRE_FIELDS), "too_short")
-        .when(F.array_contains(F.slice(_fields(), 1, len(WIRE_FIELDS)), ""), "empty_field")
+        .when(F.size(fields) < len(WIRE_FIELDS), "too_short")
+        .when(F.array_contains(fields, ""), "empty_field")
         .otherwise("bad_time")
     )
 

@@ -44,8 +44,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     Measuring computes the lookup once more, so it should be cheap or materialized.
     """
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how)
+        joined = facts.join(F.broadcast(lookup), key, how)
+    else:
+        joined = salted_join(facts, lookup, key, how)
+    return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -65,16 +67,24 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def where_among(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Keep the rows that match a value of the single column of ``values``; null matches null.
+def as_filter(values: DataFrame) -> Column | None:
+    """A test for the values of a one-column table, null included; ``None`` if they are many.
 
-    A short list of values becomes a filter, which lets the scan skip files and partitions.
+    Unlike a join, such a filter lets a scan skip files and partitions.
     """
-    (column,) = values.columns
+    column = F.col(*values.columns)
     found = [row[0] for row in values.distinct().take(_FILTER_VALUE_LIMIT + 1)]
     if len(found) > _FILTER_VALUE_LIMIT:
-        key = F.array(column).alias("_value")
-        matched = lookup_join(rows.select("*", key), values.select(key), "_value", "left_semi")
-        return matched.drop("_value")
-    listed = F.col(column).isin([value for value in found if value is not None])
-    return rows.where(listed | F.col(column).isNull() if None in found else listed)
+        return None
+    listed = column.isin([value for value in found if value is not None])
+    return listed | column.isNull() if None in found else listed
+
+
+def where_among(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Keep the rows that match a value of the single column of ``values``; null matches null."""
+    test = as_filter(values)
+    if test is not None:
+        return rows.where(test)
+    key = F.array(*values.columns).alias("_value")
+    matched = lookup_join(rows.select("*", key), values.select(key), "_value", "left_semi")
+    return matched.drop("_value")

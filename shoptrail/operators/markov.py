@@ -1,18 +1,17 @@
 """Expected visits in an absorbing Markov chain."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.session import materialize
 
 DENSE_LIMIT_SETTING = "spark.shoptrail.denseChainStates"
-DEFAULT_DENSE_LIMIT = 1_000
+DEFAULT_DENSE_LIMIT = 2_000
 
 _TOLERANCE = 1e-13
 _MAX_SQUARINGS = 64
-_VISITS_SCHEMA = "start bigint, target bigint, visits double"
 
 
 def expected_visits(chain: DataFrame, targets: DataFrame) -> DataFrame:
@@ -40,13 +39,14 @@ def _sum_as_matrix(chain: DataFrame, states: np.ndarray) -> DataFrame:
     # Squaring doubles the walk length each time and never subtracts, so zeros stay exact.
     total = np.eye(len(states))
     for _ in range(_MAX_SQUARINGS):
-        total += power @ total
-        power = power @ power
-        if not power.any():
+        latest = power @ total
+        total += latest
+        if not (latest > total * _TOLERANCE).any():
             break
+        power = power @ power
     start, target = np.nonzero(total)
     visits = {"start": states[start], "target": states[target], "visits": total[start, target]}
-    return chain.sparkSession.createDataFrame(pd.DataFrame(visits), _VISITS_SCHEMA)
+    return chain.sparkSession.createDataFrame(pa.table(visits))
 
 
 def _sum_by_joins(chain: DataFrame, targets: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 A plain window by session or user sends all rows of a crawler or a guest account to one task.
 Here the caller adds a ``chunk`` column, which must not decrease along the order, such as the hour
 of a time. The work is done inside each chunk, and only a few rows per chunk meet per key.
+
+The running aggregates and ``spells`` read their input twice; a costly one is best materialized.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,6 +61,18 @@ def with_max_before(
     return _with_aggregate_before(rows, key, order, name, F.max, value, F.greatest)
 
 
+def with_min_after(
+    rows: DataFrame, key: str, order: Sequence[str], name: str, value: Column
+) -> DataFrame:
+    """Add ``name``: the least ``value`` on the key's later rows, null if there is none."""
+    # Walking backwards takes one pass, whereas a frame of following rows is recomputed per row.
+    flip = {CHUNK: -F.col(CHUNK)}
+    backwards = [F.desc(column) for column in order]
+    flipped = rows.withColumns(flip)
+    found = _with_aggregate_before(flipped, key, backwards, name, F.min, value, F.least)
+    return found.withColumns(flip)
+
+
 def _with_aggregate_before(
     rows: DataFrame,
     key: str,

@@ -1,11 +1,10 @@
-"""Reports on archived ad clicks: trends, reach, attribution, abuse and the health of the feed."""
+"""Reports on archived ad clicks: trends, reach, spikes and the health of the feed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import floor_div, floor_to, sum_if
-from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
-from shoptrail.operators.actions import ORDER, is_kind, read_actions, timed
+from shoptrail.functions.numbers import floor_to, sum_if
+from shoptrail.functions.times import HOUR_MS, MINUTE_MS
 from shoptrail.operators.clicks import (
     click_time_ms,
     count_clicks,
@@ -15,9 +14,8 @@ from shoptrail.operators.clicks import (
 )
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import collect_in_order, top_n_per_group
-from shoptrail.operators.sequences import CHUNK, with_lookback, with_max_before
-from shoptrail.operators.steps import action_second
 from shoptrail.params import CLICK_LIMIT
+from shoptrail.plans.abuse import users_over_limit
 from shoptrail.session import materialize
 from shoptrail.sources.files import read_table
 from shoptrail.sources.schemas import ADS_LOG, BLOCKED_USERS
@@ -30,8 +28,6 @@ SPIKE_MIN_CLICKS = 10
 SPIKE_FACTOR = 4
 BASELINE_HOURS = 24
 
-_CHUNK_MS = 10 * MINUTE_MS
-
 
 def bucket_counts(clicks: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """The ``click_count`` per ad and time bucket."""
@@ -62,11 +58,6 @@ def latest_points(buckets: DataFrame, n: int = TREND_POINTS) -> DataFrame:
     )
 
 
-def users_over_limit(counters: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
-    """The users whose ``click_count`` on some ad has reached ``limit``."""
-    return counters.where(F.col("click_count") >= limit).select("user_id").distinct()
-
-
 def reach_and_frequency(clicks: DataFrame, blocked: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
     """Per ad, its users, its repeat users, and the clicks of users blocked or over the limit."""
     counters = materialize(count_clicks(clicks, "user_id", "ad_id"))
@@ -86,69 +77,6 @@ def reach_and_frequency(clicks: DataFrame, blocked: DataFrame, limit: int = CLIC
     )
 
 
-def order_times(actions: DataFrame) -> DataFrame:
-    """One row per order: its ``user_id``, written as in the ad log, and ``order_ms``."""
-    return timed(actions.where(is_kind(ORDER))).select(
-        F.col("user_id").cast("string"), (action_second() * SECOND_MS).alias("order_ms")
-    )
-
-
-def last_click_attribution(
-    clicks: DataFrame, actions: DataFrame, lookback_ms: int = DAY_MS
-) -> DataFrame:
-    """Credit each order to the buyer's latest ad click within ``lookback_ms`` before it.
-
-    Clicks and orders are laid on one timeline per user, so no click is ever paired with an order.
-    """
-    click_events = clicks.groupBy("user_id", F.col("click_ms").alias("ms")).agg(
-        F.min("ad_id").alias("ad_id"), F.lit(0).alias("orders")
-    )
-    order_events = (
-        order_times(actions)
-        .groupBy("user_id", F.col("order_ms").alias("ms"))
-        .agg(F.count("*").alias("orders"))
-    )
-    timeline = click_events.unionByName(order_events, allowMissingColumns=True).withColumn(
-        CHUNK, floor_div(F.col("ms"), _CHUNK_MS)
-    )
-    click = F.when(F.col("orders") == 0, F.struct("ms", "ad_id"))
-    credits = (
-        with_max_before(timeline, "user_id", ["ms", "orders"], "latest", click)
-        .where((F.col("orders") > 0) & (F.col("ms") - F.col("latest.ms") <= lookback_ms))
-        .groupBy(F.col("latest.ad_id").alias("ad_id"))
-        .agg(F.sum("orders").alias("order_count"), F.count_distinct("user_id").alias("buyer_count"))
-    )
-    return count_clicks(clicks, "ad_id").join(credits, "ad_id", "left").fillna(0)
-
-
-def abuse_signals(clicks: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
-    """Per user: clicks, most on one ad, most in any ``span_ms``, and changes of area within it."""
-    moments = count_clicks(clicks, "user_id", "click_ms", "area")
-    chunk = Window.partitionBy("user_id", CHUNK)
-
-    def clicks_up_to(offset_ms: int) -> Column:
-        frame = chunk.orderBy("click_ms").rangeBetween(Window.unboundedPreceding, offset_ms)
-        return F.zeroifnull(F.sum("click_count").over(frame))
-
-    # Two growing sums cost one pass, whereas Spark would add a sliding frame up afresh per row.
-    in_span = clicks_up_to(0) - clicks_up_to(-span_ms)
-    previous = F.lag(F.struct("click_ms", "area")).over(chunk.orderBy("click_ms", "area"))
-    hop = (previous["area"] != F.col("area")) & (F.col("click_ms") - previous["click_ms"] <= span_ms)
-    pace = (
-        with_lookback(moments, "click_ms", max(_CHUNK_MS, span_ms), span_ms)
-        .withColumns({"hop": hop, "in_span": in_span})
-        .where("own")
-        .groupBy("user_id")
-        .agg(F.max("in_span").alias("peak_minute_clicks"), F.count_if("hop").alias("area_hops"))
-    )
-    volume = (
-        count_clicks(clicks, "user_id", "ad_id")
-        .groupBy("user_id")
-        .agg(F.sum("click_count").alias("click_count"), F.max("click_count").alias("top_ad_clicks"))
-    )
-    return volume.join(pace, "user_id")
-
-
 def hourly_spikes(
     clicks: DataFrame, min_clicks: int = SPIKE_MIN_CLICKS, factor: int = SPIKE_FACTOR
 ) -> DataFrame:
@@ -195,16 +123,6 @@ def ad_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach_and_frequency(read_clicks(spark, data_dir), blocked)
 
 
-def ad_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders credited to each ad as the buyer's last click of the preceding 24 hours."""
-    return last_click_attribution(read_clicks(spark, data_dir), read_actions(spark, data_dir))
-
-
-def ad_abuse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user signs of click abuse that a fixed limit misses."""
-    return abuse_signals(read_clicks(spark, data_dir))
-
-
 def ad_hourly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which an ad's clicks jump far above its previous 24 hours."""
     return hourly_spikes(read_clicks(spark, data_dir))

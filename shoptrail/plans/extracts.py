@@ -11,7 +11,8 @@ from shoptrail.operators.clicks import AREA_KEYS, CITY_KEYS, count_clicks, read_
 from shoptrail.operators.ranking import collect_in_order
 from shoptrail.operators.steps import page_moves, page_steps, transition_counts
 from shoptrail.params import STANDARD_PARAMS_JSON, ReportParams
-from shoptrail.plans.ads import rank_area_ads, users_over_limit
+from shoptrail.plans.abuse import users_over_limit
+from shoptrail.plans.ads import rank_area_ads
 from shoptrail.plans.categories import category_counts, session_clicks
 from shoptrail.plans.pages import visit_counts
 from shoptrail.sources.files import read_table

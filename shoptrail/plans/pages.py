@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ids import joined_ids
-from shoptrail.functions.numbers import ceil_div, truncated_percent
+from shoptrail.functions.numbers import truncated_percent
 from shoptrail.operators.actions import ORDER, in_sessions, is_kind, read_actions
+from shoptrail.operators.histograms import seconds_statistics
 from shoptrail.operators.paths import path_parts, pattern_progress
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.sequences import CHUNK
@@ -118,33 +119,14 @@ def entries_and_exits(actions: DataFrame) -> DataFrame:
 
 
 def dwell_times(actions: DataFrame, max_seconds: int = MAX_DWELL_SECONDS) -> DataFrame:
-    """The mean, median and 90th percentile of the seconds spent on each page.
-
-    Dwells are whole seconds up to ``max_seconds``, so a short histogram gives exact percentiles.
-    """
-    histogram = (
+    """The exact mean, median and 90th percentile of the seconds spent on each page."""
+    dwells = (
         page_moves(page_steps(actions))
+        .withColumnRenamed("from_page", "page_id")
         .withColumn("seconds", F.col("to_second") - F.col("from_second"))
         .where(F.col("seconds") <= max_seconds)
-        .groupBy(F.col("from_page").alias("page_id"), "seconds")
-        .agg(F.sum("moves").alias("dwells"))
-    )
-
-    def percentile(percent: int) -> Column:
-        reached = F.col("so_far") >= ceil_div(F.col("dwell_count") * percent, 100)
-        return F.min(F.when(reached, F.col("seconds")))
-
-    page = Window.partitionBy("page_id")
-    return (
-        histogram.withColumn("so_far", F.sum("dwells").over(page.orderBy("seconds")))
-        .withColumn("dwell_count", F.sum("dwells").over(page))
-        .groupBy("page_id", "dwell_count")
-        .agg(
-            (F.sum(F.col("seconds") * F.col("dwells")) / F.sum("dwells")).alias("mean_seconds"),
-            percentile(50).alias("median_seconds"),
-            percentile(90).alias("p90_seconds"),
-        )
     )
+    return seconds_statistics(dwells, "page_id", "moves", "dwell_count")
 
 
 def _lead_up(steps: DataFrame, length: int, *keys: str) -> DataFrame:

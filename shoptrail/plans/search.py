@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import normalize_keyword
-from shoptrail.operators.actions import in_sessions, kind_counts, read_actions, timed
+from shoptrail.operators.actions import (
+    CLICK,
+    in_sessions,
+    is_kind,
+    kind_counts,
+    read_actions,
+    timed,
+)
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sequences import with_max_before
+from shoptrail.operators.sequences import with_following, with_max_before
 from shoptrail.operators.steps import action_second, chunked
+from shoptrail.session import materialize
 
 TOP_KEYWORDS = 10
+TOP_REFORMULATIONS = 3
+REFORMULATE_SECONDS = 120
 
 
 def searches(actions: DataFrame) -> DataFrame:
@@ -28,26 +38,46 @@ def daily_top_keywords(actions: DataFrame, n: int = TOP_KEYWORDS) -> DataFrame:
     return top_n_per_group(counts, ["action_day"], [F.desc("search_count"), F.asc("keyword")], n)
 
 
+def _session_seconds(actions: DataFrame) -> DataFrame:
+    """Per session and second, its action counts and the smallest ``keyword`` searched for."""
+    keyword = F.min(normalize_keyword("search_keyword")).alias("keyword")
+    seconds = in_sessions(actions).groupBy("session_id", action_second())
+    return chunked(seconds.agg(keyword, *kind_counts()))
+
+
 def keyword_attribution(actions: DataFrame) -> DataFrame:
     """Per keyword, its searches and the clicks and orders that had it as their latest search.
 
     Only searches of an earlier second count, and within one second the smallest keyword wins.
     """
-    seconds = (
-        in_sessions(actions)
-        .groupBy("session_id", action_second())
-        .agg(F.min(normalize_keyword("search_keyword")).alias("keyword"), *kind_counts())
-    )
+    seconds = materialize(_session_seconds(actions))
     search = F.when(F.col("keyword").isNotNull(), F.struct("second", "keyword"))
     credits = (
-        with_max_before(chunked(seconds), "session_id", ["second"], "latest", search)
+        with_max_before(seconds, "session_id", ["second"], "latest", search)
         .groupBy(F.col("latest.keyword").alias("keyword"))
         .agg(F.sum("click_count").alias("click_count"), F.sum("order_count").alias("order_count"))
     )
-    counts = searches(in_sessions(actions)).groupBy("keyword").agg(F.count("*").alias("search_count"))
+    keywords = searches(in_sessions(actions)).groupBy("keyword")
+    counts = keywords.agg(F.count("*").alias("search_count"))
     return counts.join(credits, "keyword", "left").fillna(0)
 
 
+def reformulations(
+    actions: DataFrame, within: int = REFORMULATE_SECONDS, n: int = TOP_REFORMULATIONS
+) -> DataFrame:
+    """Per keyword, the ``n`` others that most sessions try soon after it without a click between."""
+    events = _session_seconds(actions.where(is_kind(CLICK) | F.col("search_keyword").isNotNull()))
+    events = events.where(F.col("keyword").isNotNull() | (F.col("click_count") > 0))
+    counts = (
+        with_following(events, "session_id", ["second"], ["second", "keyword"])
+        .where((F.col("click_count") == 0) & (F.col("next_1.keyword") != F.col("keyword")))
+        .where(F.col("next_1.second") - F.col("second") <= within)
+        .groupBy("keyword", F.col("next_1.keyword").alias("next_keyword"))
+        .agg(F.count_distinct("session_id").alias("session_count"))
+    )
+    return top_n_per_group(counts, ["keyword"], [F.desc("session_count"), "next_keyword"], n)
+
+
 def search_keyword_daily_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most searched keywords, whatever their case or spacing."""
     return daily_top_keywords(read_actions(spark, data_dir))
@@ -56,3 +86,8 @@ def search_keyword_daily_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks and orders credited to each search keyword."""
     return keyword_attribution(read_actions(spark, data_dir))
+
+
+def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors try next when a keyword gives them nothing to click, as synonym candidates."""
+    return reformulations(read_actions(spark, data_dir))

@@ -118,7 +118,7 @@ def export_session_sample(spark: SparkSession, config: JobConfig) -> DataFrame:
         hourly_sample(typed(raw)), config.task_folder("session_sample", "sessions")
     )
     rows = lookup_join(raw, sample.select("session_id"), "session_id", "left_semi")
-    write_run_output(rows.select(*raw.columns), config.task_folder("session_sample", "actions"))
+    write_run_output(rows, config.task_folder("session_sample", "actions"))
     return sample
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression slows each micro-batch down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.config import JobConfig
-from shoptrail.functions.numbers import floor_to, stored_count
+from shoptrail.functions.numbers import stored_count
 from shoptrail.operators.clicks import AREA_KEYS, CITY_KEYS, WIRE_FIELDS, count_clicks, sum_clicks
 from shoptrail.operators.counters import user_ad_field
 from shoptrail.operators.joins import lookup_join
+from shoptrail.plans.abuse import arrival_slot
 from shoptrail.plans.ad_archive import import_blacklist
 from shoptrail.session import cached
 from shoptrail.sources.keyvalue import (
@@ -31,8 +32,6 @@ from shoptrail.streaming.geography import (
 from shoptrail.streaming.job import StreamJob, each_batch
 from shoptrail.streaming.replay import replay
 
-SLOT_MS = 5_000
-
 _BEFORE_ALL_SLOTS = -(2**63)
 
 
@@ -49,10 +48,6 @@ def lift_bans(store: KeyValueStore, users: DataFrame) -> None:
     store.remove_members(BLACKLIST_SET, users)
 
 
-def _slot() -> Column:
-    return floor_to(F.col("arrived_ms"), SLOT_MS).alias("slot")
-
-
 def _is_admitted() -> Column:
     return F.col("last_slot").isNull() | (F.col("slot") <= F.col("last_slot"))
 
@@ -144,7 +139,7 @@ class Blacklist(StreamJob):
         self._ledger = BanLedger(self)
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self.clicks().select("user_id", "ad_id", _slot()), self._ledger.record)
+        return each_batch(self.clicks().select("user_id", "ad_id", arrival_slot()), self._ledger.record)
 
     def result(self) -> DataFrame:
         return self._ledger.counters()
@@ -189,7 +184,7 @@ class CleanAdDashboard(StreamJob):
         self._leaders = area_leaderboard(self)
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self.clicks().select("user_id", *CITY_KEYS, _slot()), self._refresh)
+        return each_batch(self.clicks().select("user_id", *CITY_KEYS, arrival_slot()), self._refresh)
 
     def _refresh(self, clicks: DataFrame, batch_id: int) -> None:
         with cached(clicks):

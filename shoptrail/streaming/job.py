@@ -14,12 +14,15 @@ from shoptrail.session import default_settings
 from shoptrail.sources.incremental import AppendTable, UpsertTable
 from shoptrail.sources.schemas import ADS_LOG, ddl
 
-# Totals never expire, so by default their state lives on disk and not on the executors' heap.
-STATE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # Totals never expire, so their state lives on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch is cached for seconds only, and a small one should not be spread over many files.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -54,7 +57,7 @@ class StreamJob(ABC):
             writers["quarantine"] = self.to_files(rejected_messages(self.messages()), "quarantine")
         queries = []
         try:
-            with default_settings(self.spark, STATE_DEFAULTS):
+            with default_settings(self.spark, STREAM_DEFAULTS):
                 for part, writer in writers.items():
                     queries.append(self._start(part, writer))
         except Exception:

@@ -7,18 +7,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.config import JobConfig
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import MINUTE_MS, epoch_seconds, from_epoch_seconds
-from shoptrail.operators.actions import ORDER, PAY, has_session, is_kind, kind_counts
-from shoptrail.operators.joins import where_among
-from shoptrail.operators.steps import action_second
-from shoptrail.plans.ads import order_times
+from shoptrail.operators.actions import kind_counts
+from shoptrail.plans.attribution import order_times
+from shoptrail.plans.payments import PAY_WITHIN_SECONDS, checkout_actions
 from shoptrail.session import cached
 from shoptrail.sources.incremental import DELETED, UpsertTable
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
 from shoptrail.streaming.job import StreamJob, each_batch
 from shoptrail.streaming.replay import replay_archive
+from shoptrail.streaming.state import read_touched
 
 ORDER_WITHIN_MS = 30 * MINUTE_MS
-PAY_WITHIN_SECONDS = 1_800
 
 _CLICK_SALTS = 8
 
@@ -76,8 +75,8 @@ class UnpaidOrders(StreamJob):
         self._unpaid = self.upsert_table("unpaid", f"{moment}, order_count bigint", keys)
 
     def writer(self) -> DataStreamWriter:
-        actions = self.actions().where(has_session() & (is_kind(ORDER) | is_kind(PAY)))
-        return each_batch(actions.select("session_id", action_second(), "action_type"), self._settle)
+        actions = checkout_actions(self.actions()).select("session_id", "second", "action_type")
+        return each_batch(actions, self._settle)
 
     def _settle(self, actions: DataFrame, batch_id: int) -> None:
         stretch = floor_div(F.col("second"), PAY_WITHIN_SECONDS).alias("stretch")
@@ -97,8 +96,7 @@ class UnpaidOrders(StreamJob):
     def _near(self, rows: DataFrame, table: UpsertTable, before: int, shifts: list[int]) -> DataFrame:
         """The stored rows of the same sessions, in the half hours at ``shifts`` from ``rows``."""
         stretches = F.explode(F.array(*(F.col("stretch") + shift for shift in shifts)))
-        places = rows.select(stretches.alias("stretch"), "session_id")
-        return where_among(table.read(before, among=places), places.select("stretch"))
+        return read_touched(table, before, rows.select(stretches.alias("stretch"), "session_id"))
 
     def _with_paid(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         """Only the last payment of an order's half hour and the first of the next can settle it."""

@@ -1,6 +1,6 @@
 """Live figures from the streamed action log: top categories and page conversion."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,9 +9,8 @@ from shoptrail.functions.numbers import floor_to, truncated_percent
 from shoptrail.functions.text import compose_key
 from shoptrail.functions.times import HOUR_SECONDS, from_epoch_seconds
 from shoptrail.operators.actions import most_active_first
-from shoptrail.operators.joins import where_among
 from shoptrail.operators.sequences import CHUNK
-from shoptrail.operators.steps import action_second, page_moves, page_steps
+from shoptrail.operators.steps import PAGE_ORDER, action_second, page_steps
 from shoptrail.plans.categories import TOP_CATEGORIES, category_counts
 from shoptrail.plans.pages import along_flow, flow_literal, on_flow_pages, visit_counts
 from shoptrail.session import cached
@@ -19,7 +18,9 @@ from shoptrail.sources.keyvalue import CONVERSION_HASH, hash_entries
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.streaming.job import StreamJob, each_batch
 from shoptrail.streaming.replay import replay_archive
-from shoptrail.streaming.state import Leaderboard
+from shoptrail.streaming.state import Leaderboard, read_touched
+
+_PART = ["session_id", CHUNK]
 
 
 class HourlyTopCategories(StreamJob):
@@ -49,26 +50,53 @@ class HourlyTopCategories(StreamJob):
         return self._leaders.ranking()
 
 
+def _pack(steps: DataFrame) -> DataFrame:
+    """One row per session and chunk: its ``steps`` in order, and its first and last page."""
+    in_order = F.sort_array(F.collect_list(F.struct(*PAGE_ORDER, "copies")))
+    pages = F.col("steps.page_id")
+    return (
+        steps.repartition(*_PART)
+        .groupBy(*_PART, *PAGE_ORDER)
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy(*_PART)
+        .agg(in_order.alias("steps"))
+        .withColumns({"first_page": F.element_at(pages, 1), "last_page": F.element_at(pages, -1)})
+    )
+
+
+def _moves_inside(parts: DataFrame) -> DataFrame:
+    """``(from_page, to_page, moves)`` within each part, counted with the part's ``sign``."""
+    following = F.slice("steps.page_id", 2, F.size("steps"))
+    zipped = F.inline(F.arrays_zip("steps.page_id", "steps.copies", following))
+    page, sign = F.col("page_id"), F.col("sign")
+    moves = F.stack(F.lit(2), page, sign * (F.col("copies") - 1), F.col("following"), sign)
+    return parts.select(sign, zipped.alias("page_id", "copies", "following")).select(page, moves)
+
+
+def _moves_between(parts: DataFrame) -> DataFrame:
+    """``(from_page, to_page, moves)`` from each part to the next one of the same ``sign``."""
+    in_order = Window.partitionBy("session_id", "sign").orderBy(CHUNK)
+    return parts.select("last_page", F.lead("first_page").over(in_order), "sign")
+
+
 class LivePageConversion(StreamJob):
     """Keeps the conversion along the target flow current, however late a session's rows come.
 
-    Sessions are stored in chunks. A batch merges its rows into the chunks it touches, and changes
+    Sessions are stored in parts. A batch merges its rows into the parts it touches, and changes
     the totals by the moves that are there now minus those that were there before. Of a session's
-    other chunks only the first and last step are read, so a long session is never ordered anew.
+    other parts only the first and last page are read, so a long session is never ordered anew.
     """
 
     name = "stream_page_conversion"
     inputs = (ACTIONS,)
 
-    _PART = ["session_id", CHUNK]
-
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
-        steps = "array<struct<second bigint, page_id bigint, copies bigint>>"
         self._pairs = config.params.flow_pairs
         self._parts = self.upsert_table(
             "sessions",
-            f"session_id string, {CHUNK} bigint, steps {steps}, ends {steps}",
+            f"session_id string, {CHUNK} bigint, first_page bigint, last_page bigint, "
+            "steps array<struct<second bigint, page_id bigint, copies bigint>>",
             keys=[CHUNK, "session_id"],
         )
         self._totals = self.upsert_table(
@@ -95,19 +123,18 @@ class LivePageConversion(StreamJob):
         self.store.put(hash_entries(self._rates(), CONVERSION_HASH, pair, F.col("conversion_pct")))
 
     def _move_changes(self, new_steps: DataFrame, batch_id: int) -> DataFrame:
-        touched = new_steps.select(*self._PART).distinct()
-        old = where_among(self._parts.read(batch_id, among=touched), touched.select(CHUNK))
-        merged = self._parts.upsert(self._pack(self._unpack(old).unionByName(new_steps)), batch_id)
-        others = self._parts.read(batch_id, among=touched.select("session_id"))
-        around = self._unpack(others.join(touched, self._PART, "left_anti"), "ends")
-        signed = (
-            around.withColumn("sign", F.explode(F.lit([-1, 1])))
-            .unionByName(self._unpack(old).withColumn("sign", F.lit(-1)))
-            .unionByName(self._unpack(merged).withColumn("sign", F.lit(1)))
-        )
-        moves = page_moves(signed.withColumn("session_id", F.struct("session_id", "sign")))
-        change = (F.col("moves") * F.col("session_id.sign")).alias("transition_count")
-        return along_flow(moves, self._pairs).select("from_page", "to_page", change)
+        def signed(parts: DataFrame, *signs: int) -> DataFrame:
+            sign = F.explode(F.lit(list(signs)).cast("array<bigint>")).alias("sign")
+            return parts.select(*self._parts.columns, sign)
+
+        touched = new_steps.select(*_PART).distinct()
+        old = read_touched(self._parts, batch_id, touched)
+        steps = old.select(*_PART, F.inline("steps")).unionByName(new_steps)
+        changed = signed(old, -1).union(signed(self._parts.upsert(_pack(steps), batch_id), 1))
+        sessions = self._parts.read(batch_id, among=touched.select("session_id"))
+        unchanged = signed(sessions.join(touched, _PART, "left_anti"), -1, 1)
+        moves = _moves_inside(changed).union(_moves_between(changed.union(unchanged)))
+        return along_flow(moves.toDF("from_page", "to_page", "transition_count"), self._pairs)
 
     def _new_visits(self, actions: DataFrame) -> DataFrame:
         return (
@@ -117,20 +144,6 @@ class LivePageConversion(StreamJob):
             .drop("page_id")
         )
 
-    def _unpack(self, parts: DataFrame, column: str = "steps") -> DataFrame:
-        return parts.select(*self._PART, F.inline(column))
-
-    def _pack(self, steps: DataFrame) -> DataFrame:
-        ends = F.array_distinct(F.array(F.element_at("steps", 1), F.element_at("steps", -1)))
-        return (
-            steps.repartition(*self._PART)
-            .groupBy(*self._PART, "second", "page_id")
-            .agg(F.sum("copies").alias("copies"))
-            .groupBy(*self._PART)
-            .agg(F.sort_array(F.collect_list(F.struct("second", "page_id", "copies"))).alias("steps"))
-            .withColumn("ends", ends)
-        )
-
     def _rates(self) -> DataFrame:
         moves, visits = F.col("transition_count"), F.col("visit_count")
         percent = F.when(moves > 0, truncated_percent(moves, visits))

@@ -6,11 +6,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.operators.joins import as_filter
 from shoptrail.operators.ranking import Order, collect_in_order, top_n_per_group
-from shoptrail.sources.incremental import DELETED
+from shoptrail.sources.incremental import DELETED, UpsertTable
 from shoptrail.streaming.job import StreamJob
 
 
+def read_touched(table: UpsertTable, before: int, places: DataFrame) -> DataFrame:
+    """The stored rows that match ``places``, in a table whose first key is a stretch of time.
+
+    A live batch touches few stretches. Naming them in a filter leaves older files unread.
+    """
+    rows = table.read(before, among=places)
+    in_stretches = as_filter(places.select(table.keys[0]))
+    return rows if in_stretches is None else rows.where(in_stretches)
+
+
 def _with_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
     return stored.withColumn("changed", F.lit(False)).unionByName(
         changed.select(*stored.columns).withColumn("changed", F.lit(True))
