@@ -15,7 +15,7 @@ from shoptrail.streaming.replay import REPLAY_SLICES, replay
 
 logger = logging.getLogger("shoptrail")
 
-_OVERRIDES = ("task_id", "params", "run_once", "start_at")
+_OVERRIDES = ("task_id", "params", "run_once")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,7 +41,6 @@ def _parser() -> argparse.ArgumentParser:
 
     backfill = command("replay", "run a streaming job over the archive", list(stream_jobs()))
     backfill.add_argument("--slices", type=int, default=REPLAY_SLICES, help="number of batches")
-    backfill.set_defaults(run_once=True, start_at="earliest")
 
     query = command("query", "run a named query on the tables in data_dir", list(named_queries()))
     query.add_argument("--output", help="write all rows as Parquet to this new folder")
@@ -68,7 +67,7 @@ def _run(spark: SparkSession, config: JobConfig, args: argparse.Namespace) -> Da
         case "stream":
             stream_jobs()[args.name](spark, config).run()
         case "replay":
-            return replay(stream_jobs()[args.name](spark, config), args.slices)
+            return replay(stream_jobs()[args.name], spark, config, args.slices)
         case "query" if args.output:
             named_queries()[args.name](spark, config.data_dir).write.parquet(args.output)
         case "query":

@@ -23,7 +23,8 @@ from shoptrail.sources.results import (
     check_task_id,
     new_task_id,
 )
-from shoptrail.sources.topics import FolderFeed, KafkaTopic, Topic, action_folder, ad_folder
+from shoptrail.sources.schemas import ACTIONS, ADS_LOG
+from shoptrail.sources.topics import FolderFeed, KafkaTopic, TextFolderTopic, Topic
 
 
 class InvalidConfig(ValueError):
@@ -49,6 +50,7 @@ class JobConfig:
     kafka_brokers: str | None = None
     topic: str = "ads_log"
     topic_dir: str | None = None
+    topic_format: str = "parquet"
     action_dir: str | None = None
     source_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -65,6 +67,8 @@ class JobConfig:
         check_task_id(self.task_id)
         if self.start_at not in ("latest", "earliest"):
             raise InvalidConfig("start_at must be 'latest' or 'earliest'")
+        if self.topic_format not in ("parquet", "text"):
+            raise InvalidConfig("topic_format must be 'parquet' or 'text'")
         if self.click_limit < 1:
             raise InvalidConfig("click_limit must be at least 1")
         if self.jdbc is not None and "url" not in self.jdbc:
@@ -135,12 +139,14 @@ class JobConfig:
         if self.kafka_brokers:
             return KafkaTopic(spark, self.kafka_brokers, self.topic, self.source_options)
         folder = self.topic_dir or self.folder("topics", self.topic)
-        return ad_folder(spark, folder, self.source_options)
+        if self.topic_format == "text":
+            return TextFolderTopic(spark, folder, self.source_options)
+        return FolderFeed(spark, folder, ADS_LOG, self.source_options)
 
     def action_feed(self, spark: SparkSession) -> FolderFeed:
         """The folder from which the action log is streamed."""
         folder = self.action_dir or self.folder("topics", "actions")
-        return action_folder(spark, folder, self.source_options)
+        return FolderFeed(spark, folder, ACTIONS, self.source_options)
 
 
 def _expand(value: Any) -> Any:

@@ -28,10 +28,11 @@ _VARIANCE_FLOOR = 1e-3
 
 def click_habits(clicks: DataFrame) -> DataFrame:
     """Numbers that describe how each user clicks. None of them depends on the user's id."""
-    hours = clicks.groupBy("user_id", floor_div(F.col("click_ms"), HOUR_MS).alias("hour"), "ad_id", "city")
+    hour = floor_div(F.col("click_ms"), HOUR_MS).alias("hour")
     night = F.pmod(F.col("hour") * HOUR_MS, F.lit(DAY_MS)) < _NIGHT_END_MS
     spread = (
-        hours.count()
+        clicks.groupBy("user_id", hour, "ad_id", "city")
+        .count()
         .groupBy("user_id")
         .agg(
             F.count_distinct("hour").alias("hours"),
@@ -60,7 +61,9 @@ def abuse_scores(clicks: DataFrame, blocked: DataFrame, folds: int = FOLDS) -> D
         .withColumn("fold", F.pmod(F.xxhash64(*features), F.lit(folds)))
     )
     scored = [
-        with_probability(users.where(held_out), users.where(~held_out), features, "listed", "abuse_score")
+        with_probability(
+            users.where(held_out), users.where(~held_out), features, "listed", "abuse_score"
+        )
         for held_out in (F.col("fold") == fold for fold in range(folds))
     ]
     return reduce(DataFrame.union, scored).select("user_id", "click_count", "listed", "abuse_score")

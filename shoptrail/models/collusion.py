@@ -112,7 +112,9 @@ def _session_pairs(set_pairs: DataFrame, sets: DataFrame, sessions: DataFrame) -
     """Turn each qualifying pair of sets into the pairs of the sessions that have them."""
     sizes = sets.select("item", "sessions").toDF("item_b", "group_size")
     groups = materialize(
-        set_pairs.join(sizes, "item_b").select(F.struct(*set_pairs.columns).alias("group"), "group_size")
+        set_pairs.join(sizes, "item_b").select(
+            F.struct(*set_pairs.columns).alias("group"), "group_size"
+        )
     )
     first, second = (
         groups.withColumn("item", F.col("group")[side])

@@ -42,7 +42,7 @@ def interest_segments(
     )
     favourites = users.groupBy("favourite_category_id").count()
     seeds = top_n(favourites, [F.desc("count"), F.asc("favourite_category_id")], segments - 1)
-    assigned = users.join(seeds, "favourite_category_id", "left").select(
+    assigned = users.join(F.broadcast(seeds), "favourite_category_id", "left").select(
         "user_id", "clicks", (F.coalesce("rank", F.lit(segments)) - 1).alias("segment")
     )
     for _ in range(iterations):

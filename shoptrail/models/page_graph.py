@@ -43,7 +43,9 @@ def goal_probabilities(actions: DataFrame, goal: int = GOAL_PAGE) -> DataFrame:
     target = pages.where(F.col("page_id") == goal).select(F.col("page_id").alias("target"))
     chances = expected_visits(_chain_to(goal, moves), target).withColumnRenamed("start", "page_id")
     return pages.join(chances, "page_id", "left").select(
-        "page_id", "visit_count", F.least(F.zeroifnull("visits"), F.lit(1.0)).alias("goal_probability")
+        "page_id",
+        "visit_count",
+        F.least(F.zeroifnull("visits"), F.lit(1.0)).alias("goal_probability"),
     )
 
 
@@ -86,7 +88,8 @@ def click_depths(
         materialize(links.select("from_page", "to_page").toDF("source", "target")),
         pages.where(F.col("page_id") == home).select(F.col("page_id").alias("node")),
     )
-    return pages.select("page_id").join(reached.toDF("page_id", "depth", "via_page"), "page_id", "left")
+    depths = reached.toDF("page_id", "depth", "via_page")
+    return pages.select("page_id").join(depths, "page_id", "left")
 
 
 def page_goal_probability(spark: SparkSession, data_dir: str) -> DataFrame:

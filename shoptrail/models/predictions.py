@@ -55,7 +55,10 @@ def session_openings(
             F.count_if(is_kind(CLICK)).alias("clicks"),
             F.count_if(is_kind(SEARCH)).alias("searches"),
             F.max(second - F.col("start")).alias("last_seen"),
-            *(F.count_if(F.col("page_id") == page).alias(f"on_page_{page}") for page in set(flow)),
+            *(
+                F.count_if(F.col("page_id") == page).alias(f"on_flow_page_{place}")
+                for place, page in enumerate(flow, start=1)
+            ),
         )
     )
     return with_segment(openings, users).select(

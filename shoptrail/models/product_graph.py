@@ -47,14 +47,15 @@ def node_vectors(moves: DataFrame, size: int, iterations: int) -> DataFrame:
     Unlike word2vec, this never needs the vocabulary or its vectors in one place.
     """
     axes = range(size)
+    start = F.array(*(F.xxhash64("node", F.lit(axis)) / 2.0**63 for axis in axes))
+    summed = F.array(*(F.sum(F.col("embedding")[axis] * F.col("share")) for axis in axes))
+
+    def blend(messages: DataFrame) -> DataFrame:
+        sums = messages.groupBy("node", "shards").agg(summed.alias("embedding"))
+        return sums.withColumn("embedding", _unit_length("embedding"))
+
     with sharded_graph(with_loops(moves, weight=1, undirected=True)) as graph:
-        start = F.array(*(F.xxhash64("node", F.lit(axis)) / 2.0**63 for axis in axes))
-        summed = F.array(*(F.sum(F.col("embedding")[axis] * F.col("share")) for axis in axes))
-        vectors = graph.nodes.withColumn("embedding", start)
-        for _ in range(iterations):
-            sums = graph.send(vectors).groupBy("node", "shards").agg(summed.alias("embedding"))
-            vectors = materialize(sums.withColumn("embedding", _unit_length("embedding")))
-    return vectors.drop("shards")
+        return graph.iterate(graph.nodes.withColumn("embedding", start), blend, iterations)
 
 
 def browse_embeddings(actions: DataFrame, min_clicks: int = MIN_EMBEDDING_CLICKS) -> DataFrame:

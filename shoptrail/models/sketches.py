@@ -13,6 +13,7 @@ from shoptrail.operators.clicks import count_clicks, parse_clicks
 from shoptrail.operators.pairs import meet_in_groups
 from shoptrail.operators.steps import product_clicks, session_spans
 from shoptrail.plans.categories import category_clicks
+from shoptrail.session import materialize
 from shoptrail.sources.files import write_run_output
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG, BLOCKED_USERS
 
@@ -50,13 +51,9 @@ def hot_products(actions: DataFrame, one_in: int = HOT_ONE_IN) -> DataFrame:
     clicks = product_clicks(actions).select("product_id")
     candidates = clicks.freqItems(["product_id"], 0.5 / one_in).first()[0]
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
-    counts = clicks.groupBy(candidate.alias("product_id")).agg(F.count("*").alias("click_estimate"))
-    return (
-        counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("click_estimate").alias("total"))
-        .select(F.inline("counts"), "total")
-        .where(F.col("product_id").isNotNull() & (F.col("click_estimate") * one_in >= F.col("total")))
-        .drop("total")
-    )
+    counts = materialize(clicks.groupBy(candidate).count().toDF("product_id", "click_estimate"))
+    total = counts.agg(F.sum("click_estimate")).first()[0]
+    return counts.dropna().where(F.col("click_estimate") * one_in >= F.lit(total))
 
 
 def audience_sketches(actions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ links AS (
 connected AS (
     SELECT * FROM links
     UNION
-    SELECT connected.user_id, links.other FROM connected JOIN links ON connected.other = links.user_id
+    SELECT connected.user_id, links.other
+    FROM connected JOIN links ON connected.other = links.user_id
 )
 SELECT user_id, min(other) AS ring_id, count(*) AS ring_size FROM connected GROUP BY user_id

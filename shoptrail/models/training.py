@@ -3,17 +3,24 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_SECONDS
+from shoptrail.session import shuffle_partitions
 
 # The named queries learn from the days before this one and are tested on the rest.
 HOLDOUT_FROM = date(2024, 3, 25)
 
-_FOREST = {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 5, "seed": 0}
+_FOREST = {
+    "numTrees": 30,
+    "maxDepth": 6,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "sqrt",
+    "seed": 0,
+}
 
 
 def first_second_of(day: date) -> int:
@@ -34,9 +41,18 @@ def with_probability(
     if base_rate in (0.0, 1.0):
         return rows.withColumn(name, F.lit(base_rate))
     vector = _feature_vector(features)
-    model = RandomForestClassifier(**_FOREST).fit(training.select(vector, outcome.alias("label")))
-    scored = model.setProbabilityCol("chances").transform(rows.select("*", vector))
-    return scored.select(*rows.columns, vector_to_array(F.col("chances"))[1].alias(name))
+    # The forest samples rows by position. Laying them out by content makes it repeatable.
+    examples = (
+        training.groupBy(*features, label)
+        .count()
+        .repartition(shuffle_partitions(training.sparkSession), *features, label)
+        .sortWithinPartitions(*features, label)
+        .select(vector, outcome.alias("label"), "count")
+    )
+    # Regression on 0 and 1 grows the same trees as classification. The classifier's model also
+    # holds on to the session, and Spark 4.1 cannot ship that once it has served an Observation.
+    model = RandomForestRegressor(**_FOREST, weightCol="count", predictionCol=name).fit(examples)
+    return model.transform(rows.select("*", vector)).select(*rows.columns, name)
 
 
 def _feature_vector(features: Sequence[str]) -> Column:

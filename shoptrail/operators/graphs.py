@@ -1,14 +1,14 @@
 """Iterative graph algorithms over ``(source, target)`` edge tables.
 
-Each iteration is a join and an aggregation, and its result is written to the shared folder, so a
-lost executor costs at most the iteration in progress.
+Each iteration is a join and an aggregation. Results are written to the shared folder as they go,
+so a lost executor costs a few iterations at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import ceil_div
@@ -16,7 +16,8 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import heaviest
 from shoptrail.session import cached, materialize, shuffle_partitions
 
-_EDGES_PER_SHARD = 50_000
+_EDGES_PER_SHARD = 10_000
+_ITERATIONS_PER_TABLE = 5
 _LEVELS_PER_TABLE = 8
 
 
@@ -39,9 +40,21 @@ class ShardedGraph:
         sources = values.withColumn("shard", shard).withColumnRenamed("node", "source")
         return self._edges.join(sources.drop("shards").hint("shuffle_hash"), ["source", "shard"])
 
+    def iterate(
+        self, values: DataFrame, gather: Callable[[DataFrame], DataFrame], iterations: int
+    ) -> DataFrame:
+        """Repeatedly ``send`` the node values and ``gather`` the messages into new ones."""
+        for done in range(1, iterations + 1):
+            values = gather(self.send(values))
+            if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
+                values = materialize(values)
+        return values.drop("shards")
+
 
 @contextmanager
-def sharded_graph(edges: DataFrame, edges_per_shard: int = _EDGES_PER_SHARD) -> Iterator[ShardedGraph]:
+def sharded_graph(
+    edges: DataFrame, edges_per_shard: int = _EDGES_PER_SHARD
+) -> Iterator[ShardedGraph]:
     """Lay out ``(source, target, weight)`` edges, among which every node has a loop to itself."""
     nodes = materialize(
         edges.groupBy("source").agg(
@@ -73,26 +86,20 @@ def with_loops(moves: DataFrame, weight: int, undirected: bool = False) -> DataF
     return edges.union(loops)
 
 
-def _materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
-
-
 def page_rank(moves: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` after a fixed number of iterations. Dead ends spread their score evenly."""
+
+    def scores(state: DataFrame) -> DataFrame:
+        """A score is what arrived along edges, plus an equal part of all that did not."""
+        rest = state.agg((1 - F.sum("arrived")) / F.count("*")).scalar()
+        return state.select("node", "shards", (F.col("arrived") + rest).alias("score"))
+
+    arrived = (F.sum(F.col("score") * F.col("share")) * damping).alias("arrived")
     with sharded_graph(with_loops(moves, weight=0)) as graph:
-        node_count = max(graph.nodes.count(), 1)
-        # A score is what arrived along edges plus an equal part of all the rest.
-        state, arrived_total = graph.nodes.withColumn("arrived", F.lit(0.0)), 0.0
+        state = graph.nodes.withColumn("arrived", F.lit(0.0))
         for _ in range(iterations):
-            score = F.col("arrived") + (1 - arrived_total) / node_count
-            arrived = F.sum(score * F.col("share")) * damping
-            state, arrived_total = _materialize_measuring(
-                graph.send(state).groupBy("node", "shards").agg(arrived.alias("arrived")),
-                F.zeroifnull(F.sum("arrived")),
-            )
-    return state.select("node", (F.col("arrived") + (1 - arrived_total) / node_count).alias("score"))
+            state = materialize(graph.send(scores(state)).groupBy("node", "shards").agg(arrived))
+    return scores(state).drop("shards")
 
 
 def propagate_labels(moves: DataFrame, iterations: int) -> DataFrame:
@@ -100,17 +107,13 @@ def propagate_labels(moves: DataFrame, iterations: int) -> DataFrame:
 
     A node starts with its id, casts one vote for its own label, and breaks ties downwards.
     """
+
+    def vote(messages: DataFrame) -> DataFrame:
+        votes = messages.groupBy("node", "shards", "label").agg(F.sum("weight").alias("votes"))
+        return votes.groupBy("node", "shards").agg(heaviest("label", "votes").alias("label"))
+
     with sharded_graph(with_loops(moves, weight=1, undirected=True)) as graph:
-        labels = graph.nodes.withColumn("label", F.col("node"))
-        for _ in range(iterations):
-            labels = materialize(
-                graph.send(labels)
-                .groupBy("node", "shards", "label")
-                .agg(F.sum("weight").alias("votes"))
-                .groupBy("node", "shards")
-                .agg(heaviest("label", "votes").alias("label"))
-            )
-    return labels.drop("shards")
+        return graph.iterate(graph.nodes.withColumn("label", F.col("node")), vote, iterations)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

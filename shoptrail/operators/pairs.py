@@ -133,7 +133,8 @@ def similar_pairs(memberships: DataFrame, min_percent: int) -> DataFrame:
         meet_in_groups(rarest, rarest)
         .where(F.col("a.item") < F.col("b.item"))
         .where(best_case * 100 >= (sizes - best_case) * min_percent)
-        .select(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"), sizes.alias("sizes"))
+        .select("a.item", "b.item", sizes)
+        .toDF("item_a", "item_b", "sizes")
         .distinct()
     )
     either = F.col("sizes") - F.col("overlap")

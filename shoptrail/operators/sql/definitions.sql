@@ -15,10 +15,14 @@ WITH actions AS (
             ELSE 'view'
         END AS kind,
         nullif(lower(regexp_replace(trim(search_keyword, ' '), ' +', ' ', 'g')), '') AS keyword,
-        [t::BIGINT FOR t IN split(order_category_ids, ',') IF t ~ '^ *\d{1,18} *$'] AS order_categories,
-        [t::BIGINT FOR t IN split(order_product_ids, ',') IF t ~ '^ *\d{1,18} *$'] AS order_products,
-        [t::BIGINT FOR t IN split(pay_category_ids, ',') IF t ~ '^ *\d{1,18} *$'] AS pay_categories,
-        [t::BIGINT FOR t IN split(pay_product_ids, ',') IF t ~ '^ *\d{1,18} *$'] AS pay_products
+        [t::BIGINT FOR t IN split(order_category_ids, ',') IF t ~ '^ *\d{1,18} *$']
+            AS order_categories,
+        [t::BIGINT FOR t IN split(order_product_ids, ',') IF t ~ '^ *\d{1,18} *$']
+            AS order_products,
+        [t::BIGINT FOR t IN split(pay_category_ids, ',') IF t ~ '^ *\d{1,18} *$']
+            AS pay_categories,
+        [t::BIGINT FOR t IN split(pay_product_ids, ',') IF t ~ '^ *\d{1,18} *$']
+            AS pay_products
     FROM user_visit_action
 ),
 category_events AS (
@@ -90,7 +94,8 @@ admitted_clicks AS (
         FROM clicks ANTI JOIN blocked_users USING (user_id)
     )
     QUALIFY coalesce(
-        arrived_ms // 5000 <= min(arrived_ms // 5000) FILTER (nth = 100) OVER (PARTITION BY user_id),
+        arrived_ms // 5000
+            <= min(arrived_ms // 5000) FILTER (nth = 100) OVER (PARTITION BY user_id),
         true
     )
 ),
@@ -125,7 +130,8 @@ condition_texts AS (
             )
             FOR b IN [start_text, end_text]
         ] AS usable,
-        if(json_type(params, '$.targetPageFlow') = 'VARCHAR', params ->> '$.targetPageFlow', '') AS flow,
+        if(json_type(params, '$.targetPageFlow') = 'VARCHAR', params ->> '$.targetPageFlow', '')
+            AS flow,
         [t::BIGINT FOR t IN split(flow, ',') IF t ~ '^ *\d{1,18} *$'] AS pages
     FROM job_conditions
 ),

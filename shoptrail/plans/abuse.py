@@ -44,7 +44,8 @@ def abuse_signals(clicks: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     # Two growing sums cost one pass, whereas Spark would add a sliding frame up afresh per row.
     in_span = clicks_up_to(0) - clicks_up_to(-span_ms)
     previous = F.lag(F.struct("click_ms", "area")).over(chunk.orderBy("click_ms", "area"))
-    hop = (previous["area"] != F.col("area")) & (F.col("click_ms") - previous["click_ms"] <= span_ms)
+    pause_ms = F.col("click_ms") - previous["click_ms"]
+    hop = (previous["area"] != F.col("area")) & (pause_ms <= span_ms)
     pace = (
         with_lookback(moments, "click_ms", max(_CHUNK_MS, span_ms), span_ms)
         .withColumns({"hop": hop, "in_span": in_span})

@@ -58,7 +58,9 @@ def latest_points(buckets: DataFrame, n: int = TREND_POINTS) -> DataFrame:
     )
 
 
-def reach_and_frequency(clicks: DataFrame, blocked: DataFrame, limit: int = CLICK_LIMIT) -> DataFrame:
+def reach_and_frequency(
+    clicks: DataFrame, blocked: DataFrame, limit: int = CLICK_LIMIT
+) -> DataFrame:
     """Per ad, its users, its repeat users, and the clicks of users blocked or over the limit."""
     counters = materialize(count_clicks(clicks, "user_id", "ad_id"))
     abusers = users_over_limit(counters, limit).union(blocked.select("user_id")).distinct()

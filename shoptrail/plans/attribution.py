@@ -28,7 +28,7 @@ def order_times(actions: DataFrame) -> DataFrame:
 
 
 def _events(clicks: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per user and ``ms``, a row with the ``click_count`` of each ad and one with the ``orders``."""
+    """Per user and ``ms``, a row with each ad's ``click_count`` and one with the ``orders``."""
     click_events = count_clicks(clicks, "user_id", F.col("click_ms").alias("ms"), "ad_id")
     order_events = (
         order_times(actions)

@@ -21,6 +21,7 @@ from shoptrail.operators.actions import (
 )
 from shoptrail.operators.clicks import count_clicks, most_clicked_first
 from shoptrail.operators.dimensions import SEGMENT, with_segment
+from shoptrail.operators.joins import where_among
 from shoptrail.operators.ranking import collect_in_order, global_rank, top_n, top_n_per_group
 from shoptrail.operators.sequences import CHUNK
 from shoptrail.operators.steps import action_second, chunked
@@ -60,7 +61,7 @@ def session_clicks(actions: DataFrame) -> DataFrame:
 def top_sessions(actions: DataFrame, categories: DataFrame, n: int = TOP_SESSIONS) -> DataFrame:
     """For each of the given categories, the ``n`` sessions that clicked it most."""
     wanted = categories.select(F.col("category_id").alias("click_category_id"))
-    return rank_sessions(session_clicks(actions.join(wanted, "click_category_id", "left_semi")), n)
+    return rank_sessions(session_clicks(where_among(actions, wanted)), n)
 
 
 def daily_histograms(actions: DataFrame) -> DataFrame:
@@ -103,7 +104,9 @@ def top_by_segment(actions: DataFrame, users: DataFrame, n: int = TOP_CATEGORIES
     return top_n_per_group(totals, SEGMENT, most_active_first("category_id"), n)
 
 
-def crawler_sessions(actions: DataFrame, rows_per_minute: int = CRAWLER_ROWS_PER_MINUTE) -> DataFrame:
+def crawler_sessions(
+    actions: DataFrame, rows_per_minute: int = CRAWLER_ROWS_PER_MINUTE
+) -> DataFrame:
     """The sessions that reach ``rows_per_minute`` in some calendar minute."""
     minutes = in_sessions(actions).groupBy("session_id", floor_div(action_second(), 60)).count()
     return minutes.where(F.col("count") >= rows_per_minute).select("session_id").distinct()

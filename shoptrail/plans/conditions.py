@@ -49,7 +49,7 @@ def _json_object(text: Column) -> Column:
 
 
 def parse_conditions(conditions: DataFrame) -> DataFrame:
-    """``(condition_id, status, start_at, end_before, flow_pairs)``, by the rules of ``ReportParams``."""
+    """Each saved set's ``status``, bounds and ``flow_pairs``, by the rules of ``ReportParams``."""
     start, end, flow = (F.col("params")[key] for key in ("startDate", "endDate", "targetPageFlow"))
     start_at = F.coalesce(parse_day(start).cast("timestamp_ntz"), parse_time(start))
     past_end = parse_time(end) + F.expr("INTERVAL 1 SECOND")
@@ -142,7 +142,10 @@ def conversion_per_condition(
     def report(actions: DataFrame, spans: DataFrame, cuts: Sequence[int]) -> DataFrame:
         pairs = spans.select("condition_id", "first", "last", F.inline("flow_pairs"))
         pages = pairs.drop("to_page").withColumnRenamed("from_page", "page_id").distinct()
-        ends = _period("from_second", cuts).alias("begun"), _period("to_second", cuts).alias("ended")
+        ends = [
+            _period("from_second", cuts).alias("begun"),
+            _period("to_second", cuts).alias("ended"),
+        ]
         transitions = (
             transition_counts(page_moves(page_steps(actions)), *ends)
             .join(pairs, ["from_page", "to_page"])

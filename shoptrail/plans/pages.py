@@ -43,7 +43,8 @@ def along_flow(moves: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
 
 def conversion_rates(transitions: DataFrame, visits: DataFrame, *keys: str) -> DataFrame:
     """Set each ``transition_count`` against the ``visit_count`` of the page it starts from."""
-    joined = transitions.join(visits.withColumnRenamed("page_id", "from_page"), [*keys, "from_page"])
+    sources = visits.withColumnRenamed("page_id", "from_page")
+    joined = transitions.join(sources, [*keys, "from_page"])
     percent = truncated_percent(F.col("transition_count"), F.col("visit_count"))
     return joined.select(
         *keys,
@@ -69,7 +70,10 @@ def transition_matrix(actions: DataFrame) -> DataFrame:
     pairs = (
         transition_counts(page_moves(page_steps(actions)), "session_id")
         .groupBy("from_page", "to_page")
-        .agg(F.sum("transition_count").alias("transition_count"), F.count("*").alias("session_count"))
+        .agg(
+            F.sum("transition_count").alias("transition_count"),
+            F.count("*").alias("session_count"),
+        )
     )
     visits = F.sum("transition_count").over(Window.partitionBy("from_page"))
     return (
@@ -146,7 +150,9 @@ def _lead_up(steps: DataFrame, length: int, *keys: str) -> DataFrame:
     )
 
 
-def order_lead_ups(actions: DataFrame, length: int = LEAD_UP_PAGES, n: int = TOP_PATHS) -> DataFrame:
+def order_lead_ups(
+    actions: DataFrame, length: int = LEAD_UP_PAGES, n: int = TOP_PATHS
+) -> DataFrame:
     """The ``n`` commonest paths of ``length`` pages that end just before a session's first order.
 
     The same cut is made in every chunk and then over what is left of the session.

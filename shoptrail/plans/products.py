@@ -80,7 +80,9 @@ def pair_affinity(actions: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> Da
     Equal baskets are merged into one with a weight before any pair is sought.
     """
     baskets = materialize(
-        order_baskets(actions, "order_product_ids").groupBy("basket").agg(F.count("*").alias("weight"))
+        order_baskets(actions, "order_product_ids")
+        .groupBy("basket")
+        .agg(F.count("*").alias("weight"))
     )
     basket_count = baskets.agg(F.sum("weight")).first()[0]
     identity = F.unhex(F.sha2(joined_ids(F.col("basket"), ","), 256))
@@ -93,7 +95,8 @@ def pair_affinity(actions: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> Da
     for product, count in (("product_a", "count_a"), ("product_b", "count_b")):
         pairs = lookup_join(pairs, singles.toDF(product, count), product)
     confidence = F.col("pair_count") / F.col("count_a")
-    lift = confidence * F.lit(basket_count) / F.col("count_b")
+    by_chance = F.col("count_a").cast("double") * F.col("count_b")
+    lift = F.col("pair_count").cast("double") * F.lit(basket_count) / by_chance
     counts = ["product_a", "product_b", "pair_count", "count_a", "count_b"]
     return pairs.select(*counts, confidence.alias("confidence"), lift.alias("lift"))
 

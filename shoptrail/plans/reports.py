@@ -79,12 +79,13 @@ def publish_nightly_reports(spark: SparkSession, config: JobConfig) -> DataFrame
     categories = publish_top_categories(spark, config)
     sessions = publish_top_sessions(spark, config, categories)
     conversion = publish_page_conversion(spark, config)
+    category = compose_key("category_id")
     session = compose_key("category_id", "session_id")
     move = compose_key("from_page", "to_page", separator="-")
     return reduce(
         DataFrame.union,
         [
-            summary(categories, "category_top10", compose_key("category_id"), "click_count", "rank"),
+            summary(categories, "category_top10", category, "click_count", "rank"),
             summary(sessions, "category_session_top10", session, "click_count", "rank"),
             summary(conversion, "page_conversion", move, "transition_count", "conversion_pct"),
         ],

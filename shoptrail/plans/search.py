@@ -65,7 +65,7 @@ def keyword_attribution(actions: DataFrame) -> DataFrame:
 def reformulations(
     actions: DataFrame, within: int = REFORMULATE_SECONDS, n: int = TOP_REFORMULATIONS
 ) -> DataFrame:
-    """Per keyword, the ``n`` others that most sessions try soon after it without a click between."""
+    """Per keyword, the ``n`` others that most sessions try next, soon and without any click."""
     events = _session_seconds(actions.where(is_kind(CLICK) | F.col("search_keyword").isNotNull()))
     events = events.where(F.col("keyword").isNotNull() | (F.col("click_count") > 0))
     counts = (

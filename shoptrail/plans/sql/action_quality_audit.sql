@@ -12,7 +12,8 @@ FROM (
             click_product_id <> -1 AND click_product_id NOT IN (SELECT product_id FROM product_info)
         ) AS unknown_product,
         count(*) FILTER (list_count([
-            nullif(click_category_id, -1)::VARCHAR, order_category_ids, pay_category_ids, search_keyword
+            nullif(click_category_id, -1)::VARCHAR,
+            order_category_ids, pay_category_ids, search_keyword
         ]) > 1) AS several_kinds,
         count(*) FILTER (
             len(split(order_category_ids, ',')) > len(order_categories)

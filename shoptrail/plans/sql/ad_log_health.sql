@@ -6,5 +6,7 @@ SELECT
     count(*) FILTER (lag > 60000) AS late_clicks,
     count(*) FILTER (lag < 0) AS future_clicks,
     max(lag) AS max_lag_ms
-FROM (SELECT *, CASE WHEN status = 'ok' THEN arrived_ms - fields[1]::BIGINT END AS lag FROM messages)
+FROM (
+    SELECT *, CASE WHEN status = 'ok' THEN arrived_ms - fields[1]::BIGINT END AS lag FROM messages
+)
 GROUP BY hour_start_ms

@@ -1,5 +1,7 @@
 WITH clicked AS (
-    SELECT *, min(ts) FILTER (kind = 'click') OVER (PARTITION BY session_id, category_id) AS clicked_at
+    SELECT
+        *,
+        min(ts) FILTER (kind = 'click') OVER (PARTITION BY session_id, category_id) AS clicked_at
     FROM category_events
     WHERE session_id <> '' AND ts IS NOT NULL
 ),

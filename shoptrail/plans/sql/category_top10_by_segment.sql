@@ -8,7 +8,11 @@ SELECT
         ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
     )::INT AS rank
 FROM (
-    SELECT coalesce(gender, 'unknown') AS gender, coalesce(age_band, -1) AS age_band, category_id, kind
+    SELECT
+        coalesce(gender, 'unknown') AS gender,
+        coalesce(age_band, -1) AS age_band,
+        category_id,
+        kind
     FROM category_events LEFT JOIN segments USING (user_id)
 )
 GROUP BY gender, age_band, category_id

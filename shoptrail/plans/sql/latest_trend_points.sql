@@ -1,4 +1,7 @@
-SELECT ad_id, list(bucket ORDER BY bucket) AS bucket_starts_ms, list(n ORDER BY bucket) AS click_counts
+SELECT
+    ad_id,
+    list(bucket ORDER BY bucket) AS bucket_starts_ms,
+    list(n ORDER BY bucket) AS click_counts
 FROM (
     SELECT ad_id, click_ms // 10000 * 10000 AS bucket, count(*) AS n
     FROM clicks

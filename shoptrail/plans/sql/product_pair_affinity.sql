@@ -4,7 +4,8 @@ WITH baskets AS MATERIALIZED (
     WHERE kind = 'order' AND len(order_products) > 0
 ),
 items AS (
-    SELECT *, count(*) OVER (PARTITION BY id) AS n FROM (SELECT basket, unnest(ids) AS id FROM baskets)
+    SELECT *, count(*) OVER (PARTITION BY id) AS n
+    FROM (SELECT basket, unnest(ids) AS id FROM baskets)
 )
 SELECT
     a.id AS product_a,

@@ -3,7 +3,11 @@ WITH sessions AS (
     FROM session_rows
     GROUP BY session_id
 )
-SELECT measure, band_start, count(*) AS session_count, count(*) / (SELECT count(*) FROM sessions) AS share
+SELECT
+    measure,
+    band_start,
+    count(*) AS session_count,
+    count(*) / (SELECT count(*) FROM sessions) AS share
 FROM (
     SELECT
         list_max([b FOR b IN [0, 10, 30, 60, 180, 600, 1800] IF b <= seconds]) AS duration,

@@ -1,3 +1,7 @@
-SELECT session_id, min(ts) AS started_at, count(*) AS step_count, list(page_id ORDER BY place) AS pages
+SELECT
+    session_id,
+    min(ts) AS started_at,
+    count(*) AS step_count,
+    list(page_id ORDER BY place) AS pages
 FROM session_rows
 GROUP BY session_id

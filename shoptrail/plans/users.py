@@ -88,7 +88,8 @@ def active_users(actions: DataFrame, cities: DataFrame, days: int = WEEK_DAYS) -
     active day takes over. Covers never overlap, so counting them needs no set of users.
     """
     seen = timed(actions).select("city_id", "user_id", "action_day").distinct()
-    next_day = F.lead("action_day").over(Window.partitionBy("area", "user_id").orderBy("action_day"))
+    users_days = Window.partitionBy("area", "user_id").orderBy("action_day")
+    next_day = F.lead("action_day").over(users_days)
     cover = F.least(F.datediff(next_day, "action_day"), F.lit(days))
     counts = (
         with_area(seen, cities)

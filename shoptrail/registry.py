@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail import models, plans, streaming
 from shoptrail.config import JobConfig
 from shoptrail.models import sketches
-from shoptrail.plans import ad_archive, conditions, deliveries, quality, reports, sessions, warehouse
+from shoptrail.plans import (
+    ad_archive,
+    conditions,
+    deliveries,
+    quality,
+    reports,
+    sessions,
+    warehouse,
+)
 from shoptrail.streaming.job import StreamJob
 
 BATCH_JOBS: dict[str, Callable[[SparkSession, JobConfig], DataFrame]] = {

@@ -62,12 +62,13 @@ class JdbcResults:
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         # A report is a short top list. One connection makes it a single transaction.
-        rows.write.format("jdbc").options(
-            **self.options,
+        rows.write.options(**self.options).save(
+            format="jdbc",
+            mode=mode,
             dbtable=table,
             numPartitions="1",
             createTableColumnTypes="task_id VARCHAR(255)",
-        ).save(mode=mode)
+        )
 
 
 class FolderResults:

@@ -3,16 +3,19 @@
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.sources.files import exists
 from shoptrail.sources.incremental import AppendTable
-from shoptrail.sources.schemas import ACTIONS, ADS_LOG, conform, ddl
+from shoptrail.sources.schemas import ADS_LOG, conform, ddl
 
 # A Kafka message id holds the partition above this many bits of offset.
 _OFFSET_BITS = 48
 
+_WRITTEN_AT = "_metadata.file_modification_time"
+
 
 class Topic(Protocol):
     """A log of text lines. A message is a row ``(message_id, arrived_at, log_line)``."""
@@ -72,7 +75,12 @@ def messages_from_records(records: DataFrame) -> DataFrame:
 
 
 class FolderFeed:
-    """A folder that gains Parquet files of one input table. ``options`` go to the file source."""
+    """A folder that gains Parquet files of one input table. ``options`` go to the file source.
+
+    As the ad topic it keeps the arrival times of replayed messages, which Kafka would not.
+    """
+
+    file_format = "parquet"
 
     def __init__(
         self, spark: SparkSession, folder: str, table: str, options: Mapping[str, str] | None = None
@@ -83,43 +91,62 @@ class FolderFeed:
         self.options = dict(options or {})
 
     def publish(self, messages: DataFrame) -> None:
-        conform(messages, self.table).write.mode("append").parquet(self.folder)
+        self._encode(conform(messages, self.table)).write.save(
+            self.folder, self.file_format, mode="append"
+        )
 
     def read(self) -> DataFrame:
-        self._create()
-        return self.spark.read.schema(ddl(self.table)).parquet(self.folder)
+        return self._decode(self._files(self.spark.read))
 
     def subscribe(self, subscriber_folder: str, start_at: str = "latest") -> DataFrame:
-        self._create()
-        reader = self.spark.readStream.schema(ddl(self.table)).options(**self.options)
-        stream = reader.parquet(self.folder)
-        if start_at == "earliest":
-            return stream
-        backlog_end = self._backlog_end(f"{subscriber_folder}/{self.table}_start")
-        return stream.where(F.unix_micros("_metadata.file_modification_time") > backlog_end)
+        stream = self._files(self.spark.readStream.options(**self.options))
+        if start_at == "latest":
+            backlog_end = self._backlog_end(f"{subscriber_folder}/{self.table}_start")
+            stream = stream.where(F.unix_micros(_WRITTEN_AT) > backlog_end)
+        return self._decode(stream)
+
+    def _file_schema(self) -> str:
+        return ddl(self.table)
+
+    def _encode(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+    def _decode(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if not exists(self.spark, self.folder):
+            self.publish(self.spark.createDataFrame([], ddl(self.table)).limit(0))
+        return reader.load(self.folder, self.file_format, self._file_schema())
 
     def _backlog_end(self, folder: str) -> int:
         """When the newest file was written that the subscriber found on its first run."""
         saved = AppendTable(self.spark, folder, "written_at bigint")
         if not saved.has(0):
-            written = self.read().select(
-                F.unix_micros("_metadata.file_modification_time").alias("written_at")
-            )
-            saved.write(written.agg(F.zeroifnull(F.max("written_at")).alias("written_at")), 0)
+            newest = F.zeroifnull(F.max(F.unix_micros(_WRITTEN_AT))).alias("written_at")
+            saved.write(self._files(self.spark.read).select(newest), 0)
         return saved.batch(0).first().written_at
 
-    def _create(self) -> None:
-        if not exists(self.spark, self.folder):
-            self.publish(self.spark.createDataFrame([], ddl(self.table)).limit(0))
 
+class TextFolderTopic(FolderFeed):
+    """The ad topic as a folder of plain log files. A line arrives when its file is written."""
+
+    file_format = "text"
+
+    def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None):
+        super().__init__(spark, folder, ADS_LOG, options)
 
-def ad_folder(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> Topic:
-    """The ad topic as a folder. Unlike Kafka, it keeps the arrival times of replayed messages."""
-    return FolderFeed(spark, folder, ADS_LOG, options)
+    def _file_schema(self) -> str:
+        return "value string"
 
+    def _encode(self, messages: DataFrame) -> DataFrame:
+        broken = F.raise_error("a text topic cannot carry a message that holds a line break")
+        line = F.col("log_line")
+        return messages.select(F.when(line.rlike("[\r\n]"), broken).otherwise(line))
 
-def action_folder(
-    spark: SparkSession, folder: str, options: Mapping[str, str] | None = None
-) -> FolderFeed:
-    """The folder into which the raw action log is delivered."""
-    return FolderFeed(spark, folder, ACTIONS, options)
+    def _decode(self, stored: DataFrame) -> DataFrame:
+        return stored.select(
+            F.xxhash64("_metadata.file_name", "value").alias("message_id"),
+            F.col(_WRITTEN_AT).alias("arrived_at"),
+            F.col("value").alias("log_line"),
+        )

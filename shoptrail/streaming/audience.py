@@ -22,7 +22,7 @@ REACH_SKETCH_BITS = 13
 
 
 class AudienceCounts(StreamJob):
-    """Keeps the clicks per ad by gender and age band, from the user table as it is at each batch."""
+    """Keeps the clicks per ad by gender and age band, reading the user table in each batch."""
 
     name = "stream_ad_audience"
 
@@ -84,7 +84,8 @@ class ClickBursts(StreamJob):
         super().__init__(spark, config)
         self._cells = self.upsert_table(
             "cells",
-            "user_id string, cell bigint, ad_id string, first bigint, last bigint, row_count bigint",
+            "user_id string, cell bigint, ad_id string, "
+            "first bigint, last bigint, row_count bigint",
             keys=["user_id", "cell", "ad_id"],
         )
 
@@ -101,6 +102,7 @@ class DailyClickAlerts(StreamJob):
     """Raises one alert when a user's clicks on one ad reach the click limit within a day."""
 
     name = "stream_daily_click_alerts"
+    needs_arrival_order = True
 
     _GROUP = ["click_date", "user_id", "ad_id"]
 

@@ -133,13 +133,15 @@ class Blacklist(StreamJob):
     """Bans users who reach the click limit on one ad, and stops counting their later clicks."""
 
     name = "ad_blacklist"
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
         self._ledger = BanLedger(self)
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self.clicks().select("user_id", "ad_id", arrival_slot()), self._ledger.record)
+        clicks = self.clicks().select("user_id", "ad_id", arrival_slot())
+        return each_batch(clicks, self._ledger.record)
 
     def result(self) -> DataFrame:
         return self._ledger.counters()
@@ -176,6 +178,7 @@ class CleanAdDashboard(StreamJob):
     """
 
     name = "stream_clean_ad_dashboard"
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
@@ -184,7 +187,8 @@ class CleanAdDashboard(StreamJob):
         self._leaders = area_leaderboard(self)
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self.clicks().select("user_id", *CITY_KEYS, arrival_slot()), self._refresh)
+        clicks = self.clicks().select("user_id", *CITY_KEYS, arrival_slot())
+        return each_batch(clicks, self._refresh)
 
     def _refresh(self, clicks: DataFrame, batch_id: int) -> None:
         with cached(clicks):
@@ -202,10 +206,12 @@ class CleanAdDashboard(StreamJob):
         return self._leaders.ranking()
 
 
-def _replay_with_blacklist(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay_with_blacklist(
+    job_type: type[StreamJob], spark: SparkSession, data_dir: str
+) -> DataFrame:
     config = JobConfig.standalone(spark, data_dir)
     import_blacklist(spark, config)
-    return replay(job_type(spark, config))
+    return replay(job_type, spark, config)
 
 
 def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:

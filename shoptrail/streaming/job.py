@@ -36,6 +36,8 @@ class StreamJob(ABC):
     name: ClassVar[str]
     inputs: ClassVar[tuple[str, ...]] = (ADS_LOG,)
     trigger_seconds: ClassVar[float] = 5
+    # Whether no message may have arrived before one of an earlier batch.
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, config: JobConfig):
         self.spark = spark

@@ -87,13 +87,18 @@ class UnpaidOrders(StreamJob):
                 waiting.withColumn("was_stored", F.lit(True))
                 .unionByName(new.where(F.col("order_count") > 0), allowMissingColumns=True)
                 .groupBy(*self._PLACE, "second")
-                .agg(F.sum("order_count").alias("order_count"), F.max("was_stored").alias("was_stored"))
+                .agg(
+                    F.sum("order_count").alias("order_count"),
+                    F.max("was_stored").alias("was_stored"),
+                )
             )
             payments = self._near(new, self._payments, batch_id + 1, [-1, 0, 1])
             checked = self._with_paid(orders, payments).withColumnRenamed("paid", DELETED)
             self._unpaid.upsert(checked.where(~F.col(DELETED) | F.col("was_stored")), batch_id)
 
-    def _near(self, rows: DataFrame, table: UpsertTable, before: int, shifts: list[int]) -> DataFrame:
+    def _near(
+        self, rows: DataFrame, table: UpsertTable, before: int, shifts: list[int]
+    ) -> DataFrame:
         """The stored rows of the same sessions, in the half hours at ``shifts`` from ``rows``."""
         stretches = F.explode(F.array(*(F.col("stretch") + shift for shift in shifts)))
         return read_touched(table, before, rows.select(stretches.alias("stretch"), "session_id"))
@@ -104,7 +109,10 @@ class UnpaidOrders(StreamJob):
         closest = (
             payments.withColumn("back", F.explode(F.lit([0, 1])))
             .groupBy((F.col("stretch") - F.col("back")).alias("stretch"), "session_id")
-            .agg(F.max(F.when(own, second)).alias("last"), F.min(F.when(~own, second)).alias("next"))
+            .agg(
+                F.max(F.when(own, second)).alias("last"),
+                F.min(F.when(~own, second)).alias("next"),
+            )
         )
         paid = (F.col("last") >= second) | (F.col("next") <= second + PAY_WITHIN_SECONDS)
         joined = orders.join(closest, self._PLACE, "left")

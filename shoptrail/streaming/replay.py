@@ -1,24 +1,57 @@
 """Backfills: running a streaming job over archived logs."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.config import JobConfig
 from shoptrail.operators.arrivals import arrival_slices, delivery_slices
 from shoptrail.session import default_settings
+from shoptrail.sources.files import exists, table_path
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
 from shoptrail.streaming.job import StreamJob
 
 REPLAY_SLICES = 2
 
 
-def replay(job: StreamJob, slices: int = REPLAY_SLICES) -> DataFrame:
-    """Feed the logs in ``data_dir`` to a job in the order they came in, and return its result.
+def replay(
+    job_type: type[StreamJob], spark: SparkSession, config: JobConfig, slices: int = REPLAY_SLICES
+) -> DataFrame:
+    """Stream the logs in ``data_dir`` through a new job in ``slices`` batches; return its result.
 
-    The job is resumed from its checkpoint for each slice and stops when it has caught up.
+    An archive of several files is streamed where it lies. If it is a single file, or the job needs
+    its messages in order, it is cut into a feed of the job's own. The live topic is never touched.
     """
+    if exists(spark, config.folder(job_type.name)):
+        raise ValueError(f"{job_type.name} has already run in {config.work_dir}")
+    file_counts = [len(config.input_table(spark, table).inputFiles()) for table in job_type.inputs]
+    if min(file_counts) > 1 and not job_type.needs_arrival_order:
+        options = {"maxFilesPerTrigger": str(math.ceil(max(file_counts) / slices))}
+        job = job_type(spark, _streaming_from(config.data_dir, config, options))
+        catch_up(job)
+    else:
+        job = job_type(spark, _streaming_from(config.folder(job_type.name, "feed"), config, {}))
+        _feed_in_order(job, slices)
+    return job.result()
+
+
+def _streaming_from(folder: str, config: JobConfig, options: dict[str, str]) -> JobConfig:
+    return replace(
+        config,
+        kafka_brokers=None,
+        topic_format="parquet",
+        topic_dir=table_path(folder, ADS_LOG),
+        action_dir=table_path(folder, ACTIONS),
+        source_options=options,
+        start_at="earliest",
+        run_once=True,
+    )
+
+
+def _feed_in_order(job: StreamJob, slices: int) -> None:
+    """Publish one slice at a time, resuming the job from its checkpoint for each."""
     spark, config = job.spark, job.config
-    if not config.run_once or config.start_at != "earliest":
-        raise ValueError("a replay needs run_once = true and start_at = 'earliest'")
     feeds = []
     if ADS_LOG in job.inputs:
         parts = arrival_slices(config.input_table(spark, ADS_LOG), slices)
@@ -30,16 +63,15 @@ def replay(job: StreamJob, slices: int = REPLAY_SLICES) -> DataFrame:
         for feed, parts in feeds:
             feed.publish(parts[index])
         catch_up(job)
-    return job.result()
 
 
 def catch_up(job: StreamJob) -> None:
-    """Run a ``run_once`` job, with one state partition per core unless the session says more."""
+    """Run a ``run_once`` job, with one state partition per core unless the session sets its own."""
     cores = str(job.spark.sparkContext.defaultParallelism)
     with default_settings(job.spark, {"spark.sql.shuffle.partitions": cores}):
         job.run()
 
 
 def replay_archive(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the logs in ``data_dir`` through a new job that starts without any state."""
-    return replay(job_type(spark, JobConfig.standalone(spark, data_dir)))
+    """Replay the logs in ``data_dir`` through a job that starts from an empty store."""
+    return replay(job_type, spark, JobConfig.standalone(spark, data_dir))

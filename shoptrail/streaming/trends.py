@@ -101,7 +101,8 @@ class ClickTrend(StreamJob):
         points = F.explode(F.from_json("hash_value", "map<string, bigint>"))
         return (
             self.store.entries(TREND_HASH)
-            .select(F.col("hash_field").alias("ad_id"), points.alias("bucket_start_ms", "click_count"))
+            .select("hash_field", points)
+            .toDF("ad_id", "bucket_start_ms", "click_count")
             .withColumn("bucket_start_ms", F.col("bucket_start_ms").cast("bigint"))
         )
 
@@ -118,6 +119,7 @@ class LateClickRouter(StreamJob):
     """
 
     name = "stream_late_click_routing"
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)

@@ -14,6 +14,7 @@ from shoptrail.sources.keyvalue import CITY_COUNTERS_HASH, USER_AD_HASH
 from tests.tables import action, message, write_tables
 
 HUGE_ID = 999_999_999_999_999_999
+LONG_IDS = f"{HUGE_ID},1{HUGE_ID}"
 
 # Just before the report bounds, a daylight-saving jump, the holdout day and the ad log.
 SESSION_STARTS = [
@@ -48,8 +49,20 @@ ODD_TIMES = [
     "9999-12-31 23:59:59",
 ]
 ODD_SESSIONS = [None, "", " ", "S1", "s_1", "a:b", "�", "\U0001f600"]
-ODD_LISTS = ["", ",", "x", " 2 , 003,,", "1,1,1", "-4,+5,6.0", "7\n", "\t8", f"{HUGE_ID},1{HUGE_ID}"]
-KEYWORDS = ["phone", " Phone ", "PHONE  case", "phone case", "", "   ", "\t", "É", "é", "手机", "a\nb"]
+ODD_LISTS = ["", ",", "x", " 2 , 003,,", "1,1,1", "-4,+5,6.0", "7\n", "\t8", LONG_IDS]
+KEYWORDS = [
+    "phone",
+    " Phone ",
+    "PHONE  case",
+    "phone case",
+    "",
+    "   ",
+    "\t",
+    "É",
+    "é",
+    "手机",
+    "a\nb",
+]
 
 AD_EPOCH_MS = 1_711_584_000_000
 AD_OFFSETS = [0, 1, 999, 4_999, 5_000, 59_999, 60_000, 300_000, 300_001, 1_800_000, 86_400_000]
@@ -122,7 +135,8 @@ def _session(rng: random.Random, session_id: str | None, length: int) -> list[tu
     rows, time, page, user = [], rng.choice(SESSION_STARTS), 0, rng.choice([1, *range(1, 13)])
     for _ in range(length):
         time += timedelta(seconds=rng.choice(GAPS[: 17 if length < 100 else 16]))
-        page = page % 7 + 1 if rng.random() < 0.7 else rng.choice([page, page, 1, 8, 10, -3, HUGE_ID])
+        detours = [page, page, 1, 8, 10, -3, HUGE_ID]
+        page = page % 7 + 1 if rng.random() < 0.7 else rng.choice(detours)
         fields = {
             "user_id": user if rng.random() < 0.95 else rng.randint(-1, 14),
             "city_id": rng.randint(-1, 5),
@@ -141,7 +155,8 @@ def _actions(rng: random.Random) -> list[tuple]:
         rows += _session(rng, session_id, rng.choice([1, 2, 4, 7, 10, 16]))
     for session_id, copies in (("crawler", 30), ("nearly a crawler", 29)):
         rows += [action(session_id, 9, "2024-03-26 08:00:59", click_category_id=13)] * copies
-    for number, (first, last) in enumerate([(1, 8), (1, 8), (1, 8), (1, 10), (2, 10), (1, 11), (1, 7)]):
+    scripts = [(1, 8), (1, 8), (1, 8), (1, 10), (2, 10), (1, 11), (1, 7)]
+    for number, (first, last) in enumerate(scripts):
         rows += [
             action(f"script{number}", 1, None, click_product_id=100 + product)
             for product in range(first, last + 1)

@@ -14,7 +14,15 @@ from shoptrail.plans.deliveries import DailyCategoryCounts
 from shoptrail.sources.files import read_table
 from shoptrail.sources.incremental import AppendTable
 from shoptrail.sources.keyvalue import BLACKLIST_SET, USER_AD_HASH
-from shoptrail.sources.schemas import ACTIONS, ADS_LOG, BLOCKED_USERS, CITIES, CONDITIONS, COUNTERS, USERS
+from shoptrail.sources.schemas import (
+    ACTIONS,
+    ADS_LOG,
+    BLOCKED_USERS,
+    CITIES,
+    CONDITIONS,
+    COUNTERS,
+    USERS,
+)
 from tests import awkward_shop
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.tables import action, embedded_database, frame, message
@@ -68,7 +76,11 @@ def test_rerun_of_nightly_reports_completes_them_without_duplicates(spark, confi
         patch.setattr(reports, "top_sessions", fail)
         reports.publish_nightly_reports(spark, config)
     summary = reports.publish_nightly_reports(spark, config).groupBy("report").count()
-    assert dict(rows_of(summary)) == {"category_top10": 5, "category_session_top10": 4, "page_conversion": 3}
+    assert dict(rows_of(summary)) == {
+        "category_top10": 5,
+        "category_session_top10": 4,
+        "page_conversion": 3,
+    }
 
 
 @pytest.mark.parametrize(
@@ -127,7 +139,8 @@ def test_audit_lists_the_rules_that_each_row_breaks(spark, configure):
 
 def test_deliveries_are_merged_once_even_across_a_crash(spark, configure, monkeypatch):
     def click(day: int, delivered: str | None) -> tuple:
-        return action("s", 1, f"2024-03-0{day} 10:00:00", click_category_id=1, action_date=delivered)
+        time = f"2024-03-0{day} 10:00:00"
+        return action("s", 1, time, click_category_id=1, action_date=delivered)
 
     first = [click(4, "2024-03-04"), click(4, None)]
     everything = frame(spark, [*first, click(5, "2024-03-05"), click(4, "2024-03-05")], ACTIONS)
@@ -169,7 +182,10 @@ def test_unusable_conditions_are_reported(spark, configure):
 
 def test_sample_has_each_hours_quota_whatever_the_row_order(spark, awkward_dir):
     starts = dict(
-        sql_rows(awkward_dir, "SELECT session_id, date_trunc('hour', min(ts)) FROM session_rows GROUP BY 1")
+        sql_rows(
+            awkward_dir,
+            "SELECT session_id, date_trunc('hour', min(ts)) FROM session_rows GROUP BY session_id",
+        )
     )
     sizes = {hour: list(starts.values()).count(hour) for hour in sorted(starts.values())}
     actions = read_actions(spark, awkward_dir)
@@ -227,6 +243,7 @@ def test_a_log_is_merged_into_the_counters_once_even_across_a_crash(spark, confi
 def test_rollup_replaces_only_the_rebuilt_days(spark, configure):
     config = configure({ADS_LOG: [message(1, 0, "1 a c u 1"), message(2, 0, "86400000 a c u 1")]})
     ad_archive.rebuild_geo_rollup(spark, config)
-    rebuilt = ad_archive.rebuild_geo_rollup(spark, replace(config, data_dir=configure(AD_TABLES).data_dir))
+    config = replace(config, data_dir=configure(AD_TABLES).data_dir)
+    rebuilt = ad_archive.rebuild_geo_rollup(spark, config)
     days = rebuilt.where(F.col("level") == "day").select("click_date", "click_count")
     assert rows_of(days) == [(date(1970, 1, 1), 2), (date(1970, 1, 2), 1)]

@@ -18,7 +18,7 @@ from tests.tables import action, message, write_tables
 def config_file(spark, tmp_path, monkeypatch) -> str:
     monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     tables = {
-        ACTIONS: [action("s", 1, f"2024-03-0{day} 10:00:00", click_category_id=day) for day in (4, 5)],
+        ACTIONS: [action("s", 1, f"2024-03-0{n} 10:00:00", click_category_id=n) for n in (4, 5)],
         ADS_LOG: [message(1, 0, "1 a c u 1"), message(2, 0, "1 a c v 1")],
     }
     path = tmp_path / "job.toml"
@@ -55,7 +55,8 @@ def test_query_writes_its_rows(spark, config_file, tmp_path):
 
 def test_list_describes_everything(capsys):
     cli.main(["list"])
-    assert {"nightly_reports", "ad_blacklist", "page_dwell_time"} <= set(capsys.readouterr().out.split())
+    words = set(capsys.readouterr().out.split())
+    assert {"nightly_reports", "ad_blacklist", "page_dwell_time"} <= words
 
 
 @pytest.mark.parametrize(

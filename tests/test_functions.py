@@ -14,7 +14,13 @@ CASES = {
     "id_list": (
         ids.id_list,
         "string",
-        [(None, None), ("", []), ("3,3,", [3, 3]), (" 1 ,x,007,-2,4 5,6\n", [1, 7]), ("1" * 19, [])],
+        [
+            (None, None),
+            ("", []),
+            ("3,3,", [3, 3]),
+            (" 1 ,x,007,-2,4 5,6\n", [1, 7]),
+            ("1" * 19, []),
+        ],
     ),
     "has_bad_token": (
         ids.has_bad_token,

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from shoptrail.models import collusion, page_graph, patterns, product_graph
 from shoptrail.operators.actions import read_actions, typed
 from shoptrail.operators.clicks import parse_clicks, read_clicks
-from shoptrail.operators.graphs import breadth_first, connected_components, sharded_graph, with_loops
+from shoptrail.operators.graphs import (
+    breadth_first,
+    connected_components,
+    sharded_graph,
+    with_loops,
+)
 from shoptrail.operators.markov import DENSE_LIMIT_SETTING
 from shoptrail.plain_sql import statements
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG

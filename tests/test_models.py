@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoptrail.models import bots, forecast, interests, predictions, product_graph
+from shoptrail.models.training import with_probability
 from shoptrail.operators.actions import read_actions, typed
 from shoptrail.operators.clicks import read_clicks
-from shoptrail.sources.files import read_table
 from shoptrail.sources.schemas import ACTIONS, BLOCKED_USERS, USERS
 from tests.compare import rows_of, sql_rows
 from tests.tables import action, frame
@@ -69,7 +70,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, s
 
 
 def test_segments_are_at_least_as_tight_as_favourite_groups(spark, data_dir):
-    clicks = grouped(sql_rows(data_dir, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"))
+    statement = "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"
+    clicks = grouped(sql_rows(data_dir, statement))
     rows = rows_of(interests.user_interest_segments(spark, data_dir))
     assert [row[:3] for row in rows] == [
         (user, counts.total(), commonest(counts)) for user, counts in sorted(clicks.items())
@@ -85,7 +87,8 @@ def test_segments_are_at_least_as_tight_as_favourite_groups(spark, data_dir):
 
     sizes = Counter(favourites)
     common = sorted(sizes, key=lambda category: (-sizes[category], category))[:7]
-    assert cost(segments) <= cost([common.index(c) if c in common else 7 for c in favourites]) + 1e-9
+    by_favourite = [common.index(category) if category in common else 7 for category in favourites]
+    assert cost(segments) <= cost(by_favourite) + 1e-9
 
 
 def test_order_propensity_separates_buyers(spark, data_dir, sample_dir):
@@ -151,7 +154,8 @@ def test_next_page_model_lists_every_late_move_and_matches_the_commonest_success
     rows = rows_of(predictions.next_page_model(spark, data_dir))
     assert [row[:4] for row in rows] == sorted(move[:4] for move in moves if not move[4])
     assert all(row[4] is not None for row in rows)
-    by_lookup = sum(row[2] in successors and row[3] == commonest(successors[row[2]]) for row in rows)
+    lookup = {page: commonest(counts) for page, counts in successors.items()}
+    by_lookup = sum(row[3] == lookup.get(row[2]) for row in rows)
     assert sum(row[3] == row[4] for row in rows) >= by_lookup
 
 
@@ -175,6 +179,18 @@ def test_abuse_score_does_not_see_the_users_own_label(spark, awkward_dir):
     assert scores.abuse_score.max() > 0
 
 
+def test_the_forest_ignores_row_order_and_works_after_an_observation(spark):
+    observation = Observation()
+    spark.range(1).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 1}
+    rows = spark.range(300).selectExpr("id", "id % 17 AS x", "id % 17 + id % 5 > 9 AS outcome")
+    first, second = (
+        [row[-1] for row in rows_of(with_probability(rows, given, ["id", "x"], "outcome", "p"))]
+        for given in (rows, rows.repartition(3))
+    )
+    assert first == pytest.approx(second) and min(first) < 0.2 and max(first) > 0.8
+
+
 def test_forecast_beats_a_flat_one(spark, data_dir, sample_dir):
     expected = sql_rows(
         data_dir,

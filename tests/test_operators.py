@@ -48,6 +48,12 @@ def test_with_max_before(timeline):
     assert rows_of(found) == rows_of(timeline.selectExpr("*", f"max(value) {BEFORE}"))
 
 
+def test_with_min_after(timeline):
+    found = sequences.with_min_after(timeline, "key", ["time"], "min", F.col("value"))
+    after = f"{IN_ORDER} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    assert rows_of(found) == rows_of(timeline.selectExpr("*", f"min(value) {after}"))
+
+
 def test_with_lookback_shows_each_row_its_whole_span(timeline):
     def counted(rows, *keys):
         span = Window.partitionBy(*keys).orderBy("time").rangeBetween(-5, 0)
@@ -76,9 +82,11 @@ def test_global_rank_over_several_ranges(timeline, set_conf):
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, timeline, set_conf, how):
     set_conf(joins.BROADCAST_LIMIT_SETTING, 10)
     facts = timeline.withColumn("key", F.nullif("key", F.lit("g"))).repartition(5)
-    lookup = frame(spark, [("a", 1), ("a", 2), ("b", 3), ("z", 4), (None, 5)], "key string, tag int")
+    tags = [("a", 1), ("a", 2), ("b", 3), ("z", 4), (None, 5)]
+    lookup = frame(spark, tags, "key string, tag int")
     assert not joins.fits_broadcast(lookup)
-    assert rows_of(joins.lookup_join(facts, lookup, "key", how)) == rows_of(facts.join(lookup, "key", how))
+    found = joins.lookup_join(facts, lookup, "key", how)
+    assert rows_of(found) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_identical_rows(spark, set_conf):
@@ -135,7 +143,9 @@ def test_similar_pairs(spark, groups_of, monkeypatch, percent, large_set):
         for a, b in combinations(groups_of, 2)
     )
     assert rows_of(found) == [
-        (a, b, both, both / either) for a, b, both, either in sizes if both * 100 >= either * percent
+        (a, b, both, both / either)
+        for a, b, both, either in sizes
+        if both * 100 >= either * percent
     ]
 
 
@@ -148,4 +158,5 @@ def test_delivery_slices_never_split_a_delivery(spark, awkward_dir):
     raw = read_table(spark, awkward_dir, ACTIONS)
     parts = [rows_of(part.groupBy("action_date").count()) for part in delivery_slices(raw, 3)]
     assert all(parts)
-    assert sorted(sum(parts, []), key=repr) == sorted(rows_of(raw.groupBy("action_date").count()), key=repr)
+    deliveries = rows_of(raw.groupBy("action_date").count())
+    assert sorted(sum(parts, []), key=repr) == sorted(deliveries, key=repr)

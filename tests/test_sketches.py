@@ -1,6 +1,7 @@
 """Estimates stay within their stated error of the exact answers."""
 
 from collections import defaultdict
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def test_duration_quantiles(spark, sample_dir):
         )
     )
     rows = rows_of(sketches.approx_session_quantiles(spark, sample_dir))
-    assert [row[:2] for row in rows] == [(day, p) for day in sorted(durations) for p in (50, 90, 99)]
+    assert [row[:2] for row in rows] == list(product(sorted(durations), (50, 90, 99)))
     for day, percentile, count, estimate in rows:
         assert count == len(durations[day]) and estimate in durations[day]
         assert sum(value < estimate for value in durations[day]) * 100 <= (percentile + 1) * count
@@ -40,14 +41,16 @@ def test_duration_quantiles(spark, sample_dir):
 
 def test_hot_products_among_far_more_products_than_counters(spark):
     row = F.col("id")
-    product = F.when(row % 3 == 0, -2).when(row % 1500 < 5, -3).when(row % 1500 == 7, -4)
-    clicks = spark.range(60_000, numPartitions=7).select(product.otherwise(row).alias("click_product_id"))
+    hot = F.when(row % 3 == 0, -2).when(row % 1500 < 5, -3).when(row % 1500 == 7, -4)
+    clicked = hot.otherwise(row).alias("click_product_id")
+    clicks = spark.range(60_000, numPartitions=7).select(clicked)
     assert rows_of(sketches.hot_products(clicks)) == [(-3, 120), (-2, 20_000)]
 
 
 def test_overlap_of_small_audiences_is_exact(spark, awkward_dir):
     audiences = defaultdict(set)
-    for category, user in sql_rows(awkward_dir, "SELECT click_category_id, user_id FROM actions WHERE kind = 'click'"):
+    statement = "SELECT click_category_id, user_id FROM actions WHERE kind = 'click'"
+    for category, user in sql_rows(awkward_dir, statement):
         audiences[category].add(user)
     assert rows_of(sketches.approx_category_overlap(spark, awkward_dir)) == sorted(
         (a, b, len(audiences[a] & audiences[b])) for a in audiences for b in audiences if a < b
@@ -56,7 +59,8 @@ def test_overlap_of_small_audiences_is_exact(spark, awkward_dir):
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
     user = F.col("id")
-    categories = F.array(F.when(user < 90_000, 1), F.when(user >= 30_000, 2), F.when(user >= 90_000, 3))
+    audiences = {1: user < 90_000, 2: user >= 30_000, 3: user >= 90_000}
+    categories = F.array(*(F.when(member, category) for category, member in audiences.items()))
     clicks = spark.range(100_000).select(
         user.alias("user_id"),
         F.explode(F.array_compact(categories)).alias("click_category_id"),
@@ -71,7 +75,8 @@ def test_overlap_of_audiences_larger_than_their_sketches(spark):
 def test_blacklist_screen(spark, sample_dir):
     exact = sql_rows(
         sample_dir,
-        "SELECT user_id, count(*), user_id IN (FROM blocked_users) FROM clicks GROUP BY 1 ORDER BY 1",
+        "SELECT user_id, count(*), user_id IN (FROM blocked_users) FROM clicks "
+        "GROUP BY user_id ORDER BY user_id",
     )
     rows = rows_of(sketches.approx_blacklist_screen(spark, sample_dir))
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
@@ -90,4 +95,5 @@ def test_bloom_filter_size_and_false_positives(spark):
 
 def test_empty_bloom_filter_holds_nothing(spark):
     keys = spark.range(5).select(F.col("id").cast("string").alias("key"))
-    assert probe_filter(keys, "key", build_filter(keys.limit(0), "key"), "maybe").where("maybe").isEmpty()
+    lines = build_filter(keys.limit(0), "key")
+    assert probe_filter(keys, "key", lines, "maybe").where("maybe").isEmpty()

@@ -41,7 +41,8 @@ def test_append_table_takes_a_batch_once_and_ignores_an_unfinished_one(spark, tm
     for batch, row in [(0, ("a", 1)), (1, ("a", 2)), (1, ("a", 3))]:
         table.write(frame(spark, [row], COUNTS), batch)
     unfinished = frame(spark, [("a", 4)], COUNTS).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/batch=2")
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{tmp_path}/batch=2")
     assert rows_of(table.read()) == [("a", 1), ("a", 3)]
 
 
@@ -52,7 +53,8 @@ def test_upsert_table_through_replays_deletions_and_snapshots(spark, tmp_path):
     for batch in (2, 3, 3, 4, 5, 5):
         table.add(frame(spark, [("sum", 10)], COUNTS), batch)
     assert rows_of(table.read()) == [("kept", 7), ("sum", 40)]
-    assert rows_of(table.read(before=5, among=frame(spark, [("sum",)], "key string"))) == [("sum", 30)]
+    earlier = table.read(before=5, among=frame(spark, [("sum",)], "key string"))
+    assert rows_of(earlier) == [("sum", 30)]
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert len(folders) <= 3 and any(name.startswith("snapshot=") for name in folders)
 
@@ -66,7 +68,8 @@ def store(request, spark, tmp_path):
 
 def test_store_hashes(spark, store):
     assert rows_of(store.entries("h")) == []
-    store.put(frame(spark, [("h", "a", "1"), ("h", "b", "2"), ("h", "华", ""), ("g", "a", "9")], COUNTERS))
+    entries = [("h", "a", "1"), ("h", "b", "2"), ("h", "华", ""), ("g", "a", "9")]
+    store.put(frame(spark, entries, COUNTERS))
     store.put(frame(spark, [("h", "a", "5"), ("h", "b", None)], COUNTERS))
     assert rows_of(store.entries("h")) == [("a", "5"), ("华", "")]
     asked = frame(spark, [("a",), ("a",), ("b",)], "hash_field string")
@@ -86,7 +89,10 @@ def test_store_sets(spark, store):
 
 @pytest.mark.parametrize("kind", ["folder", "jdbc"])
 def test_results_keep_earlier_runs_and_take_each_run_once(spark, tmp_path, kind):
-    results = FolderResults(spark, str(tmp_path)) if kind == "folder" else JdbcResults(spark, embedded_database())
+    results = {
+        "folder": FolderResults(spark, str(tmp_path)),
+        "jdbc": JdbcResults(spark, embedded_database()),
+    }[kind]
     for task_id, count in (("first", 1), ("second", 2), ("first", 3)):
         results.append("report", task_id, frame(spark, [("a", count), ("b", 0)], COUNTS))
     assert rows_of(results.read("report", "first")) == [("first", "a", 1), ("first", "b", 0)]
@@ -97,7 +103,7 @@ def test_jdbc_results_fill_an_existing_table_by_position(spark):
     options = embedded_database()
     existing = frame(spark, [("old", "1", 1)], "taskId string, category string, clicks bigint")
     types = "taskId VARCHAR(40), category VARCHAR(20)"
-    existing.write.format("jdbc").options(**options, dbtable="top", createTableColumnTypes=types).save()
+    existing.write.save(format="jdbc", **options, dbtable="top", createTableColumnTypes=types)
     results = JdbcResults(spark, options)
     results.append("top", "new", frame(spark, [(7, 3)], "category_id bigint, click_count bigint"))
     assert rows_of(results.read("top", "new")) == [("new", "7", 3)]
@@ -120,4 +126,7 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
         [("1 华北 c u a".encode(), 0, 5, now), (None, 1, 5, now)],
         "value binary, partition int, offset bigint, timestamp timestamp",
     )
-    assert rows_of(messages_from_records(records)) == [(5, now, "1 华北 c u a"), (2**48 + 5, now, None)]
+    assert rows_of(messages_from_records(records)) == [
+        (5, now, "1 华北 c u a"),
+        (2**48 + 5, now, None),
+    ]

@@ -44,7 +44,9 @@ def users(job: StreamJob, *names: str):
     return frame(job.spark, [(name,) for name in names], BLOCKED_USERS)
 
 
-def test_a_ban_starts_after_its_slot_even_if_batches_split_it(spark, configure, tmp_path, monkeypatch):
+def test_a_ban_starts_after_its_slot_even_if_batches_split_it(
+    spark, configure, tmp_path, monkeypatch
+):
     redis = RedisStore(spark, partial(FakeRedis, str(tmp_path)))
     monkeypatch.setattr(JobConfig, "store", lambda self, spark: redis)
     job = blacklist.Blacklist(spark, configure(click_limit=2))
@@ -111,7 +113,10 @@ def test_an_ad_outside_the_top_three_climbs_back_with_its_full_count(spark, conf
     send(job, 0, *(f"1 a c u {ad}" for ad in (9, 2, 10, 3)), "1 b c u 1")
     assert stored(job, "top3_ads_per_day:1970-01-01")["a"] == '{"10":1,"2":1,"3":1}'
     send(job, 0, "1 a d u 9")
-    assert stored(job, "top3_ads_per_day:1970-01-01") == {"a": '{"9":2,"10":1,"2":1}', "b": '{"1":1}'}
+    assert stored(job, "top3_ads_per_day:1970-01-01") == {
+        "a": '{"9":2,"10":1,"2":1}',
+        "b": '{"1":1}',
+    }
 
 
 def test_trend_drops_old_points_and_holds_back_those_dated_ahead(spark, configure):
@@ -142,6 +147,20 @@ def test_an_alert_is_appended_in_the_batch_that_reaches_the_limit(spark, configu
     assert rows_of(job.alerts.batch(1)) == rows_of(job.alerts.read()) == alert
 
 
+def test_a_subscriber_to_plain_log_files_skips_the_backlog(spark, configure, tmp_path):
+    (tmp_path / "backlog.log").write_text("1 a c early 1\n")
+    config = configure(topic_dir=str(tmp_path), topic_format="text", start_at="latest")
+    job = ingest.AdLogIngest(spark, config)
+    job.run()
+    (tmp_path / "new.log").write_text("2 a c u 1\n2 a\n")
+    send(job, 0, "3 华北 c v 1")
+    assert rows_of(job.result().select("status", "area", "user_id")) == [
+        ("ok", "a", "u"),
+        ("ok", "华北", "v"),
+        ("too_short", None, None),
+    ]
+
+
 def test_strict_ingest_fails_on_a_bad_line_and_leaves_nothing_running(spark, configure):
     job = ingest.AdLogIngest(spark, configure(strict=True))
     send(job, 0, "1 a c u 1")
