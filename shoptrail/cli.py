@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("replay", "run a streaming job over the archive", list(stream_jobs()))
     backfill.add_argument("--slices", type=int, default=REPLAY_SLICES, help="number of batches")
 
+    command("compact", "snapshot a streaming job's output tables", list(stream_jobs()))
+
     query = command("query", "run a named query on the tables in data_dir", list(named_queries()))
     query.add_argument("--output", help="write all rows as Parquet to this new folder")
 
@@ -66,6 +68,8 @@ def _run(spark: SparkSession, config: JobConfig, args: argparse.Namespace) -> Da
             return BATCH_JOBS[args.name](spark, config)
         case "stream":
             stream_jobs()[args.name](spark, config).run()
+        case "compact":
+            stream_jobs()[args.name](spark, config).compact()
         case "replay":
             return replay(stream_jobs()[args.name], spark, config, args.slices)
         case "query" if args.output:

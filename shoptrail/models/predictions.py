@@ -84,21 +84,21 @@ def order_propensity(
 
 def labelled_searches(actions: DataFrame) -> DataFrame:
     """``(keyword, second, label, searches)``, the label being the category clicked next."""
-    is_search, keyword = F.col("is_search"), F.col("keyword")
+    as_search, keyword = F.col("as_search"), F.col("keyword")
     # A row can be a search and a click at once. Within a second, clicks sort before searches.
     events = materialize(
         in_sessions(actions)
         .withColumn("keyword", normalize_keyword("search_keyword"))
         .select("*", action_second())
-        .withColumn("is_search", F.explode(F.lit([False, True])))
-        .where(F.when(is_search, keyword.isNotNull()).otherwise(is_kind(CLICK)))
-        .groupBy("session_id", "second", is_search, F.when(is_search, keyword).alias("keyword"))
+        .withColumn("as_search", F.explode(F.lit([False, True])))
+        .where(F.when(as_search, keyword.isNotNull()).otherwise(is_kind(CLICK)))
+        .groupBy("session_id", "second", as_search, F.when(as_search, keyword).alias("keyword"))
         .agg(F.count("*").alias("searches"), F.min("click_category_id").alias("category"))
     )
-    click = F.when(~is_search, F.struct("second", "category"))
+    click = F.when(~as_search, F.struct("second", "category"))
     return (
-        with_min_after(chunked(events), "session_id", ["second", "is_search"], "next", click)
-        .where(is_search & F.col("next").isNotNull())
+        with_min_after(chunked(events), "session_id", ["second", "as_search"], "next", click)
+        .where(as_search & F.col("next").isNotNull())
         .select("keyword", "second", F.col("next.category").alias("label"), "searches")
     )
 

@@ -12,6 +12,7 @@ from shoptrail.sources.schemas import ACTIONS, conform
 
 CLICK, ORDER, PAY, SEARCH, VIEW = "click", "order", "pay", "search", "view"
 
+FLAG_COLUMNS = {kind: f"is_{kind}" for kind in (CLICK, ORDER, PAY, SEARCH)}
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 COUNT_COLUMNS = ("click_count", "order_count", "pay_count")
 
@@ -26,38 +27,53 @@ def action_time() -> Column:
     return parse_time(F.col("action_time"))
 
 
-def classify_action() -> Column:
-    """The kind of a raw row. One that fills the fields of several kinds counts as the first."""
-    return (
-        F.when(F.col("click_category_id") != NO_ID, CLICK)
-        .when(F.col("order_category_ids").isNotNull(), ORDER)
-        .when(F.col("pay_category_ids").isNotNull(), PAY)
-        .when(F.col("search_keyword").isNotNull(), SEARCH)
-        .otherwise(VIEW)
-    )
+def _kind_flags() -> dict[str, Column]:
+    """Whether a raw row is of each kind. One that looks like several counts as the first."""
+    filled = {
+        CLICK: F.col("click_category_id") != NO_ID,
+        ORDER: F.col("order_category_ids").isNotNull(),
+        PAY: F.col("pay_category_ids").isNotNull(),
+        SEARCH: F.col("search_keyword").isNotNull(),
+    }
+    flags, undecided = {}, F.lit(True)
+    for kind, is_filled in filled.items():
+        flags[kind] = undecided & is_filled
+        undecided = undecided & ~is_filled
+    return flags
 
 
 def typed(raw: DataFrame, *carried: str) -> DataFrame:
-    """Give every raw row real types and an ``action_type``, keeping the ``carried`` raw columns.
+    """Give every raw row real types and a kind, keeping the ``carried`` raw columns.
 
-    A row without a usable time stays, with null ``action_ts`` and ``action_day``.
+    The kind comes as ``action_type`` and as one flag per kind, so that a report which tests only
+    some kinds does not read the fields of the others. A row without a usable time stays, with null
+    ``action_ts`` and ``action_day``.
     """
+    flags, time = _kind_flags(), action_time()
+    action_type = F.coalesce(*(F.when(flag, kind) for kind, flag in flags.items()), F.lit(VIEW))
     return conform(raw, ACTIONS).select(
-        action_time().cast("date").alias("action_day"),
-        action_time().alias("action_ts"),
+        time.cast("date").alias("action_day"),
+        time.alias("action_ts"),
         "user_id",
         "session_id",
         "page_id",
-        classify_action().alias("action_type"),
+        action_type.alias("action_type"),
         "search_keyword",
         present_id("click_category_id").alias("click_category_id"),
         present_id("click_product_id").alias("click_product_id"),
         *(id_list(name).alias(name) for name in LIST_COLUMNS),
         "city_id",
+        *(flag.alias(FLAG_COLUMNS[kind]) for kind, flag in flags.items()),
         *carried,
     )
 
 
+def with_kind_flags(stored: DataFrame) -> DataFrame:
+    """Make the stored typed table, which only has ``action_type``, fit for any report again."""
+    flags = {name: F.col("action_type") == kind for kind, name in FLAG_COLUMNS.items()}
+    return stored.withColumns(flags)
+
+
 def within(raw: DataFrame, start_at: datetime | None, end_before: datetime | None) -> DataFrame:
     """The typed actions with a time in ``[start_at, end_before)``; ``None`` is no bound.
 
@@ -103,7 +119,7 @@ def in_sessions(actions: DataFrame) -> DataFrame:
 
 def is_kind(kind: str) -> Column:
     """Whether a typed row is an action of that kind."""
-    return F.col("action_type") == kind
+    return F.col(FLAG_COLUMNS[kind])
 
 
 def category_events(actions: DataFrame) -> DataFrame:

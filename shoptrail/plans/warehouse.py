@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.config import JobConfig
 from shoptrail.functions.numbers import sum_if
-from shoptrail.operators.actions import action_time, timed, typed
+from shoptrail.operators.actions import FLAG_COLUMNS, action_time, timed, typed
 from shoptrail.operators.joins import where_among
 from shoptrail.session import materialize
 from shoptrail.sources.files import replace_partitions, write_run_output
@@ -67,7 +67,8 @@ def store_typed_actions(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Store the typed action log by day, and quarantine the rows without a usable time."""
     raw = config.input_table(spark, ACTIONS)
     write_run_output(raw.where(action_time().isNull()), config.task_folder("quarantine", "actions"))
-    return replace_partitions(timed(typed(raw)), config.folder("typed_actions"), "action_day")
+    actions = timed(typed(raw)).drop(*FLAG_COLUMNS.values())
+    return replace_partitions(actions, config.folder("typed_actions"), "action_day")
 
 
 def compact_actions(raw: DataFrame, folder: str) -> DataFrame:

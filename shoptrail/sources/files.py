@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.schemas import conform
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them, named after it."""
@@ -17,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def write_run_output(rows: DataFrame, folder: str) -> DataFrame:
     """Write a table to a run's own folder, over an earlier attempt, and return what is stored."""
-    rows.write.parquet(folder, mode="overwrite")
+    rows.write.option(_MARK_SUCCESS, "true").parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,14 +5,14 @@ that stops halfway simply writes that batch again.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.session import cached
-from shoptrail.sources.files import child_names, is_complete
+from shoptrail.sources.files import child_names, is_complete, write_run_output
 
 DELETED = "deleted"
 
@@ -25,21 +25,23 @@ class _BatchFolders:
 
     def has(self, batch: int | str) -> bool:
         """Whether the batch has been written in full."""
-        return is_complete(self.spark, f"{self.folder}/batch={batch}")
+        return is_complete(self.spark, self._path(batch))
 
     def batch(self, batch: int | str) -> DataFrame:
         """The rows that one batch wrote; none if it was not written in full."""
-        return self._load([f"batch={batch}"] if self.has(batch) else [])
+        return self._load([self._path(batch)] if self.has(batch) else [])
 
-    def _save(self, rows: DataFrame, name: str) -> DataFrame:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        return self._load([name])
+    def _path(self, batch: int | str) -> str:
+        return f"{self.folder}/batch={batch}"
 
-    def _load(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _save(self, rows: DataFrame, path: str) -> DataFrame:
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        return write_run_output(rows.select(*typed), path)
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{n}" for n in names))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class AppendTable(_BatchFolders):
@@ -47,7 +49,7 @@ class AppendTable(_BatchFolders):
 
     def write(self, rows: DataFrame, batch: int | str) -> DataFrame:
         """Store the rows of a batch, in place of an earlier attempt, and return them."""
-        return self._save(rows, f"batch={batch}")
+        return self._save(rows, self._path(batch))
 
     def batches(self) -> list[str]:
         """The batches that were written in full."""
@@ -56,41 +58,41 @@ class AppendTable(_BatchFolders):
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._load([f"batch={batch}" for batch in self.batches()])
+        return self._load([self._path(batch) for batch in self.batches()])
 
 
 class UpsertTable(_BatchFolders):
     """A keyed table. A batch writes only the rows it changes, and the newest row of a key wins.
 
-    Old batches are folded into a snapshot, ``fold_batches`` at a time, so a read opens a bounded
-    number of folders. Folders older than the newest snapshot are no longer read and may be expired.
+    A read opens the newest snapshot and the batches after it; older folders may be expired. A
+    table that is read in every batch takes its snapshots by itself if given ``auto_compact``.
     """
 
+    # Batches are filed in spans of this many numbers, so finding the newest lists few folders.
+    span_width = 256
+    # These stay out of snapshots: they may yet be written again, or overtake a slower writer.
+    recent_batches = 16
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         schema: str,
         keys: Sequence[str],
-        fold_batches: int = 16,
+        auto_compact: bool = True,
     ):
         super().__init__(spark, folder, f"{schema}, {DELETED} boolean, version bigint")
         self.keys = list(keys)
         self.columns = self.schema.names[:-2]
-        self.fold_batches = fold_batches
+        self.auto_compact = auto_compact
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store changed rows and return them. A true ``deleted`` column removes the key.
-
-        Writers that do not number their batches are ordered by the clock.
-        """
-        if batch is None:
-            newest = max(map(_number, self._current_folders()), default=0)
-            batch = max(time.time_ns() // 1_000, newest + 1)
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store changed rows and return them. A true ``deleted`` column removes the key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        stored = self._save(rows.withColumn("version", F.lit(batch)), f"batch={batch}")
-        self._fold_old_batches()
+        stored = self._save(rows.withColumn("version", F.lit(batch)), self._path(batch))
+        if self.auto_compact and len(self._current()) >= 2 * self.recent_batches:
+            self.compact()
         return stored.drop("version")
 
     def add(self, increments: DataFrame, batch: int) -> DataFrame:
@@ -104,39 +106,57 @@ class UpsertTable(_BatchFolders):
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch, by default as it stands now.
 
-        ``among`` holds some of the key columns and narrows the read to rows that match one of its.
+        ``among`` holds some of the key columns, and narrows the read to the rows that match it.
         """
-        rows = self._load(self._current_folders(before))
-        if among is not None:
+        paths = self._current(before)
+        rows = self._load(paths)
+        if paths and among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         return self._newest(rows).select(*self.columns)
 
+    def compact(self) -> None:
+        """Fold all but the recent batches into a snapshot. Safe while a job is writing."""
+        old = self._current()[self.recent_batches :]
+        if len(old) > 1:
+            snapshot = self._newest(self._load(old)).sortWithinPartitions(*self.keys)
+            self._save(snapshot, self._path(_number(old[0]), "snapshot"))
+
+    def _path(self, batch: int, kind: str = "batch") -> str:
+        return f"{self.folder}/span={batch // self.span_width}/{kind}={batch}"
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
         newest = rows.groupBy(*self.keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
         return newest.where(~F.col(DELETED))
 
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        """The newest snapshot and the batches after it, oldest first."""
-        names = [name for name in child_names(self.spark, self.folder) if "=" in name]
+    def _current(self, before: int | None = None) -> list[str]:
+        """The complete folders from the newest back to the last snapshot."""
         current = []
-        for name in sorted(names, key=lambda name: (_number(name), name), reverse=True):
-            if before is not None and _number(name) >= before:
-                continue
-            if is_complete(self.spark, f"{self.folder}/{name}"):
-                current.append(name)
-                if name.startswith("snapshot="):
-                    break
-        return current[::-1]
-
-    def _fold_old_batches(self) -> None:
-        # The newest batches stay apart: they may be written again, or overtake another writer.
-        current = self._current_folders()
-        if len(current) >= 2 * self.fold_batches:
-            old = current[: self.fold_batches]
-            snapshot = self._newest(self._load(old)).sortWithinPartitions(*self.keys)
-            self._save(snapshot, f"snapshot={_number(old[-1])}")
+        for span in self._newest_first(self.folder):
+            for path in self._newest_first(span):
+                if (before is None or _number(path) < before) and is_complete(self.spark, path):
+                    current.append(path)
+                    if path == self._path(_number(path), "snapshot"):
+                        return current
+        return current
+
+    def _newest_first(self, folder: str) -> Iterator[str]:
+        names = [name for name in child_names(self.spark, folder) if "=" in name]
+        names.sort(key=lambda name: (_number(name), name.startswith("snapshot")), reverse=True)
+        return (f"{folder}/{name}" for name in names)
+
+
+class SharedTable(UpsertTable):
+    """A keyed table with several writers, whose changes are numbered by the clock."""
+
+    # Five minutes of microseconds.
+    span_width = 300_000_000
+
+    def change(self, rows: DataFrame) -> None:
+        """Upsert rows after everything that has been written so far."""
+        newest = max(map(_number, self._current()), default=0)
+        self.upsert(rows, max(time.time_ns() // 1_000, newest + 1))
 
 
-def _number(name: str) -> int:
-    return int(name.partition("=")[2])
+def _number(path: str) -> int:
+    return int(path.rpartition("=")[2])

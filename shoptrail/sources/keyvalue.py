@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.sources.incremental import DELETED, UpsertTable
+from shoptrail.sources.incremental import DELETED, SharedTable
 from shoptrail.sources.schemas import COUNTERS, ddl
 
 # The keys under which consumers expect the published data.
@@ -51,15 +51,15 @@ class TableStore:
     """A key-value store kept as two Parquet tables, for backfills and sites without Redis."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hashes = UpsertTable(
+        self._hashes = SharedTable(
             spark, f"{folder}/hashes", ddl(COUNTERS), ["hash_name", "hash_field"]
         )
-        self._sets = UpsertTable(
+        self._sets = SharedTable(
             spark, f"{folder}/sets", "set_name string, user_id string", ["set_name", "user_id"]
         )
 
     def put(self, entries: DataFrame) -> None:
-        self._hashes.upsert(entries.withColumn(DELETED, F.col("hash_value").isNull()))
+        self._hashes.change(entries.withColumn(DELETED, F.col("hash_value").isNull()))
 
     def entries(self, hash_name: str, among: DataFrame | None = None) -> DataFrame:
         stored = self._hashes.read(among=None if among is None else among.select("hash_field"))
@@ -76,4 +76,4 @@ class TableStore:
         return stored.where(F.col("set_name") == set_name).drop("set_name")
 
     def _edit(self, set_name: str, users: DataFrame, deleted: bool) -> None:
-        self._sets.upsert(users.withColumns({"set_name": F.lit(set_name), DELETED: F.lit(deleted)}))
+        self._sets.change(users.withColumns({"set_name": F.lit(set_name), DELETED: F.lit(deleted)}))

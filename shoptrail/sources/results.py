@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.sources.files import is_complete
+from shoptrail.sources.files import is_complete, write_run_output
 
 
 def new_task_id() -> str:
@@ -81,7 +81,7 @@ class FolderResults:
     def append(self, table: str, task_id: str, rows: DataFrame) -> None:
         partition = self._partition(table, task_id)
         if not is_complete(self.spark, partition):
-            rows.write.mode("overwrite").parquet(partition)
+            write_run_output(rows, partition)
 
     def read(self, table: str, task_id: str) -> DataFrame:
         return stamp_task_id(self.spark.read.parquet(self._partition(table, task_id)), task_id)

@@ -29,7 +29,7 @@ class AudienceCounts(StreamJob):
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
         schema = "ad_id string, gender string, age_band int, click_count bigint"
-        self._totals = self.upsert_table("totals", schema, ["ad_id", *SEGMENT])
+        self._totals = self.state_table("totals", schema, ["ad_id", *SEGMENT])
 
     def writer(self) -> DataStreamWriter:
         return each_batch(self.clicks().select("user_id", "ad_id"), self._add)

@@ -183,7 +183,7 @@ class CleanAdDashboard(StreamJob):
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
         self._ledger = BanLedger(self)
-        self._cities = self.upsert_table("totals", CITY_TOTALS_SCHEMA, CITY_KEYS)
+        self._cities = self.state_table("totals", CITY_TOTALS_SCHEMA, CITY_KEYS)
         self._leaders = area_leaderboard(self)
 
     def writer(self) -> DataStreamWriter:

@@ -43,6 +43,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.config = config
         self.store = config.store(spark)
+        self._outputs: list[UpsertTable] = []
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -76,6 +77,11 @@ class StreamJob(ABC):
         finally:
             stop_all(queries)
 
+    def compact(self) -> None:
+        """Snapshot the job's output tables so that they stay quick to read. It may keep running."""
+        for table in self._outputs:
+            table.compact()
+
     def quarantined(self) -> DataFrame:
         """The malformed ad messages seen so far, each with its ``reason``."""
         return self.from_files("quarantine", f"{ddl(ADS_LOG)}, reason string")
@@ -98,7 +104,13 @@ class StreamJob(ABC):
         return self.config.folder(self.name, *parts)
 
     def upsert_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
-        """A keyed table in the job's folder."""
+        """A keyed table that the job only writes. Its history is left to ``compact``."""
+        table = UpsertTable(self.spark, self.folder(name), schema, keys, auto_compact=False)
+        self._outputs.append(table)
+        return table
+
+    def state_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+        """A keyed table that the job reads back in every batch, and so keeps compact itself."""
         return UpsertTable(self.spark, self.folder(name), schema, keys)
 
     def append_table(self, name: str, schema: str) -> AppendTable:

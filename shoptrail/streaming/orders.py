@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.config import JobConfig
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import MINUTE_MS, epoch_seconds, from_epoch_seconds
-from shoptrail.operators.actions import kind_counts
+from shoptrail.operators.actions import CLICK, ORDER, PAY, is_kind, kind_counts
 from shoptrail.plans.attribution import order_times
 from shoptrail.plans.payments import PAY_WITHIN_SECONDS, checkout_actions
 from shoptrail.session import cached
@@ -71,12 +71,13 @@ class UnpaidOrders(StreamJob):
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
         moment, keys = "stretch bigint, session_id string, second bigint", [*self._PLACE, "second"]
-        self._payments = self.upsert_table("payments", moment, keys)
-        self._unpaid = self.upsert_table("unpaid", f"{moment}, order_count bigint", keys)
+        self._payments = self.state_table("payments", moment, keys)
+        self._unpaid = self.state_table("unpaid", f"{moment}, order_count bigint", keys)
 
     def writer(self) -> DataStreamWriter:
-        actions = checkout_actions(self.actions()).select("session_id", "second", "action_type")
-        return each_batch(actions, self._settle)
+        actions = checkout_actions(self.actions())
+        needed = actions.select("session_id", "second", *map(is_kind, (CLICK, ORDER, PAY)))
+        return each_batch(needed, self._settle)
 
     def _settle(self, actions: DataFrame, batch_id: int) -> None:
         stretch = floor_div(F.col("second"), PAY_WITHIN_SECONDS).alias("stretch")

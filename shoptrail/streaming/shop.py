@@ -93,13 +93,13 @@ class LivePageConversion(StreamJob):
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
         self._pairs = config.params.flow_pairs
-        self._parts = self.upsert_table(
+        self._parts = self.state_table(
             "sessions",
             f"session_id string, {CHUNK} bigint, first_page bigint, last_page bigint, "
             "steps array<struct<second bigint, page_id bigint, copies bigint>>",
             keys=[CHUNK, "session_id"],
         )
-        self._totals = self.upsert_table(
+        self._totals = self.state_table(
             "totals",
             "from_page bigint, to_page bigint, transition_count bigint, visit_count bigint",
             keys=["from_page", "to_page"],

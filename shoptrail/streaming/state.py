@@ -41,7 +41,7 @@ class Leaderboard:
         self._order = order
         self._n = n
         schema = f"{group_schema}, leaders array<struct<{entry_schema}>>"
-        self._table = job.upsert_table("leaders", schema, self._group)
+        self._table = job.state_table("leaders", schema, self._group)
 
     def update(self, changed_totals: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch's new totals. Returns the groups whose ``leaders`` array changed."""
@@ -93,7 +93,7 @@ class OpenCounts:
 
     def __init__(self, job: StreamJob, key_schema: str):
         self._keys: Sequence[str] = StructType.fromDDL(key_schema).names
-        self._table = job.upsert_table("open", f"{key_schema}, click_count bigint", self._keys)
+        self._table = job.state_table("open", f"{key_schema}, click_count bigint", self._keys)
 
     def update(self, increments: DataFrame, closes: Column, batch_id: int) -> DataFrame:
         """Add a batch's counts, then drop the keys that meet ``closes`` and return their totals."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoptrail.config import JobConfig
+from shoptrail.session import build_session
 from tests.awkward_shop import write_awkward_shop
 from tests.tables import write_tables
 
@@ -15,18 +16,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session whose time zone has daylight saving, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return build_session("shoptrail tests", settings)
 
 
 @pytest.fixture(scope="session")

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.actions import read_actions, within
+from shoptrail.operators.actions import read_actions, with_kind_flags, within
 from shoptrail.params import InvalidParams, ReportParams
 from shoptrail.plain_sql import statements
 from shoptrail.plans import ad_archive, conditions, quality, reports, sessions, warehouse
+from shoptrail.plans.categories import category_counts
 from shoptrail.plans.deliveries import DailyCategoryCounts
 from shoptrail.sources.files import read_table
 from shoptrail.sources.incremental import AppendTable
@@ -112,7 +113,8 @@ def test_loading_again_replaces_the_tables_and_keeps_dirty_rows(spark, configure
 
 def test_typed_actions_are_stored_by_day_beside_a_quarantine(spark, configure):
     config = configure({ACTIONS: [*SHOP, NO_TIME]})
-    warehouse.store_typed_actions(spark, config)
+    stored = with_kind_flags(warehouse.store_typed_actions(spark, config))
+    assert rows_of(category_counts(stored))[0] == (1, 3, 1, 1)
     assert spark.read.parquet(config.folder("typed_actions", "action_day=2018-11-27")).count() == 3
     assert rows_of(spark.read.parquet(config.task_folder("quarantine", "actions"))) == [NO_TIME]
 

@@ -44,6 +44,7 @@ def test_publish_ban_then_stream(spark, config_file):
     cli.main(["ban", "u", "v", "--config", config_file])
     cli.main(["unban", "u", "--config", config_file])
     cli.main(["stream", "ad_blacklist", "--once", "--config", config_file])
+    cli.main(["compact", "ad_blacklist", "--config", config_file])
     store = JobConfig.load(config_file).store(spark)
     assert rows_of(store.entries(USER_AD_HASH)) == [("u:1", "1")]
 

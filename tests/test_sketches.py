@@ -64,7 +64,7 @@ def test_overlap_of_audiences_larger_than_their_sketches(spark):
     clicks = spark.range(100_000).select(
         user.alias("user_id"),
         F.explode(F.array_compact(categories)).alias("click_category_id"),
-        F.lit("click").alias("action_type"),
+        F.lit(True).alias("is_click"),
     )
     summaries = sketches.audience_sketches(clicks)
     assert summaries.agg(F.max(F.length("users"))).first()[0] < 128 * 1024

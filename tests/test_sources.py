@@ -47,7 +47,8 @@ def test_append_table_takes_a_batch_once_and_ignores_an_unfinished_one(spark, tm
 
 
 def test_upsert_table_through_replays_deletions_and_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"], fold_batches=2)
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"])
+    table.recent_batches, table.span_width = 2, 3
     table.upsert(frame(spark, [("kept", 7), ("gone", 1)], COUNTS), 0)
     table.upsert(frame(spark, [("gone", None, True)], f"{COUNTS}, deleted boolean"), 1)
     for batch in (2, 3, 3, 4, 5, 5):
@@ -59,6 +60,18 @@ def test_upsert_table_through_replays_deletions_and_snapshots(spark, tmp_path):
     assert len(folders) <= 3 and any(name.startswith("snapshot=") for name in folders)
 
 
+def test_a_table_that_is_only_written_is_compacted_on_request(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"], auto_compact=False)
+    table.recent_batches = 1
+    for batch in range(4):
+        table.upsert(frame(spark, [("latest", batch), (f"only in {batch}", 0)], COUNTS), batch)
+    before = rows_of(table.read())
+    assert not list(tmp_path.glob("*/snapshot=*"))
+    table.compact()
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
+    assert rows_of(table.read()) == before and ("latest", 3) in before
+
+
 @pytest.fixture(params=["tables", "redis"])
 def store(request, spark, tmp_path):
     if request.param == "redis":
