@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from shoptrail.streaming.replay import REPLAY_SLICES, replay
 
 logger = logging.getLogger("shoptrail")
 
-_OVERRIDES = ("task_id", "params", "run_once")
+_OVERRIDES = ("task_id", "params", "as_of", "run_once")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("batch", "run a batch job", list(BATCH_JOBS))
     batch.add_argument("--task-id", help="complete an earlier run instead of starting a new one")
     batch.add_argument("--params", help="JSON report parameters, in place of the configured ones")
+    batch.add_argument("--as-of", type=date.fromisoformat, help="the first day a model predicts")
 
     stream = command("stream", "start or resume a streaming job", list(stream_jobs()))
     stream.add_argument(

@@ -5,6 +5,7 @@ import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 from typing import Any
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -42,6 +43,7 @@ class JobConfig:
     work_dir: str
     task_id: str = field(default_factory=new_task_id)
     params: ReportParams = ReportParams()
+    as_of: date = field(default_factory=lambda: datetime.now(UTC).date())
 
     database: str = "default"
     database_location: str | None = None
@@ -65,6 +67,8 @@ class JobConfig:
 
     def __post_init__(self) -> None:
         check_task_id(self.task_id)
+        if type(self.as_of) is not date:
+            raise InvalidConfig("as_of must be a day, written without quotes")
         if self.start_at not in ("latest", "earliest"):
             raise InvalidConfig("start_at must be 'latest' or 'earliest'")
         if self.topic_format not in ("parquet", "text"):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import models, plans, streaming
 from shoptrail.config import JobConfig
+from shoptrail.models import jobs as model_jobs
 from shoptrail.models import sketches
 from shoptrail.plans import (
     ad_archive,
@@ -44,6 +45,11 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, JobConfig], DataFrame]] = {
     "ad_click_geo_rollup": ad_archive.rebuild_geo_rollup,
     "approx_category_overlap": sketches.store_audience_sketches,
     "approx_blacklist_screen": sketches.export_blacklist_filter,
+    "product_recommendations": model_jobs.store_recommendations,
+    "session_order_propensity": model_jobs.store_order_propensity,
+    "keyword_category_model": model_jobs.store_keyword_categories,
+    "next_page_model": model_jobs.store_next_pages,
+    "ad_click_forecast": model_jobs.store_click_forecast,
 }
 
 

@@ -49,6 +49,14 @@ def test_publish_ban_then_stream(spark, config_file):
     assert rows_of(store.entries(USER_AD_HASH)) == [("u:1", "1")]
 
 
+def test_a_model_learns_only_from_before_the_given_day(spark, config_file, tmp_path):
+    for day, hours in (("1970-01-01", 0), ("1970-01-02", 24)):
+        options = ["--config", config_file, "--as-of", day, "--task-id", day]
+        cli.main(["batch", "ad_click_forecast", *options])
+        stored = spark.read.parquet(f"{tmp_path}/work/predictions/click_forecast/task_id={day}")
+        assert stored.count() == hours
+
+
 def test_query_writes_its_rows(spark, config_file, tmp_path):
     cli.main(["query", "page_visit_counts", "--config", config_file, "--output", f"{tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, 2)]
