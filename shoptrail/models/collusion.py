@@ -1,5 +1,7 @@
 """Accounts and sessions that act in step: click rings and scripted replays."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def click_rings(
     memberships = clicks.select(F.col("user_id").alias("item"), slot).distinct()
     shared = shared_memberships(memberships).withColumn("weight", F.lit(1))
     links = shared.select("item", "item").limit(0)
-    if not shared.where(F.col("group_size") > crowded).isEmpty():
-        links = materialize(connected_components(_sure_links(shared, min_slots)))
+    in_crowds = shared.where(F.col("group_size") > crowded)
+    if not in_crowds.isEmpty():
+        links = materialize(connected_components(_sure_links(in_crowds, min_slots)))
         shared = _settle_majorities(shared, links)
     links = links.union(overlapping_pairs(shared, min_slots).drop("overlap"))
     rings = connected_components(links.toDF("source", "target")).toDF("user_id", "ring_id")
@@ -50,18 +53,26 @@ def click_rings(
     return lookup_join(rings, sizes, "ring_id")
 
 
-def _sure_links(shared: DataFrame, min_slots: int) -> DataFrame:
-    """Users with the same run of consecutive slots are all linked; tie each to the smallest."""
-    reach = max(min_slots - 1, 1)
-    slots = shared.withColumn(CHUNK, floor_div(F.col("group.second"), HOUR_SECONDS))
-    run = F.struct("group", *(f"next_{step}" for step in range(1, reach + 1)))
-    runs = materialize(
+def _sure_links(memberships: DataFrame, min_slots: int) -> DataFrame:
+    """All users who have the same ``min_slots`` slots are linked, so tie each to the smallest.
+
+    Only choices among a few consecutive slots of a user are tried, which keeps the work linear.
+    """
+    reach = min_slots + 1
+    following = [f"next_{step}.group" for step in range(1, reach + 1)]
+    choices = (F.array("group", *others) for others in combinations(following, min_slots - 1))
+    slots = memberships.withColumn(CHUNK, floor_div(F.col("group.second"), HOUR_SECONDS))
+    chosen = materialize(
         with_following(slots, "item", ["group"], ["group"], reach)
-        .where(F.col(f"next_{reach}").isNotNull())
-        .select(F.col("item").alias("source"), run.alias("run"))
+        .select(F.col("item").alias("source"), F.explode(F.array(*choices)).alias("slots"))
+        .where(F.element_at("slots", -1).isNotNull())
+    )
+    smallest = materialize(
+        chosen.groupBy("slots")
+        .agg(F.min("source").alias("target"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
     )
-    smallest = runs.groupBy("run").agg(F.min("source").alias("target"), F.count("*").alias("users"))
-    return lookup_join(runs, smallest.where(F.col("users") > 1), "run").select("source", "target")
+    return lookup_join(chosen, smallest, "slots").select("source", "target")
 
 
 def _settle_majorities(shared: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ids import joined_ids
 from shoptrail.operators.actions import order_baskets, read_actions
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.paths import path_parts, pattern_progress, whole_path
+from shoptrail.operators.paths import merge_parts, path_parts, pattern_progress, whole_path
 from shoptrail.operators.steps import page_steps
 from shoptrail.session import materialize
 
@@ -27,7 +27,7 @@ def _min_count(total: int, percent: float) -> int:
 
 
 def _as_support(count: int, total: int) -> float:
-    """The share of ``total`` that the miners round up to ``count``, whatever the float error."""
+    """The share of ``total`` that the miners read as ``count``, whatever the float error."""
     return min((count - 0.5) / max(total, 1), 1.0)
 
 
@@ -67,7 +67,8 @@ def frequent_flows(
     ordinary = lookup_join(parts, long_sessions, "session_id", "left_anti")
     counts = _mine(ordinary, _as_support(needed - long_count, sessions - long_count), max_pages)
     if long_count:
-        counts = _add_matches(counts, lookup_join(parts, long_sessions, "session_id", "left_semi"))
+        long_parts = lookup_join(parts, long_sessions, "session_id", "left_semi")
+        counts = _add_matches(counts, merge_parts(long_parts, long_session_pages))
     return counts.where(F.col("session_count") >= needed).select(
         joined_ids(F.col("pattern"), ">").alias("pages"),
         F.size("pattern").alias("page_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_SECONDS
-from shoptrail.session import shuffle_partitions
+from shoptrail.session import partitions_for
 
 # The named queries learn from the days before this one and are tested on the rest.
 HOLDOUT_FROM = date(2024, 3, 25)
@@ -37,7 +37,7 @@ def with_probability(
     their base rate. ``training`` is read several times.
     """
     outcome = F.col(label).cast("double")
-    base_rate = training.agg(F.avg(outcome)).first()[0] or 0.0
+    base_rate, size = training.agg(F.zeroifnull(F.avg(outcome)), F.count("*")).first()
     if base_rate in (0.0, 1.0):
         return rows.withColumn(name, F.lit(base_rate))
     vector = _feature_vector(features)
@@ -45,7 +45,7 @@ def with_probability(
     examples = (
         training.groupBy(*features, label)
         .count()
-        .repartition(shuffle_partitions(training.sparkSession), *features, label)
+        .repartition(partitions_for(training.sparkSession, size), *features, label)
         .sortWithinPartitions(*features, label)
         .select(vector, outcome.alias("label"), "count")
     )

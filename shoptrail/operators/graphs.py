@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import ceil_div
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import heaviest
-from shoptrail.session import cached, materialize, shuffle_partitions
+from shoptrail.session import cached, materialize, partitions_for
 
 _EDGES_PER_SHARD = 10_000
 _ITERATIONS_PER_TABLE = 5
@@ -70,10 +70,11 @@ def sharded_graph(
         "weight",
         F.zeroifnull(F.try_divide("weight", "out_weight")).alias("share"),
     )
-    laid_out = materialize(lookup_join(outgoing, targets, "node")).repartition(
-        shuffle_partitions(edges.sparkSession), "source", "shard"
-    )
-    with cached(laid_out):
+    stored = materialize(lookup_join(outgoing, targets, "node"))
+    partitions = partitions_for(edges.sparkSession, stored.count())
+    with cached(stored.repartition(partitions, "source", "shard")) as laid_out:
+        # Spark only knows how a cache is partitioned once it has been filled.
+        laid_out.count()
         yield ShardedGraph(targets, laid_out)
 
 

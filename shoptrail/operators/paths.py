@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.sequences import CHUNK
+from shoptrail.functions.ids import joined_ids
+from shoptrail.functions.numbers import floor_div
+from shoptrail.operators.sequences import CHUNK, with_sum_before
 
 
 def path_parts(steps: DataFrame, copies_needed: int | None = None) -> DataFrame:
@@ -29,10 +31,33 @@ def whole_path() -> Column:
     return F.flatten(_in_chunk_order("pages")).alias("pages")
 
 
+def merge_parts(parts: DataFrame, pages: int) -> DataFrame:
+    """Join the neighbouring parts of each session into longer ones of about ``pages`` pages."""
+    placed = with_sum_before(parts, "session_id", [CHUNK], "before", F.size("pages"))
+    merged = placed.groupBy("session_id", floor_div(F.col("before"), pages)).agg(whole_path())
+    return merged.toDF("session_id", CHUNK, "pages")
+
+
 def _in_chunk_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(CHUNK, column)))[column]
 
 
+def _found_in_order(wanted: Column, text: Column) -> Column:
+    """How many of the ``wanted`` pages follow one another in a path written like ``,1,2,3,``.
+
+    Searching text jumps straight to each page, where walking an array would visit every step.
+    """
+
+    def seek(state: Column, page: Column) -> Column:
+        at = F.position(F.concat(F.lit(","), page.cast("string"), F.lit(",")), text, state["from"])
+        found = F.when(at > 0, state["found"] + 1).otherwise(state["found"])
+        # After a miss the place is null, and so nothing more is found.
+        return F.struct(F.when(at > 0, at + 1).alias("from"), found.alias("found"))
+
+    start = F.struct(F.lit(1).alias("from"), F.lit(0).alias("found"))
+    return F.aggregate(wanted, start, seek)["found"]
+
+
 def pattern_progress(parts: DataFrame, patterns: Sequence[Sequence[int]]) -> DataFrame:
     """``(session_id, pattern, matched)``: how many leading pages of each pattern a session shows.
 
@@ -40,18 +65,18 @@ def pattern_progress(parts: DataFrame, patterns: Sequence[Sequence[int]]) -> Dat
     starting point. Only those tables are gathered per session and chained.
     """
 
-    def advance(matched: Column, page: Column) -> Column:
-        return matched + page.eqNullSafe(F.get("pattern", matched)).cast("int")
+    def outcome(matched: Column) -> Column:
+        remaining = F.slice("pattern", matched + 1, F.size("pattern"))
+        return matched + _found_in_order(remaining, F.col("text"))
 
     literal = F.lit([list(pattern) for pattern in patterns]).cast("array<array<bigint>>")
-    starts = F.sequence(F.lit(0), F.size("pattern"))
-    outcomes = F.transform(starts, lambda start: F.aggregate("pages", start, advance))
     chained = F.aggregate(
         _in_chunk_order("outcomes"), F.lit(0), lambda matched, part: F.get(part, matched)
     )
     return (
-        parts.withColumn("pattern", F.explode(literal))
-        .withColumn("outcomes", outcomes)
+        parts.withColumn("text", F.concat(F.lit(","), joined_ids(F.col("pages"), ","), F.lit(",")))
+        .withColumn("pattern", F.explode(literal))
+        .withColumn("outcomes", F.transform(F.sequence(F.lit(0), F.size("pattern")), outcome))
         .groupBy("session_id", "pattern")
         .agg(chained.alias("matched"))
     )

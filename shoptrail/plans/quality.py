@@ -1,5 +1,6 @@
 """Data-quality rules for the action log, to be checked before its reports are trusted."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -11,6 +12,7 @@ from shoptrail.functions.ids import NO_ID, has_bad_token
 from shoptrail.functions.numbers import sum_if
 from shoptrail.operators.actions import LIST_COLUMNS, action_time, session_or_null
 from shoptrail.operators.joins import lookup_join
+from shoptrail.session import materialize
 from shoptrail.sources.files import write_run_output
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
 
@@ -31,26 +33,38 @@ def _rules() -> dict[str, Column]:
         "other_day": good_time & ~same_day,
         "no_session": session_or_null().isNull(),
         REPEATED: F.col("copies") > 1,
-        "unknown_user": F.col("known_user_id").isNull(),
-        "unknown_city": F.col("known_city_id").isNull(),
-        "unknown_product": names_product & F.col("known_click_product_id").isNull(),
+        "unknown_user": F.col("dangling_user_id").isNotNull(),
+        "unknown_city": F.col("dangling_city_id").isNotNull(),
+        "unknown_product": names_product & F.col("dangling_click_product_id").isNotNull(),
         "several_kinds": sum(kind.cast("int") for kind in kinds) > 1,
         "bad_list": reduce(or_, map(has_bad_token, LIST_COLUMNS)),
     }
 
 
+def _dangling_ids(raw: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``(column, id)`` values of the log that are missing from that column's ``known`` ids.
+
+    They are far fewer than the known ones, so wide rows can be matched to them without a shuffle.
+    """
+    used = raw.unpivot([], list(known), "column", "id").distinct()
+    listed = reduce(DataFrame.union, (ids.select(F.lit(name), "*") for name, ids in known.items()))
+    return materialize(used.join(listed.toDF(*used.columns), used.columns, "left_anti"))
+
+
 def offending_rows(
     raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:
     """Each different raw row that breaks a rule, with its ``copies`` and ``broken_rules``."""
+    known = {
+        "user_id": users.select("user_id"),
+        "click_product_id": products.select("product_id"),
+        "city_id": cities.select("city_id"),
+    }
+    dangling = _dangling_ids(raw, known)
     rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-    for column, keys in (
-        ("user_id", users.select("user_id")),
-        ("click_product_id", products.select("product_id")),
-        ("city_id", cities.select("city_id")),
-    ):
-        known = keys.toDF(column).withColumn(f"known_{column}", F.lit(True))
-        rows = lookup_join(rows, known, column, "left")
+    for column in known:
+        ids = dangling.where(F.col("column") == column).select("id", F.lit(True))
+        rows = lookup_join(rows, ids.toDF(column, f"dangling_{column}"), column, "left")
     names = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in _rules().items()))
     return rows.where(reduce(or_, _rules().values())).select(
         *raw.columns, "copies", F.split(names, ",").alias("broken_rules")

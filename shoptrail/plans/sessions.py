@@ -87,14 +87,19 @@ def length_distribution(actions: DataFrame) -> DataFrame:
     return bands.withColumn("share", F.col("session_count") / sessions)
 
 
-def hourly_sample(actions: DataFrame, one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> DataFrame:
+def _draw() -> Column:
+    """A session's place in the draw, spread evenly over all 64-bit integers."""
+    return F.xxhash64("session_id")
+
+
+def hourly_sample(actions: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """Draw one in ``one_in`` of the sessions that start in each hour, and at least one.
 
-    Sessions are drawn in the order of a seeded hash of their id, so the sample is repeatable.
+    Sessions are drawn in the order of a hash of their id, so the sample is repeatable.
     """
     hour = from_epoch_seconds(floor_to(F.col("first_second"), HOUR_SECONDS))
     sessions = materialize(session_spans(actions).select(hour.alias("start_hour"), "session_id"))
-    draw = F.xxhash64(F.lit(seed), "session_id")
+    draw = _draw()
     queued = with_sum_before(
         sessions.withColumns({"draw": draw, CHUNK: F.shiftright(draw, 64 - _DRAW_CHUNK_BITS)}),
         "start_hour",
@@ -117,8 +122,14 @@ def export_session_sample(spark: SparkSession, config: JobConfig) -> DataFrame:
     sample = write_run_output(
         hourly_sample(typed(raw)), config.task_folder("session_sample", "sessions")
     )
-    rows = lookup_join(raw, sample.select("session_id"), "session_id", "left_semi")
-    write_run_output(rows, config.task_folder("session_sample", "actions"))
+    # Most drawn sessions come from the front of the draw, which holds few rows of the log. Joining
+    # the front and the rest apart leaves one side of each join small.
+    at_front = _draw() < 2**64 * 2 // SAMPLE_ONE_IN - 2**63
+    front, rest = (
+        lookup_join(raw.where(part), sample.select("session_id").where(part), "session_id", "semi")
+        for part in (at_front, ~at_front)
+    )
+    write_run_output(front.union(rest), config.task_folder("session_sample", "actions"))
     return sample
 
 

@@ -14,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_PARTITIONS = 4
+_MIN_PARTITION_ROWS = 40_000
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the resources are left to ``spark-submit`` or ``conf``."""
@@ -64,18 +67,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside a ``with`` block, those ``defaults`` that the session has not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside a ``with`` block. A stream started there keeps them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those ``defaults`` on which the session has made no choice of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """A partition count for data whose layout stays fixed, where Spark cannot adapt it."""
+    wanted = max(row_count // _MIN_PARTITION_ROWS, _MIN_PARTITIONS)
+    return min(wanted, shuffle_partitions(spark))

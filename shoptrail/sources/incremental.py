@@ -5,6 +5,7 @@ that stops halfway simply writes that batch again.
 """
 
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from shoptrail.sources.files import child_names, is_complete, write_run_output
 
 DELETED = "deleted"
 
+_SNAPSHOT = "snapshot"
+
 
 class _BatchFolders:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -119,7 +122,8 @@ class UpsertTable(_BatchFolders):
         old = self._current()[self.recent_batches :]
         if len(old) > 1:
             snapshot = self._newest(self._load(old)).sortWithinPartitions(*self.keys)
-            self._save(snapshot, self._path(_number(old[0]), "snapshot"))
+            # A name of its own keeps two compactions from writing over each other.
+            self._save(snapshot, self._path(_number(old[0]), f"{_SNAPSHOT}-{uuid.uuid4().hex}"))
 
     def _path(self, batch: int, kind: str = "batch") -> str:
         return f"{self.folder}/span={batch // self.span_width}/{kind}={batch}"
@@ -136,13 +140,13 @@ class UpsertTable(_BatchFolders):
             for path in self._newest_first(span):
                 if (before is None or _number(path) < before) and is_complete(self.spark, path):
                     current.append(path)
-                    if path == self._path(_number(path), "snapshot"):
+                    if _is_snapshot(path):
                         return current
         return current
 
     def _newest_first(self, folder: str) -> Iterator[str]:
         names = [name for name in child_names(self.spark, folder) if "=" in name]
-        names.sort(key=lambda name: (_number(name), name.startswith("snapshot")), reverse=True)
+        names.sort(key=lambda name: (_number(name), _is_snapshot(name)), reverse=True)
         return (f"{folder}/{name}" for name in names)
 
 
@@ -153,10 +157,20 @@ class SharedTable(UpsertTable):
     span_width = 300_000_000
 
     def change(self, rows: DataFrame) -> None:
-        """Upsert rows after everything that has been written so far."""
+        """Upsert rows after everything that has been written so far.
+
+        Fails if other writers got so far ahead meanwhile that a snapshot may have missed them.
+        """
         newest = max(map(_number, self._current()), default=0)
-        self.upsert(rows, max(time.time_ns() // 1_000, newest + 1))
+        batch = max(time.time_ns() // 1_000, newest + 1)
+        self.upsert(rows, batch)
+        if self._path(batch) not in self._current()[: self.recent_batches]:
+            raise RuntimeError(f"other writers overtook a change to {self.folder}; run it again")
 
 
 def _number(path: str) -> int:
     return int(path.rpartition("=")[2])
+
+
+def _is_snapshot(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(_SNAPSHOT)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.config import JobConfig
 from shoptrail.operators.actions import timed, typed
 from shoptrail.operators.clicks import parse_clicks, rejected_messages
-from shoptrail.session import default_settings
+from shoptrail.session import not_yet_set, session_settings
 from shoptrail.sources.incremental import AppendTable, UpsertTable
 from shoptrail.sources.schemas import ADS_LOG, ddl
 
@@ -60,7 +60,7 @@ class StreamJob(ABC):
             writers["quarantine"] = self.to_files(rejected_messages(self.messages()), "quarantine")
         queries = []
         try:
-            with default_settings(self.spark, STREAM_DEFAULTS):
+            with session_settings(self.spark, not_yet_set(self.spark, STREAM_DEFAULTS)):
                 for part, writer in writers.items():
                     queries.append(self._start(part, writer))
         except Exception:

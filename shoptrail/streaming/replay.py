@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.config import JobConfig
 from shoptrail.operators.arrivals import arrival_slices, delivery_slices
-from shoptrail.session import default_settings
+from shoptrail.session import partitions_for, session_settings
 from shoptrail.sources.files import exists, table_path
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
 from shoptrail.streaming.job import StreamJob
@@ -66,9 +66,14 @@ def _feed_in_order(job: StreamJob, slices: int) -> None:
 
 
 def catch_up(job: StreamJob) -> None:
-    """Run a ``run_once`` job, with one state partition per core unless the session sets its own."""
-    cores = str(job.spark.sparkContext.defaultParallelism)
-    with default_settings(job.spark, {"spark.sql.shuffle.partitions": cores}):
+    """Run a ``run_once`` job with no more partitions than its archive is large enough to use.
+
+    Each partition costs a state store and a file in every batch, however empty it is.
+    """
+    spark = job.spark
+    rows = sum(job.config.input_table(spark, table).count() for table in job.inputs)
+    partitions = partitions_for(spark, rows)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         job.run()
 
 

@@ -201,11 +201,13 @@ def test_sample_has_each_hours_quota_whatever_the_row_order(spark, awkward_dir):
 
 
 def test_sample_exports_all_raw_rows_of_the_drawn_sessions(spark, configure):
-    rows = [action(f"s{n}", 1, time) for n in range(101) for time in ("2024-03-04 10:00:00", None)]
+    rows = [action(f"s{n}", 1, time) for n in range(901) for time in ("2024-03-04 10:00:00", None)]
+    rows.append(action("alone in its hour", 1, "2024-03-04 11:00:00"))
     config = configure({ACTIONS: rows})
     drawn = [row[3] for row in rows_of(sessions.export_session_sample(spark, config))]
     exported = spark.read.parquet(config.task_folder("session_sample", "actions"))
-    assert len(drawn) == 2 and set(rows_of(exported)) == {row for row in rows if row[2] in drawn}
+    assert len(drawn) == 11 and exported.count() == 21
+    assert set(rows_of(exported)) == {row for row in rows if row[2] in drawn}
 
 
 AD_TABLES = {

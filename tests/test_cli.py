@@ -5,6 +5,7 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.config import JobConfig
+from shoptrail.registry import named_queries
 from shoptrail.sources.keyvalue import USER_AD_HASH
 from shoptrail.sources.redis_store import RedisStore
 from shoptrail.sources.results import JdbcResults
@@ -62,6 +63,11 @@ def test_query_writes_its_rows(spark, config_file, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, 2)]
 
 
+def test_every_query_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in named_queries() if f"| `{name}` |" not in catalog] == []
+
+
 def test_list_describes_everything(capsys):
     cli.main(["list"])
     words = set(capsys.readouterr().out.split())

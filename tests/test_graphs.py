@@ -158,7 +158,8 @@ def test_a_ring_of_thousands_with_hangers_on(spark):
     assert rows_of(rings.agg(F.count("*"))) == [("hanger_on", 3_001, 3_001)]
 
 
-def test_frequent_flows_count_a_session_that_is_too_long_to_mine(spark, awkward_dir):
-    flows = patterns.frequent_flows(read_actions(spark, awkward_dir), long_session_pages=1)
+@pytest.mark.parametrize("pages", [1, 40])
+def test_frequent_flows_count_a_session_that_is_too_long_to_mine(spark, awkward_dir, pages):
+    flows = patterns.frequent_flows(read_actions(spark, awkward_dir), long_session_pages=pages)
     assert "Union" in flows._jdf.queryExecution().analyzed().toString()
     assert_matches_sql(flows, awkward_dir, statements()["frequent_page_sequences"])

@@ -2,13 +2,13 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators import joins, pairs, ranking, sequences
+from shoptrail.operators import joins, pairs, paths, ranking, sequences
 from shoptrail.operators.arrivals import arrival_slices, delivery_slices
 from shoptrail.sources.files import read_table
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
@@ -71,6 +71,24 @@ def test_explode_range(spark):
     ]
 
 
+def test_pattern_progress_across_parts(spark):
+    rng, pages = random.Random(3), [1, 11, -1, 2]
+    parts = [
+        (f"s{session}", chunk, rng.choices(pages, k=rng.randint(1, 3)))
+        for session in range(30)
+        for chunk in range(-1, rng.randint(0, 4))
+    ]
+    patterns = {tuple(rng.choices(pages, k=rng.randint(1, 5))) for _ in range(25)}
+    expected = defaultdict(int)
+    for session, _, part in parts:
+        for page, pattern in product(part, patterns):
+            expected[session, pattern] += pattern[expected[session, pattern] :][:1] == (page,)
+    rows = frame(spark, parts, "session_id string, chunk bigint, pages array<bigint>")
+    for given in (rows, paths.merge_parts(rows, 4)):
+        found = rows_of(paths.pattern_progress(given, sorted(patterns)))
+        assert {(session, tuple(pattern)): n for session, pattern, n in found} == expected
+
+
 def test_global_rank_over_several_ranges(timeline, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     order = [F.desc("value"), "key", "time"]

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from shoptrail import session
 from shoptrail.config import JobConfig
 from shoptrail.operators.actions import read_actions, within
+from shoptrail.operators.graphs import sharded_graph, with_loops
 from shoptrail.operators.steps import page_moves, page_steps, transition_counts
 from shoptrail.plans import abuse, ads, categories, pages, products, search, sessions, warehouse
 from shoptrail.sources.schemas import ACTIONS
+from shoptrail.streaming import ingest
 
 
 def final_plan(rows: DataFrame) -> str:
     """The plan as it was executed, after all adaptive changes."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 def test_top_categories_read_only_the_days_and_columns_they_need(spark, awkward_dir, set_conf):
@@ -50,6 +52,14 @@ def test_page_moves_scan_once_and_split_sessions_into_chunks(spark, awkward_dir)
     assert re.search(r"ReusedExchange .*hashpartitioning\(session_id#\d+, chunk#", plan)
 
 
+def test_graph_edges_stay_in_place_while_values_travel(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    moves = spark.range(90_000).selectExpr("id % 300 AS source", "id div 300 AS target", "1 weight")
+    with sharded_graph(with_loops(moves, 1)) as graph:
+        plan = final_plan(graph.send(graph.nodes).select("node"))
+    assert len(re.findall(r"Exchange hashpartitioning\(source#\w+, shard#.*ENSURE", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -77,6 +87,12 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path,
     assert stored.collect() == stored.collect()
 
 
+def test_a_replay_leaves_the_sessions_settings_as_they_were(spark, awkward_dir):
+    before = spark.conf.getAll
+    ingest.ad_log_ingest(spark, awkward_dir)
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,10 +1,11 @@
+import re
 from datetime import UTC, datetime
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.sources.incremental import AppendTable, UpsertTable
+from shoptrail.sources.incremental import AppendTable, SharedTable, UpsertTable
 from shoptrail.sources.keyvalue import TableStore
 from shoptrail.sources.redis_store import RedisStore
 from shoptrail.sources.results import FolderResults, JdbcResults
@@ -57,7 +58,7 @@ def test_upsert_table_through_replays_deletions_and_snapshots(spark, tmp_path):
     earlier = table.read(before=5, among=frame(spark, [("sum",)], "key string"))
     assert rows_of(earlier) == [("sum", 30)]
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert len(folders) <= 3 and any(name.startswith("snapshot=") for name in folders)
+    assert len(folders) <= 3 and any(name.startswith("snapshot") for name in folders)
 
 
 def test_a_table_that_is_only_written_is_compacted_on_request(spark, tmp_path):
@@ -66,12 +67,32 @@ def test_a_table_that_is_only_written_is_compacted_on_request(spark, tmp_path):
     for batch in range(4):
         table.upsert(frame(spark, [("latest", batch), (f"only in {batch}", 0)], COUNTS), batch)
     before = rows_of(table.read())
-    assert not list(tmp_path.glob("*/snapshot=*"))
+    assert not list(tmp_path.glob("*/snapshot*"))
     table.compact()
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
+    folders = {re.sub("-[0-9a-f]+", "", path.split("/")[-2]) for path in table.read().inputFiles()}
+    assert folders == {"snapshot=2", "batch=3"}
     assert rows_of(table.read()) == before and ("latest", 3) in before
 
 
+def test_a_change_that_a_snapshot_may_have_missed_is_not_lost_silently(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(SharedTable, "recent_batches", 1)
+    slow, fast = (SharedTable(spark, str(tmp_path), COUNTS, ["key"]) for _ in range(2))
+    upsert = slow.upsert
+
+    def overtaken(rows, batch):
+        for count in range(3):
+            fast.change(frame(spark, [("fast", count)], COUNTS))
+        upsert(rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="overtook"):
+        patch.setattr(slow, "upsert", overtaken)
+        slow.change(frame(spark, [("slow", 1)], COUNTS))
+    slow.change(frame(spark, [("slow", 1)], COUNTS))
+    assert rows_of(fast.read()) == [("fast", 2), ("slow", 1)]
+
+
 @pytest.fixture(params=["tables", "redis"])
 def store(request, spark, tmp_path):
     if request.param == "redis":
