@@ -1,5 +1,8 @@
 """Parquet tables in folders, on any file system that Spark can reach."""
 
+import re
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources.schemas import conform
@@ -42,8 +45,12 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -58,9 +65,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+def partition_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the form ``key=value`` directly inside ``folder``, if it exists."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(located)]
+    # Streams list in every batch, so the paths cross from the JVM as one string: {path,path}.
+    children = file_system.listStatus(located)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(r"/([\w-]+=[\w-]+)(?=,\w+:/|}$)", listing)

@@ -7,13 +7,14 @@ that stops halfway simply writes that batch again.
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.session import cached
-from shoptrail.sources.files import child_names, is_complete, write_run_output
+from shoptrail.sources.files import is_complete, partition_names, write_run_output
 
 DELETED = "deleted"
 
@@ -56,7 +57,7 @@ class AppendTable(_BatchFolders):
 
     def batches(self) -> list[str]:
         """The batches that were written in full."""
-        names = child_names(self.spark, self.folder)
+        names = partition_names(self.spark, self.folder)
         return [batch for name in names if self.has(batch := name.removeprefix("batch="))]
 
     def read(self) -> DataFrame:
@@ -88,6 +89,7 @@ class UpsertTable(_BatchFolders):
         self.keys = list(keys)
         self.columns = self.schema.names[:-2]
         self.auto_compact = auto_compact
+        self._settled: set[str] = set()
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store changed rows and return them. A true ``deleted`` column removes the key."""
@@ -136,16 +138,19 @@ class UpsertTable(_BatchFolders):
     def _current(self, before: int | None = None) -> list[str]:
         """The complete folders from the newest back to the last snapshot."""
         current = []
-        for span in self._newest_first(self.folder):
-            for path in self._newest_first(span):
-                if (before is None or _number(path) < before) and is_complete(self.spark, path):
-                    current.append(path)
-                    if _is_snapshot(path):
-                        return current
+        for path in chain.from_iterable(map(self._newest_first, self._newest_first(self.folder))):
+            if before is not None and _number(path) >= before:
+                continue
+            if path in self._settled or is_complete(self.spark, path):
+                current.append(path)
+                if _is_snapshot(path):
+                    break
+        # Only the newest batch is ever written again, so the others need no second check.
+        self._settled = set(current[1:])
         return current
 
     def _newest_first(self, folder: str) -> Iterator[str]:
-        names = [name for name in child_names(self.spark, folder) if "=" in name]
+        names = partition_names(self.spark, folder)
         names.sort(key=lambda name: (_number(name), _is_snapshot(name)), reverse=True)
         return (f"{folder}/{name}" for name in names)
 

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.sources.files import partition_names
 from shoptrail.sources.incremental import AppendTable, SharedTable, UpsertTable
 from shoptrail.sources.keyvalue import TableStore
 from shoptrail.sources.redis_store import RedisStore
@@ -36,6 +37,15 @@ def test_conform_accepts_former_names_and_extra_columns(spark):
     assert conform(raw.withColumn("extra", F.lit(1)), ACTIONS).columns == list(COLUMNS[ACTIONS])
 
 
+def test_partition_names_in_an_oddly_named_folder(spark, tmp_path):
+    folder = tmp_path / "a=1, b=2"
+    assert partition_names(spark, str(folder)) == []
+    for name in ("batch=1", "snapshot-0f=12", "_temporary", "batch=3-ab"):
+        (folder / name).mkdir(parents=True)
+    found = partition_names(spark, str(folder))
+    assert sorted(found) == ["batch=1", "batch=3-ab", "snapshot-0f=12"]
+
+
 def test_append_table_takes_a_batch_once_and_ignores_an_unfinished_one(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), COUNTS)
     assert rows_of(table.read()) == []
