@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import ceil_div
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import heaviest
-from shoptrail.session import cached, materialize, partitions_for
+from shoptrail.session import cached, materialize, partitions_for, supersede
 
 _EDGES_PER_SHARD = 10_000
 _ITERATIONS_PER_TABLE = 5
@@ -44,10 +44,12 @@ class ShardedGraph:
         self, values: DataFrame, gather: Callable[[DataFrame], DataFrame], iterations: int
     ) -> DataFrame:
         """Repeatedly ``send`` the node values and ``gather`` the messages into new ones."""
+        stored = []
         for done in range(1, iterations + 1):
             values = gather(self.send(values))
             if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
-                values = materialize(values)
+                values = supersede(values, *stored)
+                stored = [values]
         return values.drop("shards")
 
 
@@ -99,7 +101,8 @@ def page_rank(moves: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     with sharded_graph(with_loops(moves, weight=0)) as graph:
         state = graph.nodes.withColumn("arrived", F.lit(0.0))
         for _ in range(iterations):
-            state = materialize(graph.send(scores(state)).groupBy("node", "shards").agg(arrived))
+            messages = graph.send(scores(state))
+            state = supersede(messages.groupBy("node", "shards").agg(arrived), state)
     return scores(state).drop("shards")
 
 
@@ -126,7 +129,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     links = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = supersede(_large_star(links), links)
+        links = supersede(_small_star(links), links)
     roots = links.select("parent").distinct().select("parent", "parent")
     return links.union(roots).toDF("node", "component")
 
@@ -176,7 +180,7 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     while True:
         reached = reduce(DataFrame.union, levels)
         if len(levels) >= _LEVELS_PER_TABLE:
-            levels = [reached := materialize(reached)]
+            levels = [reached := supersede(reached, *levels[:-1])]
         frontier = materialize(
             edges.join(frontier.select(F.col("node").alias("source"), "depth"), "source")
             .groupBy(F.col("target").alias("node"))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from shoptrail.functions.names import named, unused_name
 from shoptrail.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.shoptrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# Keys with at least this share of the facts are salted, so there are at most 1,000 of them.
+# A key is salted if it would fill half a task and has this share, so at most 1,000 are.
 _HOT_KEY_SHARE = 0.001
 _FILTER_VALUE_LIMIT = 1_000
 _SLOT_BYTES = 16
@@ -47,24 +48,28 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
         joined = facts.join(F.broadcast(lookup), key, how)
     else:
         joined = salted_join(facts, lookup, key, how)
-    return joined.select(*dict.fromkeys(facts.columns + joined.columns))
+    return joined.select(*map(named, dict.fromkeys(facts.columns + joined.columns)))
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads each hot key over all tasks.
 
     Only the lookup rows of hot keys are repeated. The salt is the partition a fact comes from,
-    which also separates exact copies of a row.
+    which also separates exact copies of a row. Hot keys are found in a pass over the facts, or
+    over ``keys`` if a cheaper table has the same keys.
     """
-    hashes = facts.select(F.xxhash64(key).alias("key_hash"))
-    hot = F.xxhash64(key).isin(hashes.freqItems(["key_hash"], _HOT_KEY_SHARE).first()[0])
     salts = shuffle_partitions(facts.sparkSession)
-    salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    hashes = (facts if keys is None else keys).select(F.xxhash64(key).alias("key_hash"))
+    frequent = hashes.freqItems(["key_hash"], max(0.5 / salts, _HOT_KEY_SHARE)).first()[0]
+    hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{one}L' for one in frequent) or 'NULL'})")
+    salt = unused_name(facts, "salt")
+    salted = facts.withColumn(salt, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
-    repeated = lookup.withColumn(key, F.col(key).cast(facts.schema[key].dataType)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
-    )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    repeated = lookup.withColumn(key, F.col(key).cast(facts.schema[key].dataType.simpleString()))
+    repeated = repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def as_filter(values: DataFrame) -> Column | None:

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sources.files import locate
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,6 +20,11 @@ SESSION_DEFAULTS = {
 _MIN_PARTITIONS = 4
 _MIN_PARTITION_ROWS = 40_000
 
+# Once a table is written nothing reads the shuffles behind it again.
+_DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the resources are left to ``spark-submit`` or ``conf``."""
@@ -52,8 +60,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with session_settings(spark, not_yet_set(spark, _DROP_SPENT_SHUFFLES)):
+        rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _stage_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders that this process made are ever removed.
+    """
+    for table in tables:
+        if folder := _stage_folders.pop(table, None):
+            file_system, located = locate(table.sparkSession, folder)
+            file_system.delete(located, True)
+
+
+def supersede(rows: DataFrame, *spent: DataFrame) -> DataFrame:
+    """``materialize`` the rows, then ``release`` the tables that they take the place of."""
+    table = materialize(rows)
+    release(*spent)
+    return table
 
 
 @contextmanager

@@ -49,14 +49,15 @@ def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
@@ -67,7 +68,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def partition_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the form ``key=value`` directly inside ``folder``, if it exists."""
-    file_system, located = _locate(spark, folder)
+    file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
     # Streams list in every batch, so the paths cross from the JVM as one string: {path,path}.
