@@ -225,16 +225,17 @@ def _pairs_across_groups(entries: DataFrame, percent: int) -> DataFrame:
         shard_of("id", columns).alias("tile_column"),
         *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "group", "reach", "scans")),
     )
-    other_group = F.col("other_group")
+    pair, other_group = ("id", "other_id"), F.col("other_group")
     return (
         outsiders.join(others, ["list", "tile_row", "tile_column"])
         .where((other_group == F.col("main_group")) | (other_group > F.col("group")))
         .where(F.col("scans") | F.col("other_scans"))
         .where(_is_enough(F.least("reach", "other_reach"), percent))
-        .groupBy("id", "other_id", "size", "other_size")
-        .agg(F.sum("hits").alias("hits"))
-        .where((F.col("hits") >= _SUBSET_SIZE) | _is_enough(F.col("hits"), percent))
-        .select(F.col("id").alias("source"), F.col("other_id").alias("target"))
+        # Either set of a pair can be the outsider, depending on the list.
+        .groupBy(F.least(*pair).alias("source"), F.greatest(*pair).alias("target"))
+        .agg(F.sum("hits").alias("hits"), F.bool_or(_is_enough(F.lit(1), percent)).alias("tiny"))
+        .where((F.col("hits") >= _SUBSET_SIZE) | F.col("tiny"))
+        .select("source", "target")
     )
 
 
