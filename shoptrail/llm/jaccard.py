@@ -21,7 +21,7 @@ from shoptrail.llm.shingles import magnitude, measure, shared_tokens
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import lookup_join, salted_join
 from shoptrail.operators.ranking import heaviest
-from shoptrail.session import materialize, release
+from shoptrail.session import materialize, release, supersede
 
 _SUBSET_SIZE = 2
 # A longer prefix has more subsets than its document has shingles, so it is never light.
@@ -46,14 +46,9 @@ def jaccard_components(
     null ``doc_id`` links with nothing and has a null component. Other columns are ignored.
     Shingles are compared by fingerprints of at least 57 bits.
     """
-    if not 0 < percent <= 100 or shingle_words < 1:
-        raise ValueError("percent must be from 1 to 100, and a shingle must have a word")
-    doc_id, text = F.col("doc_id").cast("bigint"), text_or_empty()
-    texts = docs.select(doc_id.alias("id"), digest(text).alias("digest"), text.alias("text"))
-    measured = materialize(measure(texts, shingle_words))
-    documents = _with_originals(measured)
-    sets = _joinable_sets(texts, measured, documents, shingle_words, percent)
-    links = similar_links(sets, percent, cheapest_boundary(sets) if boundary is None else boundary)
+    measured, documents, sets = _prepared(docs, shingle_words, percent)
+    boundary = cheapest_boundary(sets) if boundary is None else boundary
+    links = _spanning_links(sets, percent, boundary)
     components = connected_components(links).withColumnRenamed("node", "original")
     release(sets, links)
     groups = lookup_join(documents, components, "original", "left")
@@ -64,6 +59,34 @@ def jaccard_components(
     )
 
 
+def jaccard_pairs(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and the documents that have each text.
+
+    The first table has ``(source, target, similarity)`` once per link, between the smallest ids of
+    the two texts. The second has ``(doc_id, original)`` for each document with words. The rules
+    are those of ``jaccard_components``, which is the one to use where only groups are wanted: a
+    crowd of near copies has links in proportion to the square of its size.
+    """
+    _, documents, sets = _prepared(docs, shingle_words, percent)
+    each_alone = sets.withColumn("group", F.col("id"))
+    candidates = _candidates(each_alone, percent, cheapest_boundary(sets))
+    members = documents.select(F.col("id").alias("doc_id"), "original")
+    return _verified(candidates, sets, percent), members
+
+
+def _prepared(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The measured rows, the documents with their originals, and the sets to be joined."""
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must be from 1 to 100, and a shingle must have a word")
+    doc_id, text = F.col("doc_id").cast("bigint"), text_or_empty()
+    texts = docs.select(doc_id.alias("id"), digest(text).alias("digest"), text.alias("text"))
+    measured = materialize(measure(texts, width))
+    documents = _with_originals(measured)
+    return measured, documents, _joinable_sets(texts, measured, documents, width, percent)
+
+
 def _with_originals(measured: DataFrame) -> DataFrame:
     """One row per document that has words, with the first id of the same text as ``original``."""
     documents = materialize(
@@ -123,22 +146,27 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return totals.index(max(totals))
 
 
-def similar_links(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
+def _spanning_links(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """Verified ``(source, target)`` links that connect whatever all links would connect."""
-    proposed = materialize(_pivot_pairs(_entries(sets, boundary), percent))
-    anchored = materialize(_verified(proposed, sets, percent))
+    entries = _entries(sets, boundary)
+    pivots = materialize(_pivots(entries))
+    proposed = supersede(_pivot_pairs(entries, pivots, percent), pivots)
+    anchored = supersede(_verified(proposed, sets, percent).drop("similarity"), proposed)
     onward = anchored.toDF("target", "beyond")
     groups = lookup_join(anchored, onward, "target", "left").select(
         F.col("source").alias("id"), F.coalesce("beyond", "target").alias("group")
     )
-    grouped = materialize(
-        sets.drop("tokens").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    )
+    with_groups = sets.drop("tokens").join(groups, "id", "left")
+    grouped = materialize(with_groups.withColumn("group", F.coalesce("group", "id")))
+    remaining = _candidates(grouped, percent, boundary)
+    links = anchored.union(_verified(remaining, sets, percent).drop("similarity"))
+    return supersede(links, anchored, grouped, remaining)
+
+
+def _candidates(grouped: DataFrame, percent: int, boundary: int) -> DataFrame:
+    """A stored table of all pairs that may be linked and whose sets differ in ``group``."""
     mixed = _on_mixed_lists(_entries(grouped, boundary))
-    remaining = materialize(_pairs_across_groups(mixed, percent))
-    links = materialize(anchored.union(_verified(remaining, sets, percent)))
-    release(proposed, anchored, grouped, mixed, remaining)
-    return links
+    return supersede(_pairs_across_groups(mixed, percent), mixed)
 
 
 def _entries(sets: DataFrame, boundary: int) -> DataFrame:
@@ -174,14 +202,18 @@ def _is_enough(overlap: Column, percent: int) -> Column:
     return (100 + percent) * overlap.cast("bigint") >= percent * both_sizes
 
 
-def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """For each set at most one likely partner: the set that is most typical on most of its lists."""
-    pivots = materialize(
+def _pivots(entries: DataFrame) -> DataFrame:
+    """The most typical set of each list that has several, as ``target``."""
+    return (
         entries.groupBy("list")
         .agg(F.max(F.struct("typicality", "id", "size")).alias("pivot"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
         .select("list", F.col("pivot.id").alias("target"), F.col("pivot.size").alias("other_size"))
     )
+
+
+def _pivot_pairs(entries: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """For each set at most one likely partner: the pivot of most of its lists."""
     possible = _is_enough(F.least("reach", "other_size"), percent)
     return (
         salted_join(entries, pivots, "list")
@@ -208,9 +240,7 @@ def _on_mixed_lists(entries: DataFrame) -> DataFrame:
         )
         .where(F.col("scanned") & (F.col("tile_rows") > 0))
     )
-    listed = materialize(lookup_join(entries, mixed, "list").drop("typicality", "scanned"))
-    release(mixed)
-    return listed
+    return supersede(lookup_join(entries, mixed, "list").drop("typicality", "scanned"), mixed)
 
 
 def _pairs_across_groups(entries: DataFrame, percent: int) -> DataFrame:
@@ -240,14 +270,15 @@ def _pairs_across_groups(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``(source, target)`` pairs whose whole sets are similar enough."""
+    """Those ``(source, target)`` pairs whose whole sets have enough ``similarity``."""
     whole = sets.select("id", "size", "tokens")
     sources = whole.toDF("source", "size", "tokens")
     targets = whole.toDF("target", "other_size", "other_tokens")
     with_source = salted_join(pairs, sources, "source")
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+    union = F.col("size") + F.col("other_size") - overlap
     return (
         salted_join(with_source, targets, "target", keys=pairs)
         .where(_is_enough(overlap, percent))
-        .select("source", "target")
+        .select("source", "target", (overlap / union).alias("similarity"))
     )

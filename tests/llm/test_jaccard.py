@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -82,6 +83,20 @@ def test_components_equal_brute_force_wherever_the_boundary_lies(
     assert rows_of(found) == brute_force(texts, width, percent)
 
 
+def test_pairs_lose_no_link_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_ENTRIES", 7)
+    texts = families(seed=1)
+    sets = {texts.index(text): shingles(text, 5) for text in texts}
+    overlaps = (
+        (one, other, len(sets[one] & sets[other]), len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(sets), 2)
+    )
+    pairs, members = jaccard.jaccard_pairs(documents(spark, texts))
+    linked = [(*ids, both / either) for *ids, both, either in overlaps if 5 * both >= 4 * either]
+    assert rows_of(pairs) == linked
+    assert rows_of(members) == [(at, texts.index(text)) for at, text in enumerate(texts) if text]
+
+
 def test_the_threshold_ids_and_extra_columns_without_any_broadcast(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, 0)
     eight = "a b c d e f g h"
