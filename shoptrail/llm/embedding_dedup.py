@@ -112,7 +112,8 @@ def _search(
 
     needed = _true_link_detours(distinct, sample.slice(0, recall_queries), index, threshold)
     found = np.cumsum(needed) / max(needed.sum(), 1)
-    steps = math.ceil(np.quantile(_borderline_detours(points, index, threshold), target) / _SLACK_STEP)
+    borderline = np.quantile(_borderline_detours(points, index, threshold), target)
+    steps = math.ceil(borderline / _SLACK_STEP)
     recall = None
     if needed.any():
         steps = max(steps, int(np.searchsorted(found, target)))
@@ -120,7 +121,8 @@ def _search(
 
     @F.arrow_udf("array<bigint>")
     def visits(vectors: pa.Array) -> pa.Array:
-        chunks = (vectors.slice(at, _CHUNK_VECTORS) for at in range(0, len(vectors), _CHUNK_VECTORS))
+        starts = range(0, len(vectors), _CHUNK_VECTORS)
+        chunks = (vectors.slice(start, _CHUNK_VECTORS) for start in starts)
         walks = (index.traverse(as_unit_matrix(one, width), steps * _SLACK_STEP) for one in chunks)
         return pa.concat_arrays([to_lists(*walk) for walk in walks])
 

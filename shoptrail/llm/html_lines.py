@@ -151,7 +151,7 @@ class _Reader:
 
 def text_lines(page: str) -> list[Line]:
     """All visible lines of a page in order, in time proportional to its length."""
-    reader, parts = _Reader(), _MARKUP.split(page.removeprefix("﻿"))
+    reader, parts = _Reader(), _MARKUP.split(page.removeprefix("\ufeff"))
     for text, closing, tag, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.text(text)

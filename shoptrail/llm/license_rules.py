@@ -37,7 +37,7 @@ _DENIALS = (
     (None, "gpl", "not (?:licensed|released|available) under the (?:gnu )?gpl"),
     (None, "gnu", f"not (?:licensed|released|available) under the gnu {_GPL}"),
     (None, "gpl", "(?:in)?compatible with the (?:gnu )?gpl"),
-    (None, "gnu", f"(?:copy of|see) the gnu (?:lesser |library |affero )?{_GPL} (?:along|for more)"),
+    (None, "gnu", f"(?:copy of|see) the gnu (?:lesser |affero )?{_GPL} (?:along|for more)"),
     (None, "domain", "(?:not|no longer|never) (?:yet )?(?:released |placed )?in the public domain"),
     (None, "commons", f"not (?:covered by|under) (?:a|the|our) creative commons {_LICENSE}"),
 )

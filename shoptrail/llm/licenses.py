@@ -74,7 +74,7 @@ def _detections(text: Column, rules: Column) -> Column:
                 crosses = (other["start"] < one["end"]) & (one["start"] < other["end"])
                 return other.isNotNull() & crosses & (other["priority"] < one["priority"])
 
-            # The matches of one rule are disjoint, so no more detections cross than there are rules.
+            # A rule's matches are disjoint, so no more detections cross than there are rules.
             return ~F.exists(F.sequence(-F.size(rules), F.size(rules)), beats_it)
 
         return F.filter(found, prevails)

@@ -11,6 +11,7 @@ count left for unknown tokens. This module holds the arithmetic on batches of to
 ``lm_scoring`` runs it over a corpus.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -106,11 +107,10 @@ class Predictor:
                 earlier = seen[active]
                 seen[active] = earlier + _MEMORY * in_batch
                 steps = slopes * (-_LEARNING_RATE / (_INERTIA + earlier + in_batch))[:, None]
-                # Adding two floats as one complex number halves the cost of the scatter.
                 targets = (active[:, None] * len(pairs) + pairs).ravel()
-                np.add.at(table.view(np.complex64).ravel(), targets, steps.view(np.complex64).ravel())
+                np.add.at(_in_pairs(table), targets, _in_pairs(steps))
 
-    def _decisions(self, tokens: Tokens, cells: np.ndarray):
+    def _decisions(self, tokens: Tokens, cells: np.ndarray) -> Iterator[tuple]:
         """For each batch and level: the active rows, flat true outcomes, and the softmax."""
         size = self._weights.shape[2]
         hashes = _feature_hashes(tokens, cells, size.bit_length() - 1)
@@ -132,6 +132,11 @@ class Predictor:
                 yield batch, level, rows, np.arange(len(truth)) * BRANCHES + truth, odds
 
 
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view of two floats at a time as complex numbers, which halves a scatter's cost."""
+    return values.view(np.complex64).ravel()
+
+
 def _feature_hashes(tokens: Tokens, cells: np.ndarray, bits: int) -> np.ndarray:
     """An array ``[feature, token]``. Before the start of a text the history is blank."""
     streams = {"token": tokens.fingerprints.view(np.uint64), "cell": cells.view(np.uint64) + 1}

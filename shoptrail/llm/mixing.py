@@ -118,9 +118,8 @@ def mix_sources(
     # A lane is numbered in ranges of tickets, so that a large source is spread over all tasks.
     bucket_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     drawn = F.xxhash64(F.lit(seed), "doc_id")
-    keyed = docs.withColumns(
-        {source_key: F.array("source"), ticket: drawn, bucket: F.shiftright(drawn, 64 - bucket_bits)}
-    )
+    in_range = F.shiftright(drawn, 64 - bucket_bits)
+    keyed = docs.withColumns({source_key: F.array("source"), ticket: drawn, bucket: in_range})
     lane_of_source = lanes.select("source_key", "lane").toDF(source_key, lane)
     dealt = lookup_join(keyed, lane_of_source, source_key, "left")
 

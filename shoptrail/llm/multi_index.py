@@ -54,7 +54,7 @@ class MultiIndex:
     def detours(
         self, seekers: np.ndarray, sought: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]
     ) -> np.ndarray:
-        """For pairs of row numbers, the slack that takes a seeker to the cell of a sought vector."""
+        """For pairs of row numbers, the slack that takes a seeker to a sought vector's cell."""
         seeker, target = pairs
         return sum(
             own[seeker, other.argmin(1)[target]] - own.min(1)[seeker]

@@ -116,7 +116,8 @@ def _shared_lines(located: DataFrame) -> DataFrame:
     found = difference(F.struct("path", "outline"), "next_1").alias("found")
 
     def side(key: str, lines: str) -> Column:
-        verdict = F.struct("found.nearness", F.size(lines).alias("size"), F.col(lines).alias("lines"))
+        shared = F.size(lines).alias("size"), F.col(lines).alias("lines")
+        verdict = F.struct("found.nearness", *shared)
         return F.struct(F.col(key).alias("key"), verdict.alias("verdict"))
 
     return supersede(

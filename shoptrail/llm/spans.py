@@ -20,9 +20,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running sums or maxima of non-negative numbers, by repeatedly doubling their reach."""
 
     def double(totals: Column, power: Column) -> Column:
-        reach = F.pow(F.lit(2), power).cast("int")
+        reach, zero = F.pow(F.lit(2), power).cast("int"), F.lit(0)
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), zero))
         )
 
     def scan(items: Column) -> Column:
@@ -43,10 +43,11 @@ def matches(
     def locate(parts: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(
-            running(strides, operator.add),
-            lambda end, at: describe(end - F.length(values[at]), values[at], gaps[at], gaps[at + 1]),
-        )
+
+        def span(end: Column, at: Column) -> Column:
+            return describe(end - F.length(values[at]), values[at], gaps[at], gaps[at + 1])
+
+        return F.transform(running(strides, operator.add), span)
 
     values = F.regexp_extract_all(text, regex, 0).alias("values")
     return let(F.struct(values, F.split(text, regex).alias("gaps")), locate)

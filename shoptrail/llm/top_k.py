@@ -94,7 +94,7 @@ class _Leaders:
         return widest <= np.arccos(cosines)[:, None] + _ROUNDING
 
     def _verify(self, batch: np.ndarray, candidates: _Vectors) -> None:
-        """Multiply out. The candidates come by id, so the first of equal scores is the right one."""
+        """Multiply out. The candidates come by id, so the first of equal scores wins."""
         if not len(candidates.ids):
             return
         queries, k = self._queries.pick(batch), self.scores.shape[1]

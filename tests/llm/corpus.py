@@ -17,9 +17,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "One  TWO\tthree",
-    "nul\x00inside and no break space",
-    "İstanbul Kelvin ÉCOLE école 😀😀 漢字かな",
-    "﻿starts with a mark",
+    "nul\x00inside and no\u00a0break\u2003space",
+    "İstanbul \u212aelvin ÉCOLE école 😀😀 漢字かな",
+    "\ufeffstarts with a mark",
     "y" * 70_000,
     " ".join(f"w{number % 5_003}" for number in range(60_000)),
 ]
@@ -55,6 +55,10 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_extras_kept(found: list[dict]) -> None:
     assert {row[name] for row in found for name in CLASHING} == {"extra"}
 

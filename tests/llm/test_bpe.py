@@ -22,7 +22,7 @@ from tests.llm.corpus import (
 )
 from tests.tables import frame
 
-FRAGMENTS = [*"a1 \n\t'!é😀漢\x1c \x85", "'ll", "re", "the", "<|endoftext|>", "<|end", "<|"]
+FRAGMENTS = [*"a1 \n\t'!é😀漢\x1c\u00a0\x85", "'ll", "re", "the", "<|endoftext|>", "<|end", "<|"]
 RUNS = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 17, 19, 450]))
 TEXTS = st.lists(RUNS, max_size=10).map(lambda runs: "".join(part * count for part, count in runs))
 
@@ -51,8 +51,8 @@ def test_one_more_byte_can_change_tokens_as_far_back_as_the_lookahead():
     tokens = [bytes([byte]) for byte in range(256)] + [a + b for a, b in merges]
     chain = Vocabulary(tokens, merges, {})
     assert sufficient_lookahead(merges) == len(letters) - 1
-    assert [tokens[at] for at in streamed(chain, letters[:-1], 1)] == [b"a", b"bc", b"de", b"fg"]
-    assert [tokens[at] for at in streamed(chain, letters * 9, 1)] == [b"ab", b"cd", b"ef", b"gh"] * 9
+    assert [tokens[at] for at in streamed(chain, letters[:-1], 1)] == b"a bc de fg".split()
+    assert [tokens[at] for at in streamed(chain, letters * 9, 1)] == b"ab cd ef gh".split() * 9
     with pytest.raises(ValueError, match="earlier"):
         sufficient_lookahead([(b"ab", b"c"), (b"a", b"b")])
 

@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     assert_extras_kept,
     document,
     documents,
+    plan_of,
     records,
     sample_table,
     with_clashing_columns,
@@ -70,8 +71,8 @@ def test_gating_containment_and_priority(spark):
         Rule(None, "not", "not green", 0.0),
     ]
     texts = ["😀 Red, green", "red green blue", "not green; green", "greenish"]
-    found = scan_licenses(documents(spark, texts), rules, phrases={})
-    spans = {row["doc_id"]: [tuple(d.values()) for d in row["detections"]] for row in records(found)}
+    found = records(scan_licenses(documents(spark, texts), rules, phrases={}))
+    spans = {row["doc_id"]: [tuple(d.values()) for d in row["detections"]] for row in found}
     assert spans == {
         0: [("left", 2, 12, 0.7)],
         1: [("right", 4, 14, 0.8)],
@@ -82,7 +83,8 @@ def test_gating_containment_and_priority(spark):
 
 def test_phrases_equal_brute_force_on_odd_rows(spark):
     draw = random.Random(2)
-    pieces = [*" _\n.é2K", "CC-BY-NC", "cc by ", "Under the MIT license", "apache license version 2"]
+    pieces = [*" _\n.é2\u212a", "CC-BY-NC", "cc by "]
+    pieces += ["Under the MIT license", "apache license version 2"]
     soups = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(500)]
     texts = [*ODD_TEXTS, *soups, "cc by nc, " * 20_000]
     more = [document(None, "cc by nc", None, None)] * 2
@@ -101,7 +103,7 @@ def test_no_documents(spark):
 
 def test_query_needs_no_shuffle_and_no_python(spark, sample_dir):
     result = queries.document_licenses(spark, sample_dir)
-    assert not re.search("Exchange|EvalPython", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Exchange|EvalPython", plan_of(result))
     expected = [
         (doc["doc_id"], *(counts := brute_force(doc["text"]))[:4], ",".join(counts[4]))
         for doc in sample_table(sample_dir, "documents")

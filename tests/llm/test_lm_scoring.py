@@ -58,7 +58,8 @@ def test_the_model_learns_word_order_and_skips(spark, monkeypatch):
     natural = echoes(100)
     wrong_echoes = [f"c{(int(word[1]) + 1) % 8}" if word[0] == "c" else word for word in natural]
     texts = [" ".join(words) for words in (natural, wrong_echoes, natural[::-1])]
-    scored = rows_of(score_texts(documents(spark, texts), model).select("doc_id", "score", "unigram_score"))
+    result = score_texts(documents(spark, texts), model)
+    scored = rows_of(result.select("doc_id", "score", "unigram_score"))
     assert scored[0][1] > 0.6 * scored[0][2]
     assert scored[0][1] > scored[1][1] + 50 and scored[0][1] > scored[2][1] + 200
 

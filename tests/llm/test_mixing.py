@@ -11,6 +11,7 @@ from tests.llm.corpus import (
     assert_extras_kept,
     document,
     documents,
+    plan_of,
     records,
     sample_table,
     with_clashing_columns,
@@ -31,8 +32,8 @@ def largest_deviation(rows: list[dict], weights: dict) -> Fraction:
     given, worst = Counter(), Fraction(0)
     for slots, source in enumerate(order, 1):
         given[source] += 1
-        due = {name: Fraction(slots * weight, sum(weights.values())) for name, weight in weights.items()}
-        worst = max(worst, *(abs(given[name] - due[name]) for name in weights))
+        periods = Fraction(slots, sum(weights.values()))
+        worst = max(worst, *(abs(given[name] - periods * weights[name]) for name in weights))
     return worst
 
 
@@ -88,7 +89,7 @@ def test_no_documents(spark):
 
 def test_query_places_every_document_without_python(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir)
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(result)
     rows = records(result)
     assert len({row["position"] for row in rows}) == len(sample_table(sample_dir, "documents"))
     shares = {row["source"]: row["target_share"] for row in rows}

@@ -39,7 +39,7 @@ def test_common_subsequence_is_a_longest_one(left, right):
     [
         ("<p>a <b>bold</b>ly\n  set<br>line<p>next", "a boldly set line\nnext"),
         ("<p>&lt;b&gt; &amp;amp; &#x1F600; &copy 1 < 2", "<b> &amp; 😀 © 1 < 2"),
-        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A�"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
         ("<title>t</title><script>a='</p><p>'</script><!-- <p>no --><STYLE>b</Style>yes", "yes"),
         ('<p title="a>b">kept<button>Buy</button><span hidden>no</span> too', "kept too"),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>", "one\ntwo\na\nb\nc"),
