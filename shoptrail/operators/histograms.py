@@ -1,4 +1,4 @@
-"""Exact statistics of values that come from a short range, such as seconds up to half an hour."""
+"""Exact statistics of whole numbers of seconds, which repeat far more often than they differ."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import ceil_div
 
 
-def seconds_statistics(rows: DataFrame, key: str, weight: str, count_name: str) -> DataFrame:
+def seconds_statistics(
+    rows: DataFrame, key: str, weight: str, count_name: str, *more: Column
+) -> DataFrame:
     """Per key, the count, mean, median and 90th percentile of ``seconds``.
 
     Each row stands for ``weight`` values. They are first counted into a histogram, so the work
-    per key is bounded by the range of the values and not by their number.
+    per key is bounded by the range of the values and not by their number. ``more`` are further
+    aggregates over its ``seconds`` and ``weight``.
     """
 
     def percentile(percent: int) -> Column:
@@ -28,5 +31,6 @@ def seconds_statistics(rows: DataFrame, key: str, weight: str, count_name: str)
             (F.sum(F.col("seconds") * F.col("weight")) / F.sum("weight")).alias("mean_seconds"),
             percentile(50).alias("median_seconds"),
             percentile(90).alias("p90_seconds"),
+            *more,
         )
     )

@@ -64,8 +64,8 @@ def abuse_signals(clicks: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
 def limit_sweep(
     clicks: DataFrame, blocked: DataFrame, limits: Sequence[int] = TRIAL_LIMITS
 ) -> DataFrame:
-    """For each click limit that bans anyone, starting from an empty blacklist: the users banned,
-    how many of them are known abusers, and the clicks dropped.
+    """For each click limit, starting from an empty blacklist: the users banned, how many of them
+    are known abusers, and the clicks dropped. A limit that bans nobody gets zeros.
 
     A ban only depends on a user's first clicks on each ad, so all limits are tried in one pass.
     """
@@ -76,7 +76,7 @@ def limit_sweep(
         .groupBy("user_id", F.col("rank").alias("click_limit"))
         .agg(F.min("slot").alias("last_slot"))
     )
-    return (
+    outcomes = (
         lookup_join(slots, bans, "user_id")
         .groupBy("user_id", "click_limit")
         .agg(F.count_if(F.col("slot") > F.col("last_slot")).alias("dropped"))
@@ -88,6 +88,8 @@ def limit_sweep(
             F.sum("dropped").alias("dropped_clicks"),
         )
     )
+    tried = clicks.sparkSession.range(1).select(F.explode(F.lit(list(limits))).alias("click_limit"))
+    return tried.join(outcomes, "click_limit", "left").fillna(0)
 
 
 def ad_abuse_signals(spark: SparkSession, data_dir: str) -> DataFrame:

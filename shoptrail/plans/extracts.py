@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import counts_json
-from shoptrail.operators.actions import category_events, read_actions, timed, within
+from shoptrail.operators.actions import category_events, read_actions, within
 from shoptrail.operators.clicks import AREA_KEYS, CITY_KEYS, count_clicks, read_clicks
 from shoptrail.operators.ranking import collect_in_order
 from shoptrail.operators.steps import page_moves, page_steps, transition_counts
@@ -28,23 +28,23 @@ def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of actions per category and kind of action."""
-    events = category_events(timed(read_actions(spark, data_dir)))
+    events = category_events(read_actions(spark, data_dir))
     return events.groupBy("category_id", "action_type").agg(F.count("*").alias("action_count"))
 
 
 def category_action_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks, orders and payments of every category."""
-    return category_counts(timed(read_actions(spark, data_dir)))
+    return category_counts(read_actions(spark, data_dir))
 
 
 def category_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks per category and session."""
-    return session_clicks(timed(read_actions(spark, data_dir)))
+    return session_clicks(read_actions(spark, data_dir))
 
 
 def page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of every page."""
-    return visit_counts(timed(read_actions(spark, data_dir)))
+    return visit_counts(read_actions(spark, data_dir))
 
 
 def session_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

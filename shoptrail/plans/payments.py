@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import sum_if
 from shoptrail.functions.times import from_epoch_seconds
 from shoptrail.operators.actions import (
     ORDER,
@@ -26,18 +27,22 @@ def checkout_actions(actions: DataFrame) -> DataFrame:
     return in_sessions(actions.where(is_kind(ORDER) | is_kind(PAY))).select("*", action_second())
 
 
-def payment_delays(actions: DataFrame, within: int = PAY_WITHIN_SECONDS) -> DataFrame:
-    """Per day, the seconds from an order to its session's next payment, if that is ``within``."""
+def payment_delays(actions: DataFrame, slow_after: int = PAY_WITHIN_SECONDS) -> DataFrame:
+    """Per day, the seconds from an order to its session's next payment, however late that is.
+
+    ``slow_orders`` waited more than ``slow_after`` seconds; a few of them can dominate the mean.
+    """
     second = F.col("second")
     moments = checkout_actions(actions).groupBy("session_id", second).agg(*kind_counts())
     payment = F.when(F.col("pay_count") > 0, second)
     delays = (
         with_min_after(chunked(materialize(moments)), "session_id", ["second"], "later", payment)
         .withColumn("seconds", F.coalesce(payment, "later") - second)
-        .where((F.col("order_count") > 0) & (F.col("seconds") <= within))
+        .where((F.col("order_count") > 0) & F.col("seconds").isNotNull())
         .withColumn("order_day", from_epoch_seconds(second).cast("date"))
     )
-    return seconds_statistics(delays, "order_day", "order_count", "paid_orders")
+    slow = sum_if(F.col("seconds") > slow_after, "weight").alias("slow_orders")
+    return seconds_statistics(delays, "order_day", "order_count", "paid_orders", slow)
 
 
 def abandoned_products(actions: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from shoptrail.session import materialize
 
 TOP_KEYWORDS = 10
 TOP_REFORMULATIONS = 3
-REFORMULATE_SECONDS = 120
 
 
 def searches(actions: DataFrame) -> DataFrame:
@@ -62,16 +61,25 @@ def keyword_attribution(actions: DataFrame) -> DataFrame:
     return counts.join(credits, "keyword", "left").fillna(0)
 
 
-def reformulations(
-    actions: DataFrame, within: int = REFORMULATE_SECONDS, n: int = TOP_REFORMULATIONS
-) -> DataFrame:
-    """Per keyword, the ``n`` others that most sessions try next, soon and without any click."""
-    events = _session_seconds(actions.where(is_kind(CLICK) | F.col("search_keyword").isNotNull()))
-    events = events.where(F.col("keyword").isNotNull() | (F.col("click_count") > 0))
+def reformulations(actions: DataFrame, n: int = TOP_REFORMULATIONS) -> DataFrame:
+    """Per keyword, the ``n`` others that most sessions try next without a click in between.
+
+    There is no time limit. Within one second, searches go by keyword and come before clicks.
+    """
+    keyword = normalize_keyword("search_keyword")
+    search = F.struct(F.lit(False).alias("is_click"), keyword.alias("keyword"))
+    click = F.struct(F.lit(True).alias("is_click"), F.lit(None).cast("string").alias("keyword"))
+    both = F.array(F.when(keyword.isNotNull(), search), F.when(is_kind(CLICK), click))
+    events = (
+        in_sessions(actions.where(is_kind(CLICK) | F.col("search_keyword").isNotNull()))
+        .select("session_id", action_second(), F.inline(both))
+        .where(F.col("is_click").isNotNull())
+        .distinct()
+    )
+    order = ["second", "is_click", "keyword"]
     counts = (
-        with_following(events, "session_id", ["second"], ["second", "keyword"])
-        .where((F.col("click_count") == 0) & (F.col("next_1.keyword") != F.col("keyword")))
-        .where(F.col("next_1.second") - F.col("second") <= within)
+        with_following(chunked(events), "session_id", order, ["keyword"])
+        .where(F.col("next_1.keyword") != F.col("keyword"))
         .groupBy("keyword", F.col("next_1.keyword").alias("next_keyword"))
         .agg(F.count_distinct("session_id").alias("session_count"))
     )

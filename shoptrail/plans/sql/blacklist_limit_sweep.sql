@@ -17,4 +17,5 @@ SELECT
     count(DISTINCT user_id) FILTER (user_id IN (SELECT user_id FROM blocked_users)) AS listed_users,
     count(*) FILTER (slot > last_slot) AS dropped_clicks
 FROM numbered JOIN bans USING (user_id)
+RIGHT JOIN (SELECT unnest([10, 25, 50, 100, 200, 400]) AS click_limit) USING (click_limit)
 GROUP BY click_limit

@@ -1,4 +1,3 @@
 SELECT category_id, kind AS action_type, count(*) AS action_count
 FROM category_events
-WHERE ts IS NOT NULL
 GROUP BY ALL

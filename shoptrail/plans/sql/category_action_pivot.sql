@@ -4,5 +4,4 @@ SELECT
     count(*) FILTER (kind = 'order') AS order_count,
     count(*) FILTER (kind = 'pay') AS pay_count
 FROM category_events
-WHERE ts IS NOT NULL
 GROUP BY ALL

@@ -1,4 +1,4 @@
 SELECT click_category_id AS category_id, session_id, count(*) AS click_count
-FROM session_rows
-WHERE kind = 'click'
+FROM actions
+WHERE kind = 'click' AND session_id <> ''
 GROUP BY ALL

@@ -9,7 +9,7 @@ SELECT
     count(*) AS paid_orders,
     avg(seconds) AS mean_seconds,
     list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_seconds,
-    list(seconds ORDER BY seconds)[(9 * count(*) + 9) // 10] AS p90_seconds
+    list(seconds ORDER BY seconds)[(9 * count(*) + 9) // 10] AS p90_seconds,
+    count(*) FILTER (seconds > 1800) AS slow_orders
 FROM delays
-WHERE seconds <= 1800
 GROUP BY order_day

@@ -1 +1 @@
-SELECT page_id, count(*) AS visit_count FROM actions WHERE ts IS NOT NULL GROUP BY ALL
+SELECT page_id, count(*) AS visit_count FROM actions GROUP BY ALL

@@ -1,13 +1,13 @@
 WITH events AS (
     SELECT
-        session_id,
-        min(keyword) AS searched,
-        bool_or(kind = 'click') AS clicked,
-        lead(searched) OVER (PARTITION BY session_id ORDER BY ts) AS next_keyword,
-        date_diff('second', ts, lead(ts) OVER (PARTITION BY session_id ORDER BY ts)) AS pause
-    FROM session_rows
-    WHERE keyword IS NOT NULL OR kind = 'click'
-    GROUP BY session_id, ts
+        *,
+        lead(searched) OVER (PARTITION BY session_id ORDER BY ts, searched NULLS LAST)
+            AS next_keyword
+    FROM (
+        SELECT session_id, ts, keyword AS searched FROM session_rows WHERE keyword IS NOT NULL
+        UNION ALL
+        SELECT session_id, ts, NULL FROM session_rows WHERE kind = 'click'
+    )
 )
 SELECT
     searched AS keyword,
@@ -15,6 +15,6 @@ SELECT
     count(DISTINCT session_id) AS session_count,
     row_number() OVER (PARTITION BY searched ORDER BY session_count DESC, next_keyword)::INT AS rank
 FROM events
-WHERE NOT clicked AND searched <> next_keyword AND pause <= 120
+WHERE searched <> next_keyword
 GROUP BY searched, next_keyword
 QUALIFY rank <= 3
