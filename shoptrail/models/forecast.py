@@ -1,37 +1,43 @@
 """Forecasting one day of hourly ad clicks per area."""
 
 from datetime import date
-from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import floor_div, sum_if
 from shoptrail.functions.times import HOUR_MS, SECOND_MS
 from shoptrail.models.training import first_second_of
-from shoptrail.operators.clicks import count_clicks, read_clicks, sum_clicks
+from shoptrail.operators.clicks import count_clicks, read_clicks
 from shoptrail.session import materialize
 
 FORECAST_DAY = date(2024, 3, 31)
-HISTORY_DAYS = 7
 
 _HOURS = range(24)
+_YESTERDAY_WEIGHT = 1_000_000
 
 
-def _usual_day(hourly: dict[int, int]) -> list[float]:
-    """The median clicks of each hour of the day, over the days since the history begins."""
-    history = range(min(hourly, default=0), 0)
-    samples = ([hourly.get(past, 0) for past in history if past % 24 == hour] for hour in _HOURS)
-    return [float(median(sample)) if sample else 0.0 for sample in samples]
+def _recency(day: Column) -> Column:
+    """The weight of a past day, numbered back from -1: inverse to its age, and never zero."""
+    return F.ceil(_YESTERDAY_WEIGHT / F.greatest(-day, F.lit(1)))
 
 
-def hourly_forecast(
-    clicks: DataFrame, day: date = FORECAST_DAY, history_days: int = HISTORY_DAYS
-) -> DataFrame:
+def _usual_day(history: DataFrame) -> list[float]:
+    """For each hour of the day, the weighted median of its clicks over all days with traffic."""
+    day = floor_div(F.col("hour"), 24).alias("day")
+    of_hour = (sum_if(F.pmod("hour", F.lit(24)) == hour, "click_count") for hour in _HOURS)
+    days = history.groupBy(day).agg(F.array(*of_hour).alias("clicks"))
+    median = F.percentile("col", 0.5, _recency(F.col("day")))
+    medians = dict(days.select("day", F.posexplode("clicks")).groupBy("pos").agg(median).collect())
+    return [medians.get(hour, 0.0) for hour in _HOURS]
+
+
+def hourly_forecast(clicks: DataFrame, day: date = FORECAST_DAY) -> DataFrame:
     """Each area's ``forecast`` and ``actual_clicks`` for the hours of a UTC day.
 
-    The forecast is the whole site's usual day times the area's recent share of the traffic.
-    Medians keep one-off promotions out of it, and only clicks known before the day are used.
+    The forecast is the whole site's usual day times the area's share of the traffic. Both come
+    from all clicks known before the day, recent days weighing more. Medians keep one-off
+    promotions out of it.
     """
     start_ms = first_second_of(day) * SECOND_MS
     hour, known = F.col("hour"), F.col("known")
@@ -43,16 +49,16 @@ def hourly_forecast(
             (F.greatest("click_ms", "arrived_ms") < start_ms).alias("known"),
         )
     )
-    recent = known & (hour >= -24 * history_days)
-    site = dict(sum_clicks(counts.where(recent), "hour").take(24 * history_days))
-    share = sum_if(recent, "click_count") / max(sum(site.values()), 1)
+    weighted = sum_if(known, F.col("click_count").cast("double") * _recency(floor_div(hour, 24)))
+    share = weighted / max(counts.agg(weighted).first()[0], 1)
+    usual = F.get(F.lit(_usual_day(counts.where(known))), "hour_of_day")
     actual = F.array(*(sum_if(hour == of_day, "click_count") for of_day in _HOURS))
     return (
         counts.groupBy("area")
         .agg(F.bool_or(known).alias("known"), share.alias("share"), actual.alias("actual"))
         .where(known)
         .select("area", "share", F.posexplode("actual").alias("hour_of_day", "actual_clicks"))
-        .withColumn("forecast", F.get(F.lit(_usual_day(site)), "hour_of_day") * F.col("share"))
+        .withColumn("forecast", usual * F.col("share"))
         .drop("share")
     )
 

@@ -13,10 +13,9 @@ from shoptrail.operators.ranking import global_rank, heaviest, top_n, top_n_per_
 from shoptrail.operators.sequences import explode_range
 from shoptrail.operators.steps import product_clicks
 from shoptrail.plans.categories import category_clicks
-from shoptrail.session import materialize
+from shoptrail.session import materialize, supersede
 
 SEGMENTS = 8
-SEGMENT_ITERATIONS = 4
 RECOMMENDATIONS = 10
 
 # The taste of the whole shop counts as much as this many of a user's own products.
@@ -26,18 +25,20 @@ _WHOLE_SHOP = "all"
 
 
 def interest_segments(
-    actions: DataFrame, segments: int = SEGMENTS, iterations: int = SEGMENT_ITERATIONS
+    actions: DataFrame, segments: int = SEGMENTS, tolerance: float = 1e-3
 ) -> DataFrame:
     """Cluster users by k-means on each category's share of their clicks.
 
     The first groups are those of the commonest favourite categories, and one for everyone else.
-    That start makes the result repeatable, and each iteration can only tighten the groups.
+    That start makes the result repeatable, and each iteration can only tighten the groups. It ends
+    when one lowers their cost, the sum of squared distances, by no more than ``tolerance`` of it.
     """
     counts = materialize(count_clicks(category_clicks(actions), "user_id", "category_id"))
     users = materialize(
         counts.groupBy("user_id").agg(
             F.sum("click_count").alias("clicks"),
             heaviest("category_id", "click_count").alias("favourite_category_id"),
+            (F.sum(F.col("click_count") ** 2) / F.sum("click_count") ** 2).alias("square"),
         )
     )
     favourites = users.groupBy("favourite_category_id").count()
@@ -45,9 +46,14 @@ def interest_segments(
     assigned = users.join(F.broadcast(seeds), "favourite_category_id", "left").select(
         "user_id", "clicks", (F.coalesce("rank", F.lit(segments)) - 1).alias("segment")
     )
-    for _ in range(iterations):
-        assigned = _nearest_centres(counts, _centres(counts, assigned, segments), segments)
-    return users.join(assigned.drop("clicks"), "user_id").withColumnRenamed("clicks", "click_count")
+    total_square = users.agg(F.zeroifnull(F.sum("square"))).first()[0]
+    cost, previous_cost, spent = total_square, float("inf"), []
+    while previous_cost - cost > tolerance * abs(cost):
+        centres = supersede(_centres(counts, assigned, segments), *spent)
+        assigned, explained = _nearest_centres(counts, centres, segments)
+        cost, previous_cost, spent = total_square - explained, cost, [centres]
+    labelled = users.drop("square").join(assigned.drop("clicks"), "user_id")
+    return labelled.withColumnRenamed("clicks", "click_count")
 
 
 def _centres(counts: DataFrame, assigned: DataFrame, segments: int) -> DataFrame:
@@ -55,10 +61,13 @@ def _centres(counts: DataFrame, assigned: DataFrame, segments: int) -> DataFrame
     share = F.col("click_count") / F.col("clicks")
     sums = (F.sum(F.when(F.col("segment") == s, share).otherwise(0.0)) for s in range(segments))
     per_category = counts.join(assigned, "user_id").groupBy("category_id")
-    return materialize(per_category.agg(F.array(*sums).alias("mass")))
+    return per_category.agg(F.array(*sums).alias("mass"))
 
 
-def _nearest_centres(counts: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
+def _nearest_centres(
+    counts: DataFrame, centres: DataFrame, segments: int
+) -> tuple[DataFrame, float]:
+    """Each user's nearest segment, and how much of the profiles' squares the centres explain."""
     mass = [F.col("mass")[segment] for segment in range(segments)]
     sizes, squares = centres.agg(
         F.array(*map(F.sum, mass)), F.array(*(F.sum(part * part) for part in mass))
@@ -72,7 +81,7 @@ def _nearest_centres(counts: DataFrame, centres: DataFrame, segments: int) -> Da
         return squares[segment] / sizes[segment] ** 2 - product * 2 / sizes[segment]
 
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return (
+    assigned = (
         lookup_join(counts, centres, "category_id")
         .groupBy("user_id")
         .agg(
@@ -81,6 +90,7 @@ def _nearest_centres(counts: DataFrame, centres: DataFrame, segments: int) -> Da
         )
         .select("user_id", "clicks", nearest.alias("segment"))
     )
+    return assigned, sum(square / size for square, size in zip(squares, sizes) if size)
 
 
 def recommend_products(
