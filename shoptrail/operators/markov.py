@@ -1,70 +1,96 @@
-"""Expected visits in an absorbing Markov chain."""
+"""Expected visits in an absorbing Markov chain, by block matrix products on the executors."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.session import materialize
+from shoptrail.functions.numbers import floor_div
+from shoptrail.operators.ranking import global_rank
+from shoptrail.session import materialize, supersede
 
-DENSE_LIMIT_SETTING = "spark.shoptrail.denseChainStates"
-DEFAULT_DENSE_LIMIT = 2_000
+BLOCK_STATES = 512
 
 _TOLERANCE = 1e-13
-_MAX_SQUARINGS = 64
+_PLACE = ("is_sum", "row", "column")
+_BLOCKS = "is_sum boolean, row bigint, column bigint, cells array<double>, grows boolean"
 
 
-def expected_visits(chain: DataFrame, targets: DataFrame) -> DataFrame:
+def expected_visits(
+    chain: DataFrame, targets: DataFrame, block_states: int = BLOCK_STATES
+) -> DataFrame:
     """``(start, target, visits)``: how often a walk from ``start`` is expected to be on ``target``.
 
     ``chain`` has ``(source, next, probability)``, and from every state the walk must be able to
     end. ``targets`` has one column, ``target``. Pairs that no walk connects have no row.
 
-    The result is the sum of the powers of the chain's matrix. A chain with few states, however
-    much traffic it was counted from, is summed as one small matrix; a larger one by joins.
+    The result is the sum of the powers of the chain's matrix, in the columns of the targets. With
+    ``S`` the sum so far and ``P`` the next power, each step makes ``S + P S`` and ``P P``, which
+    doubles the length of the walks covered. Nothing is subtracted, so zeros stay exact, and blocks
+    of zeros are not stored.
     """
     states = targets.union(chain.select(F.explode(F.array("source", "next")))).distinct()
-    limit = int(chain.sparkSession.conf.get(DENSE_LIMIT_SETTING, str(DEFAULT_DENSE_LIMIT)))
-    listed = sorted(row[0] for row in states.take(limit + 1))
-    if len(listed) > limit:
-        return _sum_by_joins(chain, targets)
-    return _sum_as_matrix(chain, np.array(listed, dtype=np.int64)).join(targets, "target", "semi")
-
-
-def _sum_as_matrix(chain: DataFrame, states: np.ndarray) -> DataFrame:
-    moves = chain.toArrow().to_pandas()
-    power = np.zeros((len(states), len(states)))
-    places = np.searchsorted(states, moves["source"]), np.searchsorted(states, moves["next"])
-    power[places] = moves["probability"]
-    # Squaring doubles the walk length each time and never subtracts, so zeros stay exact.
-    total = np.eye(len(states))
-    for _ in range(_MAX_SQUARINGS):
-        latest = power @ total
-        total += latest
-        if not (latest > total * _TOLERANCE).any():
-            break
-        power = power @ power
-    start, target = np.nonzero(total)
-    visits = {"start": states[start], "target": states[target], "visits": total[start, target]}
-    return chain.sparkSession.createDataFrame(pa.table(visits))
-
-
-def _sum_by_joins(chain: DataFrame, targets: DataFrame) -> DataFrame:
-    state = targets.select(
-        F.col("target").alias("start"),
-        "target",
-        F.lit(1.0).alias("visits"),
-        F.lit(1.0).alias("latest"),
+    ranked = global_rank(materialize(states.toDF("state")), ["state"])
+    numbers = materialize(ranked.select("state", (F.col("rank") - 1).alias("number")))
+    side = max(min(numbers.count(), block_states), 1)
+    leaving = chain.join(numbers.toDF("source", "i"), "source")
+    moves = leaving.join(numbers.toDF("next", "j"), "next")
+    diagonal = targets.join(numbers.toDF("target", "i"), "target")
+    entries = moves.select(F.lit(False).alias("is_sum"), "i", "j", "probability").union(
+        diagonal.select(F.lit(True), "i", "i", F.lit(1.0))
+    )
+    blocks = materialize(_in_blocks(entries, side))
+    while not blocks.where(F.col("is_sum") & F.col("grows")).isEmpty():
+        blocks = supersede(_doubled(blocks, side), blocks)
+    cell = F.col("cell")
+    return (
+        blocks.where("is_sum")
+        .select("row", "column", F.posexplode("cells").alias("cell", "visits"))
+        .where(F.col("visits") > 0)
+        .withColumn("i", F.col("row") * side + floor_div(cell, side))
+        .withColumn("j", F.col("column") * side + cell % side)
+        .join(numbers.toDF("start", "i"), "i")
+        .join(numbers.toDF("target", "j"), "j")
+        .select("start", "target", "visits")
     )
-    while not state.where(F.col("latest") > F.col("visits") * _TOLERANCE).isEmpty():
-        added = F.col("probability") * F.col("latest")
-        longer = chain.join(state.withColumnRenamed("start", "next"), "next").select(
-            "source", "target", added, added
-        )
-        state = materialize(
-            state.withColumn("latest", F.lit(0.0))
-            .union(longer)
-            .groupBy("start", "target")
-            .agg(F.sum("visits").alias("visits"), F.sum("latest").alias("latest"))
-        )
-    return state.drop("latest")
+
+
+def _block(rows: pa.Table | pa.RecordBatch, cells: np.ndarray, grows: bool) -> pa.RecordBatch:
+    """The block at the place that ``rows`` share, or nothing if it is all zeros."""
+    place = {name: [rows[name][0].as_py()] for name in _PLACE}
+    block = pa.record_batch({**place, "cells": [cells.ravel()], "grows": [grows]})
+    return block if cells.any() else block.slice(0, 0)
+
+
+def _in_blocks(entries: DataFrame, side: int) -> DataFrame:
+    def fill(rows: pa.Table) -> pa.Table:
+        cells = np.zeros((side, side))
+        cells[np.asarray(rows["i"]) % side, np.asarray(rows["j"]) % side] = rows["probability"]
+        return pa.Table.from_batches([_block(rows, cells, grows=True)])
+
+    places = {"row": floor_div(F.col("i"), side), "column": floor_div(F.col("j"), side)}
+    return entries.withColumns(places).groupBy(*_PLACE).applyInArrow(fill, _BLOCKS)
+
+
+def _doubled(blocks: DataFrame, side: int) -> DataFrame:
+    def matrix(cells: pa.ListScalar) -> np.ndarray:
+        return np.asarray(cells.values).reshape(side, side)
+
+    def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A term without a left factor is the sum so far. Terms are added as they arrive."""
+        so_far, latest = np.zeros((side, side)), np.zeros((side, side))
+        for terms in batches:
+            for left, right in zip(terms["left"], terms["cells"]):
+                if left.is_valid:
+                    latest += matrix(left) @ matrix(right)
+                else:
+                    so_far += matrix(right)
+        yield _block(terms, so_far + latest, grows=bool((latest > so_far * _TOLERANCE).any()))
+
+    left = blocks.where(~F.col("is_sum")).selectExpr("row", "column AS inner", "cells AS left")
+    right = blocks.select(*_PLACE, "cells")
+    products = left.join(right.withColumnRenamed("row", "inner"), "inner")
+    terms = products.unionByName(right.where("is_sum"), allowMissingColumns=True)
+    return terms.groupBy(*_PLACE).applyInArrow(add_products, _BLOCKS)

@@ -16,10 +16,10 @@ from shoptrail.operators.graphs import (
     sharded_graph,
     with_loops,
 )
-from shoptrail.operators.markov import DENSE_LIMIT_SETTING
+from shoptrail.operators.markov import expected_visits
 from shoptrail.plain_sql import statements
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
-from tests.compare import assert_matches_sql, assert_same_table, rows_of, sql_rows
+from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.tables import action, frame, message
 
 EDGES = "source bigint, target bigint"
@@ -109,20 +109,32 @@ def test_goal_probability_and_removal_effect(spark, awkward_dir):
     ]
 
 
-def test_a_large_chain_is_summed_by_joins_to_the_same_result(spark, set_conf):
-    paths = [[1, 2, 7], [1, 1, 3, 2, 1], [3, 7, 1], [4, 5]] + [[1], [2], [3]] * 40
+def test_a_chain_over_several_blocks_matches_a_direct_solve_and_keeps_its_zeros(spark):
+    generator = np.random.default_rng(0)
+    matrix = generator.random((23, 23)) * (generator.random((23, 23)) < 0.4) + np.eye(23)
+    matrix[12:, :12] = 0
+    matrix *= 0.97 / matrix.sum(1, keepdims=True)
+    moves = [(10 * i, 10 * j, matrix[i, j]) for i, j in zip(*matrix.nonzero())]
+    chain = frame(spark, moves, "source bigint, next bigint, probability double")
+    targets = frame(spark, [(0,), (110,), (220,), (-1,)], "target bigint")
+    solved = np.linalg.inv(np.eye(23) - matrix)
+    connected = np.linalg.matrix_power(matrix, 23) > 0
+    assert rows_of(expected_visits(chain, targets, block_states=5)) == [(-1, -1, 1.0)] + [
+        (10 * i, 10 * j, pytest.approx(solved[i, j], rel=1e-10))
+        for i in range(23)
+        for j in (0, 11, 22)
+        if connected[i, j]
+    ]
+
+
+def test_a_page_that_never_leads_to_the_goal_has_exactly_no_chance(spark):
     rows = [
         action(f"s{number}", page, f"2024-03-12 10:00:0{second}")
-        for number, path in enumerate(paths)
+        for number, path in enumerate([[1, 2, 7], [1, 4], [2]])
         for second, page in enumerate(path)
     ]
-    actions = typed(frame(spark, rows, ACTIONS))
-    reports = (page_graph.goal_probabilities, page_graph.removal_effects)
-    dense = [report(actions).toArrow() for report in reports]
-    assert (4, 1, 0.0) in zip(*dense[0].to_pydict().values())
-    set_conf(DENSE_LIMIT_SETTING, 2)
-    for report, expected in zip(reports, dense):
-        assert_same_table(report(actions).toArrow(), expected)
+    chances = page_graph.goal_probabilities(typed(frame(spark, rows, ACTIONS)))
+    assert rows_of(chances) == [(1, 2, 0.25), (2, 2, 0.5), (4, 1, 0.0), (7, 1, 1.0)]
 
 
 def test_breadth_first_has_no_depth_limit(spark):
