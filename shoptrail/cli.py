@@ -12,11 +12,11 @@ from shoptrail.config import JobConfig
 from shoptrail.registry import BATCH_JOBS, named_queries, stream_jobs
 from shoptrail.session import build_session
 from shoptrail.streaming.blacklist import ban_users, lift_bans
-from shoptrail.streaming.replay import REPLAY_SLICES, replay
+from shoptrail.streaming.replay import replay
 
 logger = logging.getLogger("shoptrail")
 
-_OVERRIDES = ("task_id", "params", "as_of", "run_once")
+_OVERRIDES = ("task_id", "params", "as_of", "keep_from", "run_once")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,15 +35,14 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--task-id", help="complete an earlier run instead of starting a new one")
     batch.add_argument("--params", help="JSON report parameters, in place of the configured ones")
     batch.add_argument("--as-of", type=date.fromisoformat, help="the first day a model predicts")
+    batch.add_argument("--keep-from", type=date.fromisoformat, help="the first day not to expire")
 
     stream = command("stream", "start or resume a streaming job", list(stream_jobs()))
     stream.add_argument(
         "--once", dest="run_once", action="store_const", const=True, help="stop when up to date"
     )
 
-    backfill = command("replay", "run a streaming job over the archive", list(stream_jobs()))
-    backfill.add_argument("--slices", type=int, default=REPLAY_SLICES, help="number of batches")
-
+    command("replay", "run a streaming job over the archive", list(stream_jobs()))
     command("compact", "snapshot a streaming job's output tables", list(stream_jobs()))
 
     query = command("query", "run a named query on the tables in data_dir", list(named_queries()))
@@ -73,7 +72,7 @@ def _run(spark: SparkSession, config: JobConfig, args: argparse.Namespace) -> Da
         case "compact":
             stream_jobs()[args.name](spark, config).compact()
         case "replay":
-            return replay(stream_jobs()[args.name], spark, config, args.slices)
+            return replay(stream_jobs()[args.name], spark, config)
         case "query" if args.output:
             named_queries()[args.name](spark, config.data_dir).write.parquet(args.output)
         case "query":

@@ -3,7 +3,7 @@
 import dataclasses
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Any
@@ -44,11 +44,13 @@ class JobConfig:
     task_id: str = field(default_factory=new_task_id)
     params: ReportParams = ReportParams()
     as_of: date = field(default_factory=lambda: datetime.now(UTC).date())
+    keep_from: date | None = None
 
     database: str = "default"
     database_location: str | None = None
     jdbc: Mapping[str, str] | None = field(default=None, repr=False)
     redis_url: str | None = field(default=None, repr=False)
+    store_dir: str | None = None
     kafka_brokers: str | None = None
     topic: str = "ads_log"
     topic_dir: str | None = None
@@ -58,10 +60,16 @@ class JobConfig:
 
     start_at: str = "latest"
     trigger_seconds: float | None = None
+    publish_seconds: float = 10
+    refresh_seconds: float = 600
+    replay_batch_bytes: int = 8 << 30
     run_once: bool = False
     strict: bool = False
     time_zone: str = "UTC"
     click_limit: int = CLICK_LIMIT
+    count_on_from_store: bool = False
+    hot_users: Sequence[str] = ()
+    hot_user_tasks: int = 64
 
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -69,12 +77,15 @@ class JobConfig:
         check_task_id(self.task_id)
         if type(self.as_of) is not date:
             raise InvalidConfig("as_of must be a day, written without quotes")
+        if self.keep_from is not None and type(self.keep_from) is not date:
+            raise InvalidConfig("keep_from must be a day, written without quotes")
         if self.start_at not in ("latest", "earliest"):
             raise InvalidConfig("start_at must be 'latest' or 'earliest'")
         if self.topic_format not in ("parquet", "text"):
             raise InvalidConfig("topic_format must be 'parquet' or 'text'")
-        if self.click_limit < 1:
-            raise InvalidConfig("click_limit must be at least 1")
+        for name in ("click_limit", "replay_batch_bytes", "hot_user_tasks"):
+            if getattr(self, name) < 1:
+                raise InvalidConfig(f"{name} must be at least 1")
         if self.jdbc is not None and "url" not in self.jdbc:
             raise InvalidConfig("the jdbc table needs a url")
         try:
@@ -136,7 +147,7 @@ class JobConfig:
         """Where counters, rankings and the blacklist are published."""
         if self.redis_url:
             return RedisStore.from_url(spark, self.redis_url)
-        return TableStore(spark, self.folder("store"))
+        return TableStore(spark, self.store_dir or self.folder("store"))
 
     def ad_topic(self, spark: SparkSession) -> Topic:
         """The topic that carries the ad clicks."""

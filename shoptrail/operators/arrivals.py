@@ -1,13 +1,16 @@
 """Cutting an archive into slices in the order in which its rows came in."""
 
-from itertools import pairwise
+import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import parse_day
+from shoptrail.session import scratch_folder
+from shoptrail.sources.files import replace_partitions
 
-_ACCURACY = 100
+_ACCURACY_PER_SLICE = 50
 
 
 def arrival_slices(messages: DataFrame, count: int) -> list[DataFrame]:
@@ -21,13 +24,14 @@ def delivery_slices(raw: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """The rows are filed by slice in one pass, so reading all slices reads them only once more."""
     if count == 1:
         return [rows]
+    placed = rows.withColumn("position", F.coalesce(position.cast("double"), F.lit(math.inf)))
     shares = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, shares, _ACCURACY)).first()[0]
-    cuts = cuts or [0] * len(shares)
-    return [
-        rows.where(position < cuts[0]),
-        *(rows.where((position >= low) & (position < high)) for low, high in pairwise(cuts)),
-        rows.where(F.coalesce(position >= cuts[-1], F.lit(True))),
-    ]
+    found = placed.approxQuantile("position", shares, 1 / (_ACCURACY_PER_SLICE * count))
+    cuts = sorted(set(found) - {math.inf}) or [0.0]
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="position", outputCol="slice")
+    numbered = slicer.transform(placed).select(*rows.columns, F.col("slice").cast("int"))
+    filed = replace_partitions(numbered, scratch_folder(rows.sparkSession, "slices"), "slice")
+    return [filed.where(F.col("slice") == index).drop("slice") for index in range(count)]

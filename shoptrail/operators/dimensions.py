@@ -2,13 +2,23 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shoptrail.functions.numbers import floor_to
 from shoptrail.operators.joins import lookup_join
 
 UNKNOWN = "unknown"
-UNKNOWN_AGE_BAND = -1
-SEGMENT = ("gender", "age_band")
+UNKNOWN_SEGMENT = {"gender": UNKNOWN, "age_band": -1}
+SEGMENT = tuple(UNKNOWN_SEGMENT)
+
+
+def user_segments(users: DataFrame, id_type: DataType | str) -> DataFrame:
+    """Each user's ``gender`` and ten-year ``age_band``, null where unknown."""
+    return users.select(
+        F.col("user_id").cast(id_type),
+        F.lower(F.nullif("gender", F.lit(""))).alias("gender"),
+        F.when(F.col("age").between(1, 119), floor_to(F.col("age"), 10)).alias("age_band"),
+    )
 
 
 def with_segment(facts: DataFrame, users: DataFrame) -> DataFrame:
@@ -16,13 +26,8 @@ def with_segment(facts: DataFrame, users: DataFrame) -> DataFrame:
 
     Where ``facts`` name users as text, only the plain decimal form of an id matches.
     """
-    segments = users.select(
-        F.col("user_id").cast(facts.schema["user_id"].dataType),
-        F.lower(F.nullif("gender", F.lit(""))).alias("gender"),
-        F.when(F.col("age").between(1, 119), floor_to(F.col("age"), 10)).alias("age_band"),
-    )
-    joined = lookup_join(facts, segments, "user_id", "left")
-    return joined.fillna({"gender": UNKNOWN, "age_band": UNKNOWN_AGE_BAND})
+    segments = user_segments(users, facts.schema["user_id"].dataType)
+    return lookup_join(facts, segments, "user_id", "left").fillna(UNKNOWN_SEGMENT)
 
 
 def with_area(facts: DataFrame, cities: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from shoptrail.plans import (
     ad_archive,
     conditions,
     deliveries,
+    guests,
     quality,
     reports,
     sessions,
@@ -36,12 +37,14 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, JobConfig], DataFrame]] = {
     "page_conversion_per_condition": conditions.run_saved_conversion_reports,
     "category_daily_upsert": deliveries.merge_new_deliveries,
     "session_hourly_sample": sessions.export_session_sample,
+    "guest_session_stitching": guests.store_stitched_actions,
     "import_counters": ad_archive.import_counters,
     "import_blacklist": ad_archive.import_blacklist,
     "ad_log_publish": ad_archive.publish_ad_log,
     "user_ad_counter_merge": ad_archive.merge_ad_log,
     "blacklist_set_merge": ad_archive.rebuild_blacklist,
     "stored_area_totals": ad_archive.sum_stored_city_counters,
+    "city_counter_expiry": ad_archive.expire_city_counters,
     "ad_click_geo_rollup": ad_archive.rebuild_geo_rollup,
     "approx_category_overlap": sketches.store_audience_sketches,
     "approx_blacklist_screen": sketches.export_blacklist_filter,

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.sources.schemas import conform
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PARTITION = r"/([\w-]+=[\w-]+)"
+_PATH_END = r"(?=,\w+:/|}$)"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -71,8 +73,34 @@ def partition_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
-    # Streams list in every batch, so the paths cross from the JVM as one string: {path,path}.
-    children = file_system.listStatus(located)
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
-    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return re.findall(r"/([\w-]+=[\w-]+)(?=,\w+:/|}$)", listing)
+    return re.findall(_PARTITION + _PATH_END, _listing(spark, file_system.listStatus(located)))
+
+
+def complete_partition_names(spark: SparkSession, folder: str) -> list[str]:
+    """Those ``partition_names`` that Spark finished writing."""
+    file_system, located = locate(spark, f"{literal_pattern(folder)}/*=*/_SUCCESS")
+    markers = _listing(spark, file_system.globStatus(located))
+    return re.findall(f"{_PARTITION}/_SUCCESS{_PATH_END}", markers)
+
+
+def _listing(spark: SparkSession, statuses: JavaObject) -> str:
+    """Streams list in every batch, so the paths cross from the JVM as one string: {path,path}."""
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, located = locate(spark, path)
+    return file_system.isFile(located)

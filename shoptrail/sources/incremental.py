@@ -1,27 +1,39 @@
 """Parquet tables that are written batch by batch and can take the same batch twice.
 
 Every batch gets a sub-folder of its own, and readers only see folders that were completed. A job
-that stops halfway simply writes that batch again.
+that stops halfway simply writes that batch again. A *snapshot* stands in for a range of batches.
 """
 
+import math
+import secrets
 import time
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.session import cached
-from shoptrail.sources.files import is_complete, partition_names, write_run_output
+from shoptrail.sources.files import (
+    complete_partition_names,
+    is_complete,
+    partition_names,
+    stored_bytes,
+    write_run_output,
+)
 
 DELETED = "deleted"
 
 _SNAPSHOT = "snapshot"
+_MAX_STEP = 100_000
 
 
 class _BatchFolders:
+    # These stay out of snapshots: they may yet be written again, or overtake a slower writer.
+    recent_batches = 16
+
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
@@ -57,25 +69,43 @@ class AppendTable(_BatchFolders):
 
     def batches(self) -> list[str]:
         """The batches that were written in full."""
-        names = partition_names(self.spark, self.folder)
-        return [batch for name in names if self.has(batch := name.removeprefix("batch="))]
+        names = complete_partition_names(self.spark, self.folder)
+        return [name.removeprefix("batch=") for name in names if not _is_snapshot(name)]
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._load([self._path(batch) for batch in self.batches()])
+        """The rows of all batches, which must be numbered."""
+        return self._load(self._current())
+
+    def compact(self) -> None:
+        """Copy the batches since the last snapshot, but for the recent ones, into a new one."""
+        old = _since_snapshot(self._current())[self.recent_batches :]
+        if len(old) > 1:
+            name = f"{_snapshot_kind(_number(old[-1]))}={_number(old[0])}"
+            self._save(self._load(old).hint("rebalance"), f"{self.folder}/{name}")
+
+    def _current(self) -> list[str]:
+        current, below = [], math.inf
+        for name in _newest_first(complete_partition_names(self.spark, self.folder)):
+            if _number(name) < below:
+                current.append(f"{self.folder}/{name}")
+                below = _first_number(name)
+        return current
 
 
 class UpsertTable(_BatchFolders):
     """A keyed table. A batch writes only the rows it changes, and the newest row of a key wins.
 
-    A read opens the newest snapshot and the batches after it; older folders may be expired. A
-    table that is read in every batch takes its snapshots by itself if given ``auto_compact``.
+    A read opens the snapshots and the batches after them; the folders that they cover may be
+    expired. With ``auto_compact`` the table takes snapshots of its newer batches as it goes. It
+    leaves a large folder alone until as much again has been written, so the cost of a batch does
+    not grow with the table.
     """
 
     # Batches are filed in spans of this many numbers, so finding the newest lists few folders.
     span_width = 256
-    # These stay out of snapshots: they may yet be written again, or overtake a slower writer.
-    recent_batches = 16
+    recent_batches = 4
+    # Folders up to this size are always worth folding together.
+    small_bytes = 4 << 20
 
     def __init__(
         self,
@@ -96,8 +126,10 @@ class UpsertTable(_BatchFolders):
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         stored = self._save(rows.withColumn("version", F.lit(batch)), self._path(batch))
-        if self.auto_compact and len(self._current()) >= 2 * self.recent_batches:
-            self.compact()
+        if self.auto_compact:
+            current = self._current()
+            if len(_since_snapshot(current)) >= 2 * self.recent_batches:
+                self._snapshot(self._of_like_size(current[self.recent_batches :]), current)
         return stored.drop("version")
 
     def add(self, increments: DataFrame, batch: int) -> DataFrame:
@@ -112,54 +144,72 @@ class UpsertTable(_BatchFolders):
         """The table as it stood before a batch, by default as it stands now.
 
         ``among`` holds some of the key columns, and narrows the read to the rows that match it.
+        It should not repeat any of its rows very often.
         """
         paths = self._current(before)
         rows = self._load(paths)
         if paths and among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
+            rows = rows.join(among, among.columns, "left_semi")
         return self._newest(rows).select(*self.columns)
 
     def compact(self) -> None:
-        """Fold all but the recent batches into a snapshot. Safe while a job is writing."""
-        old = self._current()[self.recent_batches :]
-        if len(old) > 1:
-            snapshot = self._newest(self._load(old)).sortWithinPartitions(*self.keys)
-            # A name of its own keeps two compactions from writing over each other.
-            self._save(snapshot, self._path(_number(old[0]), f"{_SNAPSHOT}-{uuid.uuid4().hex}"))
+        """Fold all but the recent batches into one snapshot. Safe while a job is writing."""
+        current = self._current()
+        self._snapshot(current[self.recent_batches :], current)
+
+    def _snapshot(self, folded: Sequence[str], current: Sequence[str]) -> None:
+        if len(folded) > 1:
+            is_whole = folded[-1] == current[-1]
+            # Deletions must be kept for as long as there is anything older that they hide.
+            rows = (self._newest if is_whole else self._fold)(self._load(folded))
+            kind = _snapshot_kind(0 if is_whole else _first_number(folded[-1]))
+            self._save(rows.sortWithinPartitions(*self.keys), self._path(_number(folded[0]), kind))
+
+    def _of_like_size(self, paths: Sequence[str]) -> Sequence[str]:
+        """The newest of ``paths``, up to the first that is much larger than these together."""
+        total = 0
+        for count, path in enumerate(paths):
+            size = stored_bytes(self.spark, path)
+            if count and size > max(2 * total, self.small_bytes):
+                return paths[:count]
+            total += size
+        return paths
 
     def _path(self, batch: int, kind: str = "batch") -> str:
         return f"{self.folder}/span={batch // self.span_width}/{kind}={batch}"
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One row per key that has the effect of all its rows."""
         values = [name for name in self.schema.names if name not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
-        return newest.where(~F.col(DELETED))
+        return rows.groupBy(*self.keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows).where(~F.col(DELETED))
 
     def _current(self, before: int | None = None) -> list[str]:
-        """The complete folders from the newest back to the last snapshot."""
-        current = []
-        for path in chain.from_iterable(map(self._newest_first, self._newest_first(self.folder))):
-            if before is not None and _number(path) >= before:
+        """The fewest complete folders that cover all batches, newest first."""
+        current, below = [], math.inf if before is None else before
+        for span in _newest_first(partition_names(self.spark, self.folder)):
+            if _number(span) * self.span_width >= below:
                 continue
-            if path in self._settled or is_complete(self.spark, path):
-                current.append(path)
-                if _is_snapshot(path):
-                    break
+            for name in _newest_first(partition_names(self.spark, f"{self.folder}/{span}")):
+                path = f"{self.folder}/{span}/{name}"
+                if _number(name) >= below:
+                    continue
+                if path in self._settled or is_complete(self.spark, path):
+                    current.append(path)
+                    below = _first_number(name)
         # Only the newest batch is ever written again, so the others need no second check.
         self._settled = set(current[1:])
         return current
 
-    def _newest_first(self, folder: str) -> Iterator[str]:
-        names = partition_names(self.spark, folder)
-        names.sort(key=lambda name: (_number(name), _is_snapshot(name)), reverse=True)
-        return (f"{folder}/{name}" for name in names)
-
 
 class SharedTable(UpsertTable):
     """A keyed table with several writers, whose changes are numbered by the clock."""
 
     # Five minutes of microseconds.
     span_width = 300_000_000
+    recent_batches = 12
 
     def change(self, rows: DataFrame) -> None:
         """Upsert rows after everything that has been written so far.
@@ -167,7 +217,8 @@ class SharedTable(UpsertTable):
         Fails if other writers got so far ahead meanwhile that a snapshot may have missed them.
         """
         newest = max(map(_number, self._current()), default=0)
-        batch = max(time.time_ns() // 1_000, newest + 1)
+        # The random step keeps writers apart whose clocks are behind the newest change.
+        batch = max(time.time_ns() // 1_000, newest + 1 + secrets.randbelow(_MAX_STEP))
         self.upsert(rows, batch)
         if self._path(batch) not in self._current()[: self.recent_batches]:
             raise RuntimeError(f"other writers overtook a change to {self.folder}; run it again")
@@ -179,3 +230,21 @@ def _number(path: str) -> int:
 
 def _is_snapshot(path: str) -> bool:
     return path.rpartition("/")[2].startswith(_SNAPSHOT)
+
+
+def _snapshot_kind(first: int) -> str:
+    """A name of its own keeps two compactions from writing over each other."""
+    return f"{_SNAPSHOT}-{first}-{uuid.uuid4().hex}"
+
+
+def _first_number(path: str) -> int:
+    """The oldest batch that a folder covers."""
+    return int(path.rpartition("/")[2].split("-")[1]) if _is_snapshot(path) else _number(path)
+
+
+def _newest_first(names: Sequence[str]) -> list[str]:
+    return sorted(names, key=lambda name: (-_number(name), _first_number(name)))
+
+
+def _since_snapshot(current: Sequence[str]) -> list[str]:
+    return list(takewhile(lambda path: not _is_snapshot(path), current))

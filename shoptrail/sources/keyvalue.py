@@ -2,9 +2,10 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import stored_count
 from shoptrail.sources.incremental import DELETED, SharedTable
 from shoptrail.sources.schemas import COUNTERS, ddl
 
@@ -16,7 +17,9 @@ CITY_COUNTERS_HASH = "date:area:city:ads"
 TOP_ADS_HASH_PREFIX = "top3_ads_per_day"
 TREND_HASH = "ad_click_trend"
 CONVERSION_HASH = "page_conversion"
-BAN_SLOTS_HASH = "ban_slots"
+
+# Where a store notes which increments it has applied.
+APPLIED_KEY = "applied_increments"
 
 
 def hash_entries(rows: DataFrame, name: Column | str, field: Column, value: Column) -> DataFrame:
@@ -28,12 +31,26 @@ def hash_entries(rows: DataFrame, name: Column | str, field: Column, value: Colu
     )
 
 
+def hash_increments(rows: DataFrame, name: str, field: Column, amount: str) -> DataFrame:
+    """Turn rows into the ``(hash_name, hash_field, added)`` increments that a store takes."""
+    return rows.select(
+        F.lit(name).alias("hash_name"), field.alias("hash_field"), F.col(amount).alias("added")
+    )
+
+
 class KeyValueStore(Protocol):
-    """Every write sets an absolute value, so a retried task or a replayed batch is harmless."""
+    """Any write may be repeated, so a retried task or a replayed batch is harmless."""
 
     def put(self, entries: DataFrame) -> None:
         """Set ``(hash_name, hash_field, hash_value)`` entries. A null value removes the field."""
 
+    def add(self, increments: DataFrame, writer: str, batch: int) -> None:
+        """Add ``(hash_name, hash_field, added)`` to counters, once per ``writer`` and ``batch``.
+
+        Several writers may add to one field at the same time. Each may repeat its latest batch. A
+        missing field, or one that holds no count, starts at 0.
+        """
+
     def entries(self, hash_name: str, among: DataFrame | None = None) -> DataFrame:
         """The ``(hash_field, hash_value)`` pairs of a hash, or only of the fields ``among``."""
 
@@ -47,23 +64,65 @@ class KeyValueStore(Protocol):
         """The ``user_id`` values in a set, or only those ``among`` the given users."""
 
 
+class _HashTable(SharedTable):
+    """A row sets a field or, if it has ``added``, adds to it. Adding thus needs no read."""
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        sets, version = F.col("added").isNull(), F.col("version")
+        last_set = F.max(F.when(sets, version)).over(Window.partitionBy(*self.keys))
+        base, added = F.max(F.when(sets, F.col("hash_value"))), F.sum("added")
+        value = F.coalesce((F.zeroifnull(stored_count(base)) + added).cast("string"), base)
+        return (
+            rows.withColumn("counts", version >= F.zeroifnull(last_set))
+            .where("counts")
+            .groupBy(*self.keys)
+            .agg(
+                value.alias("hash_value"),
+                F.when(~F.bool_or(sets), added).alias("added"),
+                value.isNull().alias(DELETED),
+                F.max(version).alias("version"),
+            )
+        )
+
+
 class TableStore:
-    """A key-value store kept as two Parquet tables, for backfills and sites without Redis."""
+    """A key-value store kept as two Parquet tables, for backfills and sites without Redis.
+
+    A write costs what its own rows cost. A lookup scans the rows of its hash or set.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hashes = SharedTable(
-            spark, f"{folder}/hashes", ddl(COUNTERS), ["hash_name", "hash_field"]
+        self._spark = spark
+        self._hashes = _HashTable(
+            spark, f"{folder}/hashes", f"{ddl(COUNTERS)}, added bigint", ["hash_name", "hash_field"]
         )
         self._sets = SharedTable(
             spark, f"{folder}/sets", "set_name string, user_id string", ["set_name", "user_id"]
         )
+        self._last_added: dict[str, int] = {}
 
     def put(self, entries: DataFrame) -> None:
-        self._hashes.change(entries.withColumn(DELETED, F.col("hash_value").isNull()))
+        self._hashes.change(entries.withColumn("added", F.lit(None)))
+
+    def add(self, increments: DataFrame, writer: str, batch: int) -> None:
+        # The receipt is written with the increments, so either both count or neither does.
+        one_row = self._spark.range(1, numPartitions=1)
+        receipt = hash_entries(one_row, APPLIED_KEY, F.lit(writer), F.lit(batch))
+        last = self._last_added.pop(writer, None)
+        if last is None and (found := self.entries(APPLIED_KEY, among=receipt).first()):
+            last = int(found.hash_value)
+        if last != batch:
+            self._hashes.change(increments.unionByName(receipt, allowMissingColumns=True))
+        self._last_added[writer] = batch
 
     def entries(self, hash_name: str, among: DataFrame | None = None) -> DataFrame:
-        stored = self._hashes.read(among=None if among is None else among.select("hash_field"))
-        return stored.where(F.col("hash_name") == hash_name).drop("hash_name")
+        fields = None if among is None else among.select("hash_field").distinct()
+        stored = self._hashes.read(among=fields).where(F.col("hash_name") == hash_name)
+        return stored.select("hash_field", "hash_value")
+
+    def export(self) -> DataFrame:
+        """The ``(hash_name, hash_field, hash_value)`` entries of all hashes."""
+        return self._hashes.read().drop("added")
 
     def add_members(self, set_name: str, users: DataFrame) -> None:
         self._edit(set_name, users, deleted=False)
@@ -72,8 +131,8 @@ class TableStore:
         self._edit(set_name, users, deleted=True)
 
     def members(self, set_name: str, among: DataFrame | None = None) -> DataFrame:
-        stored = self._sets.read(among=None if among is None else among.select("user_id"))
-        return stored.where(F.col("set_name") == set_name).drop("set_name")
+        users = None if among is None else among.select("user_id").distinct()
+        return self._sets.read(among=users).where(F.col("set_name") == set_name).drop("set_name")
 
     def _edit(self, set_name: str, users: DataFrame, deleted: bool) -> None:
         self._sets.change(users.withColumns({"set_name": F.lit(set_name), DELETED: F.lit(deleted)}))

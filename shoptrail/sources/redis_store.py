@@ -7,14 +7,30 @@ this package and the ``redis`` client installed.
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.session import materialize
+from shoptrail.sources.keyvalue import APPLIED_KEY
 
 PAGE_SIZE = 1_000
 
+# Runs atomically on the server. KEYS are the hash and the set of fields that the batch has already
+# added to; ARGV alternates fields and amounts.
+ADD_ONCE_SCRIPT = """
+for i = 1, #ARGV, 2 do
+    if redis.call('SADD', KEYS[2], KEYS[1] .. ' ' .. ARGV[i]) == 1 then
+        local held = redis.call('HGET', KEYS[1], ARGV[i]) or ''
+        local count = #held <= 15 and string.match(held, '^%d+$') and tonumber(held) or 0
+        redis.call('HSET', KEYS[1], ARGV[i], string.format('%.0f', count + tonumber(ARGV[i + 1])))
+    end
+end
+"""
+
 _ENTRY_SCHEMA = "hash_field string, hash_value string"
 _MEMBER_SCHEMA = "user_id string"
 
@@ -39,7 +55,7 @@ class RedisStore:
     """``connect`` is called inside each task and returns a client that decodes replies to text.
 
     Redis offers a single cursor over a whole hash or set, so reading one without ``among`` pages
-    through one task. The streaming jobs never do that; they ask only for the keys of their batch.
+    through one task, once, into a shared table. A streaming batch asks only for its own keys.
     """
 
     def __init__(self, spark: SparkSession, connect: Callable[[], Any]):
@@ -63,6 +79,18 @@ class RedisStore:
 
         self._write(entries.select("hash_name", "hash_field", "hash_value"), send)
 
+    def add(self, increments: DataFrame, writer: str, batch: int) -> None:
+        def send(client: Any, page: pd.DataFrame) -> None:
+            for name, rows in page.groupby("hash_name"):
+                arguments = chain.from_iterable(zip(rows["hash_field"], rows["added"].tolist()))
+                client.eval(ADD_ONCE_SCRIPT, 2, name, f"{APPLIED_KEY}:{writer}:{batch}", *arguments)
+
+        per_field = increments.groupBy("hash_name", "hash_field").agg(F.sum("added").alias("added"))
+        self._write(per_field, send)
+        with closing(self.connect()) as client:
+            # The batch before can no longer be repeated.
+            client.unlink(f"{APPLIED_KEY}:{writer}:{batch - 1}")
+
     def entries(self, hash_name: str, among: DataFrame | None = None) -> DataFrame:
         def scan(client: Any, _: pd.DataFrame) -> Iterator[pd.DataFrame]:
             found = client.hscan_iter(hash_name, count=PAGE_SIZE)
@@ -74,7 +102,7 @@ class RedisStore:
 
         if among is None:
             scanned = self._exchange(self._one_task(), scan, _ENTRY_SCHEMA)
-            return scanned.dropDuplicates(["hash_field"])
+            return materialize(scanned.dropDuplicates(["hash_field"]))
         return self._exchange(among.select("hash_field").distinct(), look_up, _ENTRY_SCHEMA)
 
     def add_members(self, set_name: str, users: DataFrame) -> None:
@@ -98,7 +126,7 @@ class RedisStore:
             yield page[[bool(answer) for answer in answers]]
 
         if among is None:
-            return self._exchange(self._one_task(), scan, _MEMBER_SCHEMA).distinct()
+            return materialize(self._exchange(self._one_task(), scan, _MEMBER_SCHEMA).distinct())
         return self._exchange(among.select("user_id").distinct(), look_up, _MEMBER_SCHEMA)
 
     def _one_task(self) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shoptrail.sources.files import exists
+from shoptrail.operators.joins import fits_broadcast
+from shoptrail.sources.files import exists, is_file, literal_pattern
 from shoptrail.sources.incremental import AppendTable
 from shoptrail.sources.schemas import ADS_LOG, conform, ddl
 
 # A Kafka message id holds the partition above this many bits of offset.
 _OFFSET_BITS = 48
 
-_WRITTEN_AT = "_metadata.file_modification_time"
+# By default the file source ignores a file that is a week older than the newest it has seen.
+_NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 class Topic(Protocol):
@@ -88,7 +90,7 @@ class FolderFeed:
         self.spark = spark
         self.folder = folder
         self.table = table
-        self.options = dict(options or {})
+        self.options = {**_NO_FILE_TOO_OLD, **(options or {})}
 
     def publish(self, messages: DataFrame) -> None:
         self._encode(conform(messages, self.table)).write.save(
@@ -101,8 +103,9 @@ class FolderFeed:
     def subscribe(self, subscriber_folder: str, start_at: str = "latest") -> DataFrame:
         stream = self._files(self.spark.readStream.options(**self.options))
         if start_at == "latest":
-            backlog_end = self._backlog_end(f"{subscriber_folder}/{self.table}_start")
-            stream = stream.where(F.unix_micros(_WRITTEN_AT) > backlog_end)
+            backlog = self._backlog(f"{subscriber_folder}/{self.table}_backlog")
+            listed = F.broadcast(backlog) if fits_broadcast(backlog) else backlog
+            stream = stream.join(listed, F.col("file.file_path") == F.col("path"), "left_anti")
         return self._decode(stream)
 
     def _file_schema(self) -> str:
@@ -112,20 +115,29 @@ class FolderFeed:
         return messages
 
     def _decode(self, stored: DataFrame) -> DataFrame:
-        return stored
+        return stored.drop("file")
 
     def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if not exists(self.spark, self.folder):
             self.publish(self.spark.createDataFrame([], ddl(self.table)).limit(0))
-        return reader.load(self.folder, self.file_format, self._file_schema())
-
-    def _backlog_end(self, folder: str) -> int:
-        """When the newest file was written that the subscriber found on its first run."""
-        saved = AppendTable(self.spark, folder, "written_at bigint")
+        path = self.folder
+        if is_file(self.spark, path):
+            # A stream takes a single file only by way of a pattern.
+            path = f"{literal_pattern(path[:-1])}[{path[-1]}]"
+        stored = reader.load(path, self.file_format, self._file_schema())
+        about = (f"_metadata.file_{fact}" for fact in ("path", "name", "modification_time"))
+        return stored.withColumn("file", F.struct(*about))
+
+    def _backlog(self, folder: str) -> DataFrame:
+        """The ``path`` of each file that the subscriber found on its first run.
+
+        Files are told by name and not by age, as one that is moved in keeps its time stamp.
+        """
+        saved = AppendTable(self.spark, folder, "path string")
         if not saved.has(0):
-            newest = F.zeroifnull(F.max(F.unix_micros(_WRITTEN_AT))).alias("written_at")
-            saved.write(self._files(self.spark.read).select(newest), 0)
-        return saved.batch(0).first().written_at
+            paths = self._files(self.spark.read).select(F.col("file.file_path").alias("path"))
+            saved.write(paths.distinct(), 0)
+        return saved.batch(0)
 
 
 class TextFolderTopic(FolderFeed):
@@ -146,7 +158,7 @@ class TextFolderTopic(FolderFeed):
 
     def _decode(self, stored: DataFrame) -> DataFrame:
         return stored.select(
-            F.xxhash64("_metadata.file_name", "value").alias("message_id"),
-            F.col(_WRITTEN_AT).alias("arrived_at"),
+            F.xxhash64("file.file_name", "value").alias("message_id"),
+            F.col("file.file_modification_time").alias("arrived_at"),
             F.col("value").alias("log_line"),
         )

@@ -1,5 +1,7 @@
 """Who clicks the ads and how: segments, reach, bursts and daily alerts."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.config import JobConfig
 from shoptrail.functions.times import MINUTE_MS
 from shoptrail.operators.clicks import count_clicks, sum_clicks
-from shoptrail.operators.dimensions import SEGMENT, with_segment
+from shoptrail.operators.dimensions import SEGMENT, UNKNOWN_SEGMENT, user_segments
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequences import activity_cells, spells
-from shoptrail.session import cached
+from shoptrail.session import cached, shuffle_partitions
 from shoptrail.sources.schemas import USERS
 from shoptrail.streaming.job import StreamJob, each_batch
 from shoptrail.streaming.replay import replay_archive
@@ -22,7 +24,11 @@ REACH_SKETCH_BITS = 13
 
 
 class AudienceCounts(StreamJob):
-    """Keeps the clicks per ad by gender and age band, reading the user table in each batch."""
+    """Keeps the clicks per ad by gender and age band.
+
+    The users' segments are cached on the executors, partitioned and sorted by user, and loaded
+    again every ``refresh_seconds``. A batch's counts travel to them.
+    """
 
     name = "stream_ad_audience"
 
@@ -30,14 +36,32 @@ class AudienceCounts(StreamJob):
         super().__init__(spark, config)
         schema = "ad_id string, gender string, age_band int, click_count bigint"
         self._totals = self.state_table("totals", schema, ["ad_id", *SEGMENT])
+        self._segments: DataFrame | None = None
+        self._stale_at = 0.0
 
     def writer(self) -> DataStreamWriter:
         return each_batch(self.clicks().select("user_id", "ad_id"), self._add)
 
     def _add(self, clicks: DataFrame, batch_id: int) -> None:
-        users = self.config.input_table(self.spark, USERS)
-        counts = with_segment(count_clicks(clicks, "user_id", "ad_id"), users)
-        self._totals.add(sum_clicks(counts, "ad_id", *SEGMENT), batch_id)
+        counts = count_clicks(clicks, "user_id", "ad_id")
+        known = counts.join(self._current_segments().hint("merge"), "user_id", "left")
+        self._totals.add(sum_clicks(known.fillna(UNKNOWN_SEGMENT), "ad_id", *SEGMENT), batch_id)
+
+    def _current_segments(self) -> DataFrame:
+        if self._segments is None or time.monotonic() >= self._stale_at:
+            self.close()
+            segments = user_segments(self.config.input_table(self.spark, USERS), "string")
+            laid_out = segments.repartition(shuffle_partitions(self.spark), "user_id")
+            self._segments = laid_out.sortWithinPartitions("user_id").persist()
+            # Spark only knows how a cache is partitioned once it has been filled.
+            self._segments.count()
+            self._stale_at = time.monotonic() + self.config.refresh_seconds
+        return self._segments
+
+    def close(self) -> None:
+        if self._segments is not None:
+            self._segments.unpersist()
+            self._segments = None
 
     def result(self) -> DataFrame:
         return self._totals.read()

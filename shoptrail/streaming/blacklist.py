@@ -1,37 +1,35 @@
 """Banning users who click one ad too often, and keeping banned users' clicks out.
 
-The blacklist and the counters live in the key-value store and are looked up afresh in every
-batch. Whatever staff change there takes effect from the next batch.
+The blacklist lives in the key-value store and is looked up afresh in every batch. Whatever staff
+change there takes effect from the next batch.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.config import JobConfig
-from shoptrail.functions.numbers import stored_count
-from shoptrail.operators.clicks import AREA_KEYS, CITY_KEYS, WIRE_FIELDS, count_clicks, sum_clicks
-from shoptrail.operators.counters import user_ad_field
+from shoptrail.functions.numbers import stored_count, sum_if
+from shoptrail.operators.clicks import AREA_KEYS, CITY_KEYS, WIRE_FIELDS, sum_clicks
+from shoptrail.operators.counters import city_field, user_ad_field
 from shoptrail.operators.joins import lookup_join
 from shoptrail.plans.abuse import arrival_slot
 from shoptrail.plans.ad_archive import import_blacklist
 from shoptrail.session import cached
 from shoptrail.sources.keyvalue import (
-    BAN_SLOTS_HASH,
     BLACKLIST_SET,
+    CITY_TOTALS_HASH,
     USER_AD_HASH,
     KeyValueStore,
-    hash_entries,
-)
-from shoptrail.streaming.geography import (
-    CITY_TOTALS_SCHEMA,
-    area_leaderboard,
-    city_total_entries,
-    top_ad_entries,
+    hash_increments,
 )
+from shoptrail.streaming.geography import area_leaderboard, top_ad_entries
 from shoptrail.streaming.job import StreamJob, each_batch
 from shoptrail.streaming.replay import replay
 
+_PAIR = ["user_id", "ad_id"]
 _BEFORE_ALL_SLOTS = -(2**63)
 
 
@@ -52,99 +50,116 @@ def _is_admitted() -> Column:
     return F.col("last_slot").isNull() | (F.col("slot") <= F.col("last_slot"))
 
 
-class BanLedger:
-    """Counts clicks per user and ad, and bans a user whose count on any ad reaches the limit.
+class Blacklist(StreamJob):
+    """Bans users who reach the click limit on one ad, and stops counting their later clicks.
 
     A ban starts after the 5-second slot of arrival in which the limit is reached. That slot is
     stored with the ban, so the outcome does not depend on where batches begin and end.
 
-    A batch's decisions are written to a journal before the store is touched. A replayed batch
-    repeats them and so never counts on top of its own half-published totals.
+    A counter is the clicks ``seen``, which Spark keeps as keyed state, less those ``dropped``,
+    which only banned users have. A batch therefore reads nothing that grows with the number of
+    counters. Its decisions go to a journal first, and a replayed batch repeats them.
     """
 
-    def __init__(self, job: StreamJob):
-        self._store = job.store
-        self._limit = job.config.click_limit
-        self._journal = job.upsert_table(
-            "journal",
-            "user_id string, ad_id string, click_count bigint, last_slot bigint, new_ban boolean",
-            keys=["user_id", "ad_id"],
-        )
-
-    def record(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """Count a batch of ``(user_id, ad_id, slot)`` clicks and publish counters and bans.
-
-        Returns the pairs that had clicks admitted, and the ``last_slot`` admitted if banned.
-        """
-        if not self._journal.has(batch_id):
-            self._decide(clicks, batch_id)
-        decisions = self._journal.batch(batch_id)
-        bans = decisions.where("new_ban").select("user_id", "last_slot").distinct()
-        counters = hash_entries(decisions, USER_AD_HASH, user_ad_field(), F.col("click_count"))
-        ban_slots = hash_entries(bans, BAN_SLOTS_HASH, F.col("user_id"), F.col("last_slot"))
-        self._store.put(counters.union(ban_slots))
-        ban_users(self._store, bans)
-        return decisions.select("user_id", "ad_id", "last_slot")
-
-    def counters(self) -> DataFrame:
-        """The ``click_count`` of every pair this job has counted, and if its user is ``banned``."""
-        counts = self._journal.read().select("user_id", "ad_id", "click_count")
-        banned = self._store.members(BLACKLIST_SET).withColumn("banned", F.lit(True))
-        return lookup_join(counts, banned, "user_id", "left").fillna({"banned": False})
-
-    def _decide(self, clicks: DataFrame, batch_id: int) -> None:
-        cells = count_clicks(clicks, "user_id", "ad_id", "slot")
-        with cached(cells), cached(self._running_totals(cells)) as totals:
-            with cached(self._cutoffs(totals)) as cutoffs:
-                decisions = (
-                    lookup_join(totals, cutoffs, "user_id", "left")
-                    .where(_is_admitted())
-                    .groupBy("user_id", "ad_id", "last_slot", "new_ban")
-                    .agg(F.max("total").alias("click_count"))
-                )
-                self._journal.upsert(decisions, batch_id)
-
-    def _running_totals(self, cells: DataFrame) -> DataFrame:
-        """What each counter would read after each slot if nobody were banned."""
-        cells = cells.withColumn("hash_field", user_ad_field())
-        stored = self._store.entries(USER_AD_HASH, among=cells)
-        so_far = F.sum("click_count").over(Window.partitionBy("hash_field").orderBy("slot"))
-        total = F.zeroifnull(stored_count(F.col("hash_value"))) + so_far
-        joined = cells.join(stored, "hash_field", "left")
-        return joined.select("user_id", "ad_id", "slot", total.alias("total"))
-
-    def _cutoffs(self, totals: DataFrame) -> DataFrame:
-        """The ``last_slot`` admitted for each user who is banned, or gets a ``new_ban`` now."""
-        listed = self._store.members(BLACKLIST_SET, among=totals)
-        fields = listed.withColumnRenamed("user_id", "hash_field")
-        slots = self._store.entries(BAN_SLOTS_HASH, among=fields).toDF("user_id", "slot")
-        stored_slot = F.coalesce(F.col("slot").try_cast("bigint"), F.lit(_BEFORE_ALL_SLOTS))
-        old = listed.join(slots, "user_id", "left").select("user_id", stored_slot.alias("old"))
-        at_limit = totals.where(F.col("total") >= self._limit)
-        new = at_limit.groupBy("user_id").agg(F.min("slot").alias("new"))
-        return old.join(new, "user_id", "full").select(
-            "user_id",
-            F.coalesce("old", "new").alias("last_slot"),
-            F.col("old").isNull().alias("new_ban"),
-        )
-
-
-class Blacklist(StreamJob):
-    """Bans users who reach the click limit on one ad, and stops counting their later clicks."""
-
     name = "ad_blacklist"
     needs_arrival_order = True
 
+    # What a batch is counted by, besides user, ad and slot.
+    _details: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
-        self._ledger = BanLedger(self)
+        of_banned = "user_id string, ad_id string, dropped bigint, last_slot bigint"
+        decided = "admitted bigint, click_count bigint, added bigint, new_ban boolean"
+        self._banned_pairs = self.state_table("banned_pairs", of_banned, _PAIR)
+        self._journal = self.upsert_table("journal", f"{of_banned}, {decided}", _PAIR)
+
+    def stored_sets(self) -> Sequence[str]:
+        return (BLACKLIST_SET,)
+
+    def stored_hashes(self) -> Sequence[str]:
+        return (USER_AD_HASH,) if self.config.count_on_from_store else ()
 
     def writer(self) -> DataStreamWriter:
-        clicks = self.clicks().select("user_id", "ad_id", arrival_slot())
-        return each_batch(clicks, self._ledger.record)
+        clicks = self.clicks().select(*_PAIR, arrival_slot(), *self._details)
+        seen = clicks.groupBy(*_PAIR).agg(F.count("*").alias("seen"))
+        return each_batch(seen.unionByName(clicks, allowMissingColumns=True), self._handle)
 
     def result(self) -> DataFrame:
-        return self._ledger.counters()
+        counts = self._journal.read().where(F.col("admitted") > 0).select(*_PAIR, "click_count")
+        banned = self.store.members(BLACKLIST_SET).withColumn("banned", F.lit(True))
+        return lookup_join(counts, banned, "user_id", "left").fillna({"banned": False})
+
+    def _handle(self, rows: DataFrame, batch_id: int) -> None:
+        """Take a batch's clicks together with, in rows without a slot, its pairs' totals."""
+        cells = rows.groupBy(*_PAIR, "slot", *self._details).agg(
+            F.count("slot").alias("click_count"), F.max("seen").alias("seen")
+        )
+        with cached(cells):
+            # Computing the batch also commits Spark's state, which a replayed batch must do too.
+            if not cells.count():
+                return
+            if not self._journal.has(batch_id):
+                self._journal.upsert(self._decide(cells, batch_id), batch_id)
+            decisions = self._journal.batch(batch_id)
+            of_banned, new_bans = decisions.agg(F.count("last_slot"), F.count_if("new_ban")).first()
+            if of_banned:
+                self._banned_pairs.upsert(decisions.where(F.col("last_slot").isNotNull()), batch_id)
+            if new_bans:
+                ban_users(self.store, decisions.where("new_ban").select("user_id"))
+            self._publish(cells, decisions.where(F.col("added") > 0), batch_id)
+
+    def _publish(self, cells: DataFrame, decisions: DataFrame, batch_id: int) -> None:
+        self.add_to_store(_counter_increments(decisions), batch_id)
+
+    def _facts(self, cells: DataFrame, batch_id: int) -> DataFrame:
+        """The batch, and in further rows what is on record about its users."""
+        listed = self.store.members(BLACKLIST_SET, among=cells).withColumn("listed", F.lit(True))
+        pairs = cells.where(F.col("slot").isNull()).select(*_PAIR)
+        records = [listed, self._banned_pairs.read(before=batch_id, among=pairs.select("user_id"))]
+        if self.config.count_on_from_store:
+            fields = pairs.withColumn("hash_field", user_ad_field())
+            found = fields.join(self.store.entries(USER_AD_HASH, among=fields), "hash_field")
+            records.append(found.select(*_PAIR, stored_count(F.col("hash_value")).alias("stored")))
+        facts = cells.drop(*self._details)
+        for record in records:
+            facts = facts.unionByName(record, allowMissingColumns=True)
+        return facts
+
+    def _decide(self, cells: DataFrame, batch_id: int) -> DataFrame:
+        """Per pair of the batch, its counts and, if the user is banned, the last slot admitted."""
+        user, pair = Window.partitionBy("user_id"), Window.partitionBy(*_PAIR)
+        clicks, dropped = F.sum("click_count"), F.max("dropped")
+        if self.config.count_on_from_store:
+            before = F.zeroifnull(F.max("stored").over(pair))
+        else:
+            before = F.max("seen").over(pair) - clicks.over(pair) - F.zeroifnull(dropped.over(pair))
+        at_limit = F.col("before") + F.col("so_far") >= self.config.click_limit
+        reached_in = F.min(F.when(at_limit, F.col("slot"))).over(user)
+        banned_after = F.coalesce(F.max("last_slot").over(user), F.lit(_BEFORE_ALL_SLOTS))
+        is_listed = F.max("listed").over(user).isNotNull()
+        last_slot = F.when(is_listed, banned_after).otherwise(reached_in)
+        added = sum_if(_is_admitted(), "click_count")
+        all_dropped = F.zeroifnull(dropped) + clicks - added
+        return (
+            self._facts(cells, batch_id)
+            .repartition("user_id")
+            .withColumns({"before": before, "so_far": clicks.over(pair.orderBy("slot"))})
+            .withColumns({"listed": is_listed, "last_slot": last_slot})
+            .groupBy(*_PAIR, "last_slot", "listed", "before")
+            .agg(
+                added.alias("added"),
+                all_dropped.alias("dropped"),
+                (F.max("seen") - all_dropped).alias("admitted"),
+                (F.col("before") + added).alias("click_count"),
+                (F.col("last_slot").isNotNull() & ~F.col("listed")).alias("new_ban"),
+            )
+            .where(F.col("admitted").isNotNull())
+        )
+
+
+def _counter_increments(decisions: DataFrame) -> DataFrame:
+    return hash_increments(decisions, USER_AD_HASH, user_ad_field(), "added")
 
 
 class BlockedUserFilter(StreamJob):
@@ -160,6 +175,9 @@ class BlockedUserFilter(StreamJob):
             "area string, city string, user_id string, ad_id string",
         )
 
+    def stored_sets(self) -> Sequence[str]:
+        return (BLACKLIST_SET,)
+
     def writer(self) -> DataStreamWriter:
         return each_batch(self.clicks().select("message_id", *WIRE_FIELDS), self._filter)
 
@@ -171,36 +189,30 @@ class BlockedUserFilter(StreamJob):
         return self._passed.read()
 
 
-class CleanAdDashboard(StreamJob):
+class CleanAdDashboard(Blacklist):
     """The blacklist, the city totals and the area top three, all from the same admitted clicks.
 
     It publishes under the same keys as the three separate jobs, and so runs in their place.
     """
 
     name = "stream_clean_ad_dashboard"
-    needs_arrival_order = True
+
+    _details = ("click_date", "area", "city")
 
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
-        self._ledger = BanLedger(self)
-        self._cities = self.state_table("totals", CITY_TOTALS_SCHEMA, CITY_KEYS)
+        schema = "click_date date, area string, ad_id string, click_count bigint"
+        self._areas = self.state_table("areas", schema, AREA_KEYS)
         self._leaders = area_leaderboard(self)
 
-    def writer(self) -> DataStreamWriter:
-        clicks = self.clicks().select("user_id", *CITY_KEYS, arrival_slot())
-        return each_batch(clicks, self._refresh)
-
-    def _refresh(self, clicks: DataFrame, batch_id: int) -> None:
-        with cached(clicks):
-            admitted = (
-                count_clicks(clicks, *clicks.columns)
-                .join(self._ledger.record(clicks, batch_id), ["user_id", "ad_id"])
-                .where(_is_admitted())
-            )
-            cities = self._cities.add(sum_clicks(admitted, *CITY_KEYS), batch_id)
-        areas = sum_clicks(self._cities.read(among=cities.select(*AREA_KEYS)), *AREA_KEYS)
-        leaders = self._leaders.update(areas, batch_id)
-        self.store.put(city_total_entries(cities).union(top_ad_entries(leaders)))
+    def _publish(self, cells: DataFrame, decisions: DataFrame, batch_id: int) -> None:
+        clicks = cells.where(F.col("slot").isNotNull())
+        admitted = clicks.join(decisions.select(*_PAIR, "last_slot"), _PAIR).where(_is_admitted())
+        with cached(sum_clicks(admitted, *CITY_KEYS)) as cities:
+            areas = self._areas.add(sum_clicks(cities, *AREA_KEYS), batch_id)
+            totals = hash_increments(cities, CITY_TOTALS_HASH, city_field(), "click_count")
+            self.add_to_store(_counter_increments(decisions).union(totals), batch_id)
+        self.store.put(top_ad_entries(self._leaders.update(areas, batch_id)))
 
     def result(self) -> DataFrame:
         return self._leaders.ranking()

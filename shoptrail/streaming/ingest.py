@@ -10,7 +10,9 @@ from shoptrail.operators.arrivals import arrival_slices
 from shoptrail.operators.clicks import WIRE_FIELDS
 from shoptrail.sources.schemas import ADS_LOG, ddl
 from shoptrail.streaming.job import StreamJob, each_batch
-from shoptrail.streaming.replay import REPLAY_SLICES, catch_up, replay_archive
+from shoptrail.streaming.replay import replay_archive, sized_for_archive
+
+_RESTARTS = 2
 
 _CLICK_COLUMNS = ("click_ms", "click_date", "area", "city", "user_id", "ad_id")
 _CLICK_SCHEMA = (
@@ -81,10 +83,11 @@ def ad_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = config.input_table(spark, ADS_LOG)
     day = day_of_ms(F.unix_millis("arrived_at"))
     is_backlog = day == F.lit(archive.agg(F.min(day)).first()[0])
-    later = arrival_slices(archive.where(~is_backlog), REPLAY_SLICES)
-    for messages in (archive.where(is_backlog), *later):
-        topic.publish(messages)
-        catch_up(job)
+    later = arrival_slices(archive.where(~is_backlog), _RESTARTS)
+    with sized_for_archive(job):
+        for messages in (archive.where(is_backlog), *later):
+            topic.publish(messages)
+            job.run()
     published, received = (
         rows.groupBy(day.alias("arrival_date")).agg(F.count("*").alias(name))
         for name, rows in (("published_count", topic.read()), ("received_count", job.result()))

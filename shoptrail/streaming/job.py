@@ -43,7 +43,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.config = config
         self.store = config.store(spark)
-        self._outputs: list[UpsertTable] = []
+        self._outputs: list[AppendTable | UpsertTable] = []
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -53,29 +53,44 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self) -> list[StreamingQuery]:
-        """Start the main query and, for the ad topic, one that quarantines malformed lines."""
-        writers = {"main": self.writer()}
+    def stored_sets(self) -> Sequence[str]:
+        """The sets of the store on which the job's result depends."""
+        return ()
+
+    def stored_hashes(self) -> Sequence[str]:
+        """The hashes of the store on which the job's result depends."""
+        return ()
+
+    def parts(self) -> dict[str, tuple[DataStreamWriter, float]]:
+        """The job's queries by name, each with the seconds between its batches.
+
+        Beside the main one, a job on the ad topic has one that quarantines malformed lines.
+        """
+        seconds = self.config.trigger_seconds or self.trigger_seconds
+        parts = {"main": (self.writer(), seconds)}
         if ADS_LOG in self.inputs:
-            writers["quarantine"] = self.to_files(rejected_messages(self.messages()), "quarantine")
-        queries = []
+            rejects = self.to_files(rejected_messages(self.messages()), "quarantine")
+            parts["quarantine"] = rejects, seconds
+        return parts
+
+    def start(self) -> list[StreamingQuery]:
+        """Start all the job's queries, the main one first."""
+        parts, queries = self.parts(), []
         try:
             with session_settings(self.spark, not_yet_set(self.spark, STREAM_DEFAULTS)):
-                for part, writer in writers.items():
-                    queries.append(self._start(part, writer))
+                for name, (writer, seconds) in parts.items():
+                    queries.append(self._start(name, writer, seconds))
         except Exception:
             stop_all(queries)
             raise
         return queries
 
     def run(self) -> None:
-        """Run until stopped or, with ``run_once``, up to date. One failed query stops them all."""
-        queries = self.start()
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
-        finally:
-            stop_all(queries)
+        """Run until stopped or, with ``run_once``, up to date."""
+        run_together([self])
+
+    def close(self) -> None:
+        """Finish up after the job's queries have stopped."""
 
     def compact(self) -> None:
         """Snapshot the job's output tables so that they stay quick to read. It may keep running."""
@@ -115,7 +130,13 @@ class StreamJob(ABC):
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         """A table in the job's folder that gains each batch's rows."""
-        return AppendTable(self.spark, self.folder(name), schema)
+        table = AppendTable(self.spark, self.folder(name), schema)
+        self._outputs.append(table)
+        return table
+
+    def add_to_store(self, increments: DataFrame, batch_id: int) -> None:
+        """Add all of a batch's increments to the stored counters, exactly once."""
+        self.store.add(increments, self.folder(), batch_id)
 
     def to_files(self, stream: DataFrame, name: str) -> DataStreamWriter:
         """Append a stream exactly once to a Parquet table in the job's folder."""
@@ -125,11 +146,10 @@ class StreamJob(ABC):
         """Read a table that was written with ``to_files``."""
         return self.spark.read.schema(schema).parquet(self.folder(name))
 
-    def _start(self, part: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, part: str, writer: DataStreamWriter, seconds: float) -> StreamingQuery:
         if self.config.run_once:
             writer = writer.trigger(availableNow=True)
         else:
-            seconds = self.config.trigger_seconds or self.trigger_seconds
             writer = writer.trigger(processingTime=f"{int(seconds * 1000)} milliseconds")
         return writer.option("checkpointLocation", self.folder("checkpoints", part)).start()
 
@@ -139,6 +159,20 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) ->
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
+def run_together(jobs: Sequence[StreamJob]) -> None:
+    """Run jobs side by side until all have ended. One failed query stops them all."""
+    queries = []
+    try:
+        for job in jobs:
+            queries += job.start()
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        stop_all(queries)
+        for job in jobs:
+            job.close()
+
+
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
     """Stop the queries of a job."""
     for query in queries:

@@ -8,33 +8,36 @@ from shoptrail.config import JobConfig
 from shoptrail.functions.numbers import floor_div
 from shoptrail.functions.times import MINUTE_MS, epoch_seconds, from_epoch_seconds
 from shoptrail.operators.actions import CLICK, ORDER, PAY, is_kind, kind_counts
+from shoptrail.operators.clicks import count_clicks, read_clicks
 from shoptrail.plans.attribution import order_times
 from shoptrail.plans.payments import PAY_WITHIN_SECONDS, checkout_actions
 from shoptrail.session import cached
 from shoptrail.sources.incremental import DELETED, UpsertTable
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
 from shoptrail.streaming.job import StreamJob, each_batch
-from shoptrail.streaming.replay import replay_archive
+from shoptrail.streaming.replay import replay, replay_archive
 from shoptrail.streaming.state import read_touched
 
 ORDER_WITHIN_MS = 30 * MINUTE_MS
 
-_CLICK_SALTS = 8
+# A replay spreads the users who have this share of its clicks, so at most a hundred.
+_HOT_USER_SHARE = 0.01
 
 
 class ClickOrderJoin(StreamJob):
     """Pairs each ad click with the same user's orders of the following 30 minutes.
 
     There is no watermark, so the two sides pair however late either comes. The join key holds the
-    half hour and a salt beside the user: a busy account is spread over tasks, and each of its
-    clicks is only compared with orders nearby.
+    half hour beside the user, so a click is only compared with orders nearby. The clicks of the
+    configured ``hot_users`` are spread over ``hot_user_tasks``, and only their orders are copied.
     """
 
     name = "stream_click_order_join"
     inputs = (ADS_LOG, ACTIONS)
 
     def writer(self) -> DataStreamWriter:
-        salt = F.pmod(F.hash("message_id", F.spark_partition_id()), F.lit(_CLICK_SALTS))
+        salts = self._salts()
+        salt = F.pmod(F.hash("message_id", F.spark_partition_id()), salts)
         clicks = self.clicks().withColumns(
             {"stretch": floor_div(F.col("click_ms"), ORDER_WITHIN_MS), "salt": salt}
         )
@@ -42,7 +45,7 @@ class ClickOrderJoin(StreamJob):
         orders = (
             order_times(self.actions())
             .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
-            .withColumn("salt", F.explode(F.lit(list(range(_CLICK_SALTS)))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         )
         pairs = (
             clicks.join(orders, ["user_id", "stretch", "salt"])
@@ -51,6 +54,15 @@ class ClickOrderJoin(StreamJob):
         )
         return self.to_files(pairs, "pairs")
 
+    def _salts(self) -> Column:
+        """Each user's number of salts. The state is laid out by the first run's, so those stay."""
+        layout = self.append_table("layout", "hot_users array<string>, tasks int")
+        if not layout.has(0):
+            chosen = [(list(map(str, self.config.hot_users)), self.config.hot_user_tasks)]
+            layout.write(self.spark.createDataFrame(chosen, layout.schema), 0)
+        hot_users, tasks = layout.batch(0).first()
+        return F.when(F.col("user_id").isin(hot_users), tasks).otherwise(1)
+
     def result(self) -> DataFrame:
         schema = "message_id bigint, ad_id string, user_id bigint, click_ms bigint, order_ms bigint"
         return self.from_files("pairs", schema)
@@ -131,7 +143,13 @@ class UnpaidOrders(StreamJob):
 
 def stream_click_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad click paired with its user's orders of the following 30 minutes."""
-    return replay_archive(ClickOrderJoin, spark, data_dir)
+    per_user = count_clicks(read_clicks(spark, data_dir), "user_id")
+    least = per_user.agg(F.sum("click_count") * _HOT_USER_SHARE).scalar()
+    hot_users = [row.user_id for row in per_user.where(F.col("click_count") >= least).collect()]
+    config = JobConfig.standalone(
+        spark, data_dir, hot_users=hot_users, hot_user_tasks=spark.sparkContext.defaultParallelism
+    )
+    return replay(ClickOrderJoin, spark, config)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

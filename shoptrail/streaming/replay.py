@@ -1,80 +1,80 @@
 """Backfills: running a streaming job over archived logs."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.config import JobConfig
-from shoptrail.operators.arrivals import arrival_slices, delivery_slices
-from shoptrail.session import partitions_for, session_settings
-from shoptrail.sources.files import exists, table_path
+from shoptrail.operators.arrivals import arrival_slices
+from shoptrail.session import not_yet_set, partitions_for, session_settings
+from shoptrail.sources.files import exists, stored_bytes, table_path
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG
 from shoptrail.streaming.job import StreamJob
 
-REPLAY_SLICES = 2
+_LARGE_BATCHES = {"spark.sql.inMemoryColumnarStorage.compressed": "true"}
 
 
-def replay(
-    job_type: type[StreamJob], spark: SparkSession, config: JobConfig, slices: int = REPLAY_SLICES
-) -> DataFrame:
-    """Stream the logs in ``data_dir`` through a new job in ``slices`` batches; return its result.
+def replay(job_type: type[StreamJob], spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Stream the logs in ``data_dir`` through a new job, and return its result.
 
-    An archive of several files is streamed where it lies. If it is a single file, or the job needs
-    its messages in order, it is cut into a feed of the job's own. The live topic is never touched.
+    A batch holds about ``replay_batch_bytes`` of the archive. The archive is streamed where it
+    lies, file by file, unless the job needs its messages in order; it is then cut by arrival into
+    a feed of the job's own. The live topic is never touched and the live store is only read: the
+    job publishes to a store in its own folder, which starts as a copy of what the job builds on.
     """
     if exists(spark, config.folder(job_type.name)):
         raise ValueError(f"{job_type.name} has already run in {config.work_dir}")
-    file_counts = [len(config.input_table(spark, table).inputFiles()) for table in job_type.inputs]
-    if min(file_counts) > 1 and not job_type.needs_arrival_order:
-        options = {"maxFilesPerTrigger": str(math.ceil(max(file_counts) / slices))}
-        job = job_type(spark, _streaming_from(config.data_dir, config, options))
-        catch_up(job)
-    else:
-        job = job_type(spark, _streaming_from(config.folder(job_type.name, "feed"), config, {}))
-        _feed_in_order(job, slices)
+    job = job_type(spark, _isolated(job_type, config))
+    live = config.store(spark)
+    for name in job.stored_sets():
+        job.store.add_members(name, live.members(name))
+    for name in job.stored_hashes():
+        job.store.put(live.entries(name).withColumn("hash_name", F.lit(name)))
+    with sized_for_archive(job):
+        if job.needs_arrival_order:
+            size = stored_bytes(spark, table_path(config.data_dir, ADS_LOG))
+            slices = math.ceil(size / config.replay_batch_bytes)
+            for messages in arrival_slices(config.input_table(spark, ADS_LOG), slices):
+                job.config.ad_topic(spark).publish(messages)
+                job.run()
+        else:
+            job.run()
     return job.result()
 
 
-def _streaming_from(folder: str, config: JobConfig, options: dict[str, str]) -> JobConfig:
+def _isolated(job_type: type[StreamJob], config: JobConfig) -> JobConfig:
+    feed, options = config.data_dir, {"maxBytesPerTrigger": str(config.replay_batch_bytes)}
+    if job_type.needs_arrival_order:
+        feed, options = config.folder(job_type.name, "feed"), {}
     return replace(
         config,
+        redis_url=None,
+        store_dir=config.folder(job_type.name, "store"),
         kafka_brokers=None,
         topic_format="parquet",
-        topic_dir=table_path(folder, ADS_LOG),
-        action_dir=table_path(folder, ACTIONS),
+        topic_dir=table_path(feed, ADS_LOG),
+        action_dir=table_path(feed, ACTIONS),
         source_options=options,
         start_at="earliest",
         run_once=True,
     )
 
 
-def _feed_in_order(job: StreamJob, slices: int) -> None:
-    """Publish one slice at a time, resuming the job from its checkpoint for each."""
-    spark, config = job.spark, job.config
-    feeds = []
-    if ADS_LOG in job.inputs:
-        parts = arrival_slices(config.input_table(spark, ADS_LOG), slices)
-        feeds.append((config.ad_topic(spark), parts))
-    if ACTIONS in job.inputs:
-        parts = delivery_slices(config.input_table(spark, ACTIONS), slices)
-        feeds.append((config.action_feed(spark), parts))
-    for index in range(slices):
-        for feed, parts in feeds:
-            feed.publish(parts[index])
-        catch_up(job)
-
-
-def catch_up(job: StreamJob) -> None:
-    """Run a ``run_once`` job with no more partitions than its archive is large enough to use.
+@contextmanager
+def sized_for_archive(job: StreamJob) -> Iterator[None]:
+    """Let jobs run with no more partitions than the archive is large enough to use.
 
     Each partition costs a state store and a file in every batch, however empty it is.
     """
     spark = job.spark
     rows = sum(job.config.input_table(spark, table).count() for table in job.inputs)
-    partitions = partitions_for(spark, rows)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job.run()
+    partitions = {"spark.sql.shuffle.partitions": str(partitions_for(spark, rows))}
+    with session_settings(spark, partitions | not_yet_set(spark, _LARGE_BATCHES)):
+        yield
 
 
 def replay_archive(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:

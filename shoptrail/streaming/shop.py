@@ -8,9 +8,9 @@ from shoptrail.config import JobConfig
 from shoptrail.functions.numbers import floor_to, truncated_percent
 from shoptrail.functions.text import compose_key
 from shoptrail.functions.times import HOUR_SECONDS, from_epoch_seconds
-from shoptrail.operators.actions import most_active_first
+from shoptrail.operators.actions import has_session, most_active_first
 from shoptrail.operators.sequences import CHUNK
-from shoptrail.operators.steps import PAGE_ORDER, action_second, page_steps
+from shoptrail.operators.steps import PAGE_ORDER, action_second, chunked, page_steps
 from shoptrail.plans.categories import TOP_CATEGORIES, category_counts
 from shoptrail.plans.pages import along_flow, flow_literal, on_flow_pages, visit_counts
 from shoptrail.session import cached
@@ -79,12 +79,24 @@ def _moves_between(parts: DataFrame) -> DataFrame:
     return parts.select("last_page", F.lead("first_page").over(in_order), "sign")
 
 
+def _beside(touched: DataFrame, all_parts: DataFrame) -> DataFrame:
+    """The untouched parts that come right before or after a touched one in their session."""
+    in_order = Window.partitionBy("session_id").orderBy(CHUNK)
+    is_near = F.coalesce(F.lag("touched").over(in_order), F.lead("touched").over(in_order))
+    return (
+        all_parts.join(touched.withColumn("touched", F.lit(True)), _PART, "left")
+        .withColumn("is_near", is_near)
+        .where(F.col("is_near") & F.col("touched").isNull())
+        .select(*_PART)
+    )
+
+
 class LivePageConversion(StreamJob):
     """Keeps the conversion along the target flow current, however late a session's rows come.
 
     Sessions are stored in parts. A batch merges its rows into the parts it touches, and changes
-    the totals by the moves that are there now minus those that were there before. Of a session's
-    other parts only the first and last page are read, so a long session is never ordered anew.
+    the totals by the moves that are there now minus those that were there before. Keyed state
+    lists each session's chunks, so besides those parts only their neighbours in time are read.
     """
 
     name = "stream_page_conversion"
@@ -106,12 +118,19 @@ class LivePageConversion(StreamJob):
         )
 
     def writer(self) -> DataStreamWriter:
-        return each_batch(self.actions().select("session_id", "action_ts", "page_id"), self._update)
-
-    def _update(self, actions: DataFrame, batch_id: int) -> None:
-        with cached(actions), cached(page_steps(actions)) as steps:
+        actions = self.actions().select("session_id", "action_ts", "page_id")
+        placed = chunked(actions.where(has_session()).select("session_id", action_second()))
+        chunks = placed.groupBy("session_id").agg(F.collect_set(CHUNK).alias("chunks"))
+        return each_batch(chunks.unionByName(actions, allowMissingColumns=True), self._update)
+
+    def _update(self, rows: DataFrame, batch_id: int) -> None:
+        """Take a batch's actions together with, in further rows, all ``chunks`` of its sessions."""
+        is_action = F.col("chunks").isNull()
+        actions = rows.where(is_action)
+        all_parts = rows.where(~is_action).select("session_id", F.explode("chunks").alias(CHUNK))
+        with cached(rows), cached(page_steps(actions)) as steps:
             changes = (
-                self._move_changes(steps, batch_id)
+                self._move_changes(steps, all_parts, batch_id)
                 .unionByName(self._new_visits(actions), allowMissingColumns=True)
                 .fillna(0)
                 .groupBy("from_page", "to_page")
@@ -122,7 +141,7 @@ class LivePageConversion(StreamJob):
         pair = compose_key("from_page", "to_page", separator="-")
         self.store.put(hash_entries(self._rates(), CONVERSION_HASH, pair, F.col("conversion_pct")))
 
-    def _move_changes(self, new_steps: DataFrame, batch_id: int) -> DataFrame:
+    def _move_changes(self, new_steps: DataFrame, all_parts: DataFrame, batch_id: int) -> DataFrame:
         def signed(parts: DataFrame, *signs: int) -> DataFrame:
             sign = F.explode(F.lit(list(signs)).cast("array<bigint>")).alias("sign")
             return parts.select(*self._parts.columns, sign)
@@ -131,8 +150,7 @@ class LivePageConversion(StreamJob):
         old = read_touched(self._parts, batch_id, touched)
         steps = old.select(*_PART, F.inline("steps")).unionByName(new_steps)
         changed = signed(old, -1).union(signed(self._parts.upsert(_pack(steps), batch_id), 1))
-        sessions = self._parts.read(batch_id, among=touched.select("session_id"))
-        unchanged = signed(sessions.join(touched, _PART, "left_anti"), -1, 1)
+        unchanged = signed(read_touched(self._parts, batch_id, _beside(touched, all_parts)), -1, 1)
         moves = _moves_inside(changed).union(_moves_between(changed.union(unchanged)))
         return along_flow(moves.toDF("from_page", "to_page", "transition_count"), self._pairs)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.operators.joins import as_filter
 from shoptrail.operators.ranking import Order, collect_in_order, top_n_per_group
+from shoptrail.session import cached
 from shoptrail.sources.incremental import DELETED, UpsertTable
 from shoptrail.streaming.job import StreamJob
 
@@ -32,7 +33,7 @@ class Leaderboard:
     """The best ``n`` entries of each group. An entry is an id followed by its running totals.
 
     Totals only grow, so the new leaders are among the old ones and the entries that just changed.
-    All other totals are never read again.
+    All other totals are never read again, and groups without a change are not ranked anew.
     """
 
     def __init__(self, job: StreamJob, group_schema: str, entry_schema: str, order: Order, n: int):
@@ -45,8 +46,13 @@ class Leaderboard:
 
     def update(self, changed_totals: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch's new totals. Returns the groups whose ``leaders`` array changed."""
+        with cached(changed_totals):
+            return self._table.upsert(self._reranked(changed_totals, batch_id), batch_id)
+
+    def _reranked(self, changed_totals: DataFrame, batch_id: int) -> DataFrame:
         entry_id, *totals = self._entry
-        stored = self._table.read(before=batch_id).select(*self._group, F.inline("leaders"))
+        touched = self._table.read(before=batch_id, among=changed_totals.select(*self._group))
+        stored = touched.select(*self._group, F.inline("leaders"))
         contenders = (
             _with_changes(stored, changed_totals)
             .groupBy(*self._group, entry_id)
@@ -60,7 +66,7 @@ class Leaderboard:
                 F.max("changed").alias("changed"),
             )
         )
-        return self._table.upsert(groups.where("changed"), batch_id)
+        return groups.where("changed")
 
     def ranking(self, *extras: Column) -> DataFrame:
         """One row per leader with its ``rank``, and ``extras`` computed from ``leaders``."""

@@ -64,15 +64,30 @@ class ClickTrend(StreamJob):
 
     The minute ends with the bucket of the latest arrival. Older buckets are dropped from the
     state and from the store, and buckets dated ahead wait until the minute reaches them.
+
+    Every batch brings the series up to date in a table. A query with a clock of its own sends that
+    table to the store every ``publish_seconds``, so the last batch goes out without a successor.
     """
 
     name = "ad_click_trend"
-    trigger_seconds = 10
 
     def __init__(self, spark: SparkSession, config: JobConfig):
         super().__init__(spark, config)
         self._clock = ArrivalClock(self)
         self._buckets = OpenCounts(self, "ad_id string, bucket_start_ms bigint")
+        self._series = self.state_table("series", "ad_id string, points string", ["ad_id"])
+        self._refreshes, self._published = 0, None
+
+    def parts(self) -> dict[str, tuple[DataStreamWriter, float]]:
+        parts = super().parts()
+        if not self.config.run_once:
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            publisher = each_batch(ticks, lambda *_: self._publish())
+            parts["publisher"] = publisher, self.config.publish_seconds
+        return parts
+
+    def close(self) -> None:
+        self._publish()
 
     def writer(self) -> DataStreamWriter:
         return each_batch(self.clicks().select("ad_id", "click_ms", "arrived_ms"), self._refresh)
@@ -95,7 +110,16 @@ class ClickTrend(StreamJob):
             .agg(F.sort_array(F.collect_list(point)).alias("points"))
         )
         value = F.when(F.size("points") > 0, counts_json("points"))
-        self.store.put(hash_entries(series, TREND_HASH, F.col("ad_id"), value))
+        self._series.upsert(series.withColumn("points", value), batch_id)
+        self._refreshes += 1
+
+    def _publish(self) -> None:
+        """Send the series if they have changed. An ad without points has its field removed."""
+        refreshes = self._refreshes
+        if refreshes != self._published:
+            series = self._series.read()
+            self.store.put(hash_entries(series, TREND_HASH, F.col("ad_id"), F.col("points")))
+            self._published = refreshes
 
     def result(self) -> DataFrame:
         points = F.explode(F.from_json("hash_value", "map<string, bigint>"))

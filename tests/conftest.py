@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from shoptrail.config import JobConfig
 from shoptrail.session import build_session
+from shoptrail.sources.redis_store import RedisStore
 from tests.awkward_shop import write_awkward_shop
+from tests.fake_redis import FakeRedis
 from tests.tables import write_tables
 
 
@@ -34,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A month of a mid-sized shop, large enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -53,6 +58,14 @@ def configure(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return build
 
 
+@pytest.fixture(params=["tables", "redis"])
+def either_store(request: pytest.FixtureRequest, spark, tmp_path_factory, monkeypatch) -> None:
+    """Runs a test twice: with jobs publishing to Parquet tables, and to a stand-in for Redis."""
+    if request.param == "redis":
+        redis = RedisStore(spark, partial(FakeRedis, str(tmp_path_factory.mktemp("redis"))))
+        monkeypatch.setattr(JobConfig, "store", lambda self, spark: redis)
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable]:
     """Sets session options, which must be unset so far, until the end of the test."""

@@ -1,8 +1,13 @@
 """A stand-in for the Redis client that keeps its data in files, which all workers can see."""
 
+import fcntl
+import hashlib
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
+from shoptrail.sources.redis_store import ADD_ONCE_SCRIPT
+
 
 class FakeRedis:
     """The commands that ``RedisStore`` uses. A key is a folder and a field is a file in it."""
@@ -11,7 +16,7 @@ class FakeRedis:
         self.folder = Path(folder)
 
     def _key(self, name: str) -> Path:
-        key = self.folder / name.encode().hex()
+        key = self.folder / hashlib.sha256(name.encode()).hexdigest()
         key.mkdir(exist_ok=True)
         return key
 
@@ -40,6 +45,21 @@ class FakeRedis:
         for file in [*self._key(name).iterdir()] * 2:
             yield bytes.fromhex(file.name[1:]).decode(), file.read_bytes().decode()
 
+    def unlink(self, name: str) -> None:
+        for file in self._key(name).iterdir():
+            file.unlink()
+
+    def eval(self, script: str, key_count: int, name: str, applied: str, *arguments) -> None:
+        """What the one script in use does, while all other scripts wait."""
+        assert (script, key_count) == (ADD_ONCE_SCRIPT, 2)
+        with open(self.folder / "lock", "w") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX)
+            for field, amount in zip(arguments[0::2], arguments[1::2]):
+                if not self.smismember(applied, [f"{name} {field}"])[0]:
+                    self.sadd(applied, f"{name} {field}")
+                    held = re.fullmatch("[0-9]{1,15}", self.hmget(name, [field])[0] or "")
+                    self.hset(name, field, str(int(held[0] if held else 0) + amount))
+
     def sadd(self, name: str, *members: str) -> None:
         for member in members:
             self.hset(name, member, "")

@@ -14,7 +14,7 @@ from shoptrail.plans.categories import category_counts
 from shoptrail.plans.deliveries import DailyCategoryCounts
 from shoptrail.sources.files import read_table
 from shoptrail.sources.incremental import AppendTable
-from shoptrail.sources.keyvalue import BLACKLIST_SET, USER_AD_HASH
+from shoptrail.sources.keyvalue import BLACKLIST_SET, CITY_COUNTERS_HASH, USER_AD_HASH
 from shoptrail.sources.schemas import (
     ACTIONS,
     ADS_LOG,
@@ -229,9 +229,9 @@ def test_a_log_is_merged_into_the_counters_once_even_across_a_crash(spark, confi
     store = config.store(spark)
     ad_archive.import_counters(spark, config)
     ad_archive.import_blacklist(spark, config)
-    put = type(store).put
+    add = type(store).add
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(type(store), "put", lambda self, entries: fail(put(self, entries)))
+        patch.setattr(type(store), "add", lambda *args, **named: fail(add(*args, **named)))
         ad_archive.merge_ad_log(spark, config)
     with pytest.raises(RuntimeError, match="first finish merging"):
         ad_archive.merge_ad_log(spark, replace(config, data_dir=configure().data_dir))
@@ -244,6 +244,32 @@ def test_a_log_is_merged_into_the_counters_once_even_across_a_crash(spark, confi
     assert rows_of(malformed) == [("w", "1")]
 
 
+def test_ids_with_colons_are_banned_alike_before_and_after_a_merge(spark, configure, either_store):
+    lines = ["1 a c u b:c"] * 100 + ["1 a c u:b c"]
+    config = configure({ADS_LOG: [message(1, 0, line) for line in lines]})
+    assert rows_of(ad_archive.rebuild_blacklist(spark, config)) == [("u", False, 100, 1)]
+    ad_archive.merge_ad_log(spark, config)
+    assert rows_of(config.store(spark).entries(USER_AD_HASH)) == [("u:b:c", "101")]
+    assert rows_of(ad_archive.rebuild_blacklist(spark, config)) == [("u", True, 100, 1)]
+
+
+def test_counters_are_archived_once_before_they_leave(spark, configure, either_store, monkeypatch):
+    fields = ["2024-03-21:a", "2024-03-22:", "2024-03-23:a", "2024-02-30:a", "2024-03-01"]
+    counters = [(CITY_COUNTERS_HASH, field, "junk") for field in fields]
+    config = configure({COUNTERS: counters}, keep_from=date(2024, 3, 22))
+    store = config.store(spark)
+    ad_archive.import_counters(spark, config)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(type(store), "put", fail)
+        ad_archive.expire_city_counters(spark, config)
+    assert store.entries(CITY_COUNTERS_HASH).count() == 5
+    next_day = replace(config, keep_from=date(2024, 3, 23))
+    for _ in range(2):
+        archive = rows_of(ad_archive.expire_city_counters(spark, next_day))
+    assert archive == [(*counters[0], date(2024, 3, 21)), (*counters[1], date(2024, 3, 22))]
+    assert [row[0] for row in rows_of(store.entries(CITY_COUNTERS_HASH))] == sorted(fields[2:])
+
+
 def test_rollup_replaces_only_the_rebuilt_days(spark, configure):
     config = configure({ADS_LOG: [message(1, 0, "1 a c u 1"), message(2, 0, "86400000 a c u 1")]})
     ad_archive.rebuild_geo_rollup(spark, config)

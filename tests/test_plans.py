@@ -13,6 +13,7 @@ from shoptrail.operators.actions import read_actions, within
 from shoptrail.operators.graphs import sharded_graph, with_loops
 from shoptrail.operators.steps import page_moves, page_steps, transition_counts
 from shoptrail.plans import abuse, ads, categories, pages, products, search, sessions, warehouse
+from shoptrail.sources.files import exists, table_path
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.streaming import ingest
 
@@ -87,6 +88,14 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path,
     assert stored.collect() == stored.collect()
 
 
+def test_only_spent_tables_of_this_process_are_freed(spark, awkward_dir):
+    given = spark.read.parquet(table_path(awkward_dir, ACTIONS))
+    first = session.supersede(given, given)
+    second = session.supersede(first, first)
+    left = [exists(spark, table.inputFiles()[0]) for table in (given, first, second)]
+    assert left == [True, False, True] and second.count() == given.count()
+
+
 def test_a_replay_leaves_the_sessions_settings_as_they_were(spark, awkward_dir):
     before = spark.conf.getAll
     ingest.ad_log_ingest(spark, awkward_dir)

@@ -24,6 +24,11 @@ from tests.fake_redis import FakeRedis
 from tests.tables import embedded_database, frame
 
 COUNTS = "key string, n bigint"
+INCREMENTS = "hash_name string, hash_field string, added bigint"
+
+
+def folders_read(rows) -> set[str]:
+    return {re.sub("-[0-9a-f]+", "", path.split("/")[-2]) for path in rows.inputFiles()}
 
 
 def test_conform_names_every_missing_or_mistyped_column(spark):
@@ -57,6 +62,26 @@ def test_append_table_takes_a_batch_once_and_ignores_an_unfinished_one(spark, tm
     assert rows_of(table.read()) == [("a", 1), ("a", 3)]
 
 
+def test_an_append_table_is_compacted_stretch_by_stretch(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COUNTS)
+    table.recent_batches = 1
+    for batch in range(6):
+        table.write(frame(spark, [("a", batch)], COUNTS), batch)
+        table.compact()
+    assert rows_of(table.read()) == [("a", batch) for batch in range(6)]
+    assert folders_read(table.read()) == {"snapshot=1", "snapshot=3", "batch=4", "batch=5"}
+
+
+def test_small_batches_leave_a_large_one_unwritten_yet_can_delete_from_it(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"])
+    table.recent_batches, table.span_width, table.small_bytes = 2, 3, 50_000
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"), 0)
+    for batch in range(1, 8):
+        table.upsert(frame(spark, [(str(batch), None, True)], f"{COUNTS}, deleted boolean"), batch)
+    assert table.read().count() == 50_000 - 7
+    assert folders_read(table.read()) == {"batch=0", "snapshot=4", "batch=5", "batch=6", "batch=7"}
+
+
 def test_upsert_table_through_replays_deletions_and_snapshots(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"])
     table.recent_batches, table.span_width = 2, 3
@@ -79,8 +104,7 @@ def test_a_table_that_is_only_written_is_compacted_on_request(spark, tmp_path):
     before = rows_of(table.read())
     assert not list(tmp_path.glob("*/snapshot*"))
     table.compact()
-    folders = {re.sub("-[0-9a-f]+", "", path.split("/")[-2]) for path in table.read().inputFiles()}
-    assert folders == {"snapshot=2", "batch=3"}
+    assert folders_read(table.read()) == {"snapshot=2", "batch=3"}
     assert rows_of(table.read()) == before and ("latest", 3) in before
 
 
@@ -120,6 +144,24 @@ def test_store_hashes(spark, store):
     assert rows_of(store.entries("h", among=asked)) == [("a", "5")]
 
 
+def test_store_adds_once_per_writer_and_batch(spark, store, monkeypatch):
+    monkeypatch.setattr(SharedTable, "recent_batches", 2)
+
+    def add(writer: str, batch: int) -> None:
+        rows = [("h", field, 1) for field in ("old", "junk", "new", "new", "reset")]
+        store.add(frame(spark, rows, INCREMENTS), writer, batch)
+
+    entries = [("h", "old", "007"), ("h", "junk", "-1"), ("h", "idle", "x")]
+    store.put(frame(spark, entries, COUNTERS))
+    for writer, batch in [("a", 0), ("b", 0), ("a", 0), ("a", 1)]:
+        add(writer, batch)
+    store.put(frame(spark, [("h", "reset", None)], COUNTERS))
+    for writer, batch in [("a", 1), ("b", 1)]:
+        add(writer, batch)
+    expected = {"idle": "x", "junk": "4", "new": "8", "old": "11", "reset": "1"}
+    assert dict(rows_of(store.entries("h"))) == expected
+
+
 def test_store_sets(spark, store):
     def users(*names):
         return frame(spark, [(name,) for name in names], BLOCKED_USERS)

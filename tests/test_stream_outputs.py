@@ -1,21 +1,22 @@
 """What the streaming jobs publish, batch by batch. All log lines here are made up."""
 
+import os
+import time
+from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shoptrail.config import JobConfig
 from shoptrail.functions.times import HOUR_MS, MINUTE_MS
 from shoptrail.sources import keyvalue
-from shoptrail.sources.redis_store import RedisStore
 from shoptrail.sources.schemas import ACTIONS, ADS_LOG, BLOCKED_USERS, COUNTERS
 from shoptrail.streaming import audience, blacklist, geography, ingest, orders, shop, trends
-from shoptrail.streaming.job import StreamJob, stop_all
+from shoptrail.streaming.counters import SharedCounters
+from shoptrail.streaming.job import StreamJob, run_together, stop_all
+from shoptrail.streaming.replay import replay
 from tests.compare import rows_of
-from tests.fake_redis import FakeRedis
 from tests.tables import action, frame, message
 
 
@@ -44,11 +45,7 @@ def users(job: StreamJob, *names: str):
     return frame(job.spark, [(name,) for name in names], BLOCKED_USERS)
 
 
-def test_a_ban_starts_after_its_slot_even_if_batches_split_it(
-    spark, configure, tmp_path, monkeypatch
-):
-    redis = RedisStore(spark, partial(FakeRedis, str(tmp_path)))
-    monkeypatch.setattr(JobConfig, "store", lambda self, spark: redis)
+def test_a_ban_starts_after_its_slot_even_if_batches_split_it(spark, configure, either_store):
     job = blacklist.Blacklist(spark, configure(click_limit=2))
     send(job, 5_000, "1 a c u 1", "1 a c u 1", "1 a c v 1")
     send(job, 9_999, "1 a c u 1", "1 a c u 2")
@@ -57,11 +54,68 @@ def test_a_ban_starts_after_its_slot_even_if_batches_split_it(
     assert rows_of(job.store.members(keyvalue.BLACKLIST_SET)) == [("u",)]
 
 
-def test_blacklist_counts_on_from_the_counters_already_in_the_store(spark, configure):
-    job = blacklist.Blacklist(spark, configure())
+@pytest.mark.parametrize(("count_on", "counter"), [(True, (100, True)), (False, (1, False))])
+def test_stored_counters_lead_to_a_ban_only_on_request(spark, configure, count_on, counter):
+    job = blacklist.Blacklist(spark, configure(count_on_from_store=count_on))
     job.store.put(frame(spark, [(keyvalue.USER_AD_HASH, "u:1", "99")], COUNTERS))
     send(job, 0, "1 a c u 1", "1 a c v 1")
-    assert rows_of(job.result()) == [("u", "1", 100, True), ("v", "1", 1, False)]
+    assert rows_of(job.result()) == [("u", "1", *counter), ("v", "1", 1, False)]
+    assert stored(job, keyvalue.USER_AD_HASH) == {"u:1": "100", "v:1": "1"}
+
+
+def test_keys_that_spell_one_field_publish_their_sum(spark, configure, either_store):
+    config = configure(click_limit=3)
+    bans, cities = blacklist.Blacklist(spark, config), geography.CityDailyCounts(spark, config)
+    for lines in (["1 x:y z u:b c"] * 2, ["1 x y:z u b:c"]):
+        publish(bans, 0, *lines)
+        run_together([bans, cities])
+    assert stored(bans, keyvalue.USER_AD_HASH) == {"u:b:c": "3"}
+    assert stored(cities, keyvalue.CITY_TOTALS_HASH) == {
+        "1970-01-01:x:y:z:c": "2",
+        "1970-01-01:x:y:z:b:c": "1",
+    }
+    assert rows_of(bans.result()) == [("u", "b:c", 1, False), ("u:b", "c", 2, False)]
+    send(cities, 0, "1 x y:z v c")
+    assert stored(cities, keyvalue.CITY_TOTALS_HASH)["1970-01-01:x:y:z:c"] == "3"
+    assert rows_of(cities.result().select("click_count")) == [(1,), (1,), (2,)]
+
+
+def test_two_jobs_share_a_counter_and_resume_alone(spark, configure, either_store, tmp_path):
+    jobs = [SharedCounters(spark, configure(store_dir=str(tmp_path))) for _ in range(2)]
+    for copies, job in enumerate(jobs, 1):
+        publish(job, 0, *["1 a c u 1"] * copies)
+    run_together(jobs)
+    send(SharedCounters(spark, jobs[1].config), 0, "1 a c u 1")
+    assert rows_of(jobs[0].result()) == [
+        ("date:area:city:ads", "1970-01-01:a:c:1", 4),
+        ("user:adver:clickcount", "u:1", 4),
+    ]
+
+
+def test_replays_start_from_the_blacklist_and_leave_the_live_store_alone(spark, configure):
+    lines = ["1 a c u 1"] * 60 + ["1 a c listed 1"]
+    config = configure({ADS_LOG: [message(1, 5_000 * at, line) for at, line in enumerate(lines)]})
+    live = config.store(spark)
+    blacklist.ban_users(live, frame(spark, [("listed",)], BLOCKED_USERS))
+    assert rows_of(replay(blacklist.Blacklist, spark, config)) == [("u", "1", 60, False)]
+    dashboard = replay(blacklist.CleanAdDashboard, spark, config)
+    assert rows_of(dashboard) == [(date(1970, 1, 1), "a", "1", 60, 1)]
+    assert rows_of(live.export()) == []
+    assert rows_of(live.members(keyvalue.BLACKLIST_SET)) == [("listed",)]
+
+
+def test_only_a_hot_users_orders_are_copied_and_the_first_choice_stays(spark, configure):
+    job = orders.ClickOrderJoin(spark, configure(hot_users=[1], hot_user_tasks=5))
+    ordered_at = "1970-01-01 00:00:01"
+    placed = [action("s", 1, ordered_at, user_id=n, order_category_ids="1") for n in (1, 2)]
+    job.config.action_feed(spark).publish(frame(spark, placed, ACTIONS))
+    queries = job.start()
+    for query in queries:
+        query.awaitTermination()
+    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2 * (5 + 1)
+    resumed = orders.ClickOrderJoin(spark, replace(job.config, hot_users=[2]))
+    send(resumed, 0, *["0 a c 1 x", "0 a c 2 x"] * 9)
+    assert rows_of(resumed.result().groupBy("user_id").count()) == [(1, 9), (2, 9)]
 
 
 def test_staff_edits_reach_a_running_job_in_its_next_batch(spark, configure):
@@ -128,6 +182,25 @@ def test_trend_drops_old_points_and_holds_back_those_dated_ahead(spark, configur
     assert stored(job, keyvalue.TREND_HASH) == {"1": '{"100000":2}', "3": '{"110000":1}'}
 
 
+def test_trend_reads_every_five_seconds_and_publishes_every_ten(spark, configure):
+    parts = trends.ClickTrend(spark, configure(run_once=False)).parts()
+    intervals = {name: seconds for name, (_, seconds) in parts.items()}
+    assert intervals == {"main": 5, "quarantine": 5, "publisher": 10}
+
+
+def test_a_running_trend_publishes_a_batch_that_no_other_follows(spark, configure):
+    config = configure(run_once=False, trigger_seconds=0.1, publish_seconds=0.5)
+    job = trends.ClickTrend(spark, config)
+    publish(job, 5_000, "1000 a c u 1")
+    queries, deadline = job.start(), time.monotonic() + 120
+    try:
+        while not (points := stored(job, keyvalue.TREND_HASH)) and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        stop_all(queries)
+    assert points == {"1": '{"0":1}'}
+
+
 def test_a_closed_hour_is_published_once_and_leaves_the_state(spark, configure):
     job, closing = trends.LateClickRouter(spark, configure()), HOUR_MS + 10 * MINUTE_MS
     send(job, closing - 1, "5 a c u 1")
@@ -147,12 +220,14 @@ def test_an_alert_is_appended_in_the_batch_that_reaches_the_limit(spark, configu
     assert rows_of(job.alerts.batch(1)) == rows_of(job.alerts.read()) == alert
 
 
-def test_a_subscriber_to_plain_log_files_skips_the_backlog(spark, configure, tmp_path):
-    (tmp_path / "backlog.log").write_text("1 a c early 1\n")
+def test_a_subscriber_skips_the_backlog_but_no_file_that_comes_later(spark, configure, tmp_path):
+    (tmp_path / "back log.log").write_text("1 a c early 1\n")
     config = configure(topic_dir=str(tmp_path), topic_format="text", start_at="latest")
     job = ingest.AdLogIngest(spark, config)
     job.run()
-    (tmp_path / "new.log").write_text("2 a c u 1\n2 a\n")
+    (tmp_path / "staged long ago.log").write_text("2 a c u 1\n2 a\n")
+    os.utime(tmp_path / "staged long ago.log", (0, time.time() - 30 * 86_400))
+    job.run()
     send(job, 0, "3 华北 c v 1")
     assert rows_of(job.result().select("status", "area", "user_id")) == [
         ("ok", "a", "u"),
