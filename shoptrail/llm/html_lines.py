@@ -19,6 +19,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Python refuses to read numbers of thousands of digits; eight already name no character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8}+)[0-9]*")
+_BETWEEN_LINKS = " \t\r\n\xa0|/>·•»›"
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -62,12 +63,14 @@ class Line(NamedTuple):
 
     text: str
     place: Place
+    is_all_links: bool
 
     @property
     def is_furniture(self) -> bool:
         """Whether it lies in a menu, advert or the like. An article's own heading does not."""
         is_title = self.place.block in _HEADINGS and self.place.content != UNDECLARED
-        return self.place.in_furniture or (self.place.in_header and not is_title)
+        is_menu = self.is_all_links and self.place.block != "h1" and not self.is_article_prose
+        return self.place.in_furniture or is_menu or (self.place.in_header and not is_title)
 
     @property
     def is_article_prose(self) -> bool:
@@ -109,13 +112,16 @@ class _Reader:
     def __init__(self):
         self.lines: list[Line] = []
         self._pieces: list[str] = []
+        self._all_links = True
         self._open = [("", Place())]
         self._blocks = [Place()]
         self._depths = Counter()
 
     def text(self, text: str) -> None:
         if self._open[-1][1].in_furniture == self._blocks[-1].in_furniture:
-            self._pieces.append(_decoded(text))
+            self._pieces.append(text := _decoded(text))
+            if not self._depths["a"] and text.strip(_BETWEEN_LINKS):
+                self._all_links = False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -145,8 +151,8 @@ class _Reader:
     def end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._blocks[-1]))
-            self._pieces.clear()
+                self.lines.append(Line(text, self._blocks[-1], self._all_links))
+            self._pieces, self._all_links = [], True
 
 
 def text_lines(page: str) -> list[Line]:

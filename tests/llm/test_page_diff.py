@@ -49,10 +49,11 @@ def test_common_subsequence_is_a_longest_one(left, right):
         ("<article>b</article><div id=comments><article>First!</article></div>", "b"),
         ("<div class='has-sidebar'><p>b</p><aside>x</aside><form>Mail</form></div>", "b"),
         ("<form><main><p>whole page in a form</main></form>", "whole page in a form"),
+        ("<div><a>Home</a> | <a>News</a></div><p>see <a>this</a>", "see this"),
         ("</p></div>stray<p>cut <a href='", "stray\ncut"),
         ("<div>" * 50_000 + "deep" + "<!--" * 50_000, "deep"),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup(page, text):
     assert main_text(text_lines(page), shared=[]) == text
