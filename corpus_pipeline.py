@@ -18,7 +18,8 @@ from shoptrail.llm.queries import read_input, standard_vocabulary
 from shoptrail.operators.joins import lookup_join
 from shoptrail.session import materialize, supersede
 
-MIN_LANGUAGE_SCORE = 0.4
+# One language must be likelier than all the others together.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
@@ -73,7 +74,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, damping the large ones, until the first of them runs out.
 
-    The rows come in the order of the mix. Null is a source like any other.
+    The rows come in the order of the mix, so each file that is written holds a stretch of it, with
+    every source at its share. Null is a source like any other.
     """
     placed = mix_sources(_packed(docs, "doc_id", "source"), tempered_weights(docs))
     return placed.where("in_mix").orderBy("position").select("row.*")
