@@ -7,7 +7,8 @@ The boundary between the two is put where the estimated cost is least.
 
 Only the groups of linked documents are wanted, so a crowd of near copies is never expanded into
 pairs. Each set is first compared with the most typical set on its lists. The lists are then
-scanned only for pairs that this has not already put in one group, which loses no group.
+scanned only for pairs that this has not already put in one group, which loses no group. A small
+bitmap of each set turns most near misses away during that scan, before they become pairs.
 """
 
 from itertools import accumulate
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import ceil_div
 from shoptrail.llm.frames import digest, every_shard, shard_of, text_or_empty
-from shoptrail.llm.shingles import magnitude, measure, shared_tokens
+from shoptrail.llm.shingles import BITMAP_WORDS, magnitude, measure, shared_tokens
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import lookup_join, salted_join
 from shoptrail.operators.ranking import heaviest
@@ -125,6 +126,7 @@ def _joinable_sets(
             "id",
             "size",
             "tokens",
+            "bitmap",
             shared.alias("shared"),
             F.slice("tokens", 1, shared - least_overlap + _SUBSET_SIZE).alias("prefix"),
             (least_overlap >= _SUBSET_SIZE).alias("has_subsets"),
@@ -193,7 +195,7 @@ def _entries(sets: DataFrame, boundary: int) -> DataFrame:
     tokens = F.transform(prefix, lambda token, place: entry(token, place, ~is_light, 1))
     subsets = F.flatten(F.transform(prefix, subsets_ending_in))
     listed = F.when(is_light, F.concat(tokens, subsets)).otherwise(tokens)
-    return sets.select("*", F.inline(listed)).drop("tokens", "prefix", "shared", "has_subsets")
+    return sets.select("*", F.inline(listed)).drop("tokens", "prefix", "has_subsets")
 
 
 def _is_enough(overlap: Column, percent: int) -> Column:
@@ -243,17 +245,25 @@ def _on_mixed_lists(entries: DataFrame) -> DataFrame:
     return supersede(lookup_join(entries, mixed, "list").drop("typicality", "scanned"), mixed)
 
 
+def _bitmap_bound() -> Column:
+    """The most that two sets can overlap, given how their bitmaps differ (Sandes et al., 2020)."""
+    own, other = F.col("bitmap"), F.col("other_bitmap")
+    differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(BITMAP_WORDS))
+    return (F.col("shared") + F.col("other_shared") - differing) / 2
+
+
 def _pairs_across_groups(entries: DataFrame, percent: int) -> DataFrame:
     """Candidates from scanning each list for the sets outside its largest group, tile by tile."""
     rows, columns = F.col("tile_rows"), F.col("tile_columns")
     outsiders = entries.where(F.col("group") != F.col("main_group")).withColumns(
         {"tile_row": shard_of("id", rows), "tile_column": F.explode(every_shard(columns))}
     )
+    about_set = ("id", "size", "shared", "bitmap", "group", "reach", "scans")
     others = entries.select(
         "list",
         F.explode(every_shard(rows)).alias("tile_row"),
         shard_of("id", columns).alias("tile_column"),
-        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "group", "reach", "scans")),
+        *(F.col(name).alias(f"other_{name}") for name in about_set),
     )
     pair, other_group = ("id", "other_id"), F.col("other_group")
     return (
@@ -261,6 +271,7 @@ def _pairs_across_groups(entries: DataFrame, percent: int) -> DataFrame:
         .where((other_group == F.col("main_group")) | (other_group > F.col("group")))
         .where(F.col("scans") | F.col("other_scans"))
         .where(_is_enough(F.least("reach", "other_reach"), percent))
+        .where(_is_enough(_bitmap_bound(), percent))
         # Either set of a pair can be the outsider, depending on the list.
         .groupBy(F.least(*pair).alias("source"), F.greatest(*pair).alias("target"))
         .agg(F.sum("hits").alias("hits"), F.bool_or(_is_enough(F.lit(1), percent)).alias("tiny"))

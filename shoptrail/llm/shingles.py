@@ -18,6 +18,8 @@ from shoptrail.llm.batches import offsets_of, runs, text_bytes, to_lists, use_sm
 from shoptrail.llm.words import STRIDE, scramble, words_of
 from shoptrail.session import shuffle_partitions
 
+BITMAP_WORDS = 8
+
 _FINGERPRINT_BITS = 57
 _BUCKET_POSTINGS = 1 << 20
 _MAX_COMMON_SHINGLES = 1 << 20
@@ -105,8 +107,16 @@ def _postings(parcels: pa.Table) -> list[np.ndarray]:
     return [text_bytes(column)[0].view(np.int64) for column in columns]
 
 
+def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Each token flips one bit, so two sets differ in no more bits than tokens."""
+    bitmaps = np.zeros(len(sizes) * BITMAP_WORDS, np.int64)
+    first_words = np.repeat(np.arange(len(sizes)) * BITMAP_WORDS, sizes)
+    np.bitwise_xor.at(bitmaps, first_words + (tokens >> 6) % BITMAP_WORDS, 1 << (tokens & 63))
+    return to_lists(bitmaps, np.full(len(sizes), BITMAP_WORDS))
+
+
 def shared_tokens(texts: DataFrame, measured: DataFrame, width: int) -> DataFrame:
-    """``(id, tokens)``, sorted rarest first, for the ``(id, text)`` rows that share a shingle.
+    """``(id, tokens, bitmap)``, rarest token first, for the ``(id, text)`` rows that share any.
 
     ``measured`` is the stored result of ``measure`` for these texts or more. It sizes the buckets
     and names the common shingles, which are dealt by document and not counted again.
@@ -139,13 +149,13 @@ def shared_tokens(texts: DataFrame, measured: DataFrame, width: int) -> DataFram
         order = np.argsort(ids)
         owners, counts = runs(ids[order])
         sets = [runs(np.sort(one))[0] for one in np.split(tokens[order], np.cumsum(counts)[:-1])]
-        sizes = np.array(list(map(len, sets)))
-        return pa.table({"id": owners, "tokens": to_lists(np.concatenate(sets), sizes)})
+        flat = np.concatenate(sets), np.array(list(map(len, sets)))
+        return pa.table({"id": owners, "tokens": to_lists(*flat), "bitmap": _bitmaps(*flat)})
 
     return (
         texts.mapInArrow(deal, _PARCELS)
         .groupBy("bucket")
         .applyInArrow(keep_shared, _PARCELS)
         .groupBy("bucket")
-        .applyInArrow(gather, "id bigint, tokens array<bigint>")
+        .applyInArrow(gather, "id bigint, tokens array<bigint>, bitmap array<bigint>")
     )

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from itertools import combinations
@@ -97,6 +98,24 @@ def test_pairs_lose_no_link_between_different_texts(spark, monkeypatch):
     assert rows_of(members) == [(at, texts.index(text)) for at, text in enumerate(texts) if text]
 
 
+@pytest.mark.parametrize("edits", [1, 3])
+def test_a_crowd_of_near_copies_or_near_misses_is_not_expanded(spark, monkeypatch, edits):
+    draw, verified, verify = random.Random(0), [], jaccard._verified
+
+    def variant(number: int) -> str:
+        changed = draw.sample(range(4, 196), edits)
+        return " ".join(f"own{number}" if at in changed else f"t{at}" for at in range(200))
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    texts = list(map(variant, range(400)))
+    assert rows_of(jaccard.jaccard_components(documents(spark, texts))) == brute_force(texts, 5, 80)
+    assert sum(verified) < 0.1 * math.comb(len(texts), 2)
+
+
 def test_the_threshold_ids_and_extra_columns_without_any_broadcast(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, 0)
     eight = "a b c d e f g h"
