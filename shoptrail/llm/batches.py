@@ -21,7 +21,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets that bound each. Null is empty."""
-    binary = texts.fill_null("").cast(pa.large_binary())
+    binary = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
     _, offsets, data = binary.buffers()
     bounds = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(binary) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

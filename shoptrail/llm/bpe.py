@@ -2,25 +2,33 @@
 
 Appending bytes to a text can change its tokens only within a fixed distance of its end, the
 *lookahead* of the merge list (Berglund and van der Merwe, 2023). The encoder therefore holds a
-small window, emits the tokens that lie farther back, and needs the same memory for any text.
+small window, emits what lies farther back, and needs the same memory for any text. What it emits
+are *stretches* between token boundaries that are final; they are numbered many at a time.
 """
 
 import codecs
 import json
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import pairwise, repeat
+from functools import cached_property
+from itertools import accumulate, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import from_lists, offsets_of, text_bytes, to_lists, use_small_batches
+from shoptrail.llm.batches import (
+    from_lists,
+    offsets_of,
+    places_within,
+    text_bytes,
+    to_lists,
+    use_small_batches,
+)
 
 # The pieces within which byte-level tokenizers merge: words, contractions, numbers, symbols, space.
 _PIECE = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -29,9 +37,9 @@ _PIECE_LOOKAHEAD = 2
 # The bytes that a vocabulary file writes as themselves. The others are written from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_NO_MERGE = 1 << 29
+_NO_MERGE = (1 << 32) - 1
 _CHUNK = 1 << 16
-_REMEMBERED_PIECES = 1 << 18
+_STRETCHES_AT_ONCE = 1 << 20
 
 
 def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
@@ -90,97 +98,164 @@ class Codec:
     """Turns a stream of text chunks into token ids and back. Where it is cut does not matter."""
 
     def __init__(self, vocabulary: Vocabulary):
-        ids = {token: at for at, token in reversed(list(enumerate(vocabulary.tokens)))}
         specials = sorted(vocabulary.specials, key=len, reverse=True)
+        self._merger = _Merger(vocabulary)
         self._tokens = vocabulary.tokens
         self._token_array = pa.array(vocabulary.tokens, pa.large_binary())
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(vocabulary.merges)}
-        self._merged_ids = [ids[left + right] for left, right in vocabulary.merges]
         self._lookahead = sufficient_lookahead(vocabulary.merges)
         self._window = 2 * self._lookahead + max(map(len, vocabulary.tokens))
-        self._special_ids = vocabulary.specials
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
         self._held_characters = max(map(len, specials), default=0) + _PIECE_LOOKAHEAD
-        self._short_piece = lru_cache(_REMEMBERED_PIECES)(self._whole_piece)
 
-    def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
-        """Yield ids, packed as 32-bit integers, as soon as no further text can change them."""
+    def encode(self, chunks: Iterable[str]) -> Iterator[np.ndarray]:
+        """Yield ids as soon as no further text can change them."""
+        return (self._merger.number(stretches)[0] for stretches in self._stretches(chunks))
+
+    def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of whole texts, which take turns in one stream."""
+        numbered, waiting, held = [], [pa.array([], pa.binary())], 0
+        stretch_counts = np.zeros(len(texts), np.int64)
+        for row, text in enumerate(texts):
+            for stretches in self._stretches(_chunks(text)):
+                if held >= _STRETCHES_AT_ONCE:
+                    numbered.append(self._merger.number(pa.concat_arrays(waiting)))
+                    waiting, held = [], 0
+                waiting.append(stretches)
+                held += len(stretches)
+                stretch_counts[row] += len(stretches)
+        numbered.append(self._merger.number(pa.concat_arrays(waiting)))
+        ids, counts = map(np.concatenate, zip(*numbered))
+        return to_lists(ids, np.diff(offsets_of(counts)[offsets_of(stretch_counts)]))
+
+    def decode(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
+        """Yield text as its characters complete; at most three bytes wait for the next chunk."""
+        characters = codecs.getincrementaldecoder("utf-8")("replace")
+        for ids in chunks:
+            known = ids[(ids >= 0) & (ids < len(self._tokens))].astype(np.int64)
+            yield characters.decode(text_bytes(self._token_array.take(known))[0].tobytes())
+        yield characters.decode(b"", final=True)
+
+    def _stretches(self, chunks: Iterable[str]) -> Iterator[pa.Array]:
+        return (pa.array(some, pa.binary()) for some in self._transduce(chunks) if some)
+
+    def _transduce(self, chunks: Iterable[str]) -> Iterator[list[str] | list[bytes]]:
+        """The whole state is the end of the text: ``unmerged`` bytes, then ``unsplit`` ones."""
         unsplit, unmerged = "", b""
         for chunk in chunks:
             *closed, unsplit = self._special.split(unsplit + chunk)
             for text, special in zip(closed[0::2], closed[1::2]):
-                yield self._pieces(unmerged, _PIECE.findall(text))
-                yield _packed([self._special_ids[special]])
+                yield self._within_windows(unmerged, _pieces(text))
+                yield [special]
                 unmerged = b""
             complete, begun, unsplit = self._split(unsplit)
             if complete:
-                yield self._pieces(unmerged, complete)
+                yield self._within_windows(unmerged, complete)
                 unmerged = b""
             if begun:
-                stable, unmerged = self._stable_tokens(unmerged + begun.encode())
-                yield _packed(stable)
-        yield self._pieces(unmerged, _PIECE.findall(unsplit))
-
-    def decode(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
-        """Yield text as its characters complete; at most three bytes wait for the next chunk."""
-        characters = codecs.getincrementaldecoder("utf-8")("replace")
-        for ids in chunks:
-            known = ids[(ids >= 0) & (ids < len(self._tokens))].astype(np.int64)
-            yield characters.decode(text_bytes(self._token_array.take(known))[0].tobytes())
-        yield characters.decode(b"", final=True)
+                *stable, unmerged = self._slide(unmerged + begun.encode())
+                yield stable
+        yield self._within_windows(unmerged, _pieces(unsplit))
 
     def _split(self, text: str) -> tuple[list[str], str, str]:
         """The pieces that are complete, the sure start of the next one, and the text after it."""
-        pieces, held, latest = _PIECE.findall(text), 0, ""
+        pieces, held, latest = _pieces(text), 0, ""
         while pieces and held < self._held_characters:
             latest = pieces.pop()
             held += len(latest)
         # What stays behind of a long run is enough for the pattern to take it up as the same run.
-        begun = latest[: max(held - self._held_characters - _PIECE_LOOKAHEAD - 1, 0)]
+        sure = held - self._held_characters - _PIECE_LOOKAHEAD - 1
+        begun = latest[:sure] if sure > self._lookahead else ""
         return pieces, begun, text[len(text) - held + len(begun) :]
 
-    def _pieces(self, unmerged: bytes, pieces: list[str]) -> bytes:
-        """The ids of complete pieces, of which the first continues the ``unmerged`` bytes."""
-        if unmerged:
-            return self._whole_piece(pieces[0], unmerged) + self._pieces(b"", pieces[1:])
-        all_short = max(map(len, pieces), default=0) <= self._window
-        return b"".join(map(self._short_piece if all_short else self._whole_piece, pieces))
-
-    def _whole_piece(self, piece: str, unmerged: bytes = b"") -> bytes:
-        stable, rest = self._stable_tokens(unmerged + piece.encode())
-        return _packed(stable + self._merge(rest))
+    def _within_windows(self, unmerged: bytes, pieces: list[str]) -> list[str] | list[bytes]:
+        """Complete pieces as stretches. The first piece continues the ``unmerged`` bytes."""
+        if not unmerged and max(map(len, pieces), default=0) <= self._window:
+            return pieces
+        first, *others = (piece.encode() for piece in pieces)
+        return [stretch for piece in (unmerged + first, *others) for stretch in self._slide(piece)]
 
-    def _stable_tokens(self, data: bytes) -> tuple[list[int], bytes]:
-        """Slide the window over the start of a piece: its final tokens, and the bytes left."""
-        stable, done = [], 0
+    def _slide(self, data: bytes) -> Iterator[bytes]:
+        """Move the window over the start of a piece: yield its stable stretches, then the rest."""
+        done = 0
         while len(data) - done >= self._window:
-            limit = done + self._window - self._lookahead
-            for token in self._merge(data[done : done + self._window]):
-                if done + len(self._tokens[token]) > limit:
-                    break
-                stable.append(token)
-                done += len(self._tokens[token])
-        return stable, data[done:]
-
-    def _merge(self, window: bytes) -> list[int]:
-        """Apply the merges to one window: the lowest rank first, and leftmost among equals."""
-        rank_of = self._ranks.get
-        ids = list(map(self._byte_ids.__getitem__, window))
-        ranks = list(map(rank_of, pairwise(ids), repeat(_NO_MERGE)))
+            tokens = self._merger.merge(data[done : done + self._window])
+            ends = accumulate(len(self._tokens[token]) for token in tokens)
+            stable = max(end for end in ends if end <= self._window - self._lookahead)
+            yield data[done : done + stable]
+            done += stable
+        yield data[done:]
+
+
+class _Merger:
+    """Applies the merges, the lowest rank first and leftmost among equals."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids = {token: at for at, token in reversed(list(enumerate(vocabulary.tokens)))}
+        self._specials = vocabulary.specials
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+        self._merged_ids = np.array([ids[a + b] for a, b in vocabulary.merges], np.int32)
+        self._ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(vocabulary.merges)}
+        self._pairs = pd.Index([left << 32 | right for left, right in self._ranks], np.int64)
+
+    def merge(self, window: bytes) -> list[int]:
+        """The tokens of one window."""
+        ids = self._byte_ids[list(window)].tolist()
+        ranks = list(map(self._ranks.get, pairwise(ids), repeat(_NO_MERGE)))
         while ranks and (best := min(ranks)) != _NO_MERGE:
             at = ranks.index(best)
-            ids[at] = merged = self._merged_ids[best]
-            del ids[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((ids[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, ids[at + 1]), _NO_MERGE)
+            ids[at : at + 2] = [int(self._merged_ids[best])]
+            around = slice(max(at - 1, 0), at + 2)
+            ranks[around] = map(self._ranks.get, pairwise(ids[around]), repeat(_NO_MERGE))
         return ids
 
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+    def number(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches in a row, and the number in each. Equal ones are merged once."""
+        encoded = stretches.dictionary_encode()
+        data, offsets = text_bytes(encoded.dictionary)
+        symbols, counts = self._byte_ids[data], np.diff(offsets)
+        for special, token in self._specials.items():
+            if (at := encoded.dictionary.index(special.encode()).as_py()) >= 0:
+                symbols[offsets[at]], counts[at] = token, 1
+        self._merge_in_place(symbols, offsets, counts)
+        merged = symbols[np.repeat(offsets[:-1], counts) + places_within(counts)]
+        return from_lists(to_lists(merged, counts).take(encoded.indices))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return found.astype(np.uint32).reshape(left.shape)
+
+    def _merge_in_place(self, symbols: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        """Stretches of one length are the rows of a matrix, between two columns of -1.
+
+        Each row makes its best merge or is finished, and then joins those that are one shorter.
+        """
+        lengths, longest = counts.copy(), counts.max(initial=0)
+        rows = np.empty(0, np.int64)
+        ids, ranks = np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.uint32)
+        for length in range(longest, 0, -1):
+            joining, places = np.flatnonzero(lengths == length), np.arange(length)
+            fresh = np.full((len(joining), length + 2), -1, np.int32)
+            fresh[:, 1:-1] = symbols[starts[joining, None] + places]
+            rows, ids = np.concatenate([rows, joining]), np.concatenate([ids, fresh])
+            ranks = np.concatenate([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            merges = best != _NO_MERGE
+            symbols[starts[rows[~merges], None] + places] = ids[~merges, 1:-1]
+            counts[rows[~merges]] = length
+
+            stays = merges[:, None] & (np.arange(-1, length + 1) != at[:, None])
+            ids, ranks = ids[stays].reshape(-1, length + 1), ranks[stays[:, 1:]].reshape(-1, length)
+            rows, at, row = rows[merges], at[merges], np.arange(len(ids))
+            ids[row, at] = merged = self._merged_ids[best[merges]]
+            ranks[row, at - 1] = self._rank(ids[row, at - 1], merged)
+            ranks[row, at] = self._rank(merged, ids[row, at + 1])
+
+
+def _pieces(text: str) -> list[str]:
+    # Holding on to the interpreter lock between matches nearly halves the time.
+    return _PIECE.findall(text, concurrent=False)
 
 
 def _chunks(whole: str | np.ndarray) -> Iterator:
@@ -198,10 +273,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = shared.value.codec
-        packed = [b"".join(codec.encode(_chunks(text or ""))) for text in texts.to_pylist()]
-        counts = np.array([len(ids) // 4 for ids in packed], np.int64)
-        return to_lists(np.frombuffer(b"".join(packed), np.int32), counts)
+        return shared.value.codec.encode_all(texts.fill_null("").to_pylist())
 
     return docs.withColumn("token_ids", encode("text"))
 

@@ -1,6 +1,7 @@
 import hashlib
 import os
-from itertools import islice, repeat
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shoptrail.llm import queries
+from shoptrail.llm import bpe, queries
 from shoptrail.llm.bpe import Vocabulary, decode_tokens, encode_texts, sufficient_lookahead
 from tests.compare import rows_of
 from tests.llm.corpus import (
@@ -71,9 +72,25 @@ def test_decoding_equals_the_library_even_on_broken_bytes(vocabulary, library, i
 
 
 def test_tokens_keep_up_with_an_endless_word(vocabulary):
-    emitted = b"".join(islice(vocabulary.codec.encode(repeat("streaming" * 10)), 100))
-    length = sum(len(vocabulary.tokens[at]) for at in np.frombuffer(emitted, np.int32))
-    assert 9_000 - 500 < length <= 9_000
+    read = emitted = 0
+
+    def endless() -> Iterator[str]:
+        nonlocal read
+        while True:
+            read += 90
+            yield "streaming" * 10
+
+    for ids in islice(vocabulary.codec.encode(endless()), 100):
+        emitted += sum(len(vocabulary.tokens[at]) for at in ids)
+        assert read - 500 < emitted <= read
+
+
+def test_texts_keep_their_own_tokens_when_a_batch_is_numbered_in_parts(vocabulary, monkeypatch):
+    texts = ["one two three " * 9, "", "<|endoftext|>", "four"] * 3
+    at_once = vocabulary.codec.encode_all(texts)
+    monkeypatch.setattr(bpe, "_CHUNK", 20)
+    monkeypatch.setattr(bpe, "_STRETCHES_AT_ONCE", 5)
+    assert vocabulary.codec.encode_all(texts) == at_once
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
