@@ -275,7 +275,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return shared.value.codec.encode_all(texts.fill_null("").to_pylist())
 
-    return docs.withColumn("token_ids", encode("text"))
+    # Unmarked, the optimizer would encode afresh inside each function that takes the ids.
+    return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     assert_extras_kept,
     document,
     documents,
+    plan_of,
     records,
     sample_table,
     with_clashing_columns,
@@ -121,4 +122,6 @@ def test_query_digests(spark, sample_dir, library):
 
     docs = sample_table(sample_dir, "documents")
     expected = sorted((doc["doc_id"], *digests(doc["text"])) for doc in docs)
-    assert rows_of(queries.token_digests(spark, sample_dir)) == expected
+    result = queries.token_digests(spark, sample_dir)
+    assert plan_of(result).count("encode(text") == 1
+    assert rows_of(result) == expected
