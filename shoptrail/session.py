@@ -125,3 +125,10 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     """A partition count for data whose layout stays fixed, where Spark cannot adapt it."""
     wanted = max(row_count // _MIN_PARTITION_ROWS, _MIN_PARTITIONS)
     return min(wanted, shuffle_partitions(spark))
+
+
+def settings_for(row_count: int) -> dict[str, str]:
+    """Settings for work on so many rows. For a few, planning stage by stage costs the most."""
+    if row_count >= _MIN_PARTITION_ROWS:
+        return {}
+    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}

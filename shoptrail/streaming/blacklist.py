@@ -17,7 +17,7 @@ from shoptrail.operators.counters import city_field, user_ad_field
 from shoptrail.operators.joins import lookup_join
 from shoptrail.plans.abuse import arrival_slot
 from shoptrail.plans.ad_archive import import_blacklist
-from shoptrail.session import cached
+from shoptrail.session import cached, session_settings, settings_for
 from shoptrail.sources.keyvalue import (
     BLACKLIST_SET,
     CITY_TOTALS_HASH,
@@ -97,17 +97,21 @@ class Blacklist(StreamJob):
         )
         with cached(cells):
             # Computing the batch also commits Spark's state, which a replayed batch must do too.
-            if not cells.count():
-                return
-            if not self._journal.has(batch_id):
-                self._journal.upsert(self._decide(cells, batch_id), batch_id)
-            decisions = self._journal.batch(batch_id)
-            of_banned, new_bans = decisions.agg(F.count("last_slot"), F.count_if("new_ban")).first()
-            if of_banned:
-                self._banned_pairs.upsert(decisions.where(F.col("last_slot").isNotNull()), batch_id)
-            if new_bans:
-                ban_users(self.store, decisions.where("new_ban").select("user_id"))
-            self._publish(cells, decisions.where(F.col("added") > 0), batch_id)
+            if count := cells.count():
+                with session_settings(cells.sparkSession, settings_for(count)):
+                    self._publish(cells, self._record(cells, batch_id), batch_id)
+
+    def _record(self, cells: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's decisions and bans, and return the pairs that had clicks admitted."""
+        if not self._journal.has(batch_id):
+            self._journal.upsert(self._decide(cells, batch_id), batch_id)
+        decisions = self._journal.batch(batch_id)
+        of_banned = decisions.where(F.col("last_slot").isNotNull())
+        if not of_banned.isEmpty():
+            self._banned_pairs.upsert(of_banned, batch_id)
+            if not of_banned.where("new_ban").isEmpty():
+                ban_users(self.store, of_banned.where("new_ban").select("user_id"))
+        return decisions.where(F.col("added") > 0)
 
     def _publish(self, cells: DataFrame, decisions: DataFrame, batch_id: int) -> None:
         self.add_to_store(_counter_increments(decisions), batch_id)
