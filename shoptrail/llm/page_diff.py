@@ -22,8 +22,8 @@ from shoptrail.llm.batches import use_small_batches
 from shoptrail.llm.frames import digest, text_or_empty, with_fields
 from shoptrail.llm.html_lines import UNDECLARED, Line, text_lines
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.sequences import CHUNK, with_following
-from shoptrail.session import materialize, supersede
+from shoptrail.operators.ranking import global_rank
+from shoptrail.session import materialize
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 # Two pages are versions of one page if neither has this much text that the other lacks.
@@ -90,7 +90,7 @@ def _shared_lines(located: DataFrame) -> DataFrame:
     """``(key, lines)``: the numbers of the lines that a page shares with its nearest neighbour.
 
     In the order of paths, the page with the longest common start is the next or the previous one.
-    That order is cut into ranges, so a large host is spread over many tasks.
+    Pages meet by their numbers in that order, so a large host is spread over all tasks.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -104,30 +104,29 @@ def _shared_lines(located: DataFrame) -> DataFrame:
         found = list(map(_difference, pages.to_pylist(), neighbours.to_pylist()))
         return pa.array(found, pa.struct({"nearness": pa.int32(), "own": places, "other": places}))
 
-    ordered = materialize(
+    outlines = (
         located.select("key", "host", "path", outline("html").alias("outline"))
         .groupBy("key", "host")
         .agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
         .where(F.size("outline") > 0)
-        .repartitionByRange("host", "path", "key")
-        .withColumn(CHUNK, F.spark_partition_id())
     )
-    pairs = with_following(ordered, "host", ["path", "key"], ["key", "path", "outline"])
-    found = difference(F.struct("path", "outline"), "next_1").alias("found")
+    ordered = global_rank(outlines, ["host", "path", "key"]).select(
+        "host", "rank", F.struct("key", "path", "outline").alias("page")
+    )
+    following = ordered.select("host", F.col("rank") - 1, "page").toDF("host", "rank", "next")
 
     def side(key: str, lines: str) -> Column:
         shared = F.size(lines).alias("size"), F.col(lines).alias("lines")
         verdict = F.struct("found.nearness", *shared)
         return F.struct(F.col(key).alias("key"), verdict.alias("verdict"))
 
-    return supersede(
-        pairs.where(F.col("next_1").isNotNull())
-        .select("key", F.col("next_1.key").alias("next_key"), found)
-        .select(F.inline(F.array(side("key", "found.own"), side("next_key", "found.other"))))
+    return materialize(
+        ordered.join(following, ["host", "rank"])
+        .withColumn("found", difference("page", "next"))
+        .select(F.inline(F.array(side("page.key", "found.own"), side("next.key", "found.other"))))
         .groupBy("key")
         .agg(F.max("verdict")["lines"].alias("lines"))
-        .where(F.size("lines") > 0),
-        ordered,
+        .where(F.size("lines") > 0)
     )
 
 
