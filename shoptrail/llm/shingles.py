@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import offsets_of, runs, text_bytes, to_lists, use_small_batches
@@ -23,7 +23,7 @@ BITMAP_WORDS = 8
 _FINGERPRINT_BITS = 57
 _BUCKET_POSTINGS = 1 << 20
 _MAX_COMMON_SHINGLES = 1 << 20
-_PARCELS = "bucket bigint, ids binary, shingles binary"
+_PARCELS = "bucket int, ids binary, shingles binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +99,7 @@ def _parcels(keys: np.ndarray, buckets: int, ids: np.ndarray, shingles: np.ndarr
         pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(values[order])])
         for values in (ids, shingles)
     ]
-    return pa.table([used.astype(np.int64), *packed], ["bucket", "ids", "shingles"])
+    return pa.table([used.astype(np.int32), *packed], ["bucket", "ids", "shingles"])
 
 
 def _postings(parcels: pa.Table) -> list[np.ndarray]:
@@ -152,10 +152,10 @@ def shared_tokens(texts: DataFrame, measured: DataFrame, width: int) -> DataFram
         flat = np.concatenate(sets), np.array(list(map(len, sets)))
         return pa.table({"id": owners, "tokens": to_lists(*flat), "bitmap": _bitmaps(*flat)})
 
-    return (
-        texts.mapInArrow(deal, _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(keep_shared, _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(gather, "id bigint, tokens array<bigint>, bitmap array<bigint>")
-    )
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        """One task per bucket. Hashing would give some tasks several and others none."""
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    shared = by_bucket(texts.mapInArrow(deal, _PARCELS)).applyInArrow(keep_shared, _PARCELS)
+    sets = "id bigint, tokens array<bigint>, bitmap array<bigint>"
+    return by_bucket(shared).applyInArrow(gather, sets)
