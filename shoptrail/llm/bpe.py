@@ -29,6 +29,7 @@ from shoptrail.llm.batches import (
     to_lists,
     use_small_batches,
 )
+from shoptrail.llm.frames import with_fields
 
 # The pieces within which byte-level tokenizers merge: words, contractions, numbers, symbols, space.
 _PIECE = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -135,6 +136,12 @@ class Codec:
             yield characters.decode(text_bytes(self._token_array.take(known))[0].tobytes())
         yield characters.decode(b"", final=True)
 
+    def decode_all(self, token_ids: pa.Array) -> pa.Array:
+        """The texts of whole lists of ids."""
+        ids, counts = from_lists(token_ids)
+        lists = (ids[start:end] for start, end in pairwise(offsets_of(counts)))
+        return pa.array(["".join(self.decode(_chunks(one))) for one in lists], pa.string())
+
     def _stretches(self, chunks: Iterable[str]) -> Iterator[pa.Array]:
         return (pa.array(some, pa.binary()) for some in self._transduce(chunks) if some)
 
@@ -290,9 +297,20 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(token_ids: pa.Array) -> pa.Array:
-        codec = shared.value.codec
-        ids, counts = from_lists(token_ids)
-        lists = (ids[start:end] for start, end in pairwise(offsets_of(counts)))
-        return pa.array(["".join(codec.decode(_chunks(one))) for one in lists], pa.string())
+        return shared.value.codec.decode_all(token_ids)
 
     return rows.withColumn("decoded", decode("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` followed by ``decode_tokens``, with one Python worker per task, not two."""
+    use_small_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec = shared.value.codec
+        ids = codec.encode_all(texts.fill_null("").to_pylist())
+        return pa.StructArray.from_arrays([ids, codec.decode_all(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, round_trip("text"))
