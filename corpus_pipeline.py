@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.names import named
-from shoptrail.llm.bpe import decode_tokens, encode_texts
+from shoptrail.llm.bpe import encode_and_decode
 from shoptrail.llm.frames import text_or_empty
 from shoptrail.llm.jaccard import jaccard_components
 from shoptrail.llm.language import UNDETERMINED, identify_languages, train_network
@@ -83,8 +83,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, and whether decoding them restores its text. Null is empty."""
-    vocabulary = standard_vocabulary()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, standard_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
