@@ -4,6 +4,7 @@ import os
 import time
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR_MS, MINUTE_MS
 from shoptrail.sources import keyvalue
-from shoptrail.sources.schemas import ACTIONS, ADS_LOG, BLOCKED_USERS, COUNTERS
+from shoptrail.sources.schemas import ACTIONS, ADS_LOG, BLOCKED_USERS, COUNTERS, USERS
 from shoptrail.streaming import audience, blacklist, geography, ingest, orders, shop, trends
 from shoptrail.streaming.counters import SharedCounters
 from shoptrail.streaming.job import StreamJob, run_together, stop_all
 from shoptrail.streaming.replay import replay
 from tests.compare import rows_of
-from tests.tables import action, frame, message
+from tests.tables import action, frame, message, write_tables
 
 
 def publish(job: StreamJob, arrived_ms: int, *lines: str) -> None:
@@ -151,6 +152,31 @@ def test_dashboard_publishes_three_outputs_from_the_same_clicks(spark, configure
     assert stored(job, "top3_ads_per_day:1970-01-01") == {"a": '{"2":3,"1":2}'}
 
 
+def test_dashboard_sums_cities_that_spell_one_field(spark, configure):
+    job = blacklist.CleanAdDashboard(spark, configure())
+    send(job, 0, "1 x:y z u 1", "1 x:y z u 1", "1 x y:z u 1")
+    assert stored(job, keyvalue.CITY_TOTALS_HASH) == {"1970-01-01:x:y:z:1": "3"}
+
+
+@pytest.mark.parametrize(
+    ("refresh_seconds", "expected"),
+    [(600, [("1", "f", 30, 2)]), (0, [("1", "f", 30, 1), ("1", "f", 40, 1)])],
+)
+def test_audience_loads_the_users_once_per_interval(spark, configure, refresh_seconds, expected):
+    config = configure(run_once=False, trigger_seconds=0.1, refresh_seconds=refresh_seconds)
+    job = audience.AudienceCounts(spark, config)
+    queries = job.start()
+    try:
+        for age in (39, 40):
+            write_tables(Path(config.data_dir), {USERS: [(7, "login", "name", age, None, "f")]})
+            publish(job, 0, "1 a c 7 1")
+            queries[0].processAllAvailable()
+    finally:
+        stop_all(queries)
+        job.close()
+    assert rows_of(job.result()) == expected
+
+
 def test_city_totals_follow_the_configured_time_zone(spark, configure):
     job = geography.CityDailyCounts(spark, configure(time_zone="Asia/Shanghai"))
     send(job, 0, "1543247999999 华北 北京 1 1", "1543248000000 华北 北京 1 1", "abc 华北 北京 3 1")
