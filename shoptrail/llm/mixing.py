@@ -1,25 +1,27 @@
 """Interleaving sources so that every prefix of the mix holds each at its target weight.
 
-This is Pfair scheduling (Baruah et al., 1996) with one block of documents per slot. Block ``j``,
-from 0, of a source with share ``w`` is released at slot ``floor(j / w)`` and due before slot
-``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline, so no
-source is ever a whole block ahead of its share or behind it.
-
-The schedule repeats, so only one period is worked out; a block's slot follows by arithmetic.
+Each source is shuffled and cut into blocks, and the blocks take their slots in Pfair order, so no
+source is ever a whole block ahead of its share or behind it. The order is worked out from the
+weights and the counts alone, and the documents themselves are shuffled once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.names import unused_name
 from shoptrail.functions.numbers import ceil_div, floor_div
 from shoptrail.llm.frames import with_fields
-from shoptrail.llm.spans import let
+from shoptrail.llm.pfair import pfair_order
 from shoptrail.operators.joins import lookup_join
-from shoptrail.session import materialize, shuffle_partitions
+from shoptrail.session import materialize, shuffle_partitions, supersede
 
 BLOCK_ROWS = 4
-MAX_PERIOD = 6_000
+MAX_LANES = 6_000
+
+# With this many digits, the products within one frame of the order stay inside 64 bits.
+_WEIGHT_DIGITS = 14
 
 
 def tempered_weights(
@@ -36,58 +38,66 @@ def tempered_weights(
 
 
 def _lanes(weights: DataFrame) -> DataFrame:
-    """Give each weighted source its ``lane`` and the ``slots`` per period that it earns."""
+    """Give each weighted source its ``lane_key`` and its weight as a whole number of ``parts``."""
     weight = F.col("weight").cast("double")
     listed = materialize(
         weights.where((weight > 0) & (weight < float("inf")))
         .groupBy(F.array("source").alias("source_key"))
         .agg(F.sum(weight).alias("weight"))
     )
-    total, whole = listed.agg(F.sum(weight), F.bool_and(weight == F.rint(weight))).first()
-    slots = weight if not total or (whole and total <= MAX_PERIOD) else weight / total * MAX_PERIOD
-    slots = F.round(slots, 9)
-    lane = F.when(slots >= 1, F.col("source_key")).otherwise(F.array())
-    return listed.select("source_key", lane.alias("lane"), slots.alias("slots"))
+    total = listed.agg(F.sum(weight)).first()[0] or 1.0
+    part = 10.0 ** (math.floor(math.log10(total)) + 1 - _WEIGHT_DIGITS)
+    parts = F.greatest(F.rint(weight / part).cast("bigint"), F.lit(1))
+    lane_key = F.when(weight * MAX_LANES >= total, F.col("source_key")).otherwise(F.array())
+    return listed.select("source_key", lane_key.alias("lane_key"), parts.alias("parts"))
+
+
+def _quotas(lanes: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
+    """``(lane, lane_key, parts, blocks)`` for at most ``MAX_LANES`` sources and the pool."""
+    blocks = sizes.groupBy("lane_key").agg(ceil_div(F.sum("count"), block_rows).alias("blocks"))
+    quota = F.struct("lane_key", "parts", F.zeroifnull("blocks").alias("blocks"))
+    return materialize(
+        lanes.groupBy("lane_key")
+        .agg(F.sum("parts").alias("parts"))
+        .join(blocks, "lane_key", "left")
+        .agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
+        .select(F.posexplode("quotas").alias("lane", "quota"))
+        .select("lane", "quota.*")
+    )
 
 
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """``(lane, period, turns)``: the slots of a period that earliest-deadline-first gives a lane.
+def _bucket_plans(lanes: DataFrame, sizes: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """A ``plan`` for each bucket of a lane, and the first slot for which a lane has no block.
 
-    Every lane has a slot, so there are at most ``MAX_PERIOD`` lanes.
+    A plan has the lane's ``share``, its rows ``before`` the bucket, and the ``slots`` of the
+    blocks that the bucket's rows fall into.
     """
-    period, quotas = F.col("period"), F.col("quotas")
-
-    def assign(turns: Column, slot: Column) -> Column:
-        def next_block(taken: Column, lane: Column) -> Column:
-            release = F.floor(F.size(taken) * period / quotas[lane]["slots"])
-            deadline = F.ceil((F.size(taken) + 1) * period / quotas[lane]["slots"])
-            return F.when(release <= slot, F.struct(deadline.alias("deadline"), lane.alias("lane")))
-
-        def give_to(chosen: Column) -> Column:
-            extended = F.concat(turns[chosen], F.array(slot))
-            return F.transform(turns, lambda own, at: F.when(at == chosen, extended).otherwise(own))
-
-        return let(F.array_min(F.transform(turns, next_block))["lane"], give_to)
-
-    nothing_taken = F.array_repeat(F.array().cast("array<bigint>"), F.size(quotas))
-    turns = F.aggregate(F.sequence(F.lit(0), period - 1), nothing_taken, assign)
-    return (
-        lanes.groupBy("lane")
-        .agg(F.floor(F.sum("slots")).alias("slots"))
-        .where(F.col("slots") > 0)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("lane", "slots"))).alias("quotas"),
-            F.sum("slots").alias("period"),
-        )
-        .select("quotas", "period", F.posexplode(turns).alias("number", "turns"))
-        .select(quotas[F.col("number")]["lane"].alias("lane"), "period", "turns")
+    spark, quotas = sizes.sparkSession, _quotas(lanes, sizes, block_rows)
+    listed = sorted(quotas.select("lane", "parts", "blocks").collect())
+    parts = [quota.parts for quota in listed]
+    whole = sum(parts)
+    # A lane runs dry by the deadline of its first missing block, so no later slot is needed.
+    needed = min((-(-(quota.blocks + 1) * whole // quota.parts) for quota in listed), default=0)
+    order = materialize(pfair_order(spark, parts, needed))
+    unfilled = order.join(F.broadcast(quotas), "lane").where(F.col("block") == F.col("blocks"))
+    horizon = unfilled.agg(F.min("slot")).first()[0] or 0
+
+    so_far = F.sum("count").over(Window.partitionBy("lane_key").orderBy("bucket"))
+    first, last = F.col("before"), F.col("before") + F.col("count") - 1
+    blocks = F.sequence(floor_div(first, block_rows), floor_div(last, block_rows))
+    leftover = horizon + 1 + F.col("block") * len(parts) + F.col("lane")
+    slots = F.sort_array(F.collect_list(F.coalesce("slot", leftover)))
+    plans = (
+        sizes.join(F.broadcast(quotas), "lane_key")
+        .withColumn("before", so_far - F.col("count"))
+        .repartition(shuffle_partitions(spark), "lane", "bucket")
+        .withColumn("block", F.explode(blocks))
+        .join(order.where(F.col("slot") < horizon), ["lane", "block"], "left")
+        .groupBy("lane_key", "bucket", "before", (F.col("parts") / whole).alias("share"))
+        .agg(slots.alias("slots"))
+        .select("lane_key", "bucket", F.struct("share", "before", "slots").alias("plan"))
     )
-
-
-def _slot(schedule: Column, block: Column) -> Column:
-    turns = F.size(schedule["turns"])
-    in_period = schedule["turns"][(block % turns).cast("int")]
-    return F.floor(block / turns) * schedule["period"] + in_period
+    return supersede(plans, quotas, order), horizon
 
 
 def mix_sources(
@@ -102,50 +112,43 @@ def mix_sources(
     - ``block``, ``slot``: its block within the source, and that block's place in the mix;
     - ``position``: a unique number by which the rows are to be read;
     - ``in_mix``: true up to the first slot for which a source has no block left. After that the
-      targets cannot be met without repeating documents.
+      targets cannot be met without repeating documents, and the remaining blocks just take turns.
 
-    Whole weights that sum to at most ``MAX_PERIOD`` are met exactly. Others are rounded down to
-    that many parts, and sources too light for one part are pooled and mixed as one. Weights listed
-    twice add up. A null source is a source like any other. Rows whose source has no positive,
-    finite weight get nulls and are not in the mix. Rows with the same or a null ``doc_id`` take
-    neighbouring places in no particular order. The text is never looked at.
+    Weights count to the 14th digit of their sum, and those listed twice add up. Sources with less
+    than one part in ``MAX_LANES`` are pooled and mixed as one. A null source is a source like any
+    other. Rows whose source has no positive, finite weight get nulls and are not in the mix. Rows
+    with the same or a null ``doc_id`` take neighbouring places in no particular order. The text is
+    never looked at.
     """
+    if block_rows < 1:
+        raise ValueError("a block must have a row")
     lanes = _lanes(weights)
-    source_key, lane, ticket, bucket, before, schedule = (
-        unused_name(docs, stem)
-        for stem in ("source_key", "lane", "ticket", "bucket", "before", "schedule")
+    source_key, lane, ticket, bucket, plan = (
+        unused_name(docs, stem) for stem in ("source_key", "lane", "ticket", "bucket", "plan")
     )
     # A lane is numbered in ranges of tickets, so that a large source is spread over all tasks.
     bucket_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     drawn = F.xxhash64(F.lit(seed), "doc_id")
     in_range = F.shiftright(drawn, 64 - bucket_bits)
     keyed = docs.withColumns({source_key: F.array("source"), ticket: drawn, bucket: in_range})
-    lane_of_source = lanes.select("source_key", "lane").toDF(source_key, lane)
+    lane_of_source = lanes.select("source_key", "lane_key").toDF(source_key, lane)
     dealt = lookup_join(keyed, lane_of_source, source_key, "left")
 
-    sizes = materialize(dealt.groupBy(lane, bucket).count())
-    so_far = F.sum("count").over(Window.partitionBy(lane).orderBy(bucket))
-    offsets = sizes.select(lane, bucket, (so_far - F.col("count")).alias(before))
-    schedules = materialize(
-        _one_period(lanes).select("lane", F.struct("period", "turns")).toDF(lane, schedule)
-    )
-    blocks = sizes.groupBy(lane).agg(ceil_div(F.sum("count"), block_rows).alias("blocks"))
-    first_missing = F.min(_slot(F.col(schedule), F.col("blocks")))
-    horizon = blocks.join(schedules, lane).agg(first_missing).first()[0] or 0
-
+    sizes = materialize(dealt.groupBy(lane, bucket).count().toDF("lane_key", "bucket", "count"))
+    plans, horizon = _bucket_plans(lanes, sizes, block_rows)
     in_bucket = F.row_number().over(Window.partitionBy(lane, bucket).orderBy(ticket))
-    numbered = (
-        dealt.withColumn(ticket, in_bucket - 1)
-        .join(offsets, [lane, bucket], "left")
-        .join(F.broadcast(schedules), lane, "left")
+    numbered = dealt.withColumn(ticket, in_bucket - 1).join(
+        plans.toDF(lane, bucket, plan), [lane, bucket], "left"
     )
-    number = F.col(before) + F.col(ticket)
-    slot = _slot(F.col(schedule), floor_div(number, block_rows))
+    before = F.col(plan)["before"]
+    number = before + F.col(ticket)
+    block = floor_div(number, block_rows)
+    slot = F.col(plan)["slots"][(block - floor_div(before, block_rows)).cast("int")]
     placement = F.struct(
-        (F.array_size(F.col(schedule)["turns"]) / F.col(schedule)["period"]).alias("target_share"),
-        F.when(slot.isNotNull(), floor_div(number, block_rows)).alias("block"),
+        F.col(plan)["share"].alias("target_share"),
+        block.alias("block"),
         slot.alias("slot"),
         (slot * block_rows + number % block_rows).alias("position"),
         F.coalesce(slot < horizon, F.lit(False)).alias("in_mix"),
     )
-    return with_fields(numbered, placement).drop(source_key, lane, ticket, bucket, before, schedule)
+    return with_fields(numbered, placement).drop(source_key, lane, ticket, bucket, plan)

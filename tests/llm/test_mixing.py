@@ -51,6 +51,22 @@ def test_every_prefix_is_within_one_block_of_the_targets(spark):
     assert len(slots) not in {row["slot"] for row in rows}
 
 
+def test_the_deviation_does_not_grow_over_a_long_mix(spark):
+    weights = {"web": 700_001, "books": 299_683, "letters": 316}
+    docs = corpus(spark, {"web": 21_000, "books": 9_000, "letters": 12})
+    placed = mix_sources(docs, frame(spark, list(weights.items()), WEIGHTS), block_rows=1)
+    mixed = records(placed.where("in_mix").select("slot", "source", "target_share"))
+    assert len(mixed) > 29_990 and largest_deviation(mixed, weights) < 1
+    assert all(row["target_share"] == weights[row["source"]] / 10**6 for row in mixed)
+
+
+def test_a_source_of_almost_no_weight_still_has_its_places(spark):
+    weights = frame(spark, [("a", 1.0), ("faint", 1e-30)], WEIGHTS)
+    placed = mix_sources(corpus(spark, {"a": 3, "faint": 2}), weights, block_rows=1)
+    order = rows_of(placed.select("position", "source", "in_mix"))
+    assert [row[1:] for row in order] == [("a", True)] * 3 + [("faint", False)] * 2
+
+
 def test_the_order_ignores_partitioning_but_follows_the_seed(spark):
     docs = corpus(spark, {"a": 40, "b": 20})
     weights = frame(spark, [("a", 0.5), ("b", 0.25), ("a", 0.25)], WEIGHTS)
