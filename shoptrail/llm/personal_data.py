@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers are recognized by
 seed a bootstrap in the manner of Snowball (Agichtein and Gravano, 2000). Every token that looks
 like an identifier is an *instance*, the words around it are its *patterns*, and the two form a
 graph. A pattern is as reliable as its instances, an instance as its best trusted pattern, and
-repeating that lets ``call _ today`` or ``password=_`` reveal identifiers of no known form.
+repeating that lets ``call _ today`` reveal identifiers of no known form. Values that a label such
+as ``password=`` names are seeds too, so secrets and account numbers induce patterns of their own.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from shoptrail.functions.names import unused_name
 from shoptrail.llm.frames import digest, text_or_empty
 from shoptrail.llm.spans import let, matches, replace_spans, running
 from shoptrail.operators.joins import lookup_join
-from shoptrail.session import materialize, release
+from shoptrail.session import materialize, release, supersede
 
 
 def _digits(value: Column) -> Column:
@@ -78,12 +79,21 @@ _CANDIDATE = _Format(
 _KINDS = [*VALIDATED_KINDS, DISCOVERED_KIND]
 _ANY_CUE = "[0-9@]"
 
+# Left contexts, as patterns have them, that name their value as a secret or a personal number.
+_LABEL = (
+    r"\A(?:(?:password|passwd|passphrase|secret|token|(?:api|access|private|secret)[ _-]?key"
+    r"|ssn|iban|passport|phone|mobile|tel)[\"'.]? ?[=:]"
+    r"|(?:account|card|passport|phone|security) (?:no|number)[.:]{0,2}) ?[\"']?_\z"
+)
+
 _CONTEXT_CHARACTERS = 48
 _GLUE = r"[^\p{L}\p{N}]{0,4}+"
 # Each pattern counts as having this many further instances that are not personal data.
 _DOUBT = 2
 # What an instance keeps of its pattern's confidence, so that trust fades away from the seeds.
 _DECAY = 0.95
+# An instance with fewer trusted patterns than this among its own is a common string, like a date.
+_MIN_TRUSTED_SHARE = 0.05
 
 
 def _find(text: Column, form: _Format, with_context: bool = False) -> Column:
@@ -149,11 +159,13 @@ def _mentions(text: Column) -> Column:
     return let(F.sort_array(F.transform(found, event))["mention"], sweep)
 
 
-def bootstrap(edges: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
-    """``(instance, confidence)`` of the instances discovered in a graph of distinct edges.
+def bootstrap(
+    edges: DataFrame, min_confidence: float, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """The trusted ``(pattern, confidence)`` and discovered ``(instance, confidence)`` of a graph.
 
-    The edges are ``(pattern, instance, is_seed)``. Each iteration reaches one pattern farther from
-    the seeds; the bootstrap ends early once it discovers nothing new.
+    Its edges are distinct ``(pattern, instance, is_seed)``. Labels are trusted from the start. Each
+    iteration reaches one pattern farther; the bootstrap ends early once it discovers nothing new.
     """
     open_edges = edges.where(~F.col("is_seed")).select("pattern", "instance")
     tallies = materialize(
@@ -161,27 +173,34 @@ def bootstrap(edges: DataFrame, min_confidence: float, iterations: int) -> DataF
         .agg(F.count_if("is_seed").cast("double").alias("credit"), F.count("*").alias("instances"))
         .where(F.col("credit") < F.col("instances"))
     )
-    discovered, count = open_edges.select("instance", F.lit(0.0).alias("confidence")).limit(0), 0
+    nothing = open_edges.withColumn("confidence", F.lit(0.0)).limit(0)
+    trusted, discovered, count = nothing.drop("instance"), nothing.drop("pattern"), 0
+    earned_share = F.round(F.sum("credit"), 6) / (F.sum("instances") + _DOUBT)
+    reliability = F.when(F.col("pattern").rlike(_LABEL), 1.0).otherwise(earned_share)
     for _ in range(iterations):
         earned = lookup_join(open_edges, discovered, "instance")
-        trusted = materialize(
+        trusted = supersede(
             tallies.union(earned.select("pattern", "confidence", F.lit(0)))
             .groupBy("pattern")
-            .agg((F.round(F.sum("credit"), 6) / (F.sum("instances") + _DOUBT)).alias("reliability"))
+            .agg(reliability.alias("reliability"))
             .where(F.col("reliability") >= min_confidence)
+            .select("pattern", F.round(F.col("reliability") * _DECAY, 4).alias("confidence")),
+            trusted,
         )
-        previous, previous_count = discovered, count
-        discovered = materialize(
-            lookup_join(open_edges, trusted, "pattern")
+        trusted_share = (F.count("confidence") / F.count("*")).alias("trusted_share")
+        discovered = supersede(
+            lookup_join(open_edges, trusted, "pattern", "left")
             .groupBy("instance")
-            .agg(F.round(F.max("reliability") * _DECAY, 4).alias("confidence"))
+            .agg(F.max("confidence").alias("confidence"), trusted_share)
+            .where(F.col("trusted_share") >= _MIN_TRUSTED_SHARE)
+            .drop("trusted_share"),
+            discovered,
         )
-        release(previous, trusted)
-        count = discovered.count()
+        previous_count, count = count, discovered.count()
         if count == previous_count:
             break
     release(tallies)
-    return discovered
+    return trusted, discovered
 
 
 def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
@@ -193,20 +212,23 @@ def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int) -
         )
     )
     is_seed = F.col("kind_number") < len(_FORMATS)
+    in_context = mentions.withColumn("pattern", F.explode(F.array_compact("patterns")))
     edges = materialize(
-        mentions.select(F.explode("patterns").alias("pattern"), "instance", "kind_number")
-        .where(F.col("pattern").isNotNull())
-        .groupBy("pattern", "instance")
-        .agg(F.bool_or(is_seed).alias("is_seed"))
+        in_context.groupBy("pattern", "instance").agg(F.bool_or(is_seed).alias("is_seed"))
     )
-    discovered = bootstrap(edges, min_confidence, iterations)
-    spans = materialize(
-        lookup_join(mentions.where(~is_seed), discovered, "instance")
+    trusted, discovered = bootstrap(edges, min_confidence, iterations)
+    place = ("text_key", "start", "kind_number", "end")
+    by_pattern = lookup_join(in_context.where(~is_seed), trusted, "pattern")
+    by_instance = lookup_join(mentions.where(~is_seed), discovered, "instance")
+    spans = (
+        by_pattern.select(*place, "confidence")
+        .union(by_instance.select(*place, "confidence"))
+        .groupBy(*place)
+        .agg(F.max("confidence").alias("confidence"))
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("start", "kind_number", "end", "confidence")).alias("spans"))
+        .agg(F.collect_list(F.struct(*place[1:], "confidence")).alias("spans"))
     )
-    release(mentions, edges, discovered)
-    return spans
+    return supersede(spans, mentions, edges, trusted, discovered)
 
 
 def find_personal_data(
@@ -215,9 +237,10 @@ def find_personal_data(
     """Add ``spans``: ``(kind, start, end, confidence)`` for the personal data in each ``text``.
 
     Spans come by start, then kind, and count code points. Validated ones have confidence 1 and may
-    overlap across kinds. The others have the kind ``identifier`` and overlap none: they are every
-    mention of an instance that a pattern of at least ``min_confidence`` has discovered, at most
-    ``iterations`` patterns away from a seed. Patterns are learned from all of ``docs`` and count
+    overlap across kinds. The others have the kind ``identifier`` and overlap none: they stand in a
+    pattern of at least ``min_confidence``, at most ``iterations`` patterns away from a seed, or
+    repeat a value that does. A common string, whose contexts are nearly all harmless, is marked
+    only where it stands in such a pattern. Patterns are learned from all of ``docs`` and count
     distinct instances, so copies of a text add no evidence and all get the same spans.
 
     A null or empty text has no spans. Every row is kept, and a column ``spans`` is replaced.
