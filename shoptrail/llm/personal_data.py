@@ -85,6 +85,11 @@ _LABEL = (
     r"|ssn|iban|passport|phone|mobile|tel)[\"'.]? ?[=:]"
     r"|(?:account|card|passport|phone|security) (?:no|number)[.:]{0,2}) ?[\"']?_\z"
 )
+# The published prefixes of access keys, which are their own label: AWS, GitHub, GitLab, Google,
+# Slack and Stripe.
+_KEY_PREFIX = r"\A(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|AIza|xox[abprs]-|[rs]k_live_)"
+_KEY_BODY = r"(?=[\w-]*[A-Za-z0-9]{16})"
+_ANY_BODY = "*"
 
 _CONTEXT_CHARACTERS = 48
 _GLUE = r"[^\p{L}\p{N}]{0,4}+"
@@ -106,7 +111,8 @@ def _find(text: Column, form: _Format, with_context: bool = False) -> Column:
             (start + F.length(value)).alias("end"),
         ]
         if with_context:
-            fields += [F.lower(value).alias("instance"), _patterns(before, after).alias("patterns")]
+            patterns = _patterns(before, value, after)
+            fields += [F.lower(value).alias("instance"), patterns.alias("patterns")]
         else:
             fields += [F.lit(1.0).alias("confidence")]
         return F.when(form.is_valid(value), F.struct(*fields))
@@ -115,8 +121,8 @@ def _find(text: Column, form: _Format, with_context: bool = False) -> Column:
     return F.when(text.rlike(form.cue), found).otherwise(F.array())
 
 
-def _patterns(before: Column, after: Column) -> Column:
-    """The word or two before a mention, the word after it, and the word on each side."""
+def _patterns(before: Column, value: Column, after: Column) -> Column:
+    """The word or two before a mention, the word after, the word on each side, any key prefix."""
 
     def words(context: Column, regex: str) -> Column:
         found = F.get(F.regexp_extract_all(F.lower(context), F.lit(regex), 0), 0)
@@ -126,12 +132,14 @@ def _patterns(before: Column, after: Column) -> Column:
     one_before = words(left, rf"(?<!\p{{L}})\p{{L}}++{_GLUE}\z")
     two_before = words(left, rf"(?<!\p{{L}})(?:\p{{L}}++{_GLUE}){{2}}\z")
     one_after = words(F.substring(after, 1, _CONTEXT_CHARACTERS), rf"\A{_GLUE}\p{{L}}++")
+    prefix = F.get(F.regexp_extract_all(value, F.lit(_KEY_PREFIX + _KEY_BODY), 0), 0)
     blank = F.lit("_")
     return F.array(
         F.concat(one_before, blank),
         F.concat(two_before, blank),
         F.concat(blank, one_after),
         F.concat(one_before, blank, one_after),
+        F.concat(prefix, F.lit(_ANY_BODY)),
     )
 
 
@@ -176,7 +184,8 @@ def bootstrap(
     nothing = open_edges.withColumn("confidence", F.lit(0.0)).limit(0)
     trusted, discovered, count = nothing.drop("instance"), nothing.drop("pattern"), 0
     earned_share = F.round(F.sum("credit"), 6) / (F.sum("instances") + _DOUBT)
-    reliability = F.when(F.col("pattern").rlike(_LABEL), 1.0).otherwise(earned_share)
+    is_label = F.col("pattern").rlike(_LABEL) | F.col("pattern").endswith(_ANY_BODY)
+    reliability = F.when(is_label, 1.0).otherwise(earned_share)
     for _ in range(iterations):
         earned = lookup_join(open_edges, discovered, "instance")
         trusted = supersede(
