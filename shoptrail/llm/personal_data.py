@@ -68,16 +68,27 @@ _FORMATS = (
 VALIDATED_KINDS = tuple(form.kind for form in _FORMATS)
 DISCOVERED_KIND = "identifier"
 
-# Letters and digits, with a digit near the start, joined by single marks or, in numbers, spaces.
+# The published prefixes of access keys, which are their own label: AWS, GitHub, GitLab, Google,
+# Slack and Stripe.
+_KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|AIza|xox[abprs]-|[rs]k_live_)"
+_KEY_BODY = r"(?=[\w-]{0,112}?[A-Za-z0-9]{16})"
+_ANY_BODY = "*"
+# What stands before a value in code or settings. A bare colon is left out, for prose has those too.
+_ASSIGNMENT = r"""(?:= ?["']?|["']: ?["'])"""
+
+# Letters and digits, joined by single marks or, in numbers, spaces. A digit near the start, a key's
+# prefix or an assignment tells them from words.
 _CANDIDATE = _Format(
     DISCOVERED_KIND,
-    "[0-9]",
-    r"(?<![\p{L}\p{N}])(?=[A-Za-z._/-]{0,40}+[0-9])"
+    f"[0-9]|{_KEY_PREFIX}|{_ASSIGNMENT}",
+    r"(?<![\p{L}\p{N}])"
+    rf"(?:(?=[A-Za-z._/-]{{0,40}}+[0-9]|{_KEY_PREFIX}{_KEY_BODY})|(?<={_ASSIGNMENT}))"
     r"[A-Za-z0-9]++(?:(?:[._/-]|(?<=[0-9])\x20(?=[0-9]))[A-Za-z0-9]++)*+",
-    lambda value: F.length(value).between(7, 128) & value.rlike("[0-9]"),
+    lambda value: F.length(value).between(7, 128),
 )
 _KINDS = [*VALIDATED_KINDS, DISCOVERED_KIND]
-_ANY_CUE = "[0-9@]"
+_VALIDATED_CUE = "[0-9@]"
+_ANY_CUE = f"@|{_CANDIDATE.cue}"
 
 # Left contexts, as patterns have them, that name their value as a secret or a personal number.
 _LABEL = (
@@ -85,11 +96,6 @@ _LABEL = (
     r"|ssn|iban|passport|phone|mobile|tel)[\"'.]? ?[=:]"
     r"|(?:account|card|passport|phone|security) (?:no|number)[.:]{0,2}) ?[\"']?_\z"
 )
-# The published prefixes of access keys, which are their own label: AWS, GitHub, GitLab, Google,
-# Slack and Stripe.
-_KEY_PREFIX = r"\A(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|AIza|xox[abprs]-|[rs]k_live_)"
-_KEY_BODY = r"(?=[\w-]*[A-Za-z0-9]{16})"
-_ANY_BODY = "*"
 
 _CONTEXT_CHARACTERS = 48
 _GLUE = r"[^\p{L}\p{N}]{0,4}+"
@@ -132,7 +138,7 @@ def _patterns(before: Column, value: Column, after: Column) -> Column:
     one_before = words(left, rf"(?<!\p{{L}})\p{{L}}++{_GLUE}\z")
     two_before = words(left, rf"(?<!\p{{L}})(?:\p{{L}}++{_GLUE}){{2}}\z")
     one_after = words(F.substring(after, 1, _CONTEXT_CHARACTERS), rf"\A{_GLUE}\p{{L}}++")
-    prefix = F.get(F.regexp_extract_all(value, F.lit(_KEY_PREFIX + _KEY_BODY), 0), 0)
+    prefix = F.get(F.regexp_extract_all(value, F.lit(rf"\A{_KEY_PREFIX}{_KEY_BODY}"), 0), 0)
     blank = F.lit("_")
     return F.array(
         F.concat(one_before, blank),
@@ -143,15 +149,34 @@ def _patterns(before: Column, value: Column, after: Column) -> Column:
     )
 
 
+def _is_label(pattern: Column) -> Column:
+    return pattern.rlike(_LABEL) | pattern.endswith(_ANY_BODY)
+
+
 def _mentions(text: Column) -> Column:
-    """The seeds of a text, and those of its candidates that overlap no seed."""
+    """The seeds of a text, and those of its candidates that no seed displaces.
+
+    Any overlap displaces a candidate, but a labelled one yields only to a seed that holds all of
+    it: some digits within a secret may pass for a card number.
+    """
 
     def is_seed(mention: Column) -> Column:
         return mention["kind_number"] < len(_FORMATS)
 
+    def is_labelled(mention: Column) -> Column:
+        return F.exists(mention["patterns"], _is_label)
+
+    def is_free(mention: Column, covered: Column) -> Column:
+        is_clear = covered <= mention["start"]
+        return F.when(is_labelled(mention), covered < mention["end"]).otherwise(is_clear)
+
     def event(mention: Column) -> Column:
-        """A candidate is judged at its end, after all seeds that start before that."""
-        at = F.when(is_seed(mention), mention["start"]).otherwise(mention["end"])
+        """A candidate is judged after all seeds that start early enough to displace it."""
+        at = (
+            F.when(is_seed(mention), mention["start"])
+            .when(is_labelled(mention), mention["start"] + 1)
+            .otherwise(mention["end"])
+        )
         return F.struct(at.alias("at"), is_seed(mention).alias("is_seed"), mention.alias("mention"))
 
     def sweep(ordered: Column) -> Column:
@@ -159,7 +184,7 @@ def _mentions(text: Column) -> Column:
         return let(
             running(seed_ends, F.greatest),
             lambda covered: F.filter(
-                ordered, lambda one, at: is_seed(one) | (covered[at] <= one["start"])
+                ordered, lambda one, at: is_seed(one) | is_free(one, covered[at])
             ),
         )
 
@@ -184,8 +209,7 @@ def bootstrap(
     nothing = open_edges.withColumn("confidence", F.lit(0.0)).limit(0)
     trusted, discovered, count = nothing.drop("instance"), nothing.drop("pattern"), 0
     earned_share = F.round(F.sum("credit"), 6) / (F.sum("instances") + _DOUBT)
-    is_label = F.col("pattern").rlike(_LABEL) | F.col("pattern").endswith(_ANY_BODY)
-    reliability = F.when(is_label, 1.0).otherwise(earned_share)
+    reliability = F.when(_is_label(F.col("pattern")), 1.0).otherwise(earned_share)
     for _ in range(iterations):
         earned = lookup_join(open_edges, discovered, "instance")
         trusted = supersede(
@@ -246,19 +270,21 @@ def find_personal_data(
     """Add ``spans``: ``(kind, start, end, confidence)`` for the personal data in each ``text``.
 
     Spans come by start, then kind, and count code points. Validated ones have confidence 1 and may
-    overlap across kinds. The others have the kind ``identifier`` and overlap none: they stand in a
-    pattern of at least ``min_confidence``, at most ``iterations`` patterns away from a seed, or
-    repeat a value that does. A common string, whose contexts are nearly all harmless, is marked
-    only where it stands in such a pattern. Patterns are learned from all of ``docs`` and count
-    distinct instances, so copies of a text add no evidence and all get the same spans.
+    overlap across kinds. The others have the kind ``identifier``: they stand in a pattern of at
+    least ``min_confidence``, at most ``iterations`` patterns away from a seed, or repeat a value
+    that does. They overlap no other span, unless a labelled value reaches beyond a validated one.
+    A common string, whose contexts are nearly all harmless, is marked only where it stands in such
+    a pattern. Patterns are learned from all of ``docs`` and count distinct instances, so copies of
+    a text add no evidence and all get the same spans.
 
     A null or empty text has no spans. Every row is kept, and a column ``spans`` is replaced.
     """
     text_key, learned = unused_name(docs, "text_key"), unused_name(docs, "learned")
     text = text_or_empty()
     discovered = _discovered_spans(docs, min_confidence, iterations).toDF(text_key, learned)
-    validated = F.when(text.rlike(_ANY_CUE), F.concat(*(_find(text, form) for form in _FORMATS)))
-    keyed = docs.withColumns({text_key: digest(text), "spans": validated.otherwise(F.array())})
+    by_form = F.concat(*(_find(text, form) for form in _FORMATS))
+    validated = F.when(text.rlike(_VALIDATED_CUE), by_form).otherwise(F.array())
+    keyed = docs.withColumns({text_key: digest(text), "spans": validated})
 
     def named(span: Column) -> Column:
         kind = F.lit(_KINDS)[span["kind_number"]].alias("kind")
