@@ -48,7 +48,8 @@ class KeyValueStore(Protocol):
         """Add ``(hash_name, hash_field, added)`` to counters, once per ``writer`` and ``batch``.
 
         Several writers may add to one field at the same time. Each may repeat its latest batch. A
-        missing field, or one that holds no count, starts at 0.
+        missing field, or one that holds no count, starts at 0. A negative amount takes away, at
+        most what the counter holds, and a counter that is left at 0 is removed.
         """
 
     def entries(self, hash_name: str, among: DataFrame | None = None) -> DataFrame:
@@ -71,7 +72,8 @@ class _HashTable(SharedTable):
         sets, version = F.col("added").isNull(), F.col("version")
         last_set = F.max(F.when(sets, version)).over(Window.partitionBy(*self.keys))
         base, added = F.max(F.when(sets, F.col("hash_value"))), F.sum("added")
-        value = F.coalesce((F.zeroifnull(stored_count(base)) + added).cast("string"), base)
+        total = F.zeroifnull(stored_count(base)) + added
+        value = F.when(added.isNull(), base).when(total > 0, total.cast("string"))
         return (
             rows.withColumn("counts", version >= F.zeroifnull(last_set))
             .where("counts")
@@ -121,8 +123,8 @@ class TableStore:
         return stored.select("hash_field", "hash_value")
 
     def export(self) -> DataFrame:
-        """The ``(hash_name, hash_field, hash_value)`` entries of all hashes."""
-        return self._hashes.read().drop("added")
+        """The ``(hash_name, hash_field, hash_value)`` entries of all hashes, without receipts."""
+        return self._hashes.read().where(F.col("hash_name") != APPLIED_KEY).drop("added")
 
     def add_members(self, set_name: str, users: DataFrame) -> None:
         self._edit(set_name, users, deleted=False)

@@ -26,7 +26,12 @@ for i = 1, #ARGV, 2 do
     if redis.call('SADD', KEYS[2], KEYS[1] .. ' ' .. ARGV[i]) == 1 then
         local held = redis.call('HGET', KEYS[1], ARGV[i]) or ''
         local count = #held <= 15 and string.match(held, '^%d+$') and tonumber(held) or 0
-        redis.call('HSET', KEYS[1], ARGV[i], string.format('%.0f', count + tonumber(ARGV[i + 1])))
+        local total = count + tonumber(ARGV[i + 1])
+        if total > 0 then
+            redis.call('HSET', KEYS[1], ARGV[i], string.format('%.0f', total))
+        else
+            redis.call('HDEL', KEYS[1], ARGV[i])
+        end
     end
 end
 """

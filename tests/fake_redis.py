@@ -58,7 +58,10 @@ class FakeRedis:
                 if not self.smismember(applied, [f"{name} {field}"])[0]:
                     self.sadd(applied, f"{name} {field}")
                     held = re.fullmatch("[0-9]{1,15}", self.hmget(name, [field])[0] or "")
-                    self.hset(name, field, str(int(held[0] if held else 0) + amount))
+                    if (total := int(held[0] if held else 0) + amount) > 0:
+                        self.hset(name, field, str(total))
+                    else:
+                        self.hdel(name, field)
 
     def sadd(self, name: str, *members: str) -> None:
         for member in members:

@@ -260,7 +260,7 @@ def test_counters_are_archived_once_before_they_leave(spark, configure, either_s
     store = config.store(spark)
     ad_archive.import_counters(spark, config)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(type(store), "put", fail)
+        patch.setattr(type(store), "add", fail)
         ad_archive.expire_city_counters(spark, config)
     assert store.entries(CITY_COUNTERS_HASH).count() == 5
     next_day = replace(config, keep_from=date(2024, 3, 23))
@@ -270,6 +270,32 @@ def test_counters_are_archived_once_before_they_leave(spark, configure, either_s
     assert [row[0] for row in rows_of(store.entries(CITY_COUNTERS_HASH))] == sorted(fields[2:])
 
 
+@pytest.mark.parametrize("stops_after_removing", [False, True])
+def test_clicks_that_arrive_during_a_move_are_archived_by_the_next(
+    spark, configure, either_store, monkeypatch, stops_after_removing
+):
+    busy, idle = "2024-03-21:a", "2024-03-21:b"
+    counters = [(CITY_COUNTERS_HASH, busy, "5"), (CITY_COUNTERS_HASH, idle, "0")]
+    config = configure({COUNTERS: counters}, keep_from=date(2024, 3, 22))
+    store = config.store(spark)
+    ad_archive.import_counters(spark, config)
+    add = type(store).add
+
+    def stop(*arguments) -> None:
+        if stops_after_removing:
+            add(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(type(store), "add", stop)
+        ad_archive.expire_city_counters(spark, config)
+    late = [(CITY_COUNTERS_HASH, busy, 2)]
+    store.add(spark.createDataFrame(late, ["hash_name", "hash_field", "added"]), "stream", 0)
+    archive = ad_archive.expire_city_counters(spark, config).select("hash_field", "hash_value")
+    assert rows_of(archive) == [(busy, "2"), (busy, "5"), (idle, "0")]
+    assert rows_of(store.entries(CITY_COUNTERS_HASH)) == []
+
+
 def test_rollup_replaces_only_the_rebuilt_days(spark, configure):
     config = configure({ADS_LOG: [message(1, 0, "1 a c u 1"), message(2, 0, "86400000 a c u 1")]})
     ad_archive.rebuild_geo_rollup(spark, config)
