@@ -75,12 +75,14 @@ _KEY_BODY = r"(?=[\w-]{0,112}?[A-Za-z0-9]{16})"
 _ANY_BODY = "*"
 # What stands before a value in code or settings. A bare colon is left out, for prose has those too.
 _ASSIGNMENT = r"""(?:= ?["']?|["']: ?["'])"""
+# The look-ahead has the first character of each alternative, and spares most places trying them.
+_ANY_CUE = rf"""(?=[0-9@Agrsx="'])(?:[0-9@]|{_KEY_PREFIX}|{_ASSIGNMENT})"""
 
 # Letters and digits, joined by single marks or, in numbers, spaces. A digit near the start, a key's
 # prefix or an assignment tells them from words.
 _CANDIDATE = _Format(
     DISCOVERED_KIND,
-    f"[0-9]|{_KEY_PREFIX}|{_ASSIGNMENT}",
+    _ANY_CUE,
     r"(?<![\p{L}\p{N}])"
     rf"(?:(?=[A-Za-z._/-]{{0,40}}+[0-9]|{_KEY_PREFIX}{_KEY_BODY})|(?<={_ASSIGNMENT}))"
     r"[A-Za-z0-9]++(?:(?:[._/-]|(?<=[0-9])\x20(?=[0-9]))[A-Za-z0-9]++)*+",
@@ -88,7 +90,6 @@ _CANDIDATE = _Format(
 )
 _KINDS = [*VALIDATED_KINDS, DISCOVERED_KIND]
 _VALIDATED_CUE = "[0-9@]"
-_ANY_CUE = f"@|{_CANDIDATE.cue}"
 
 # Left contexts, as patterns have them, that name their value as a secret or a personal number.
 _LABEL = (
