@@ -8,7 +8,8 @@ repeating that lets ``call _ today`` reveal identifiers of no known form. Values
 as ``password=`` names are seeds too, so secrets and account numbers induce patterns of their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from shoptrail.functions.names import unused_name
 from shoptrail.llm.frames import digest, text_or_empty
 from shoptrail.llm.spans import let, matches, replace_spans, running
 from shoptrail.operators.joins import lookup_join
-from shoptrail.session import materialize, release, supersede
+from shoptrail.session import cached, materialize, release, supersede
 
 
 def _digits(value: Column) -> Column:
@@ -193,48 +194,61 @@ def _mentions(text: Column) -> Column:
     return let(F.sort_array(F.transform(found, event))["mention"], sweep)
 
 
+def _trusted_patterns(
+    open_edges: DataFrame, tallies: DataFrame, discovered: DataFrame, min_confidence: float
+) -> DataFrame:
+    """``(pattern, confidence)`` for the labels and the patterns with reliable enough instances."""
+    earned = lookup_join(open_edges, discovered, "instance")
+    earned_share = F.round(F.sum("credit"), 6) / (F.sum("instances") + _DOUBT)
+    reliability = F.when(_is_label(F.col("pattern")), 1.0).otherwise(earned_share)
+    return (
+        tallies.union(earned.select("pattern", "confidence", F.lit(0)))
+        .groupBy("pattern")
+        .agg(reliability.alias("reliability"))
+        .where(F.col("reliability") >= min_confidence)
+        .select("pattern", F.round(F.col("reliability") * _DECAY, 4).alias("confidence"))
+    )
+
+
+def _discovered_instances(open_edges: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(instance, confidence)`` for what stands in trusted patterns and is no common string."""
+    trusted_share = (F.count("confidence") / F.count("*")).alias("trusted_share")
+    return (
+        lookup_join(open_edges, trusted, "pattern", "left")
+        .groupBy("instance")
+        .agg(F.max("confidence").alias("confidence"), trusted_share)
+        .where(F.col("trusted_share") >= _MIN_TRUSTED_SHARE)
+        .drop("trusted_share")
+    )
+
+
+@contextmanager
 def bootstrap(
     edges: DataFrame, min_confidence: float, iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """The trusted ``(pattern, confidence)`` and discovered ``(instance, confidence)`` of a graph.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The trusted patterns and discovered instances of a graph, for the length of a ``with`` block.
 
     Its edges are distinct ``(pattern, instance, is_seed)``. Labels are trusted from the start. Each
     iteration reaches one pattern farther; the bootstrap ends early once it discovers nothing new.
+    The graph is cached and the patterns are stored, so losing an executor repeats no iteration.
     """
-    open_edges = edges.where(~F.col("is_seed")).select("pattern", "instance")
-    tallies = materialize(
-        edges.groupBy("pattern")
-        .agg(F.count_if("is_seed").cast("double").alias("credit"), F.count("*").alias("instances"))
-        .where(F.col("credit") < F.col("instances"))
-    )
-    nothing = open_edges.withColumn("confidence", F.lit(0.0)).limit(0)
-    trusted, discovered, count = nothing.drop("instance"), nothing.drop("pattern"), 0
-    earned_share = F.round(F.sum("credit"), 6) / (F.sum("instances") + _DOUBT)
-    reliability = F.when(_is_label(F.col("pattern")), 1.0).otherwise(earned_share)
-    for _ in range(iterations):
-        earned = lookup_join(open_edges, discovered, "instance")
-        trusted = supersede(
-            tallies.union(earned.select("pattern", "confidence", F.lit(0)))
-            .groupBy("pattern")
-            .agg(reliability.alias("reliability"))
-            .where(F.col("reliability") >= min_confidence)
-            .select("pattern", F.round(F.col("reliability") * _DECAY, 4).alias("confidence")),
-            trusted,
-        )
-        trusted_share = (F.count("confidence") / F.count("*")).alias("trusted_share")
-        discovered = supersede(
-            lookup_join(open_edges, trusted, "pattern", "left")
-            .groupBy("instance")
-            .agg(F.max("confidence").alias("confidence"), trusted_share)
-            .where(F.col("trusted_share") >= _MIN_TRUSTED_SHARE)
-            .drop("trusted_share"),
-            discovered,
-        )
-        previous_count, count = count, discovered.count()
-        if count == previous_count:
-            break
-    release(tallies)
-    return trusted, discovered
+    with ExitStack() as held:
+        held.enter_context(cached(edges))
+        open_edges = edges.where(~F.col("is_seed")).select("pattern", "instance")
+        credit = F.count_if("is_seed").cast("double").alias("credit")
+        counted = edges.groupBy("pattern").agg(credit, F.count("*").alias("instances"))
+        tallies = held.enter_context(cached(counted.where(F.col("credit") < F.col("instances"))))
+        nothing = open_edges.withColumn("confidence", F.lit(0.0)).limit(0)
+        trusted, discovered, count = nothing.drop("instance"), nothing.drop("pattern"), 0
+        for _ in range(iterations):
+            scored = _trusted_patterns(open_edges, tallies, discovered, min_confidence)
+            trusted = materialize(scored)
+            held.callback(release, trusted)
+            discovered = held.enter_context(cached(_discovered_instances(open_edges, trusted)))
+            previous_count, count = count, discovered.count()
+            if count == previous_count:
+                break
+        yield trusted, discovered
 
 
 def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
@@ -247,22 +261,20 @@ def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int) -
     )
     is_seed = F.col("kind_number") < len(_FORMATS)
     in_context = mentions.withColumn("pattern", F.explode(F.array_compact("patterns")))
-    edges = materialize(
-        in_context.groupBy("pattern", "instance").agg(F.bool_or(is_seed).alias("is_seed"))
-    )
-    trusted, discovered = bootstrap(edges, min_confidence, iterations)
+    edges = in_context.groupBy("pattern", "instance").agg(F.bool_or(is_seed).alias("is_seed"))
     place = ("text_key", "start", "kind_number", "end")
-    by_pattern = lookup_join(in_context.where(~is_seed), trusted, "pattern")
-    by_instance = lookup_join(mentions.where(~is_seed), discovered, "instance")
-    spans = (
-        by_pattern.select(*place, "confidence")
-        .union(by_instance.select(*place, "confidence"))
-        .groupBy(*place)
-        .agg(F.max("confidence").alias("confidence"))
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct(*place[1:], "confidence")).alias("spans"))
-    )
-    return supersede(spans, mentions, edges, trusted, discovered)
+    with bootstrap(edges, min_confidence, iterations) as (trusted, discovered):
+        by_pattern = lookup_join(in_context.where(~is_seed), trusted, "pattern")
+        by_instance = lookup_join(mentions.where(~is_seed), discovered, "instance")
+        spans = (
+            by_pattern.select(*place, "confidence")
+            .union(by_instance.select(*place, "confidence"))
+            .groupBy(*place)
+            .agg(F.max("confidence").alias("confidence"))
+            .groupBy("text_key")
+            .agg(F.collect_list(F.struct(*place[1:], "confidence")).alias("spans"))
+        )
+        return supersede(spans, mentions)
 
 
 def find_personal_data(
