@@ -14,13 +14,12 @@ from shoptrail.functions.names import unused_name
 from shoptrail.functions.numbers import ceil_div, floor_div
 from shoptrail.llm.frames import with_fields
 from shoptrail.llm.pfair import pfair_order
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.ranking import global_rank
 from shoptrail.session import materialize, shuffle_partitions, supersede
 
 BLOCK_ROWS = 4
-MAX_LANES = 6_000
 
-# With this many digits, the products within one frame of the order stay inside 64 bits.
+# With this many digits, the parts and their sum are exact as doubles too.
 _WEIGHT_DIGITS = 14
 
 
@@ -33,37 +32,29 @@ def tempered_weights(
     """
     sizes = docs.groupBy("source").agg(ceil_div(F.count("*"), block_rows).alias("blocks"))
     mean = sizes.agg(F.avg("blocks")).scalar()
-    damped = F.floor(mean * F.pow(F.col("blocks") / mean, exponent))
+    damped = F.floor(F.col("blocks") * F.pow(F.col("blocks") / mean, exponent - 1))
     return sizes.select("source", F.least("blocks", damped).alias("weight"))
 
 
 def _lanes(weights: DataFrame) -> DataFrame:
-    """Give each weighted source its ``lane_key`` and its weight as a whole number of ``parts``."""
+    """Give each weighted source a ``lane_key`` and its weight as a whole number of ``parts``."""
     weight = F.col("weight").cast("double")
     listed = materialize(
         weights.where((weight > 0) & (weight < float("inf")))
-        .groupBy(F.array("source").alias("source_key"))
+        .groupBy(F.array("source").alias("lane_key"))
         .agg(F.sum(weight).alias("weight"))
     )
     total = listed.agg(F.sum(weight)).first()[0] or 1.0
     part = 10.0 ** (math.floor(math.log10(total)) + 1 - _WEIGHT_DIGITS)
     parts = F.greatest(F.rint(weight / part).cast("bigint"), F.lit(1))
-    lane_key = F.when(weight * MAX_LANES >= total, F.col("source_key")).otherwise(F.array())
-    return listed.select("source_key", lane_key.alias("lane_key"), parts.alias("parts"))
+    return listed.select("lane_key", parts.alias("parts"))
 
 
 def _quotas(lanes: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
-    """``(lane, lane_key, parts, blocks)`` for at most ``MAX_LANES`` sources and the pool."""
+    """``(lane_key, parts, blocks, lane)`` for every weighted source, with lanes numbered from 0."""
     blocks = sizes.groupBy("lane_key").agg(ceil_div(F.sum("count"), block_rows).alias("blocks"))
-    quota = F.struct("lane_key", "parts", F.zeroifnull("blocks").alias("blocks"))
-    return materialize(
-        lanes.groupBy("lane_key")
-        .agg(F.sum("parts").alias("parts"))
-        .join(blocks, "lane_key", "left")
-        .agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
-        .select(F.posexplode("quotas").alias("lane", "quota"))
-        .select("lane", "quota.*")
-    )
+    quotas = lanes.join(blocks, "lane_key", "left").withColumn("blocks", F.zeroifnull("blocks"))
+    return global_rank(quotas, ["lane_key"], "lane").withColumn("lane", F.col("lane") - 1)
 
 
 def _bucket_plans(lanes: DataFrame, sizes: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
@@ -73,22 +64,20 @@ def _bucket_plans(lanes: DataFrame, sizes: DataFrame, block_rows: int) -> tuple[
     blocks that the bucket's rows fall into.
     """
     spark, quotas = sizes.sparkSession, _quotas(lanes, sizes, block_rows)
-    listed = sorted(quotas.select("lane", "parts", "blocks").collect())
-    parts = [quota.parts for quota in listed]
-    whole = sum(parts)
     # A lane runs dry by the deadline of its first missing block, so no later slot is needed.
-    needed = min((-(-(quota.blocks + 1) * whole // quota.parts) for quota in listed), default=0)
-    order = materialize(pfair_order(spark, parts, needed))
-    unfilled = order.join(F.broadcast(quotas), "lane").where(F.col("block") == F.col("blocks"))
+    lasts = F.min((F.col("blocks") + 1) / F.col("parts"))
+    lane_count, whole, shortest = quotas.agg(F.count("*"), F.sum("parts"), lasts).first()
+    order = pfair_order(spark, quotas, math.ceil(shortest * whole) + 1 if lane_count else 0)
+    unfilled = order.join(quotas.withColumnRenamed("blocks", "block"), ["lane", "block"])
     horizon = unfilled.agg(F.min("slot")).first()[0] or 0
 
     so_far = F.sum("count").over(Window.partitionBy("lane_key").orderBy("bucket"))
     first, last = F.col("before"), F.col("before") + F.col("count") - 1
     blocks = F.sequence(floor_div(first, block_rows), floor_div(last, block_rows))
-    leftover = horizon + 1 + F.col("block") * len(parts) + F.col("lane")
+    leftover = horizon + 1 + F.col("block") * lane_count + F.col("lane")
     slots = F.sort_array(F.collect_list(F.coalesce("slot", leftover)))
     plans = (
-        sizes.join(F.broadcast(quotas), "lane_key")
+        sizes.join(quotas, "lane_key")
         .withColumn("before", so_far - F.col("count"))
         .repartition(shuffle_partitions(spark), "lane", "bucket")
         .withColumn("block", F.explode(blocks))
@@ -97,7 +86,7 @@ def _bucket_plans(lanes: DataFrame, sizes: DataFrame, block_rows: int) -> tuple[
         .agg(slots.alias("slots"))
         .select("lane_key", "bucket", F.struct("share", "before", "slots").alias("plan"))
     )
-    return supersede(plans, quotas, order), horizon
+    return supersede(plans, order), horizon
 
 
 def mix_sources(
@@ -114,25 +103,23 @@ def mix_sources(
     - ``in_mix``: true up to the first slot for which a source has no block left. After that the
       targets cannot be met without repeating documents, and the remaining blocks just take turns.
 
-    Weights count to the 14th digit of their sum, and those listed twice add up. Sources with less
-    than one part in ``MAX_LANES`` are pooled and mixed as one. A null source is a source like any
-    other. Rows whose source has no positive, finite weight get nulls and are not in the mix. Rows
-    with the same or a null ``doc_id`` take neighbouring places in no particular order. The text is
-    never looked at.
+    Weights count to the 14th digit of their sum, and those listed twice add up. Every source has
+    its own blocks and share, however light it is and however many there are. A null source is a
+    source like any other. Rows whose source has no positive, finite weight get nulls and are not in
+    the mix. Rows with the same or a null ``doc_id`` take neighbouring places in no particular
+    order. The text is never looked at.
     """
     if block_rows < 1:
         raise ValueError("a block must have a row")
     lanes = _lanes(weights)
-    source_key, lane, ticket, bucket, plan = (
-        unused_name(docs, stem) for stem in ("source_key", "lane", "ticket", "bucket", "plan")
+    lane, ticket, bucket, plan = (
+        unused_name(docs, stem) for stem in ("lane", "ticket", "bucket", "plan")
     )
     # A lane is numbered in ranges of tickets, so that a large source is spread over all tasks.
     bucket_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     drawn = F.xxhash64(F.lit(seed), "doc_id")
     in_range = F.shiftright(drawn, 64 - bucket_bits)
-    keyed = docs.withColumns({source_key: F.array("source"), ticket: drawn, bucket: in_range})
-    lane_of_source = lanes.select("source_key", "lane_key").toDF(source_key, lane)
-    dealt = lookup_join(keyed, lane_of_source, source_key, "left")
+    dealt = docs.withColumns({lane: F.array("source"), ticket: drawn, bucket: in_range})
 
     sizes = materialize(dealt.groupBy(lane, bucket).count().toDF("lane_key", "bucket", "count"))
     plans, horizon = _bucket_plans(lanes, sizes, block_rows)
@@ -151,4 +138,4 @@ def mix_sources(
         (slot * block_rows + number % block_rows).alias("position"),
         F.coalesce(slot < horizon, F.lit(False)).alias("in_mix"),
     )
-    return with_fields(numbered, placement).drop(source_key, lane, ticket, bucket, plan)
+    return with_fields(numbered, placement).drop(lane, ticket, bucket, plan)

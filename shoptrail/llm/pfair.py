@@ -1,114 +1,140 @@
-"""The Pfair order of blocks (Baruah et al., 1996), worked out in independent frames.
+"""The Pfair order of blocks (Baruah et al., 1996), for any number of lanes.
 
 Block ``j``, from 0, of a lane with share ``w`` is released at slot ``floor(j / w)`` and due before
 slot ``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline.
 
-A *frame* holds the blocks that fall due within one stretch of slots. Blocks that are due earlier
-always go first, so the frame gets its own slots and those that the earlier blocks left idle. Which
-ones they left follows from their release times alone, so no frame waits for the one before it.
-All arithmetic is on whole numbers, and inside a frame slots are counted from its start.
+The blocks are ranked by deadline. The more urgent half of a *group* of blocks always goes first, so
+which of the group's slots it takes follows from its release times alone, and the other half gets
+those that it leaves idle. Halving again and again leaves each slot with one block. All arithmetic
+is on whole numbers.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.llm.spans import let
-from shoptrail.session import shuffle_partitions
+from shoptrail.operators.ranking import global_rank
+from shoptrail.session import shuffle_partitions, supersede
 
-FRAME_SLOTS = 512
-_TASK_FRAMES = 16
+FRAME_SLOTS = 16_384
 
 
-def _quotient(value: Column, divisor: Column) -> Column:
-    """Exact division, rounded towards zero."""
-    return F.call_function("div", value, divisor)
+def _scaled(value: Column, factor: Column, divisor: Column, round_up: bool = False) -> Column:
+    """Exactly ``value * factor / divisor``, rounded, even if the product exceeds 64 bits."""
+    product = value.cast("decimal(18, 0)") * factor.cast("decimal(18, 0)")
+    return F.call_function("div", product + (divisor - 1) if round_up else product, divisor)
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+def _ranked_blocks(lanes: DataFrame, slots: int, frame_slots: int) -> DataFrame:
+    """``(lane, block, release, rank)`` for the blocks released within ``slots``, ranked from 0."""
+    whole = F.lit(lanes.agg(F.sum("parts")).first()[0] or 1)
+    parts, block, first = F.col("parts"), F.col("block"), F.col("first")
+    last = _scaled(F.lit(max(slots, 1)), parts, whole, round_up=True) - 1
+    blocks = (
+        lanes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(frame_slots))))
+        .repartition(shuffle_partitions(lanes.sparkSession), "lane", "first")
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + frame_slots - 1, last))))
+        .select(
+            "lane",
+            "block",
+            _scaled(block, whole, parts).alias("release"),
+            _scaled(block + 1, whole, parts, round_up=True).alias("deadline"),
+        )
+    )
+    ranked = global_rank(blocks, ["deadline", "lane"])
+    return ranked.select("lane", "block", "release", (F.col("rank") - 1).alias("rank"))
 
 
-def _idle_slots(lanes: Column, whole: Column, lookback: int) -> Column:
-    """The slots before a frame that no earlier frame fills.
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    The n-th of them is where the slots gone by first outnumber the earlier frames' releases by n.
-    """
 
-    def surplus(back: Column) -> Column:
-        unreleased = F.transform(
-            lanes, lambda lane: _quotient(back * lane["parts"] - lane["credit"], whole)
-        )
-        return _total(unreleased) - back
+def _with_balance(events: DataFrame) -> DataFrame:
+    """Add the ``balance`` of releases over slots in a frame's group, and its earlier ``lowest``."""
+    in_time = Window.partitionBy("frame", "group").orderBy("slot", F.desc("step"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balanced = events.withColumn("balance", F.sum("step").over(so_far))
+    return balanced.withColumn("lowest", F.min("balance").over(_earlier(in_time)))
 
-    def locate(tally: Column) -> Column:
-        idle = tally["idle"]
-        levels = F.slice(F.sequence(-idle, F.lit(0)), 2, idle.cast("int"))
-        return F.transform(
-            levels, lambda level: F.array_position(tally["surplus"], level) - lookback - 2
-        )
 
-    surpluses = F.transform(F.sequence(F.lit(lookback), F.lit(0)), surplus).alias("surplus")
-    return let(F.struct(_quotient(_total(lanes["credit"]), whole).alias("idle"), surpluses), locate)
+def _half_of_slot(waiting: Column) -> Column:
+    """The urgent half leaves a slot idle where the slots outnumber its blocks as never before."""
+    is_idle = F.col("balance") < F.least("lowest", -waiting)
+    return 2 * F.col("group") + is_idle.cast("bigint")
 
 
-def _turns(lanes: Column, whole: Column, free_slots: Column, frame_slots: int) -> Column:
-    """For each lane, the ``free_slots`` that earliest-deadline-first gives to its blocks."""
+def _halve_groups(owners: DataFrame, blocks: DataFrame, bit: int, frame_bits: int) -> DataFrame:
+    """Pass each ``(group, slot)`` to the half of its group, by one bit of the rank, that fills it.
 
-    def assign(turns: Column, slot: Column) -> Column:
-        def next_block(taken: Column, lane: Column) -> Column:
-            parts = lanes[lane]["parts"]
-            ahead = F.size(taken) * whole - lanes[lane]["credit"]
-            deadline = _quotient(ahead + whole + parts - 1, parts)
-            is_ready = (ahead < (slot + 1) * parts) & (deadline <= frame_slots)
-            return F.when(is_ready, F.struct(deadline.alias("deadline"), lane.alias("lane")))
-
-        def give_to(chosen: Column) -> Column:
-            return F.transform(
-                turns,
-                lambda own, at: F.when(at == chosen, F.concat(own, F.array(slot))).otherwise(own),
-            )
+    Time is cut into frames, and each learns from the totals of those before it how many blocks
+    are still waiting, so a large group is spread over all tasks.
+    """
+    releases = (
+        blocks.where(F.getbit("rank", F.lit(bit)) == 0)
+        .groupBy(F.shiftright("rank", bit + 1), "release")
+        .count()
+    )
+    steps = owners.withColumn("step", F.lit(-1)).union(releases)
+    events = _with_balance(steps.withColumn("frame", F.shiftright("slot", frame_bits)))
+    before = _earlier(Window.partitionBy("group").orderBy("frame"))
+    lowest = F.least(F.min(F.col("opening") + F.col("low")).over(before), F.lit(0))
+    carried = (
+        events.groupBy("frame", "group")
+        .agg(F.sum("step").alias("total"), F.min("balance").alias("low"))
+        .withColumn("opening", F.zeroifnull(F.sum("total").over(before)))
+        .select("frame", "group", (F.col("opening") - lowest).alias("waiting"))
+    )
+    return (
+        events.where(F.col("step") < 0)
+        .join(carried, ["frame", "group"])
+        .select(_half_of_slot(F.col("waiting")).alias("group"), "slot")
+    )
 
-        return let(F.array_min(F.transform(turns, next_block))["lane"], give_to)
 
-    nothing_taken = F.array_repeat(F.array().cast("array<bigint>"), F.size(lanes))
-    return F.aggregate(free_slots, nothing_taken, assign)
+def _settle_groups(owners: DataFrame, blocks: DataFrame, bits: int) -> DataFrame:
+    """Halve groups of ``2 ** bits`` blocks down to one. Each is one frame, and is shuffled once."""
+    group = F.shiftright("rank", bits).alias("group")
+    releases = blocks.select("lane", "block", "rank", group, F.col("release").alias("slot"))
+    events = (
+        owners.unionByName(releases, allowMissingColumns=True)
+        .withColumn("frame", F.col("group"))
+        .repartition(shuffle_partitions(owners.sparkSession), "frame")
+    )
+    is_slot = F.col("rank").isNull()
+    for bit in reversed(range(bits)):
+        step = F.when(is_slot, -1).otherwise(1 - F.getbit("rank", F.lit(bit)))
+        half = F.when(is_slot, _half_of_slot(F.lit(0))).otherwise(F.shiftright("rank", bit))
+        events = _with_balance(events.withColumn("step", step)).withColumn("group", half)
+    return (
+        events.groupBy("frame", "group")
+        .agg(F.max("lane"), F.max("block"), F.max(F.when(is_slot, F.col("slot"))))
+        .drop("frame", "group")
+        .toDF("lane", "block", "slot")
+        .where(F.col("slot").isNotNull())
+    )
 
 
 def pfair_order(
-    spark: SparkSession, parts: Sequence[int], slots: int, frame_slots: int = FRAME_SLOTS
+    spark: SparkSession,
+    parts: DataFrame | Sequence[int],
+    slots: int,
+    frame_slots: int = FRAME_SLOTS,
 ) -> DataFrame:
     """``(lane, block, slot)`` for the first ``slots`` slots, shared in proportion to ``parts``.
 
-    Lanes are numbered from 0, and a tie goes to the first. ``frame_slots`` only sizes the work. It
-    is raised to the longest wait between two blocks of a lane, not counting the lightest lane,
-    which alone cannot leave a whole slot idle.
+    ``parts`` is a table of ``(lane, parts)``, or a list whose lanes are numbered from 0. A tie goes
+    to the first lane. ``frame_slots`` only sizes the work. It is raised to a power of two, and so
+    far that there are no more frames than a frame has slots. The result is materialized.
     """
-    whole = F.lit(sum(parts)).cast("bigint")
-    lookback = max((-(-sum(parts) // share) for share in sorted(parts)[1:2]), default=1)
-    frame_slots = max(frame_slots, lookback)
-    frames = (slots + lookback) // frame_slots + 1 if parts else 0
-    start = F.col("id") * frame_slots
-
-    def standing(share: Column) -> Column:
-        """The blocks that are ``due`` by the frame's start, and the ``credit`` towards the next."""
-        earned = start.cast("decimal(18, 0)") * share.cast("decimal(18, 0)")
-        due, credit = _quotient(earned, whole), (earned % whole).cast("bigint")
-        return F.struct(share.alias("parts"), due.alias("due"), credit.alias("credit"))
-
-    lanes = F.col("lanes")
-    own_slots = F.sequence(F.lit(0), F.lit(frame_slots - 1).cast("bigint"))
-    free_slots = F.concat(_idle_slots(lanes, whole, lookback), own_slots)
-    turns = F.posexplode(_turns(lanes, whole, free_slots, frame_slots)).alias("lane", "turns")
-    tasks = min(frames // _TASK_FRAMES + 1, shuffle_partitions(spark))
-    return (
-        spark.range(0, frames, numPartitions=tasks)
-        .withColumn("lanes", F.transform(F.lit(list(parts)).cast("array<bigint>"), standing))
-        .select("*", turns)
-        .withColumn("due", lanes[F.col("lane")]["due"])
-        .select("id", "lane", "due", F.posexplode("turns").alias("turn", "offset"))
-        .select("lane", F.col("due") + F.col("turn"), start + F.col("offset"))
-        .toDF("lane", "block", "slot")
-        .where(F.col("slot") < slots)
-    )
+    if not isinstance(parts, DataFrame):
+        listed = F.posexplode(F.lit(list(parts)).cast("array<bigint>")).alias("lane", "parts")
+        parts = spark.range(1, numPartitions=1).select(listed)
+    frame_bits = max((frame_slots - 1).bit_length(), (slots.bit_length() + 1) // 2)
+    blocks = _ranked_blocks(parts.select("lane", "parts"), slots, 1 << frame_bits)
+    rank_bits = max(blocks.count() - 1, 0).bit_length()
+    owners = spark.range(slots).select(F.lit(0).alias("group"), F.col("id").alias("slot"))
+    for bit in reversed(range(frame_bits, rank_bits)):
+        owners = supersede(_halve_groups(owners, blocks, bit, frame_bits), owners)
+    order = _settle_groups(owners, blocks, min(frame_bits, rank_bits))
+    return supersede(order.where(F.col("lane").isNotNull()), owners)

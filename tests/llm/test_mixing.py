@@ -80,7 +80,7 @@ def test_the_order_ignores_partitioning_but_follows_the_seed(spark):
     assert first == order(docs.repartition(7), 0) != order(docs, 1)
 
 
-def test_odd_rows_unweighted_sources_and_a_pool_of_tiny_ones(spark, set_conf):
+def test_odd_rows_unweighted_sources_and_tiny_ones(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, 0)
     sizes = {None: 3, "tiny1": 1, "tiny2": 1, "unlisted": 1, "zero": 1, "nan": 1}
     docs = corpus(spark, sizes, *[document(None, "x" * 100_000, None, None)] * 2)
@@ -89,10 +89,19 @@ def test_odd_rows_unweighted_sources_and_a_pool_of_tiny_ones(spark, set_conf):
     rows = records(placed)
     assert sorted(row["position"] for row in rows if row["in_mix"]) == [0, 1, 2, 3, 4]
     assert {row["source"] for row in rows if row["slot"] is None} == {"unlisted", "zero", "nan"}
-    assert sorted(row["block"] for row in rows if row["source"] in ("tiny1", "tiny2")) == [0, 1]
+    assert sorted(row["block"] for row in rows if row["source"] in ("tiny1", "tiny2")) == [0, 0]
     assert_extras_kept(rows)
 
 
+@pytest.mark.parametrize("large_blocks", [2_900, 3_100])
+def test_a_tail_of_one_document_sources_does_not_end_the_mix_early(spark, large_blocks):
+    tail = {f"tiny{number}": 1 for number in range(100)}
+    docs = corpus(spark, {"a": 4 * large_blocks, "b": 4 * large_blocks, **tail})
+    placed = mix_sources(docs, tempered_weights(docs, 1.0, block_rows=4), block_rows=4)
+    mixed = dict(rows_of(placed.where("in_mix").groupBy("source").count()))
+    assert mixed == {"a": 4 * large_blocks, "b": 4 * large_blocks, **tail}
+
+
 def test_tempering_damps_only_the_large_sources(spark):
     weights = tempered_weights(corpus(spark, {"a": 1, "b": 4, "c": 4, "d": 36, "e": 180}), 0.5, 1)
     assert rows_of(weights) == [("a", 1), ("b", 4), ("c", 4), ("d", 36), ("e", 90)]
