@@ -102,6 +102,19 @@ def test_a_tail_of_one_document_sources_does_not_end_the_mix_early(spark, large_
     assert mixed == {"a": 4 * large_blocks, "b": 4 * large_blocks, **tail}
 
 
+def test_each_of_thousands_of_light_sources_keeps_to_its_own_share(spark):
+    weights = {f"host{number}": 2 + number % 2 for number in range(8_000)}
+    whole = sum(weights.values())
+    docs = corpus(spark, dict.fromkeys(weights, 3))
+    placed = mix_sources(docs, frame(spark, list(weights.items()), WEIGHTS), block_rows=1)
+    mixed = records(placed.where("in_mix").select("source", "block", "slot", "target_share"))
+    assert len(mixed) >= whole and sorted(row["slot"] for row in mixed) == list(range(len(mixed)))
+    for row in mixed:
+        share = Fraction(weights[row["source"]], whole)
+        assert row["target_share"] == float(share)
+        assert row["slot"] * share - 1 < row["block"] < (row["slot"] + 1) * share
+
+
 def test_tempering_damps_only_the_large_sources(spark):
     weights = tempered_weights(corpus(spark, {"a": 1, "b": 4, "c": 4, "d": 36, "e": 180}), 0.5, 1)
     assert rows_of(weights) == [("a", 1), ("b", 4), ("c", 4), ("d", 36), ("e", 90)]
