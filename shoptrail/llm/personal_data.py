@@ -80,14 +80,19 @@ _ASSIGNMENT = r"""(?:= ?["']?|["']: ?["'])"""
 _ANY_CUE = rf"""(?=[0-9@Agrsx="'])(?:[0-9@]|{_KEY_PREFIX}|{_ASSIGNMENT})"""
 
 # Letters and digits, joined by single marks or, in numbers, spaces. A digit near the start, a key's
-# prefix or an assignment tells them from words.
+# prefix or an assignment tells them from words. Keys, assigned values and web tokens (``eyJ``) may
+# be in base64, where marks also come in runs.
+_SPACE_IN_NUMBER = r"(?<=[0-9])\x20(?=[0-9])"
 _CANDIDATE = _Format(
     DISCOVERED_KIND,
     _ANY_CUE,
     r"(?<![\p{L}\p{N}])"
-    rf"(?:(?=[A-Za-z._/-]{{0,40}}+[0-9]|{_KEY_PREFIX}{_KEY_BODY})|(?<={_ASSIGNMENT}))"
-    r"[A-Za-z0-9]++(?:(?:[._/-]|(?<=[0-9])\x20(?=[0-9]))[A-Za-z0-9]++)*+",
-    lambda value: F.length(value).between(7, 128),
+    rf"(?:(?:(?=eyJ|{_KEY_PREFIX}{_KEY_BODY})|(?<={_ASSIGNMENT}))"
+    rf"[A-Za-z0-9]++(?:(?:[_/+-]++\.?+[_/+-]*+|\.[_/+-]*+|{_SPACE_IN_NUMBER})[A-Za-z0-9]++)*+"
+    r"|(?=[A-Za-z._/-]{0,40}+[0-9])"
+    rf"[A-Za-z0-9]++(?:(?:[._/-]|{_SPACE_IN_NUMBER})[A-Za-z0-9]++)*+)",
+    # Anything shorter is an everyday number or word, unless a label says otherwise.
+    lambda value: F.length(value) >= 7,
 )
 _KINDS = [*VALIDATED_KINDS, DISCOVERED_KIND]
 _VALIDATED_CUE = "[0-9@]"
@@ -100,6 +105,7 @@ _LABEL = (
 )
 
 _CONTEXT_CHARACTERS = 48
+_DIGEST_CHARACTERS = 64
 _GLUE = r"[^\p{L}\p{N}]{0,4}+"
 # Each pattern counts as having this many further instances that are not personal data.
 _DOUBT = 2
@@ -109,8 +115,17 @@ _DECAY = 0.95
 _MIN_TRUSTED_SHARE = 0.05
 
 
+def _instance(value: Column) -> Column:
+    """A value's name in the graph. A long one goes by its digest, which keeps the graph small."""
+    name = F.lower(value)
+    return F.when(F.length(value) < _DIGEST_CHARACTERS, name).otherwise(F.sha2(name, 256))
+
+
 def _find(text: Column, form: _Format, with_context: bool = False) -> Column:
-    """The valid matches of a format as structs that sort by start, then kind."""
+    """The valid matches of a format as structs that sort by start, then kind.
+
+    A candidate with a label or a key's prefix is valid at any length.
+    """
 
     def describe(start: Column, value: Column, before: Column, after: Column) -> Column:
         fields = [
@@ -118,12 +133,15 @@ def _find(text: Column, form: _Format, with_context: bool = False) -> Column:
             F.lit(_KINDS.index(form.kind)).alias("kind_number"),
             (start + F.length(value)).alias("end"),
         ]
+        is_valid = form.is_valid(value)
         if with_context:
             patterns = _patterns(before, value, after)
-            fields += [F.lower(value).alias("instance"), patterns.alias("patterns")]
+            fields += [_instance(value).alias("instance"), patterns.alias("patterns")]
+            if form is _CANDIDATE:
+                is_valid |= F.exists(patterns, _is_label)
         else:
             fields += [F.lit(1.0).alias("confidence")]
-        return F.when(form.is_valid(value), F.struct(*fields))
+        return F.when(is_valid, F.struct(*fields))
 
     found = F.filter(matches(text, F.lit(form.regex), describe), lambda span: span.isNotNull())
     return F.when(text.rlike(form.cue), found).otherwise(F.array())
