@@ -10,6 +10,7 @@ as ``password=`` names are seeds too, so secrets and account numbers induce patt
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -242,12 +243,13 @@ def _discovered_instances(open_edges: DataFrame, trusted: DataFrame) -> DataFram
 
 @contextmanager
 def bootstrap(
-    edges: DataFrame, min_confidence: float, iterations: int
+    edges: DataFrame, min_confidence: float, iterations: int | None
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The trusted patterns and discovered instances of a graph, for the length of a ``with`` block.
 
     Its edges are distinct ``(pattern, instance, is_seed)``. Labels are trusted from the start. Each
-    iteration reaches one pattern farther; the bootstrap ends early once it discovers nothing new.
+    iteration reaches one pattern farther; the bootstrap ends once no instance is new or has gained
+    confidence. That must come, since confidences are rounded, below 1 and never fall.
     The graph is cached and the patterns are stored, so losing an executor repeats no iteration.
     """
     with ExitStack() as held:
@@ -257,19 +259,20 @@ def bootstrap(
         counted = edges.groupBy("pattern").agg(credit, F.count("*").alias("instances"))
         tallies = held.enter_context(cached(counted.where(F.col("credit") < F.col("instances"))))
         nothing = open_edges.withColumn("confidence", F.lit(0.0)).limit(0)
-        trusted, discovered, count = nothing.drop("instance"), nothing.drop("pattern"), 0
-        for _ in range(iterations):
+        trusted, discovered, progress = nothing.drop("instance"), nothing.drop("pattern"), (0, None)
+        total_confidence = F.sum(F.col("confidence").cast("decimal(18, 4)"))
+        for _ in islice(count(), iterations):
             scored = _trusted_patterns(open_edges, tallies, discovered, min_confidence)
             trusted = materialize(scored)
             held.callback(release, trusted)
             discovered = held.enter_context(cached(_discovered_instances(open_edges, trusted)))
-            previous_count, count = count, discovered.count()
-            if count == previous_count:
+            previous, progress = progress, discovered.agg(F.count("*"), total_confidence).first()
+            if progress == previous:
                 break
         yield trusted, discovered
 
 
-def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
+def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int | None) -> DataFrame:
     """``(text_key, spans)`` for the texts in which the bootstrap finds something."""
     text = F.col("text")
     mentions = materialize(
@@ -296,17 +299,18 @@ def _discovered_spans(docs: DataFrame, min_confidence: float, iterations: int) -
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = 0.75, iterations: int = 3
+    docs: DataFrame, min_confidence: float = 0.75, iterations: int | None = None
 ) -> DataFrame:
     """Add ``spans``: ``(kind, start, end, confidence)`` for the personal data in each ``text``.
 
     Spans come by start, then kind, and count code points. Validated ones have confidence 1 and may
     overlap across kinds. The others have the kind ``identifier``: they stand in a pattern of at
-    least ``min_confidence``, at most ``iterations`` patterns away from a seed, or repeat a value
-    that does. They overlap no other span, unless a labelled value reaches beyond a validated one.
-    A common string, whose contexts are nearly all harmless, is marked only where it stands in such
-    a pattern. Patterns are learned from all of ``docs`` and count distinct instances, so copies of
-    a text add no evidence and all get the same spans.
+    least ``min_confidence``, or repeat a value that does. They overlap no other span, unless a
+    labelled value reaches beyond a validated one. They may be of any length, but need a label if
+    they have fewer than seven characters. A common string, whose contexts are nearly all harmless,
+    is marked only where it stands in such a pattern. Patterns are learned from all of ``docs`` and
+    count distinct instances, so copies of a text add no evidence and all get the same spans. Trust
+    spreads until it has faded or, if ``iterations`` is given, that many patterns from a seed.
 
     A null or empty text has no spans. Every row is kept, and a column ``spans`` is replaced.
     """
