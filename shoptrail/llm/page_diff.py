@@ -23,7 +23,7 @@ from shoptrail.llm.frames import digest, text_or_empty, with_fields
 from shoptrail.llm.html_lines import UNDECLARED, Line, text_lines
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import global_rank
-from shoptrail.session import materialize
+from shoptrail.session import materialize, supersede
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 # Two pages are versions of one page if neither has this much text that the other lacks.
@@ -86,11 +86,27 @@ def _difference(page: dict, neighbour: dict) -> dict | None:
     return {"nearness": nearness, "own": own, "other": other}
 
 
+def _partners_outside_runs(versions: DataFrame) -> DataFrame:
+    """``(rank, partner)`` for each page in a run of versions and the pages that border the run.
+
+    ``versions`` has the ``rank`` of each page that is a version of the next. The pages at the ends
+    of a run have met their direct neighbours already, and those pairs are left out.
+    """
+    rank = F.col("rank")
+    numbered = global_rank(versions, ["rank"], "number")
+    links = numbered.select("rank", (rank - F.col("number")).alias("run"))
+    borders = links.groupBy("run").agg(F.min(rank) - 1, F.max(rank) + 2)
+    return lookup_join(links, borders.toDF("run", "before", "after"), "run").select(
+        F.stack(F.lit(2), rank + 1, "before", rank, "after").alias("rank", "partner")
+    )
+
+
 def _shared_lines(located: DataFrame) -> DataFrame:
     """``(key, lines)``: the numbers of the lines that a page shares with its nearest neighbour.
 
     In the order of paths, the page with the longest common start is the next or the previous one.
-    Pages meet by their numbers in that order, so a large host is spread over all tasks.
+    Pages meet by their numbers in that order, so a large host is spread over all tasks. In a run of
+    versions of one page, each is compared with the pages just outside the run.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -120,14 +136,27 @@ def _shared_lines(located: DataFrame) -> DataFrame:
         verdict = F.struct("found.nearness", *shared)
         return F.struct(F.col(key).alias("key"), verdict.alias("verdict"))
 
-    return materialize(
+    sides = F.array(side("page.key", "found.own"), side("next.key", "found.other"))
+    adjacent = materialize(
         ordered.join(following, ["host", "rank"])
         .withColumn("found", difference("page", "next"))
-        .select(F.inline(F.array(side("page.key", "found.own"), side("next.key", "found.other"))))
-        .groupBy("key")
-        .agg(F.max("verdict")["lines"].alias("lines"))
-        .where(F.size("lines") > 0)
+        .select("rank", F.isnull("found.nearness").alias("is_version"), sides.alias("sides"))
     )
+    verdicts = adjacent.select(F.inline("sides"))
+    versions = adjacent.where("is_version").select("rank")
+    if not versions.isEmpty():
+        members = ordered.join(_partners_outside_runs(versions), "rank")
+        outside = ordered.toDF("partner_host", "partner", "next").join(
+            members.select("partner").distinct(), "partner", "left_semi"
+        )
+        verdicts = verdicts.union(
+            lookup_join(members, outside, "partner")
+            .where(F.col("host") == F.col("partner_host"))
+            .withColumn("found", difference("page", "next"))
+            .select(F.inline(F.array(side("page.key", "found.own"))))
+        )
+    nearest = verdicts.groupBy("key").agg(F.max("verdict")["lines"].alias("lines"))
+    return supersede(nearest.where(F.size("lines") > 0), adjacent)
 
 
 def main_text(lines: Sequence[Line], shared: Sequence[int]) -> str:
@@ -149,9 +178,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one line feed. A null ``html`` gives the empty text. A page has no partner,
     and is cleaned by its markup alone, if its ``url`` is null or names no host, if it is alone on
-    its host, or if its neighbours are mere versions of it. Of two equally near neighbours, the one
-    that shares more lines is used. Equal pages of a host count as one and get the same text. Every
-    row is kept, and columns named like the new ones are replaced.
+    its host, or if the host has only versions of it. Of two equally near neighbours, the one that
+    shares more lines is used. Equal pages of a host count as one and get the same text. Every row
+    is kept, and columns named like the new ones are replaced.
     """
     use_small_batches(pages.sparkSession)
     url, page = text_or_empty("url"), text_or_empty("html")

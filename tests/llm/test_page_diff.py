@@ -84,6 +84,25 @@ def test_lines_shared_with_the_nearest_url_go_even_across_ranges(spark, set_conf
     ]
 
 
+def test_every_page_in_a_run_of_versions_meets_the_nearest_page_outside_it(spark):
+    stories = [("cats", 1, 5), ("cats", 2, 1), ("dogs", 3, 4), ("dogs", 4, 3)]
+    rows = [
+        (
+            None,
+            f"https://pets.example/{section}/{number}?from={version}",
+            f"{unmarked_page(section, number)}<div class=ad>Offer {number}-{version}</div>",
+            f"Story {number} of {section}\nMore of story {number}",
+        )
+        for section, number, versions in stories
+        for version in range(versions)
+    ]
+    lone = "<div>Welcome</div><div class=ad>{}</div>"
+    rows += [(None, f"https://quiet.example/?{at}", lone.format(at), "Welcome") for at in range(3)]
+    found = records(extract_main_text(frame(spark, rows, f"{PAGES}, expected string")))
+    assert len(found) == len(rows)
+    assert [row["text"] for row in found] == [row["expected"] for row in found]
+
+
 def test_copies_quotes_lone_pages_and_odd_rows(spark):
     quoting = "<article><p>{}</p><p>A famous quote</p><div>Share this</div></article>".format
     long_page = "".join(f"<p>line {number}" for number in range(20_000))
