@@ -1,7 +1,6 @@
 """Training the maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-The vocabulary grows with the corpus and stays a table. Only the weights, whose size is fixed, and
-the counts of the frequent tokens, whose number is bounded, are broadcast.
+The model is broadcast. It has a leaf and weights for every token, so it grows with the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -14,13 +13,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.names import named, unused_name
-from shoptrail.llm.batches import offsets_of, text_bytes, to_lists, use_small_batches
+from shoptrail.llm.batches import offsets_of, text_bytes, use_small_batches
 from shoptrail.llm.frames import shard_of, with_fields
-from shoptrail.llm.maxent import CELLS, SHARED_CELLS, Lexicon, Predictor, tokens_of, zero_weights
-from shoptrail.session import materialize
+from shoptrail.llm.maxent import (
+    BRANCHES,
+    Lexicon,
+    Predictor,
+    build_lexicon,
+    tokens_of,
+    zero_weights,
+)
+from shoptrail.session import materialize, release
 
 _TRAINER_TOKENS = 3_000_000
+_MIN_HASH_BITS = 15
 _WEIGHT_BLOCKS = 32
 _MERGE_FAN_IN = 64
 _COUNTED_BATCHES = 8
@@ -29,9 +35,8 @@ _UPDATES = "block bigint, trainers bigint, change binary"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` has the ``count`` of every training ``token``."""
+    """A trained model. Its ``lexicon`` has the count of every training token."""
 
-    vocabulary: DataFrame
     token_count: int
     vocabulary_size: int
     lexicon: Lexicon
@@ -53,18 +58,28 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(columns), ["token", "cell", "count"])
 
 
-def _lexicon(vocabulary: DataFrame, cell_totals: list, least_count: float) -> Lexicon:
-    frequent = vocabulary.where(F.col("count") >= least_count).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    counts, cells = np.asarray(frequent["count"]), np.asarray(frequent["cell"])
-    masses = np.zeros(CELLS)
-    masses[:SHARED_CELLS] = 1
-    for cell, tokens, distinct in cell_totals:
-        masses[cell] += tokens + distinct
-    own = counts[: CELLS - SHARED_CELLS] + 1
-    np.subtract.at(masses, cells[: len(own)], own)
-    masses[SHARED_CELLS : SHARED_CELLS + len(own)] = own
-    return Lexicon(pd.Series(counts, np.asarray(frequent["token"])), masses)
+def _collected(rows: DataFrame) -> pa.Table:
+    """Fetch ``rows`` by way of a table, which frees the shuffles behind them at once."""
+    table = materialize(rows)
+    collected = table.toArrow()
+    release(table)
+    return collected
+
+
+def _lexicon(docs: DataFrame) -> Lexicon:
+    vocabulary = _collected(
+        docs.select("text")
+        .mapInArrow(_count_tokens, "token bigint, cell bigint, count bigint")
+        .groupBy("token", "cell")
+        .agg(F.sum("count").alias("count"))
+    ).sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, cells, counts = map(np.asarray, vocabulary.columns)
+    return build_lexicon(pd.Series(counts, tokens), cells)
+
+
+def hash_bits_for(vocabulary_size: int) -> int:
+    """Enough rows for each feature to have at least one weight per token."""
+    return max((vocabulary_size // BRANCHES).bit_length(), _MIN_HASH_BITS)
 
 
 def _average_changes(updates: pa.Table) -> pa.Table:
@@ -88,7 +103,7 @@ def _gradient_step(
         predictor = Predictor(lexicon.value, own)
         for batch in filter(len, batches):
             tokens = tokens_of(batch["text"])
-            predictor.learn(tokens, lexicon.value.look_up(tokens)[1])
+            predictor.learn(tokens, lexicon.value.leaves_of(tokens))
         own -= start.value
         if own.any():
             for block, change in enumerate(own.astype(np.float16).reshape(_WEIGHT_BLOCKS, -1)):
@@ -100,7 +115,7 @@ def _gradient_step(
         trainers = -(-trainers // _MERGE_FAN_IN)
         teams = updates.withColumn("team", shard_of(F.spark_partition_id(), F.lit(trainers)))
         updates = teams.groupBy("block", "team").applyInArrow(_average_changes, _UPDATES)
-    changes = updates.toArrow().sort_by("block")["change"].combine_chunks()
+    changes = _collected(updates).sort_by("block")["change"].combine_chunks()
     start.destroy()
     if not len(changes):
         return weights
@@ -108,36 +123,29 @@ def _gradient_step(
 
 
 def train_language_model(
-    docs: DataFrame, steps: int = 3, hash_bits: int = 15, max_frequent: int = 1 << 21
+    docs: DataFrame, steps: int = 3, hash_bits: int | None = None
 ) -> LanguageModel:
     """Count every token of every ``text``, then learn the weights in one pass over all of them.
 
     The pass is made in ``steps`` parts, dealt by ``doc_id``. In each, many tasks descend from the
     same weights and their changes are averaged (McDonald et al., 2010), so the weights depend a
-    little on how the input is partitioned. Each feature has ``2 ** hash_bits`` rows of weights.
-    A token is frequent if it has at least one part in ``max_frequent`` of the corpus.
+    little on how the input is partitioned. Features are hashed to ``hash_bits`` bits, which by
+    default grow with the vocabulary.
 
     A null text is empty, repeated rows count again, and no rows give a model that knows nothing.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    vocabulary = materialize(
-        docs.select("text")
-        .mapInArrow(_count_tokens, "token bigint, cell bigint, count bigint")
-        .groupBy("token", "cell")
-        .agg(F.sum("count").alias("count"))
-    )
-    cell_totals = vocabulary.groupBy("cell").agg(F.sum("count"), F.count("*")).collect()
-    token_count, size = (sum(row[field] for row in cell_totals) for field in (1, 2))
-    lexicon = _lexicon(vocabulary, cell_totals, token_count / max_frequent)
+    lexicon = _lexicon(docs)
+    token_count, size = int(lexicon.counts.sum()), len(lexicon.counts)
     shared = spark.sparkContext.broadcast(lexicon)
     trainers = token_count // (steps * _TRAINER_TOKENS) + 2
-    weights = zero_weights(hash_bits)
+    weights = zero_weights(hash_bits_for(size) if hash_bits is None else hash_bits)
     for step in range(steps):
         texts = docs.where(shard_of("doc_id", F.lit(steps)) == step).select("text")
         weights = _gradient_step(texts, shared, weights, trainers)
     shared.destroy()
-    return LanguageModel(vocabulary.drop("cell"), token_count, size, lexicon, weights)
+    return LanguageModel(token_count, size, lexicon, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -152,48 +160,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.weights))
-    names = ["n_tokens", "n_frequent", "log_counts", "log_per_count", "rare"]
-    types = ["bigint", "bigint", "double", "double", "array<bigint>"]
+    names = ["n_tokens", "n_known", "unigram_score", "score"]
+    types = ["bigint", "bigint", "double", "double"]
+    log_total = np.log10(model.token_count + model.vocabulary_size + 1)
 
     @F.arrow_udf(", ".join(map(" ".join, zip(names, types))))
-    def score_frequent(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         lexicon, weights = shared.value
         tokens = tokens_of(texts)
-        places, cells = lexicon.look_up(tokens)
-        log_counts = np.zeros(len(places))
-        log_counts[places >= 0] = np.log10(lexicon.frequent.to_numpy()[places[places >= 0]] + 1)
+        leaves = lexicon.leaves_of(tokens)
+        is_known = leaves < len(lexicon.counts)
+        log_counts = np.zeros(len(leaves))
+        log_counts[is_known] = np.log10(lexicon.counts.to_numpy()[leaves[is_known]] + 1)
         per_token = (
-            (places >= 0).astype(np.int64),
-            log_counts,
-            Predictor(lexicon, weights).log10_per_count(tokens, cells),
+            is_known.astype(np.int64),
+            log_counts - log_total,
+            Predictor(lexicon, weights).log10_probabilities(tokens, leaves),
         )
         sums = [np.add.reduceat(values, offsets_of(tokens.counts)[:-1]) for values in per_token]
-        rare = to_lists(tokens.fingerprints[places < 0], tokens.counts - sums[0])
-        return pa.StructArray.from_arrays([tokens.counts, *sums, rare], names)
-
-    row, sums, found = (unused_name(docs, stem) for stem in ("row", "sums", "found"))
-    kept = [named(name) for name in docs.drop("text").columns]
-    partial = materialize(
-        docs.select(*kept, score_frequent("text").alias(sums)).withColumn(
-            row, F.monotonically_increasing_id()
-        )
-    )
-    # The frequent tokens are settled, so no token of the training texts is hot in this join.
-    totals = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
-    rare = (
-        partial.select(row, F.explode(F.col(sums)["rare"]).alias("token"))
-        .join(model.vocabulary.hint("shuffle_hash"), "token")
-        .groupBy(row)
-        .agg(totals.alias(found))
-    )
-    n_tokens = F.col(sums)["n_tokens"]
-    log_counts = F.col(sums)["log_counts"] + F.zeroifnull(F.col(found)["logs"])
-    log_total = float(np.log10(model.token_count + model.vocabulary_size + 1))
-    scores = F.struct(
-        n_tokens.alias("n_tokens"),
-        (F.col(sums)["n_frequent"] + F.zeroifnull(F.col(found)["known"])).alias("n_known"),
-        (log_counts - n_tokens * log_total).alias("unigram_score"),
-        (log_counts + F.col(sums)["log_per_count"]).alias("score"),
-    )
-    slim = partial.withColumn(sums, F.col(sums).dropFields("rare"))
-    return with_fields(slim.join(rare, row, "left"), scores).drop(row, sums, found)
+        return pa.StructArray.from_arrays([tokens.counts, *sums], names)
+
+    return with_fields(docs, score("text")).drop("text")

@@ -3,12 +3,12 @@
 Tokens fall into 256 *cells*: the most frequent have one each, and the others share cells by their
 first letters. Sixteen cells make a class, and
 
-    P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell).
+    P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell, history).
 
-The first two factors are softmaxes over weights looked up by hashed n-gram and skip features of
-the history. The last is the token's smoothed share of its cell, from exact corpus counts, with one
-count left for unknown tokens. This module holds the arithmetic on batches of tokens;
-``lm_scoring`` runs it over a corpus.
+The last factor is split further, along a Huffman tree with a leaf for each of the cell's tokens and
+one for unknown tokens, so the classes grow with the vocabulary. Every decision is a softmax over
+the branches' smoothed counts and weights looked up by hashed n-gram and skip features of the
+history. This module holds the arithmetic on batches of tokens; ``lm_scoring`` runs it on a corpus.
 """
 
 from collections.abc import Iterator
@@ -26,13 +26,8 @@ BRANCHES = 16
 CELLS = BRANCHES**2
 SHARED_CELLS = 160
 
-# What each feature sees of the history: tokens or their cells, and how many places back.
-FEATURES = (
-    (("token", 1),),
-    (("token", 1), ("token", 2)),
-    (("cell", 2),),
-    (("cell", 3),),
-)
+# The tokens that each feature sees of the history, by how many places back they are.
+FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END_OF_TEXT = 1
 _BATCH_TOKENS = 4_096
@@ -62,74 +57,119 @@ def tokens_of(texts: pa.Array) -> Tokens:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The counts of the frequent tokens, largest first, and the smoothed count of each cell."""
-
-    frequent: pd.Series
-    cell_masses: np.ndarray
-
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place among the frequent ones, or -1, and its cell."""
-        places = self.frequent.index.get_indexer(tokens.fingerprints)
-        has_own_cell = (places >= 0) & (places < CELLS - SHARED_CELLS)
-        return places, np.where(has_own_cell, places + SHARED_CELLS, tokens.shared_cells)
+    """The ``counts`` of all tokens, largest first, and the tree of classes above them.
+
+    The tree's leaves are those tokens, then the unknown token of each shared cell. ``odds`` has the
+    smoothed count of each ``[class, branch]``, and a *seat* is a flat place in it. Class 0 is the
+    root, whose seat is -1.
+    """
+
+    counts: pd.Series
+    leaf_seats: np.ndarray
+    class_seats: np.ndarray
+    odds: np.ndarray
+
+    def leaves_of(self, tokens: Tokens) -> np.ndarray:
+        """Each token's leaf, which for a known token is its place among the ``counts``."""
+        places = self.counts.index.get_indexer(tokens.fingerprints)
+        return np.where(places >= 0, places, len(self.counts) + tokens.shared_cells)
+
+
+def build_lexicon(counts: pd.Series, shared_cells: np.ndarray) -> Lexicon:
+    """The tree over tokens with the given ``counts``, largest first, and shared cells."""
+    cells = np.concatenate([shared_cells, np.arange(SHARED_CELLS)]).astype(np.int16)
+    own = np.arange(min(len(counts), CELLS - SHARED_CELLS))
+    cells[own] = SHARED_CELLS + own
+    leaves = len(cells)
+    # Nodes are the leaves, then the classes: the root, its children, and those within the cells.
+    room = 1 + BRANCHES + CELLS + leaves // (BRANCHES - 1)
+    masses = np.concatenate([counts.to_numpy() + 1, np.ones(SHARED_CELLS), np.zeros(room)])
+    seats = np.full(len(masses), -1, np.int32)
+    classes = 1 + BRANCHES
+    for cell in np.unique(cells):
+        nodes = np.flatnonzero(cells == cell)
+        while len(nodes) > 1:
+            nodes = nodes[masses[nodes].argsort(kind="stable")]
+            # Only the lightest class may have branches to spare.
+            width = (len(nodes) - 2) % (BRANCHES - 1) + 2
+            light = masses[nodes].searchsorted(masses[nodes[:width]].sum(), "right")
+            made = classes + np.arange(light // width if width == BRANCHES else 1)
+            children = nodes[: len(made) * width].reshape(-1, width)
+            seats[children] = made[:, None] * BRANCHES + np.arange(width)
+            masses[leaves + made] = masses[children].sum(1)
+            nodes = np.concatenate([nodes[children.size :], leaves + made])
+            classes += len(made)
+        branch, top = divmod(int(cell), BRANCHES)
+        seats[nodes] = (1 + top) * BRANCHES + branch
+        seats[leaves + 1 + top] = top
+        masses[leaves + 1 + top] += masses[nodes[0]]
+    odds = np.zeros((classes, BRANCHES), np.float32)
+    odds.ravel()[seats[seats >= 0]] = masses[seats >= 0]
+    return Lexicon(counts, seats[:leaves], seats[leaves : leaves + classes], odds)
 
 
 def zero_weights(hash_bits: int) -> np.ndarray:
-    """Weights ``[level, feature, hash, branch]`` with which the model is a unigram model."""
-    return np.zeros((2, len(FEATURES), 1 << hash_bits, BRANCHES), np.float32)
+    """Weights ``[feature, row, branch]`` with which the model is a unigram model.
+
+    A feature has ``2 ** hash_bits`` rows for choosing a cell, and as many for choosing within one.
+    """
+    return np.zeros((len(FEATURES), 2 << hash_bits, BRANCHES), np.float32)
 
 
 class Predictor:
     """Scores tokens with the given weights, or improves them in place."""
 
     def __init__(self, lexicon: Lexicon, weights: np.ndarray):
+        self._lexicon = lexicon
         self._weights = weights
-        self._seen = np.zeros(weights.shape[:3], np.float32)
-        self._masses = lexicon.cell_masses
-        # Cell c is branch c // 16 of class c % 16.
-        self._cell_odds = lexicon.cell_masses.reshape(BRANCHES, BRANCHES).T.astype(np.float32, "C")
-        self._class_odds = self._cell_odds.sum(1)
-
-    def log10_per_count(self, tokens: Tokens, cells: np.ndarray) -> np.ndarray:
-        """For each token, the log10 of its probability divided by its corpus count plus one."""
-        scores = -np.log10(self._masses[cells])
-        for batch, _, _, outcomes, probabilities in self._decisions(tokens, cells):
-            scores[batch] += np.log10(probabilities.ravel()[outcomes].astype(np.float64))
+        self._seen = np.zeros(weights.shape[:2], np.int64)
+
+    def log10_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
+        """For each token, the log10 of its probability after the tokens before it."""
+        scores = np.zeros(len(leaves))
+        for owners, _, outcomes, probabilities in self._decisions(tokens, leaves):
+            np.add.at(scores, owners, np.log10(probabilities.ravel()[outcomes].astype(np.float64)))
         return scores
 
-    def learn(self, tokens: Tokens, cells: np.ndarray) -> None:
+    def learn(self, tokens: Tokens, leaves: np.ndarray) -> None:
         """One pass of mini-batch gradient descent that touches only the active weights."""
         pairs = np.arange(BRANCHES // 2)
-        for _, level, rows, outcomes, slopes in self._decisions(tokens, cells):
+        for _, rows, outcomes, slopes in self._decisions(tokens, leaves):
             slopes.ravel()[outcomes] -= 1
-            for table, seen, active in zip(self._weights[level], self._seen[level], rows):
-                in_batch = np.bincount(active)[active].astype(np.float32)
+            for table, seen, active in zip(self._weights, self._seen, rows):
                 earlier = seen[active]
-                seen[active] = earlier + _MEMORY * in_batch
-                steps = slopes * (-_LEARNING_RATE / (_INERTIA + earlier + in_batch))[:, None]
+                np.add.at(seen, active, 1)
+                rates = -_LEARNING_RATE / (_INERTIA + seen[active] - (1 - _MEMORY) * earlier)
+                steps = slopes * rates.astype(np.float32)[:, None]
                 targets = (active[:, None] * len(pairs) + pairs).ravel()
                 np.add.at(_in_pairs(table), targets, _in_pairs(steps))
 
-    def _decisions(self, tokens: Tokens, cells: np.ndarray) -> Iterator[tuple]:
-        """For each batch and level: the active rows, flat true outcomes, and the softmax."""
-        size = self._weights.shape[2]
-        hashes = _feature_hashes(tokens, cells, size.bit_length() - 1)
+    def _paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All seats between some leaves and the root: whose each is, and the seat itself."""
+        owners, seats = [np.arange(len(leaves))], [self._lexicon.leaf_seats[leaves]]
+        while len(seats[-1]):
+            above = self._lexicon.class_seats.take(seats[-1] // BRANCHES)
+            owners.append(owners[-1][above >= 0])
+            seats.append(above[above >= 0])
+        return np.concatenate(owners), np.concatenate(seats)
+
+    def _decisions(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[tuple]:
+        """For each batch's decisions: their tokens, active rows, flat outcomes, and softmaxes."""
+        size = self._weights.shape[1] // 2
+        hashes = _feature_hashes(tokens, size.bit_length() - 1)
         ones = np.ones(BRANCHES, np.float32)
-        for start in range(0, len(cells), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            branches, classes = np.divmod(cells[batch], BRANCHES)
-            levels = (
-                (hashes[:, batch], self._class_odds, classes),
-                ((hashes[:, batch] + classes) % size, self._cell_odds.take(classes, 0), branches),
-            )
-            for level, (rows, prior, truth) in enumerate(levels):
-                odds = self._weights[level, 0].take(rows[0], 0)
-                for table, active in zip(self._weights[level, 1:], rows[1:]):
-                    odds += table.take(active, 0)
-                np.exp(odds.clip(-20, 20, out=odds), out=odds)
-                odds *= prior
-                odds /= (odds @ ones)[:, None]
-                yield batch, level, rows, np.arange(len(truth)) * BRANCHES + truth, odds
+        for start in range(0, len(leaves), _BATCH_TOKENS):
+            owners, seats = self._paths(leaves[start : start + _BATCH_TOKENS])
+            owners += start
+            classes, truth = np.divmod(seats, BRANCHES)
+            rows = ((hashes.take(owners, 1) + classes) & (size - 1)) + size * (classes > BRANCHES)
+            odds = self._weights[0].take(rows[0], 0)
+            for table, active in zip(self._weights[1:], rows[1:]):
+                odds += table.take(active, 0)
+            np.exp(odds.clip(-20, 20, out=odds), out=odds)
+            odds *= self._lexicon.odds.take(classes, 0)
+            odds /= (odds @ ones)[:, None]
+            yield owners, rows, np.arange(len(truth)) * BRANCHES + truth, odds
 
 
 def _in_pairs(values: np.ndarray) -> np.ndarray:
@@ -137,13 +177,13 @@ def _in_pairs(values: np.ndarray) -> np.ndarray:
     return values.view(np.complex64).ravel()
 
 
-def _feature_hashes(tokens: Tokens, cells: np.ndarray, bits: int) -> np.ndarray:
+def _feature_hashes(tokens: Tokens, bits: int) -> np.ndarray:
     """An array ``[feature, token]``. Before the start of a text the history is blank."""
-    streams = {"token": tokens.fingerprints.view(np.uint64), "cell": cells.view(np.uint64) + 1}
+    stream = tokens.fingerprints.view(np.uint64)
     places = places_within(tokens.counts)
-    hashes = np.zeros((len(FEATURES), len(cells)), np.uint64)
+    hashes = np.zeros((len(FEATURES), len(stream)), np.uint64)
     for hashed, parts in zip(hashes, FEATURES):
-        for stream, back in parts:
-            hashed[back:] += streams[stream][:-back] * (places[back:] >= back)
+        for back in parts:
+            hashed[back:] += stream[:-back] * (places[back:] >= back)
             hashed *= STRIDE
     return (hashes >> (64 - bits)).view(np.int64)

@@ -33,15 +33,32 @@ def unigram_row(text: str | None, counts: Counter, smoothed_total: int) -> tuple
     return len(own), sum(token in counts for token in own), pytest.approx(score, rel=1e-9)
 
 
-def test_cell_probabilities_sum_to_one_under_any_weights():
+def test_token_probabilities_sum_to_one_under_any_weights():
     generator = np.random.default_rng(0)
-    masses = generator.integers(1, 1_000, maxent.CELLS).astype(float)
+    counts = pd.Series(100_000 // np.arange(1, 5_001))
+    lexicon = maxent.build_lexicon(counts, generator.integers(0, 7, len(counts)))
     weights = generator.normal(size=maxent.zero_weights(6).shape).astype(np.float32)
-    predictor = maxent.Predictor(maxent.Lexicon(pd.Series(), masses), weights)
-    cells = np.array([[3, 200, 17, last] for last in range(maxent.CELLS)]).ravel()
-    texts = maxent.Tokens(cells + 5, cells, np.full(maxent.CELLS, 4))
-    per_count = 10 ** predictor.log10_per_count(texts, cells)[3::4]
-    assert per_count @ masses == pytest.approx(1, rel=1e-5)
+    outcomes = len(counts) + maxent.SHARED_CELLS
+    leaves = np.array([[3, 200, 17, last] for last in range(outcomes)]).ravel()
+    texts = maxent.Tokens(leaves + 5, leaves, np.full(outcomes, 4))
+    scores = maxent.Predictor(lexicon, weights).log10_probabilities(texts, leaves)
+    assert (10 ** scores[3::4]).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_the_history_tells_apart_words_with_the_same_first_letters(spark):
+    # Two hundred more frequent words keep those under test from having cells of their own.
+    filler = " ".join(f"w{number}" for number in range(200))
+    right = ["united states", "unlit stairs", "plus new trick", "plum new trial"]
+    # Each phrase ends its texts, so the end token favours none of the last words.
+    texts = [f"{filler} {one.replace('new', f'n{at}')}" for at in range(300) for one in right]
+    wrong = ["united stairs", "unlit states", "plus new trial", "plum new trick"]
+    model = train_language_model(documents(spark, texts))
+    scored = rows_of(score_texts(documents(spark, right + wrong), model).select("doc_id", "score"))
+    assert all(one[1] > other[1] + 0.5 for one, other in zip(scored[:4], scored[4:]))
+
+
+def test_the_hash_size_grows_with_the_vocabulary():
+    assert [lm_scoring.hash_bits_for(size) for size in (0, 10**6, 10**7)] == [15, 16, 20]
 
 
 def test_the_model_learns_word_order_and_skips(spark, monkeypatch):
@@ -64,11 +81,11 @@ def test_the_model_learns_word_order_and_skips(spark, monkeypatch):
     assert scored[0][1] > scored[1][1] + 50 and scored[0][1] > scored[2][1] + 200
 
 
-def test_odd_rows_with_most_counts_coming_from_the_table(spark):
+def test_odd_rows_with_every_token_in_the_tree(spark):
     more = [document(None, "x new", None, None)] * 2
-    model = train_language_model(documents(spark, ODD_TEXTS), max_frequent=5_100)
-    assert 0 < len(model.lexicon.frequent) < model.vocabulary_size
-    assert model.lexicon.cell_masses.sum() == (
+    model = train_language_model(documents(spark, ODD_TEXTS))
+    assert len(set(model.lexicon.leaf_seats)) == model.vocabulary_size + maxent.SHARED_CELLS
+    assert model.lexicon.odds.ravel()[model.lexicon.leaf_seats].sum() == (
         model.token_count + model.vocabulary_size + maxent.SHARED_CELLS
     )
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, *more), "score")
