@@ -1,6 +1,7 @@
 """Training the maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-The model is broadcast. It has a leaf and weights for every token, so it grows with the vocabulary.
+The model has a leaf and weights for every token. Its upper part, over the common tokens, has a
+bounded size and is broadcast. The part that grows with the vocabulary is in ``rare_tokens``.
 """
 
 from collections.abc import Iterator
@@ -13,18 +14,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import offsets_of, text_bytes, use_small_batches
+from shoptrail.functions.names import unused_name
+from shoptrail.llm import rare_tokens
+from shoptrail.llm.batches import offsets_of, text_bytes, to_lists, use_small_batches
 from shoptrail.llm.frames import shard_of, with_fields
 from shoptrail.llm.maxent import (
     BRANCHES,
+    SHARED_CELLS,
     Lexicon,
     Predictor,
     build_lexicon,
+    feature_hashes,
     tokens_of,
     zero_weights,
 )
 from shoptrail.session import materialize, release
 
+_COMMON_TOKENS = 250_000
 _TRAINER_TOKENS = 3_000_000
 _MIN_HASH_BITS = 15
 _WEIGHT_BLOCKS = 32
@@ -35,12 +41,13 @@ _UPDATES = "block bigint, trainers bigint, change binary"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its ``lexicon`` has the count of every training token."""
+    """A trained model. Each training token is in the ``lexicon`` or in the table of ``shards``."""
 
     token_count: int
     vocabulary_size: int
     lexicon: Lexicon
     weights: np.ndarray
+    shards: DataFrame
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,15 +73,37 @@ def _collected(rows: DataFrame) -> pa.Table:
     return collected
 
 
-def _lexicon(docs: DataFrame) -> Lexicon:
-    vocabulary = _collected(
+def _lexicon(docs: DataFrame) -> tuple[Lexicon, int, int]:
+    """The tree over common tokens and shards, and the numbers of all and of distinct tokens."""
+    vocabulary = materialize(
         docs.select("text")
         .mapInArrow(_count_tokens, "token bigint, cell bigint, count bigint")
         .groupBy("token", "cell")
         .agg(F.sum("count").alias("count"))
-    ).sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, cells, counts = map(np.asarray, vocabulary.columns)
-    return build_lexicon(pd.Series(counts, tokens), cells)
+    )
+    # Among n tokens there are fewer than sqrt(2n) different counts.
+    spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("size")).toArrow()
+    levels, sizes = map(np.asarray, spectrum.sort_by([("count", "descending")]).columns)
+    is_common = F.col("count") > int(levels[sizes.cumsum() > _COMMON_TOKENS].max(initial=0))
+    order = [("count", "descending"), ("token", "ascending")]
+    common = vocabulary.where(is_common).toArrow().sort_by(order)
+    tokens, cells, counts = map(np.asarray, common.columns)
+    shards = _shard_sizes(vocabulary.where(~is_common))
+    release(vocabulary)
+    lexicon = build_lexicon(pd.Series(counts, tokens), cells, *shards)
+    return lexicon, int(levels @ sizes), int(sizes.sum())
+
+
+def _shard_sizes(rare: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many shards each cell needs for its ``rare`` tokens, and each shard's smoothed count."""
+    cell_shards = np.ones(SHARED_CELLS, np.int64)
+    for cell, count in rare.groupBy("cell").sum("count").collect():
+        cell_shards[cell] = -(-count // rare_tokens.SHARD_TOKENS)
+    firsts, masses = offsets_of(cell_shards), np.zeros(cell_shards.sum(), np.int64)
+    within = F.pmod("token", F.lit(cell_shards.tolist())[F.col("cell")])
+    for cell, shard, mass in rare.groupBy("cell", within).agg(F.sum(F.col("count") + 1)).collect():
+        masses[firsts[cell] + shard] = mass
+    return cell_shards, masses
 
 
 def hash_bits_for(vocabulary_size: int) -> int:
@@ -103,7 +132,7 @@ def _gradient_step(
         predictor = Predictor(lexicon.value, own)
         for batch in filter(len, batches):
             tokens = tokens_of(batch["text"])
-            predictor.learn(tokens, lexicon.value.leaves_of(tokens))
+            predictor.learn(feature_hashes(tokens), lexicon.value.leaves_of(tokens))
         own -= start.value
         if own.any():
             for block, change in enumerate(own.astype(np.float16).reshape(_WEIGHT_BLOCKS, -1)):
@@ -130,22 +159,23 @@ def train_language_model(
     The pass is made in ``steps`` parts, dealt by ``doc_id``. In each, many tasks descend from the
     same weights and their changes are averaged (McDonald et al., 2010), so the weights depend a
     little on how the input is partitioned. Features are hashed to ``hash_bits`` bits, which by
-    default grow with the vocabulary.
+    default grow with the vocabulary: the shards of rare tokens add weights of their own, which they
+    learn in one more pass.
 
     A null text is empty, repeated rows count again, and no rows give a model that knows nothing.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    lexicon = _lexicon(docs)
-    token_count, size = int(lexicon.counts.sum()), len(lexicon.counts)
+    lexicon, token_count, size = _lexicon(docs)
     shared = spark.sparkContext.broadcast(lexicon)
     trainers = token_count // (steps * _TRAINER_TOKENS) + 2
-    weights = zero_weights(hash_bits_for(size) if hash_bits is None else hash_bits)
+    weights = zero_weights(hash_bits_for(len(lexicon.counts)) if hash_bits is None else hash_bits)
     for step in range(steps):
         texts = docs.where(shard_of("doc_id", F.lit(steps)) == step).select("text")
         weights = _gradient_step(texts, shared, weights, trainers)
+    shards = rare_tokens.train_shards(docs, shared)
     shared.destroy()
-    return LanguageModel(token_count, size, lexicon, weights)
+    return LanguageModel(token_count, size, lexicon, weights, shards)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -160,24 +190,39 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.weights))
-    names = ["n_tokens", "n_known", "unigram_score", "score"]
-    types = ["bigint", "bigint", "double", "double"]
+    totals = {"n_known": "bigint", "unigram_score": "double", "score": "double"}
+    lists = dict.fromkeys(["shards", "tokens", "histories"], "array<bigint>")
+    fields = {"n_tokens": "bigint", **totals, **lists}
     log_total = np.log10(model.token_count + model.vocabulary_size + 1)
 
-    @F.arrow_udf(", ".join(map(" ".join, zip(names, types))))
-    def score(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
+    def score_down_to_shards(texts: pa.Array) -> pa.Array:
         lexicon, weights = shared.value
         tokens = tokens_of(texts)
         leaves = lexicon.leaves_of(tokens)
-        is_known = leaves < len(lexicon.counts)
+        is_common = leaves < len(lexicon.counts)
         log_counts = np.zeros(len(leaves))
-        log_counts[is_known] = np.log10(lexicon.counts.to_numpy()[leaves[is_known]] + 1)
+        log_counts[is_common] = np.log10(lexicon.counts.to_numpy()[leaves[is_common]] + 1)
         per_token = (
-            is_known.astype(np.int64),
+            is_common.astype(np.int64),
             log_counts - log_total,
             Predictor(lexicon, weights).log10_probabilities(tokens, leaves),
         )
         sums = [np.add.reduceat(values, offsets_of(tokens.counts)[:-1]) for values in per_token]
-        return pa.StructArray.from_arrays([tokens.counts, *sums], names)
-
-    return with_fields(docs, score("text")).drop("text")
+        rare = np.flatnonzero(~is_common)
+        per_rare_token = (
+            leaves[rare] - len(lexicon.counts),
+            tokens.fingerprints[rare],
+            rare_tokens.packed_histories(feature_hashes(tokens, rare)),
+        )
+        left = [to_lists(values, tokens.counts - sums[0]) for values in per_rare_token]
+        return pa.StructArray.from_arrays([tokens.counts, *sums, *left], list(fields))
+
+    row, upper, lower = (unused_name(docs, name) for name in ("row", "upper", "lower"))
+    started = docs.withColumn(upper, score_down_to_shards("text")).drop("text")
+    numbered = materialize(started.withColumn(row, F.monotonically_increasing_id()))
+    rare = numbered.select(F.col(row).alias("row"), *(f"{upper}.{name}" for name in lists))
+    rest = rare_tokens.score_in_shards(rare, model.shards)
+    both = numbered.join(rest.select("row", F.struct(*totals)).toDF(row, lower), row, "left")
+    sums = ((F.col(upper)[name] + F.zeroifnull(F.col(lower)[name])).alias(name) for name in totals)
+    return with_fields(both, F.struct(f"{upper}.n_tokens", *sums)).drop(row, upper, lower)

@@ -5,10 +5,11 @@ first letters. Sixteen cells make a class, and
 
     P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell, history).
 
-The last factor is split further, along a Huffman tree with a leaf for each of the cell's tokens and
-one for unknown tokens, so the classes grow with the vocabulary. Every decision is a softmax over
-the branches' smoothed counts and weights looked up by hashed n-gram and skip features of the
-history. This module holds the arithmetic on batches of tokens; ``lm_scoring`` runs it on a corpus.
+The last factor is split further, along a Huffman tree with a leaf for each of the cell's common
+tokens and for each *shard* of its other tokens. A shard continues with a tree of its own, which has
+a leaf for each of its tokens and one for unknown tokens. Every decision is a softmax over the
+branches' smoothed counts and weights looked up by hashed n-gram and skip features of the history.
+This module holds the arithmetic on batches of tokens; ``lm_scoring`` runs it on a corpus.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shoptrail.llm.batches import places_within
+from shoptrail.llm.batches import offsets_of, places_within
 from shoptrail.llm.words import STRIDE, scramble, words_of
 
 BRANCHES = 16
@@ -29,8 +30,10 @@ SHARED_CELLS = 160
 # The tokens that each feature sees of the history, by how many places back they are.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+_PLACES_BACK = {back for parts in FEATURES for back in parts}
 _END_OF_TEXT = 1
 _BATCH_TOKENS = 4_096
+_SCATTERED_ROWS = 2_048
 _LEARNING_RATE = 6.0
 # A weight moves as if its feature had been seen this often before, which tames the rare ones.
 _INERTIA = 60
@@ -56,56 +59,103 @@ def tokens_of(texts: pa.Array) -> Tokens:
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The ``counts`` of all tokens, largest first, and the tree of classes above them.
+class Tree:
+    """A tree of classes. ``odds`` has the smoothed count of each ``[class, branch]``.
 
-    The tree's leaves are those tokens, then the unknown token of each shared cell. ``odds`` has the
-    smoothed count of each ``[class, branch]``, and a *seat* is a flat place in it. Class 0 is the
-    root, whose seat is -1.
+    A *seat* is a flat place in ``odds``. The root's seat is -1.
     """
 
-    counts: pd.Series
     leaf_seats: np.ndarray
     class_seats: np.ndarray
     odds: np.ndarray
 
+
+@dataclass(frozen=True)
+class Lexicon(Tree):
+    """The ``counts`` of the common tokens, largest first, and the tree of classes above them.
+
+    Its leaves are those tokens, then the shards, of which each shared cell has ``cell_shards``.
+    """
+
+    counts: pd.Series
+    cell_shards: np.ndarray
+
     def leaves_of(self, tokens: Tokens) -> np.ndarray:
-        """Each token's leaf, which for a known token is its place among the ``counts``."""
-        places = self.counts.index.get_indexer(tokens.fingerprints)
-        return np.where(places >= 0, places, len(self.counts) + tokens.shared_cells)
+        """Each token's leaf: its place among the ``counts``, or else its shard's after them."""
+        leaves = self.counts.index.get_indexer(tokens.fingerprints)
+        others = np.flatnonzero(leaves < 0)
+        cells = tokens.shared_cells[others]
+        within = tokens.fingerprints[others] % self.cell_shards[cells]
+        leaves[others] = len(self.counts) + offsets_of(self.cell_shards)[cells] + within
+        return leaves
+
+
+def _join_lightest(
+    nodes: np.ndarray, masses: np.ndarray, seats: np.ndarray, leaves: int, classes: int
+) -> tuple[int, int]:
+    """Seat ``nodes`` in a Huffman tree of new classes. Returns its top and the class count."""
+    while len(nodes) > 1:
+        nodes = nodes[masses[nodes].argsort(kind="stable")]
+        # Only the lightest class may have branches to spare.
+        width = (len(nodes) - 2) % (BRANCHES - 1) + 2
+        light = masses[nodes].searchsorted(masses[nodes[:width]].sum(), "right")
+        made = classes + np.arange(light // width if width == BRANCHES else 1)
+        children = nodes[: len(made) * width].reshape(-1, width)
+        seats[children] = made[:, None] * BRANCHES + np.arange(width)
+        masses[leaves + made] = masses[children].sum(1)
+        nodes = np.concatenate([nodes[children.size :], leaves + made])
+        classes += len(made)
+    return nodes[0], classes
+
+
+def _unseated(leaf_masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The masses and seats of all nodes: the leaves, then room for the classes."""
+    room = 1 + BRANCHES + CELLS + len(leaf_masses) // (BRANCHES - 1)
+    masses = np.concatenate([leaf_masses, np.zeros(room)])
+    return masses, np.full(len(masses), -1, np.int32)
+
+
+def _tree_arrays(masses: np.ndarray, seats: np.ndarray, leaves: int, classes: int) -> tuple:
+    odds = np.zeros((classes, BRANCHES), np.float32)
+    odds.ravel()[seats[seats >= 0]] = masses[seats >= 0]
+    return seats[:leaves], seats[leaves : leaves + classes], odds
 
 
-def build_lexicon(counts: pd.Series, shared_cells: np.ndarray) -> Lexicon:
-    """The tree over tokens with the given ``counts``, largest first, and shared cells."""
-    cells = np.concatenate([shared_cells, np.arange(SHARED_CELLS)]).astype(np.int16)
+def build_lexicon(
+    counts: pd.Series,
+    shared_cells: np.ndarray,
+    cell_shards: np.ndarray | int = 1,
+    shard_masses: np.ndarray | int = 0,
+) -> Lexicon:
+    """The tree over tokens with the given ``counts``, largest first, and shared cells.
+
+    ``shard_masses`` has the smoothed count of all known tokens in each shard.
+    """
+    cell_shards = np.full(SHARED_CELLS, cell_shards)
+    shard_cells = np.repeat(np.arange(SHARED_CELLS), cell_shards)
+    cells = np.concatenate([shared_cells, shard_cells]).astype(np.int16)
     own = np.arange(min(len(counts), CELLS - SHARED_CELLS))
     cells[own] = SHARED_CELLS + own
-    leaves = len(cells)
-    # Nodes are the leaves, then the classes: the root, its children, and those within the cells.
-    room = 1 + BRANCHES + CELLS + leaves // (BRANCHES - 1)
-    masses = np.concatenate([counts.to_numpy() + 1, np.ones(SHARED_CELLS), np.zeros(room)])
-    seats = np.full(len(masses), -1, np.int32)
-    classes = 1 + BRANCHES
+    masses, seats = _unseated(np.append(counts, np.full(len(shard_cells), shard_masses)) + 1)
+    # The classes are the root, its children, and those within the cells.
+    leaves, classes = len(cells), 1 + BRANCHES
     for cell in np.unique(cells):
-        nodes = np.flatnonzero(cells == cell)
-        while len(nodes) > 1:
-            nodes = nodes[masses[nodes].argsort(kind="stable")]
-            # Only the lightest class may have branches to spare.
-            width = (len(nodes) - 2) % (BRANCHES - 1) + 2
-            light = masses[nodes].searchsorted(masses[nodes[:width]].sum(), "right")
-            made = classes + np.arange(light // width if width == BRANCHES else 1)
-            children = nodes[: len(made) * width].reshape(-1, width)
-            seats[children] = made[:, None] * BRANCHES + np.arange(width)
-            masses[leaves + made] = masses[children].sum(1)
-            nodes = np.concatenate([nodes[children.size :], leaves + made])
-            classes += len(made)
+        node, classes = _join_lightest(
+            np.flatnonzero(cells == cell), masses, seats, leaves, classes
+        )
         branch, top = divmod(int(cell), BRANCHES)
-        seats[nodes] = (1 + top) * BRANCHES + branch
+        seats[node] = (1 + top) * BRANCHES + branch
         seats[leaves + 1 + top] = top
-        masses[leaves + 1 + top] += masses[nodes[0]]
-    odds = np.zeros((classes, BRANCHES), np.float32)
-    odds.ravel()[seats[seats >= 0]] = masses[seats >= 0]
-    return Lexicon(counts, seats[:leaves], seats[leaves : leaves + classes], odds)
+        masses[leaves + 1 + top] += masses[node]
+    return Lexicon(*_tree_arrays(masses, seats, leaves, classes), counts, cell_shards)
+
+
+def shard_tree(counts: np.ndarray) -> Tree:
+    """The tree over the one or more known tokens of a shard, and then its unknown token."""
+    masses, seats = _unseated(np.append(counts, 0) + 1)
+    leaves = len(counts) + 1
+    _, classes = _join_lightest(np.arange(leaves), masses, seats, leaves, 1 + BRANCHES)
+    return Tree(*_tree_arrays(masses, seats, leaves, classes))
 
 
 def zero_weights(hash_bits: int) -> np.ndarray:
@@ -119,44 +169,45 @@ def zero_weights(hash_bits: int) -> np.ndarray:
 class Predictor:
     """Scores tokens with the given weights, or improves them in place."""
 
-    def __init__(self, lexicon: Lexicon, weights: np.ndarray):
-        self._lexicon = lexicon
+    def __init__(self, tree: Tree, weights: np.ndarray):
+        self._tree = tree
         self._weights = weights
         self._seen = np.zeros(weights.shape[:2], np.int64)
 
     def log10_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
-        """For each token, the log10 of its probability after the tokens before it."""
+        """For each token, the log10 of its leaf's probability after the tokens before it."""
+        return self.score_hashed(feature_hashes(tokens), leaves)
+
+    def score_hashed(self, hashes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The log10 of each leaf's probability, given the ``feature_hashes`` of its history."""
         scores = np.zeros(len(leaves))
-        for owners, _, outcomes, probabilities in self._decisions(tokens, leaves):
+        for owners, _, outcomes, probabilities in self._decisions(hashes, leaves):
             np.add.at(scores, owners, np.log10(probabilities.ravel()[outcomes].astype(np.float64)))
         return scores
 
-    def learn(self, tokens: Tokens, leaves: np.ndarray) -> None:
+    def learn(self, hashes: np.ndarray, leaves: np.ndarray) -> None:
         """One pass of mini-batch gradient descent that touches only the active weights."""
-        pairs = np.arange(BRANCHES // 2)
-        for _, rows, outcomes, slopes in self._decisions(tokens, leaves):
+        for _, rows, outcomes, slopes in self._decisions(hashes, leaves):
             slopes.ravel()[outcomes] -= 1
             for table, seen, active in zip(self._weights, self._seen, rows):
-                earlier = seen[active]
+                earlier = seen.take(active)
                 np.add.at(seen, active, 1)
-                rates = -_LEARNING_RATE / (_INERTIA + seen[active] - (1 - _MEMORY) * earlier)
-                steps = slopes * rates.astype(np.float32)[:, None]
-                targets = (active[:, None] * len(pairs) + pairs).ravel()
-                np.add.at(_in_pairs(table), targets, _in_pairs(steps))
+                rates = -_LEARNING_RATE / (_INERTIA + seen.take(active) - (1 - _MEMORY) * earlier)
+                _add_to_rows(table, active, slopes, rates.astype(np.float32))
 
     def _paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All seats between some leaves and the root: whose each is, and the seat itself."""
-        owners, seats = [np.arange(len(leaves))], [self._lexicon.leaf_seats[leaves]]
+        owners, seats = [np.arange(len(leaves))], [self._tree.leaf_seats[leaves]]
         while len(seats[-1]):
-            above = self._lexicon.class_seats.take(seats[-1] // BRANCHES)
+            above = self._tree.class_seats.take(seats[-1] // BRANCHES)
             owners.append(owners[-1][above >= 0])
             seats.append(above[above >= 0])
         return np.concatenate(owners), np.concatenate(seats)
 
-    def _decisions(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[tuple]:
+    def _decisions(self, hashes: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
         """For each batch's decisions: their tokens, active rows, flat outcomes, and softmaxes."""
         size = self._weights.shape[1] // 2
-        hashes = _feature_hashes(tokens, size.bit_length() - 1)
+        hashes = (hashes >> (65 - size.bit_length())).view(np.int64)
         ones = np.ones(BRANCHES, np.float32)
         for start in range(0, len(leaves), _BATCH_TOKENS):
             owners, seats = self._paths(leaves[start : start + _BATCH_TOKENS])
@@ -167,23 +218,36 @@ class Predictor:
             for table, active in zip(self._weights[1:], rows[1:]):
                 odds += table.take(active, 0)
             np.exp(odds.clip(-20, 20, out=odds), out=odds)
-            odds *= self._lexicon.odds.take(classes, 0)
+            odds *= self._tree.odds.take(classes, 0)
             odds /= (odds @ ones)[:, None]
             yield owners, rows, np.arange(len(truth)) * BRANCHES + truth, odds
 
 
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rates: np.ndarray
+) -> None:
+    """Add each slope times its rate to a row, in stretches that stay in the processor's cache."""
+    columns = list(_in_pairs(table))
+    for start in range(0, len(rows), _SCATTERED_ROWS):
+        stretch = slice(start, start + _SCATTERED_ROWS)
+        steps = np.einsum("ij,i->ij", slopes[stretch], rates[stretch])
+        for column, step in zip(columns, _in_pairs(steps)):
+            np.add.at(column, rows[stretch], step)
+
+
 def _in_pairs(values: np.ndarray) -> np.ndarray:
-    """A flat view of two floats at a time as complex numbers, which halves a scatter's cost."""
-    return values.view(np.complex64).ravel()
+    """A view of two columns at a time as complex numbers, which halves a scatter's cost."""
+    return values.view(np.complex64).T
 
 
-def _feature_hashes(tokens: Tokens, bits: int) -> np.ndarray:
-    """An array ``[feature, token]``. Before the start of a text the history is blank."""
+def feature_hashes(tokens: Tokens, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """An array ``[feature, chosen token]``. Before the start of a text the history is blank."""
     stream = tokens.fingerprints.view(np.uint64)
-    places = places_within(tokens.counts)
-    hashes = np.zeros((len(FEATURES), len(stream)), np.uint64)
+    places = places_within(tokens.counts)[chosen]
+    earlier = {back: np.roll(stream, back)[chosen] * (places >= back) for back in _PLACES_BACK}
+    hashes = np.zeros((len(FEATURES), len(places)), np.uint64)
     for hashed, parts in zip(hashes, FEATURES):
         for back in parts:
-            hashed[back:] += stream[:-back] * (places[back:] >= back)
+            hashed += earlier[back]
             hashed *= STRIDE
-    return (hashes >> (64 - bits)).view(np.int64)
+    return hashes

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoptrail.llm import lm_scoring, maxent, queries
+from shoptrail.llm import lm_scoring, maxent, queries, rare_tokens
 from shoptrail.llm.lm_scoring import score_texts, train_language_model
 from tests.compare import rows_of
 from tests.llm.corpus import (
@@ -99,6 +99,42 @@ def test_odd_rows_with_every_token_in_the_tree(spark):
     assert_extras_kept(found)
 
 
+def test_rare_tokens_stay_on_the_executors_and_are_scored_in_full(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_COMMON_TOKENS", 3)
+    monkeypatch.setattr(rare_tokens, "SHARD_TOKENS", 20)
+    words = [f"st{number}" for number in range(60)]
+    texts = [f"the {word} the a a" for word in words + words[:9]]
+    model = train_language_model(documents(spark, texts))
+    assert len(model.lexicon.counts) == 3 and model.lexicon.cell_shards.max() == 4
+    asked = [*texts, *ODD_TEXTS, *["stranger " * 50] * 2]
+    docs = with_clashing_columns(documents(spark, asked), "score")
+    found = records(score_texts(docs.withColumn("original", docs["text"]), model))
+    counts = Counter(token for text in texts for token in tokens(text))
+    assert len(found) == len(asked)
+    for row in found:
+        expected = unigram_row(row["original"], counts, counts.total() + len(counts) + 1)
+        assert (row["n_tokens"], row["n_known"], row["unigram_score"]) == expected
+        assert -math.inf < row["score"] < 0
+    assert_extras_kept(found)
+
+
+def test_the_history_tells_apart_rare_tokens_of_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_COMMON_TOKENS", 1)
+    right, wrong = ["united states", "unlit stairs"], ["united stairs", "unlit states"]
+    model = train_language_model(documents(spark, right * 300))
+    assert (len(model.lexicon.counts), model.vocabulary_size) == (1, 5)
+    scored = rows_of(score_texts(documents(spark, right + wrong), model).select("doc_id", "score"))
+    assert all(one[1] > other[1] + 0.5 for one, other in zip(scored[:2], scored[2:]))
+
+
+def test_probabilities_within_a_shard_sum_to_one_under_any_weights():
+    weights = np.random.default_rng(0).normal(size=maxent.zero_weights(6).shape).astype(np.float32)
+    predictor = maxent.Predictor(maxent.shard_tree(1_000 // np.arange(1, 1_000)), weights)
+    hashes = np.full((len(maxent.FEATURES), 1_000), 5 << 60, np.uint64)
+    scores = predictor.score_hashed(hashes, np.arange(1_000))
+    assert (10**scores).sum() == pytest.approx(1, rel=1e-5)
+
+
 def test_no_documents(spark):
     model = train_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, []), model)) == []
