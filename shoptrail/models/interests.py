@@ -13,7 +13,7 @@ from shoptrail.operators.ranking import global_rank, heaviest, top_n, top_n_per_
 from shoptrail.operators.sequences import explode_range
 from shoptrail.operators.steps import product_clicks
 from shoptrail.plans.categories import category_clicks
-from shoptrail.session import materialize, supersede
+from shoptrail.session import bounded_tasks, materialize, supersede
 
 SEGMENTS = 8
 RECOMMENDATIONS = 10
@@ -102,33 +102,49 @@ def recommend_products(
     and then a product by its popularity on that shelf. The best products are therefore at the
     front of the user's shelves, and only so many are scored as the user could have used up.
     """
+    spark = actions.sparkSession
     clicks = product_clicks(actions).where(F.col("action_day") < F.lit(before))
-    history = materialize(clicks.select("user_id", "product_id", "click_category_id").distinct())
-    seen = history.select("user_id", "product_id").distinct()
-    places = _shelf_places(history, seen)
-
+    choices = clicks.select("user_id", "product_id", "click_category_id")
+    with bounded_tasks(spark, actions.count()):
+        history = materialize(choices.distinct())
+        seen = history.select("user_id", "product_id").distinct()
+        places = _shelf_places(history, seen)
+        tastes = _tastes(seen, places)
+    depth = F.least(F.col("count") + n, "shelf_size")
+    # The candidates outnumber the clicks several times over, so they are counted beforehand.
+    with bounded_tasks(spark, tastes.agg(F.zeroifnull(F.sum(depth))).first()[0]):
+        scores = _front_scores(tastes, depth, places)
+        unseen = scores.join(seen, ["user_id", "product_id"], "left_anti")
+        best = top_n_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("product_id")], n)
+        ranked = best.select("user_id", "rank", "product_id", "score")
+        return supersede(ranked, history, places, tastes)
+
+
+def _tastes(seen: DataFrame, places: DataFrame) -> DataFrame:
+    """Per user and shelf, the ``count`` of the user's products on it, and its ``weight``."""
     weight = F.when(F.col("shelf") == _WHOLE_SHOP, SHOP_WEIGHT).otherwise(F.col("count"))
     on_shelves = places.select("product_id", "shelf", "first_place", "shelf_size")
-    tastes = materialize(
+    return materialize(
         lookup_join(seen, on_shelves, "product_id")
         .groupBy("user_id", "shelf", "first_place", "shelf_size")
         .count()
         .withColumn("weight", weight)
     )
-    fronts = explode_range(tastes, F.least(F.col("count") + n, "shelf_size"), "depth").select(
+
+
+def _front_scores(tastes: DataFrame, depth: Column, places: DataFrame) -> DataFrame:
+    """Each user's ``score`` for the first ``depth`` products of each of their shelves."""
+    fronts = explode_range(tastes, depth, "depth").select(
         "user_id", "weight", (F.col("first_place") + F.col("depth") - 1).alias("place")
     )
     # A product at the front of the whole shop is at the front of its category too, or else so
     # many better ones are that it cannot make the list. Its higher score is thus the true one.
     from_category = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("weight") * F.col("shelf_share"))
-    scores = (
+    return (
         lookup_join(fronts, places, "place")
         .groupBy("user_id", "product_id")
         .agg(F.max(F.zeroifnull(from_category) + SHOP_WEIGHT * F.col("shop_share")).alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
     )
-    best = top_n_per_group(scores, ["user_id"], [F.desc("score"), F.asc("product_id")], n)
-    return best.select("user_id", "rank", "product_id", "score")
 
 
 def _shelf_places(history: DataFrame, seen: DataFrame) -> DataFrame:
