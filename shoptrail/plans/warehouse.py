@@ -3,20 +3,24 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.config import JobConfig
-from shoptrail.functions.numbers import sum_if
+from shoptrail.functions.names import named, unused_name
+from shoptrail.functions.numbers import floor_div, sum_if
 from shoptrail.operators.actions import FLAG_COLUMNS, action_time, timed, typed
-from shoptrail.operators.joins import where_among
-from shoptrail.session import materialize
+from shoptrail.operators.joins import lookup_join, where_among
+from shoptrail.session import materialize, supersede, task_rows, tasks_for
 from shoptrail.sources.files import replace_partitions, write_run_output
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS, conform
 
 WAREHOUSE_TABLES = (ACTIONS, USERS, PRODUCTS, CITIES)
 UNKNOWN_DAY = "unknown"
 
+# A day's rows are counted in this many slots by content, where a flood of copies stands out.
+_CONTENT_SLOTS = 1_024
+
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, the exact ``row_count``, ``null_count`` and ``distinct_count``."""
@@ -71,12 +75,40 @@ def store_typed_actions(spark: SparkSession, config: JobConfig) -> DataFrame:
     return replace_partitions(actions, config.folder("typed_actions"), "action_day")
 
 
+def _distinct_by_day(rows: DataFrame, content: Column, rows_in: DataFrame) -> DataFrame:
+    """Drop repeated rows in a shuffle that also lays the others out for writing by day.
+
+    The days are put end to end and cut into equal tasks. The hash of a row's ``content`` gives its
+    place within its day, so copies meet.
+    """
+    size, end, task = (unused_name(rows, name) for name in ("size", "end", "task"))
+    total = rows_in.agg(F.zeroifnull(F.sum("rows_in"))).first()[0]
+    tasks = tasks_for(rows.sparkSession, total)
+    ends = F.sum("rows_in").over(Window.orderBy("day_label"))
+    days = rows_in.select("day_label", "rows_in", ends).toDF("day_label", size, end)
+    place = F.col(end) - 1 - F.pmod(content, F.col(size))
+    dealt = lookup_join(rows, days, "day_label", "left").withColumn(
+        task, floor_div(place, total // tasks + 1).cast("int")
+    )
+    return dealt.drop(size, end).repartitionById(tasks, task).distinct().drop(task)
+
+
 def compact_actions(raw: DataFrame, folder: str) -> DataFrame:
-    """Store one copy of each row under the day it happened on, and account for each such day."""
+    """Store one copy of each row under the day it happened on, and account for each such day.
+
+    Rows are shuffled once. Only copies that would flood a task are merged beforehand.
+    """
     day = F.when(action_time().isNotNull(), F.substring("action_time", 1, 10))
     labelled = raw.withColumn("day_label", day.otherwise(UNKNOWN_DAY))
-    rows_in = materialize(labelled.groupBy("day_label").agg(F.count("*").alias("rows_in")))
-    stored = replace_partitions(labelled.distinct(), folder, "day_label")
+    content = F.xxhash64(*map(named, labelled.drop("day_label").columns))
+    slot = F.pmod(content, F.lit(_CONTENT_SLOTS))
+    slots = materialize(labelled.groupBy("day_label", slot.alias("slot")).count())
+    floods = slots.where(F.col("count") > task_rows(raw.sparkSession)).select("slot").distinct()
+    flooded = slot.isin([row.slot for row in floods.collect()])
+    rows_in = supersede(slots.groupBy("day_label").agg(F.sum("count").alias("rows_in")), slots)
+    thinned = labelled.where(~flooded).union(labelled.where(flooded).distinct())
+    kept = _distinct_by_day(thinned, content, rows_in)
+    stored = replace_partitions(kept, folder, "day_label", rebalance=False)
     refiled = ~F.col("action_date").eqNullSafe(F.col("day_label"))
     rows_out = (
         where_among(stored, rows_in.select("day_label"))
