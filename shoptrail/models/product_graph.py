@@ -51,10 +51,10 @@ def node_vectors(moves: DataFrame, size: int, iterations: int) -> DataFrame:
     summed = F.array(*(F.sum(F.col("embedding")[axis] * F.col("share")) for axis in axes))
 
     def blend(messages: DataFrame) -> DataFrame:
-        sums = messages.groupBy("node", "shards").agg(summed.alias("embedding"))
-        return sums.withColumn("embedding", _unit_length("embedding"))
+        sums = messages.groupBy("block", "node", "shards").agg(summed.alias("embedding"))
+        return sums.drop("block").withColumn("embedding", _unit_length("embedding"))
 
-    with sharded_graph(with_loops(moves, weight=1, undirected=True)) as graph:
+    with sharded_graph(with_loops(moves, weight=1, undirected=True), bundled=True) as graph:
         return graph.iterate(graph.nodes.withColumn("embedding", start), blend, iterations)
 
 

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over ``(source, target)`` edge tables.
 
 Each iteration is a join and an aggregation. Results are written to the shared folder as they go,
-so a lost executor costs a few iterations at most.
+so a lost executor costs little, and an iteration's shuffles leave the disk before the next begins.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import ceil_div
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import heaviest
-from shoptrail.session import cached, materialize, partitions_for, supersede
+from shoptrail.session import cached, materialize, partitions_for, supersede, tasks_for
 
 _EDGES_PER_SHARD = 10_000
-_ITERATIONS_PER_TABLE = 5
+_EDGE_FIELDS = ("shards", "weight", "share")
 _LEVELS_PER_TABLE = 8
 
 
@@ -45,17 +45,46 @@ class ShardedGraph:
     ) -> DataFrame:
         """Repeatedly ``send`` the node values and ``gather`` the messages into new ones."""
         stored = []
-        for done in range(1, iterations + 1):
-            values = gather(self.send(values))
-            if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
-                values = supersede(values, *stored)
-                stored = [values]
+        for _ in range(iterations):
+            values = supersede(gather(self.send(values)), *stored)
+            stored = [values]
         return values.drop("shards")
 
 
+class BundledGraph(ShardedGraph):
+    """A layout for wide values, such as vectors, which must not be shuffled once per edge.
+
+    Targets are dealt into blocks that fit a task. A value travels to a block once, with the bundle
+    of its edges into it. Messages carry their ``block``, and grouping by it needs no other shuffle.
+    """
+
+    def __init__(self, nodes: DataFrame, bundles: DataFrame, blocks: int):
+        super().__init__(nodes, bundles)
+        self._blocks = blocks
+
+    def send(self, values: DataFrame) -> DataFrame:
+        arrived = super().send(values).repartitionById(self._blocks, "block")
+        return (
+            arrived.select("*", F.posexplode("_nodes").alias("_edge", "node"))
+            .withColumns({name: F.col(name)[F.col("_edge")] for name in _EDGE_FIELDS})
+            .drop("_nodes", "_edge")
+        )
+
+
+def _bundles(edges: DataFrame, blocks: int) -> DataFrame:
+    """One row per source, shard and block of targets, with an array for each field of its edges."""
+    block = F.pmod(F.hash("node"), F.lit(blocks)).alias("block")
+    fields = (f"edges.{name}" for name in _EDGE_FIELDS)
+    return (
+        edges.groupBy("source", "shard", block)
+        .agg(F.collect_list(F.struct("node", *_EDGE_FIELDS)).alias("edges"))
+        .select("source", "shard", "block", F.col("edges.node").alias("_nodes"), *fields)
+    )
+
+
 @contextmanager
 def sharded_graph(
-    edges: DataFrame, edges_per_shard: int = _EDGES_PER_SHARD
+    edges: DataFrame, edges_per_shard: int = _EDGES_PER_SHARD, bundled: bool = False
 ) -> Iterator[ShardedGraph]:
     """Lay out ``(source, target, weight)`` edges, among which every node has a loop to itself."""
     nodes = materialize(
@@ -74,10 +103,12 @@ def sharded_graph(
     )
     stored = materialize(lookup_join(outgoing, targets, "node"))
     partitions = partitions_for(edges.sparkSession, stored.count())
-    with cached(stored.repartition(partitions, "source", "shard")) as laid_out:
+    blocks = tasks_for(edges.sparkSession, nodes.count()) if bundled else None
+    by_source = stored.repartition(partitions, "source", "shard")
+    with cached(_bundles(by_source, blocks) if blocks else by_source) as laid_out:
         # Spark only knows how a cache is partitioned once it has been filled.
         laid_out.count()
-        yield ShardedGraph(targets, laid_out)
+        yield BundledGraph(targets, laid_out, blocks) if blocks else ShardedGraph(targets, laid_out)
 
 
 def with_loops(moves: DataFrame, weight: int, undirected: bool = False) -> DataFrame:
