@@ -11,7 +11,7 @@ from shoptrail.operators.actions import order_baskets, read_actions
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.paths import merge_parts, path_parts, pattern_progress, whole_path
 from shoptrail.operators.steps import page_steps
-from shoptrail.session import materialize
+from shoptrail.session import bounded_tasks, materialize, task_rows
 
 MIN_SUPPORT = 10
 BASKET_PERCENT = 1
@@ -56,6 +56,18 @@ def frequent_flows(
     sessions are mined as if the few long ones contained everything, and the patterns found are
     then checked against the long ones part by part. The counts are exact.
     """
+    with bounded_tasks(actions.sparkSession, actions.count()):
+        counts = _count_flows(actions, percent, max_pages, long_session_pages)
+    return counts.select(
+        joined_ids(F.col("pattern"), ">").alias("pages"),
+        F.size("pattern").alias("page_count"),
+        "session_count",
+    )
+
+
+def _count_flows(
+    actions: DataFrame, percent: float, max_pages: int, long_session_pages: int
+) -> DataFrame:
     parts = materialize(path_parts(page_steps(actions), copies_needed=max_pages))
     lengths = materialize(parts.groupBy("session_id").agg(F.sum(F.size("pages")).alias("length")))
     sessions, pages = lengths.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
@@ -69,16 +81,17 @@ def frequent_flows(
     if long_count:
         long_parts = lookup_join(parts, long_sessions, "session_id", "left_semi")
         counts = _add_matches(counts, merge_parts(long_parts, long_session_pages))
-    return counts.where(F.col("session_count") >= needed).select(
-        joined_ids(F.col("pattern"), ">").alias("pages"),
-        F.size("pattern").alias("page_count"),
-        "session_count",
-    )
+    return counts.where(F.col("session_count") >= needed)
 
 
 def _mine(parts: DataFrame, support: float, max_pages: int) -> DataFrame:
     sequence = F.transform(whole_path(), lambda page: F.array(page)).alias("sequence")
-    miner = PrefixSpan(minSupport=support, maxPatternLength=max_pages)
+    # A prefix is extended by all tasks together until what follows it is small enough for one.
+    # The miner counts items, and the rest of a session may be a single one.
+    task_items = task_rows(parts.sparkSession)
+    miner = PrefixSpan(
+        minSupport=support, maxPatternLength=max_pages, maxLocalProjDBSize=task_items
+    )
     found = miner.findFrequentSequentialPatterns(parts.groupBy("session_id").agg(sequence))
     return found.where(F.size("sequence") > 1).select(
         F.flatten("sequence").alias("pattern"), F.col("freq").alias("session_count")
@@ -93,7 +106,7 @@ def _add_matches(counts: DataFrame, parts: DataFrame) -> DataFrame:
         share = counts.where(F.pmod(F.xxhash64("pattern"), F.lit(passes)) == number)
         progress = pattern_progress(parts, [row.pattern for row in share.collect()])
         matches = progress.where(F.col("matched") == F.size("pattern"))
-        totals = totals.union(matches.groupBy("pattern").count())
+        totals = totals.union(materialize(matches.groupBy("pattern").count()))
     return totals.groupBy("pattern").agg(F.sum("session_count").alias("session_count"))
 
 
