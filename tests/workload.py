@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Workload:
+    read_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     most_rows_received: int = 0
@@ -32,6 +33,7 @@ def measured(spark: SparkSession) -> Iterator[Workload]:
         while tasks.hasNext():
             metrics = tasks.next().taskMetrics().get()
             written, read = metrics.shuffleWriteMetrics(), metrics.shuffleReadMetrics()
+            workload.read_rows += metrics.inputMetrics().recordsRead()
             workload.shuffled_bytes += written.bytesWritten()
             workload.shuffled_rows += written.recordsWritten()
             workload.most_rows_received = max(workload.most_rows_received, read.recordsRead())
