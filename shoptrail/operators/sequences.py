product_coclick_neighbors: shuffle ordinary sessions once

Symptom: The query shuffled fourteen times the size of the log, because every session took the route meant for crawlers.
Evidence: Five shuffles carried the session id and made up 652 of 776 MB: steps, chunks twice, chunk borders, and 8.2 million pairs for the distinct count.
Fix: Measure session sizes in a two-column scan, then shuffle the sessions that fit in a task once and form and deduplicate their pairs there, in tasks that follow the row count; longer sessions and floods keep the chunked route.
Effect: at 1 GB of input CPU 1186 -> 863 s, shuffle 9.96 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.19 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 839 -> 705 MB; at 6 GB of input CPU 5969 -> 3487 s, shuffle 63.95 -> 15.21 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 7.15 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1124 -> 762 s, shuffle 9.81 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.17 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -20,23 +20,32 @@ _RANGE_PIECE = 100_000
 
 
 def with_following(
-    rows: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], reach: int = 1
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    fields: Sequence[str],
+    reach: int = 1,
+    in_chunks: bool = True,
 ) -> DataFrame:
     """Add the structs ``next_1`` to ``next_<reach>``: the ``fields`` of the key's following rows.
 
     A struct is null past the key's last row. ``order`` must tell the rows of a key apart.
+    Keys known to fit in a task need not be ordered ``in_chunks``, and may then repeat rows.
     """
 
     def following(window: WindowSpec) -> dict[str, Column]:
         steps = range(1, reach + 1)
         return {f"next_{step}": F.lead(F.struct(*fields), step).over(window) for step in steps}
 
+    in_key = Window.partitionBy(key).orderBy(*order)
+    if not in_chunks:
+        return rows.withColumns(following(in_key))
     in_chunk = Window.partitionBy(key, CHUNK).orderBy(*order)
     local = rows.withColumns(
         {**following(in_chunk), "_head": F.row_number().over(in_chunk) <= reach}
     ).withColumn("_tail", F.col(f"next_{reach}").isNull())
     borders = local.where(F.col("_head") | F.col("_tail"))
-    tails = borders.withColumns(following(Window.partitionBy(key).orderBy(*order))).where("_tail")
+    tails = borders.withColumns(following(in_key)).where("_tail")
     return local.where(~F.col("_tail")).unionByName(tails).drop("_head", "_tail")
 
 

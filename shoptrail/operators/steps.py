@@ -41,11 +41,16 @@ def product_clicks(actions: DataFrame) -> DataFrame:
     return named.where(F.col("product_id").isNotNull())
 
 
-def product_steps(actions: DataFrame) -> DataFrame:
-    """``(session_id, second, product_id, copies, chunk)`` of the product clicks."""
+def product_steps(actions: DataFrame, merge_copies: bool = True) -> DataFrame:
+    """``(session_id, second, product_id, copies, chunk)`` of the product clicks.
+
+    Without ``merge_copies`` every click is a step, which is cheaper where no shuffle follows.
+    """
     clicks = in_sessions(product_clicks(actions))
-    steps = clicks.groupBy("session_id", action_second(), "product_id")
-    return chunked(steps.agg(F.count("*").alias("copies")))
+    step = ["session_id", action_second(), "product_id"]
+    if not merge_copies:
+        return chunked(clicks.select(*step, F.lit(1).cast("bigint").alias("copies")))
+    return chunked(clicks.groupBy(*step).agg(F.count("*").alias("copies")))
 
 
 def page_moves(steps: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ids import joined_ids
+from shoptrail.functions.numbers import sum_if
 from shoptrail.operators.actions import (
     COUNT_COLUMNS,
     ORDER,
     PAY,
+    has_session,
     is_kind,
     kind_counts,
     most_active_first,
@@ -18,12 +20,12 @@ from shoptrail.operators.actions import (
 )
 from shoptrail.operators.clicks import count_clicks, most_clicked_first
 from shoptrail.operators.dimensions import with_area
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import as_filter, lookup_join
 from shoptrail.operators.pairs import overlapping_pairs, shared_memberships
 from shoptrail.operators.ranking import global_rank, heaviest, top_n_per_group
 from shoptrail.operators.sequences import with_following
 from shoptrail.operators.steps import PRODUCT_ORDER, product_clicks, product_steps
-from shoptrail.session import materialize
+from shoptrail.session import cached, materialize, shuffle_partitions, task_rows, tasks_for
 from shoptrail.sources.files import read_table
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS
 
@@ -110,23 +112,57 @@ def _products_within(reach: int) -> list[Column]:
     return products
 
 
+def _meetings(steps: DataFrame, reach: int, in_chunks: bool = True) -> DataFrame:
+    """``(session_id, low, high)`` for every time that two products meet in a session."""
+    fields = ["product_id", "copies"]
+    followed = with_following(steps, "session_id", PRODUCT_ORDER, fields, reach, in_chunks)
+    # A product also meets itself, which counts the sessions that hold it in the same pass.
+    others = F.explode(F.array("product_id", *_products_within(reach))).alias("other")
+    low, high = F.least("product_id", "other"), F.greatest("product_id", "other")
+    return (
+        followed.select("session_id", "product_id", others)
+        .where(F.col("other").isNotNull())
+        .select("session_id", low.alias("low"), high.alias("high"))
+    )
+
+
+def _split_by_session_size(clicks: DataFrame, rows_per_click: int) -> tuple[DataFrame, DataFrame]:
+    """The clicks of the sessions that fit in a task, laid out by session, and those of the rest."""
+    spark = clicks.sparkSession
+    # Sessions that share a hash only take the same route; they are never mixed up.
+    clicks = clicks.withColumn("session_hash", F.xxhash64("session_id"))
+    size = (F.count("*") * rows_per_click).alias("size")
+    fits = F.col("size") <= task_rows(spark)
+    with cached(clicks.groupBy("session_hash").agg(size)) as sizes:
+        tasks = tasks_for(spark, sizes.agg(sum_if(fits, "size")).first()[0])
+        too_long = sizes.where(~fits)
+        is_long = as_filter(too_long.select("session_hash"))
+        if is_long is None:
+            clicks = lookup_join(clicks, materialize(too_long), "session_hash", "left")
+            is_long = F.col("size").isNotNull()
+    short = clicks.where(~is_long).repartition(max(tasks, shuffle_partitions(spark)), "session_id")
+    return short, clicks.where(is_long)
+
+
 def coclick_neighbors(
     actions: DataFrame, reach: int = NEIGHBOR_REACH, n: int = TOP_NEIGHBORS
 ) -> DataFrame:
-    """Per product, the ``n`` others that most sessions click within ``reach`` clicks of it."""
-    steps = with_following(
-        product_steps(actions), "session_id", PRODUCT_ORDER, ["product_id", "copies"], reach
+    """Per product, the ``n`` others that most sessions click within ``reach`` clicks of it.
+
+    A session that fits in a task is shuffled once, and its pairs leave that task without its id.
+    Only a longer one is worked on in chunks, whose pairs must then meet to be counted once.
+    """
+    clicks = product_clicks(actions).where(has_session())
+    short, long = _split_by_session_size(clicks, rows_per_click=reach + 1)
+    in_short = (
+        _meetings(product_steps(short, merge_copies=False), reach, in_chunks=False)
+        .groupBy("session_id")
+        .agg(F.collect_set(F.struct("low", "high")).alias("pairs"))
+        .select(F.inline("pairs"))
     )
-    # A product also meets itself, which counts the sessions that hold it in the same pass.
-    others = F.explode(F.array("product_id", *_products_within(reach))).alias("other")
+    in_long = _meetings(product_steps(long), reach).distinct().drop("session_id")
     pairs = (
-        steps.select("session_id", "product_id", others)
-        .where(F.col("other").isNotNull())
-        .groupBy(
-            F.least("product_id", "other").alias("low"),
-            F.greatest("product_id", "other").alias("high"),
-        )
-        .agg(F.count_distinct("session_id").alias("shared_sessions"))
+        in_short.union(in_long).groupBy("low", "high").agg(F.count("*").alias("shared_sessions"))
     )
     neighbor = F.when(F.col("product_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     directed = pairs.withColumn("product_id", F.explode(F.array_distinct(F.array("low", "high"))))
