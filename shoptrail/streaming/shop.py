stream_page_conversion: look up stored session parts once per batch

Symptom: Each batch was cached twice, and its touched parts and their stored rows were worked out again for every use, even when nothing was stored yet.
Evidence: The caches were scanned for 20.9 million rows on a log of 4.2 million, and finding the neighbours of touched parts alone shuffled 139 MB for an empty table.
Fix: Find touched parts and their neighbours in one pass, read both from the stored sessions in one lookup that all uses share, skip that lookup in the first batch, and drop the cache of steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 1013 s, shuffle 6.19 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 2.96 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5745 -> 4277 s, shuffle 37.13 -> 25.06 GB, spill 3.39 -> 3.44 GB, read 42.34 -> 16.91 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1325 -> 977 s, shuffle 6.19 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 2.96 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,5 +1,7 @@
 """Live figures from the streamed action log: top categories and page conversion."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -79,18 +81,24 @@ def _moves_between(parts: DataFrame) -> DataFrame:
     return parts.select("last_page", F.lead("first_page").over(in_order), "sign")
 
 
-def _beside(touched: DataFrame, all_parts: DataFrame) -> DataFrame:
-    """The untouched parts that come right before or after a touched one in their session."""
-    in_order = Window.partitionBy("session_id").orderBy(CHUNK)
-    is_near = F.coalesce(F.lag("touched").over(in_order), F.lead("touched").over(in_order))
+def _all_parts(rows: DataFrame) -> DataFrame:
+    """Every part of a batch's sessions, and whether one of the batch's actions ``touched`` it."""
+    chunk = F.explode(F.coalesce("chunks", F.array(CHUNK))).alias(CHUNK)
     return (
-        all_parts.join(touched.withColumn("touched", F.lit(True)), _PART, "left")
-        .withColumn("is_near", is_near)
-        .where(F.col("is_near") & F.col("touched").isNull())
-        .select(*_PART)
+        chunked(rows.where(has_session()).select("session_id", "chunks", action_second()))
+        .select("session_id", chunk, F.col("chunks").isNull().alias("touched"))
+        .groupBy(*_PART)
+        .agg(F.bool_or("touched").alias("touched"))
     )
 
 
+def _beside(all_parts: DataFrame) -> DataFrame:
+    """The ``touched`` parts, with those that come right before or after one in their session."""
+    around = Window.partitionBy("session_id").orderBy(CHUNK).rowsBetween(-1, 1)
+    is_near = F.bool_or("touched").over(around)
+    return all_parts.withColumn("is_near", is_near).where("is_near").drop("is_near")
+
+
 class LivePageConversion(StreamJob):
     """Keeps the conversion along the target flow current, however late a session's rows come.
 
@@ -125,12 +133,16 @@ class LivePageConversion(StreamJob):
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
         """Take a batch's actions together with, in further rows, all ``chunks`` of its sessions."""
-        is_action = F.col("chunks").isNull()
-        actions = rows.where(is_action)
-        all_parts = rows.where(~is_action).select("session_id", F.explode("chunks").alias(CHUNK))
-        with cached(rows), cached(page_steps(actions)) as steps:
+        actions = rows.where(F.col("chunks").isNull())
+        # The first batch finds nothing stored. Left uncached, its lookup drops out of the plan.
+        keep = cached if batch_id else nullcontext
+        with (
+            cached(rows),
+            keep(_beside(_all_parts(rows))) as places,
+            keep(self._stored_parts(places, batch_id)) as stored,
+        ):
             changes = (
-                self._move_changes(steps, all_parts, batch_id)
+                self._move_changes(page_steps(actions), stored, batch_id)
                 .unionByName(self._new_visits(actions), allowMissingColumns=True)
                 .fillna(0)
                 .groupBy("from_page", "to_page")
@@ -141,16 +153,20 @@ class LivePageConversion(StreamJob):
         pair = compose_key("from_page", "to_page", separator="-")
         self.store.put(hash_entries(self._rates(), CONVERSION_HASH, pair, F.col("conversion_pct")))
 
-    def _move_changes(self, new_steps: DataFrame, all_parts: DataFrame, batch_id: int) -> DataFrame:
+    def _stored_parts(self, places: DataFrame, batch_id: int) -> DataFrame:
+        """The parts that stood at ``places`` before the batch, and whether each is ``touched``."""
+        keys = self._parts.keys
+        return read_touched(self._parts, batch_id, places.select(*keys)).join(places, keys)
+
+    def _move_changes(self, new_steps: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
         def signed(parts: DataFrame, *signs: int) -> DataFrame:
             sign = F.explode(F.lit(list(signs)).cast("array<bigint>")).alias("sign")
             return parts.select(*self._parts.columns, sign)
 
-        touched = new_steps.select(*_PART).distinct()
-        old = read_touched(self._parts, batch_id, touched)
+        old = stored.where("touched")
         steps = old.select(*_PART, F.inline("steps")).unionByName(new_steps)
         changed = signed(old, -1).union(signed(self._parts.upsert(_pack(steps), batch_id), 1))
-        unchanged = signed(read_touched(self._parts, batch_id, _beside(touched, all_parts)), -1, 1)
+        unchanged = signed(stored.where(~F.col("touched")), -1, 1)
         moves = _moves_inside(changed).union(_moves_between(changed.union(unchanged)))
         return along_flow(moves.toDF("from_page", "to_page", "transition_count"), self._pairs)
 

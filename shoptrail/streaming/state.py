@@ -19,6 +19,9 @@ def read_touched(table: UpsertTable, before: int, places: DataFrame) -> DataFram
     A live batch touches few stretches. Naming them in a filter leaves older files unread.
     """
     rows = table.read(before, among=places)
+    if before == 0:
+        # No files precede the first batch, so listing its stretches would skip none.
+        return rows
     in_stretches = as_filter(places.select(table.keys[0]))
     return rows if in_stretches is None else rows.where(in_stretches)
 
